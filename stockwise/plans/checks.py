@@ -8,8 +8,9 @@ aggregates, correlated subqueries) and is used by the test suite.
 from __future__ import annotations
 
 from stockwise import config
-from stockwise.operators import accounting, resolve
+from stockwise.operators import accounting, inventory, resolve
 from stockwise.plans import valuation
+from stockwise.sources import extracts
 
 # Period id containing the default run date (period ids are shared by all orgs).
 DEFAULT_PERIOD_SQL = (
@@ -36,4 +37,13 @@ def check_sql() -> dict[str, str]:
         "listed_supplier_flag": accounting.listed_supplier_flag_sql(config.DEFAULT_AS_OF),
         "inventory_valuation": valuation.inventory_valuation_sql(DEFAULT_PERIOD_SQL),
         "inventory_valuation_flat": valuation.inventory_valuation_flat_sql(DEFAULT_PERIOD_SQL),
+        "pending_movement_select": inventory.PENDING_MOVEMENT_SELECT_SQL,
+        "item_org_screen": inventory.ITEM_ORG_SCREEN_SQL,
+        "txn_type_match": inventory.TXN_TYPE_MATCH_SQL,
+        "in_transit_expansion": inventory.IN_TRANSIT_EXPANSION_SQL,
+        "movement_finalize": inventory.MOVEMENT_FINALIZE_SQL,
+        "movement_stage_status_counts": inventory.MOVEMENT_STAGE_STATUS_COUNTS_SQL,
+        "staging_error_extract": extracts.STAGING_ERROR_EXTRACT_SQL,
+        "report_export": extracts.REPORT_EXPORT_SQL,
+        "archive_retention": extracts.archive_retention_sql(config.DEFAULT_AS_OF),
     }

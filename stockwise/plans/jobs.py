@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise import config
-from stockwise.operators import accounting, resolve
+from stockwise.operators import accounting, inventory, resolve
 from stockwise.plans import valuation
+from stockwise.session import new_run_dir
+from stockwise.sources import extracts
 from stockwise.sources.tables import Tables
 
 
@@ -105,3 +107,94 @@ def inventory_valuation_flat(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return valuation.inventory_valuation_flat(t.movements, t.orgs, t.org_items, t.item_costs, t.code_lookups,
                                               default_period_id(spark, base))
+
+
+# ---- inventory interface -------------------------------------------------
+
+def pending_movement_select(spark: SparkSession, base: str) -> DataFrame:
+    pending = inventory.select_pending(Tables(spark, base).movement_stage, reprocess=False)
+    return pending.select(*inventory.PENDING_COLUMNS)
+
+
+def item_org_screen(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    screened = inventory.screen_item_org(inventory.select_pending(t.movement_stage), t.code_lookups, t.orgs,
+                                         t.org_items)
+    return screened.select("source_header_id", "org_id", "item_id", "passed", "failure")
+
+
+def txn_type_match(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return inventory.txn_type_match(inventory.select_pending(t.movement_stage), t.txn_types)
+
+
+def movement_field_derivation(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    screened = inventory.screen_item_org(inventory.select_pending(t.movement_stage), t.code_lookups, t.orgs,
+                                         t.org_items)
+    out = inventory.derive_fields(screened, t.code_lookups, t.orgs, t.org_items, t.txn_types, t.item_costs,
+                                  t.org_periods)
+    return out.select("source_header_id", "type_id", "org_id", "source_org_code", "subinventory", "account",
+                      "account_segments", "transfer_org_code", "transfer_subinventory", "source_cost",
+                      "dest_cost", "batch_complete", "errors", "status")
+
+
+def in_transit_expansion(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return inventory.in_transit_expansion(t.movement_stage, t.code_lookups)
+
+
+def movement_finalize(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return inventory.movement_finalize(t.movement_stage, t.code_lookups)
+
+
+def _inventory_run(spark: SparkSession, base: str, reprocess: bool) -> dict[str, DataFrame]:
+    t = Tables(spark, base)
+    return inventory.run_inventory_interface(t.movement_stage, t.code_lookups, t.orgs, t.org_items, t.txn_types,
+                                             t.item_costs, t.org_periods, reprocess=reprocess)
+
+
+def inventory_interface_run(spark: SparkSession, base: str) -> DataFrame:
+    """Interface rows of one run over the NEW staged movements."""
+    return _inventory_run(spark, base, False)["postings"]
+
+
+def inventory_interface_reprocess(spark: SparkSession, base: str) -> DataFrame:
+    """Interface rows of a run that first returns ERROR rows to NEW."""
+    return _inventory_run(spark, base, True)["postings"]
+
+
+def movement_stage_status_counts(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.movement_stage_status_counts(Tables(spark, base).movement_stage)
+
+
+# ---- extracts and archive ------------------------------------------------
+
+def staging_error_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected movements, also written as an all-quoted CSV with a header."""
+    out = extracts.staging_error_extract(Tables(spark, base).movement_stage)
+    extracts.write_csv(out, new_run_dir(spark, "staging_error_extract"), quote_all=True)
+    return out
+
+
+def interface_error_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Interface rows of the run after the default request cut-off, written as CSV."""
+    postings = inventory_interface_run(spark, base)
+    out = extracts.interface_error_extract(postings, config.DEFAULT_REQUEST_CUTOFF)
+    extracts.write_csv(out, new_run_dir(spark, "interface_error_extract"))
+    return out
+
+
+def report_export(spark: SparkSession, base: str) -> DataFrame:
+    """Movements as an ordered, formatted CSV report."""
+    out = extracts.movement_export(Tables(spark, base).movements)
+    extracts.write_csv(out, new_run_dir(spark, "report_export"))
+    return out
+
+
+def archive_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Seven-day movement archive plus this run, written as a new partitioned version."""
+    out = extracts.stage_archive_retention(Tables(spark, base).movement_stage, config.DEFAULT_AS_OF)
+    path = extracts.write_archive(out, new_run_dir(spark, "movement_archive"))
+    return spark.read.parquet(path).select("source_header_id", "archived_date", "status_flag")

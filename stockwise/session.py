@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WORK_CONF = "stockwise.work.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "stockwise", shuffle_partitions: int = 8,
@@ -34,14 +35,18 @@ def build_session(master: str = "local[*]", app: str = "stockwise", shuffle_part
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream state and versioned snapshots.
 
-    The cluster names it in ``spark.checkpoint.dir``; only when that is unset
-    (a local session) is a private folder created and recorded there.
+    The cluster names it in ``spark.checkpoint.dir``. Only when that is unset
+    (a local session) is a private folder created; it is remembered for the
+    session under ``stockwise.work.dir``.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(WORK_CONF, None)
     if not path:
-        path = tempfile.mkdtemp(prefix="stockwise-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
+        path = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+        if not path:
+            path = tempfile.mkdtemp(prefix="stockwise-")
+        spark.conf.set(WORK_CONF, path)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
     return path
 
 

@@ -12,9 +12,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", "stockwise-tests", shuffle_partitions=4)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stockwise-test-"))
+    s = build_session("local[4]", "stockwise-tests", shuffle_partitions=4,
+                      extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="stockwise-test-")})
     yield s
     s.stop()
 
