@@ -8,9 +8,9 @@ aggregates, correlated subqueries) and is used by the test suite.
 from __future__ import annotations
 
 from stockwise import config
-from stockwise.operators import accounting, inventory, resolve
+from stockwise.operators import accounting, costing, inventory, resolve
 from stockwise.plans import valuation
-from stockwise.sources import extracts
+from stockwise.sources import extracts, feeds
 
 # Period id containing the default run date (period ids are shared by all orgs).
 DEFAULT_PERIOD_SQL = (
@@ -46,4 +46,18 @@ def check_sql() -> dict[str, str]:
         "staging_error_extract": extracts.STAGING_ERROR_EXTRACT_SQL,
         "report_export": extracts.REPORT_EXPORT_SQL,
         "archive_retention": extracts.archive_retention_sql(config.DEFAULT_AS_OF),
+        "cost_feed_parse": feeds.cost_feed_parse_sql(),
+        "onhand_feed_load": feeds.onhand_feed_load_sql(),
+        "operation_feed_parse": feeds.operation_feed_parse_sql(),
+        "feed_load_reconcile": feeds.feed_load_reconcile_sql(),
+        "process_cost_validation": costing.cost_validation_sql("PROCESS"),
+        "discrete_cost_validation": costing.cost_validation_sql("DISCRETE"),
+        "discrete_cost_import": costing.discrete_cost_import_sql(),
+        "process_cost_import": costing.process_cost_import_sql(config.DEFAULT_AS_OF),
+        "conversion_summary": costing.conversion_summary_sql(),
+        "cost_component_upsert": costing.cost_component_upsert_sql(config.DEFAULT_AS_OF),
+        "process_to_discrete_cost_copy": costing.process_to_discrete_cost_copy_sql(config.DEFAULT_AS_OF),
+        "discrete_total_to_process_copy": costing.discrete_total_to_process_copy_sql(config.DEFAULT_AS_OF),
+        "discrete_elements_to_process_copy": costing.discrete_elements_to_process_copy_sql(config.DEFAULT_AS_OF),
+        "item_cost_model_gap": costing.item_cost_model_gap_sql(DEFAULT_PERIOD_SQL),
     }

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise import config
-from stockwise.operators import accounting, inventory, resolve
+import os
+
+from stockwise.operators import accounting, costing, inventory, resolve
 from stockwise.plans import valuation
 from stockwise.session import new_run_dir
-from stockwise.sources import extracts
+from stockwise.sources import extracts, feeds, snapshots
 from stockwise.sources.tables import Tables
 
 
@@ -198,3 +200,120 @@ def archive_retention(spark: SparkSession, base: str) -> DataFrame:
     out = extracts.stage_archive_retention(Tables(spark, base).movement_stage, config.DEFAULT_AS_OF)
     path = extracts.write_archive(out, new_run_dir(spark, "movement_archive"))
     return spark.read.parquet(path).select("source_header_id", "archived_date", "status_flag")
+
+
+# ---- feeds ---------------------------------------------------------------
+
+def cost_feed_parse(spark: SparkSession, base: str) -> DataFrame:
+    """Typed cost staging rows, appended to the cost staging table."""
+    out = feeds.parse_cost_feed(Tables(spark, base).feed_lines)
+    feeds.append_to_table(out, new_run_dir(spark, "cost_stage"))
+    return out
+
+
+def onhand_feed_load(spark: SparkSession, base: str) -> DataFrame:
+    """On-hand lines: a new version of the on-hand stage, and appended to the interface."""
+    out = feeds.parse_onhand_feed(Tables(spark, base).feed_lines)
+    root = new_run_dir(spark, "onhand")
+    snapshots.write_version(out, os.path.join(root, "onhand_stage"))
+    feeds.append_to_table(out, os.path.join(root, "movement_interface"))
+    return out
+
+
+def operation_feed_parse(spark: SparkSession, base: str) -> DataFrame:
+    return feeds.parse_operation_feeds(Tables(spark, base).feed_lines)
+
+
+def feed_load_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Per-file load counts; rejected lines go to a quarantine folder with their reason."""
+    counts, rejects = feeds.reconcile_load(Tables(spark, base).feed_lines)
+    rejects.write.mode("errorifexists").parquet(new_run_dir(spark, "feed_quarantine"))
+    return counts
+
+
+# ---- cost conversion -----------------------------------------------------
+
+def process_cost_validation(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    v = costing.validate_process_costs(costing.process_feed(t.feed_lines), t.orgs, t.org_items)
+    return v.select("file_name", "line_no", "status", "errors")
+
+
+def discrete_cost_validation(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    v = costing.validate_discrete_costs(costing.discrete_feed(t.feed_lines), t.orgs, t.org_items)
+    return v.select("file_name", "line_no", "status", "errors")
+
+
+def discrete_cost_import(spark: SparkSession, base: str) -> DataFrame:
+    """Cost details of valid discrete feed rows; rejects quarantined, unprocessed
+    rows reported, details merged into a new version of the cost-detail table."""
+    t = Tables(spark, base)
+    res = costing.import_discrete_costs(t.feed_lines, t.orgs, t.org_items)
+    root = new_run_dir(spark, "discrete_cost_import")
+    res["rejects"].select("file_name", "line_no", "organization_code", "item_number", "errors") \
+        .write.parquet(os.path.join(root, "quarantine"))
+    res["unprocessed"].select("file_name", "line_no", "organization_code", "item_number") \
+        .write.parquet(os.path.join(root, "unprocessed"))
+    key = ["item_id", "org_id", "cost_type_id", "cost_element"]
+    current = (t.item_costs.filter(F.col("cost_source") == "PENDING_DETAIL")
+               .select("item_id", "org_id", "cost_type_id", "cost_element", "item_cost"))
+    incoming = res["details"].groupBy(*key).agg(F.max("item_cost").alias("new_cost"))
+    merged = (current.groupBy(*key).agg(F.max("item_cost").alias("old_cost"))
+              .join(incoming, key, "full_outer")
+              .select(*key, F.coalesce("new_cost", "old_cost").alias("item_cost")))
+    snapshots.write_version(merged, os.path.join(root, "cost_details"))
+    return res["details"]
+
+
+def process_cost_import(spark: SparkSession, base: str) -> DataFrame:
+    """RMW components of valid process feed rows; rejects quarantined, components
+    upserted into a new snapshot version, run summary written."""
+    t = Tables(spark, base)
+    res = costing.import_process_costs(t.feed_lines, t.orgs, t.org_items, t.org_periods, config.DEFAULT_AS_OF)
+    root = new_run_dir(spark, "process_cost_import")
+    res["rejects"].select("file_name", "line_no", "organization_code", "item_number", "errors") \
+        .write.parquet(os.path.join(root, "quarantine"))
+    snapshot = costing.upsert_cost_components(costing.current_components(t.item_costs), res["components"])
+    snapshots.write_version(snapshot, os.path.join(root, "components"))
+    res["validated"].agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("status") == "VALID").alias("valid"),
+                         F.count_if(F.col("status") == "ERROR").alias("errors")) \
+        .write.parquet(os.path.join(root, "summary"))
+    return res["components"]
+
+
+def cost_component_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """New component snapshot, written as a new version before the pointer switches."""
+    t = Tables(spark, base)
+    incoming = costing.import_process_costs(t.feed_lines, t.orgs, t.org_items, t.org_periods,
+                                            config.DEFAULT_AS_OF)["components"]
+    out = costing.upsert_cost_components(costing.current_components(t.item_costs), incoming)
+    path = snapshots.write_version(out, new_run_dir(spark, "cost_components"))
+    return spark.read.parquet(path)
+
+
+def process_to_discrete_cost_copy(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return costing.copy_process_to_discrete(t.item_costs, t.orgs, t.org_items, t.org_periods, config.DEFAULT_AS_OF)
+
+
+def discrete_total_to_process_copy(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return costing.copy_discrete_total_to_process(t.item_costs, t.orgs, t.org_items, t.org_periods,
+                                                  config.DEFAULT_AS_OF)
+
+
+def discrete_elements_to_process_copy(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return costing.copy_discrete_elements_to_process(t.item_costs, t.orgs, t.org_items, t.org_periods,
+                                                     config.DEFAULT_AS_OF)
+
+
+def conversion_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return costing.conversion_summary(t.feed_lines, t.orgs, t.org_items)
+
+
+def item_cost_model_gap(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return costing.item_cost_model_gap(t.item_costs, t.orgs, default_period_id(spark, base))
