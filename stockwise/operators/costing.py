@@ -295,7 +295,8 @@ def item_cost_model_gap(item_costs: DataFrame, orgs: DataFrame, period_id: int)
          .groupBy("item_id").agg(F.max("unit_cost").alias("process_cost")))
     return d.join(p, "item_id").select(
         "item_id", F.col("discrete_cost").cast("decimal(38,8)"), F.col("process_cost").cast("decimal(38,8)"),
-        (F.col("discrete_cost") - F.col("process_cost")).cast("decimal(38,8)").alias("gap"))
+        (F.col("discrete_cost").cast("decimal(30,8)") - F.col("process_cost").cast("decimal(30,8)"))
+        .cast("decimal(38,8)").alias("gap"))
 
 
 # ---------------------------------------------------------------------------

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from stockwise import config
 from stockwise.operators import accounting, costing, inventory, resolve
-from stockwise.plans import valuation
+from stockwise.plans import reports, valuation
 from stockwise.sources import extracts, feeds
 
 # Period id containing the default run date (period ids are shared by all orgs).
@@ -60,4 +60,12 @@ def check_sql() -> dict[str, str]:
         "discrete_total_to_process_copy": costing.discrete_total_to_process_copy_sql(config.DEFAULT_AS_OF),
         "discrete_elements_to_process_copy": costing.discrete_elements_to_process_copy_sql(config.DEFAULT_AS_OF),
         "item_cost_model_gap": costing.item_cost_model_gap_sql(DEFAULT_PERIOD_SQL),
+        "transaction_cost_detail": reports.TRANSACTION_COST_DETAIL_SQL,
+        "latest_batch_completions": reports.LATEST_BATCH_COMPLETIONS_SQL,
+        "absorption_detail": reports.ABSORPTION_DETAIL_SQL,
+        "absorption_totals": reports.ABSORPTION_TOTALS_SQL,
+        "wip_gl_entries": reports.WIP_GL_ENTRIES_SQL,
+        "invoice_price_variance": reports.INVOICE_PRICE_VARIANCE_SQL,
+        "purchase_price_variance": reports.PURCHASE_PRICE_VARIANCE_SQL,
+        "receiving_register": reports.RECEIVING_REGISTER_SQL,
     }

@@ -14,7 +14,7 @@ from stockwise import config
 import os
 
 from stockwise.operators import accounting, costing, inventory, resolve
-from stockwise.plans import valuation
+from stockwise.plans import reports, valuation
 from stockwise.session import new_run_dir
 from stockwise.sources import extracts, feeds, snapshots
 from stockwise.sources.tables import Tables
@@ -317,3 +317,68 @@ def conversion_summary(spark: SparkSession, base: str) -> DataFrame:
 def item_cost_model_gap(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return costing.item_cost_model_gap(t.item_costs, t.orgs, default_period_id(spark, base))
+
+
+# ---- cost reports --------------------------------------------------------
+
+def transaction_cost_detail(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.transaction_cost_detail(t.movements, t.cost_lines, t.item_costs, t.txn_types)
+
+
+def latest_batch_completions(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.latest_batch_completions(t.movements, t.txn_types, t.item_costs, t.org_periods, t.orgs)
+
+
+def wip_activity(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.wip_activity(t.movements, t.cost_lines, t.txn_types, t.item_costs, t.orgs, t.org_periods)
+
+
+def yield_usage_variance(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.yield_usage_variance(t.movements, t.cost_lines, t.txn_types, t.item_costs, t.orgs,
+                                        t.org_periods)
+
+
+def yield_usage_variance_totals(spark: SparkSession, base: str) -> DataFrame:
+    return reports.yield_usage_variance_totals(yield_usage_variance(spark, base))
+
+
+def absorption_detail(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.absorption_detail(t.movements, t.cost_lines, t.txn_types, t.item_costs, t.orgs)
+
+
+def absorption_totals(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    detail = absorption_detail(spark, base)
+    forms = accounting.item_form_lookup(t.movements, t.org_items)
+    return reports.absorption_totals(detail.join(forms, "txn_id", "left"))
+
+
+def wip_gl_entries(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.wip_gl_entries(t.movements, t.cost_lines, t.txn_types)
+
+
+def wip_gl_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    activity = wip_activity(spark, base)
+    ledger = reports.wip_ledger_lines(t.movements, t.cost_lines, t.txn_types)
+    return reports.wip_gl_reconciliation(activity, ledger)
+
+
+def invoice_price_variance(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.invoice_price_variance(t.po_shipments, t.org_items)
+
+
+def purchase_price_variance(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.purchase_price_variance(t.po_shipments, t.item_costs, t.orgs, t.org_periods, t.code_lookups)
+
+
+def receiving_register(spark: SparkSession, base: str) -> DataFrame:
+    return reports.receiving_register(Tables(spark, base).po_shipments)
