@@ -8,7 +8,7 @@ aggregates, correlated subqueries) and is used by the test suite.
 from __future__ import annotations
 
 from stockwise import config
-from stockwise.operators import accounting, costing, inventory, resolve
+from stockwise.operators import accounting, costing, inventory, receiving, resolve
 from stockwise.plans import reports, valuation
 from stockwise.sources import extracts, feeds
 
@@ -68,4 +68,17 @@ def check_sql() -> dict[str, str]:
         "invoice_price_variance": reports.INVOICE_PRICE_VARIANCE_SQL,
         "purchase_price_variance": reports.PURCHASE_PRICE_VARIANCE_SQL,
         "receiving_register": reports.RECEIVING_REGISTER_SQL,
+        "receipt_orphans": receiving.RECEIPT_ORPHANS_SQL,
+        "new_receipt_dedupe": receiving.NEW_RECEIPT_DEDUPE_SQL,
+        "receipt_history_dedupe": receiving.RECEIPT_HISTORY_DEDUPE_SQL,
+        "receipt_selection": receiving.RECEIPT_SELECTION_SQL,
+        "receipt_header_validation": receiving.RECEIPT_HEADER_VALIDATION_SQL,
+        "receipt_line_po_enrich": receiving.RECEIPT_LINE_PO_ENRICH_SQL,
+        "po_shipment_match": receiving.PO_SHIPMENT_MATCH_SQL,
+        "correction_balance_check": receiving.correction_balance_check_sql(),
+        "whole_event_rejection": receiving.WHOLE_EVENT_REJECTION_SQL,
+        "receipt_interface_rows": receiving.RECEIPT_INTERFACE_ROWS_SQL,
+        "correction_allocation": receiving.CORRECTION_ALLOCATION_SQL,
+        "attempt_reset": receiving.attempt_reset_sql(config.DEFAULT_RESET_SINCE),
+        "receipt_audit": receiving.receipt_audit_sql(),
     }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockwise import config
 import os
 
-from stockwise.operators import accounting, costing, inventory, resolve
+from stockwise.operators import accounting, costing, inventory, receiving, resolve
 from stockwise.plans import reports, valuation
 from stockwise.session import new_run_dir
 from stockwise.sources import extracts, feeds, snapshots
@@ -382,3 +382,74 @@ def purchase_price_variance(spark: SparkSession, base: str) -> DataFrame:
 
 def receiving_register(spark: SparkSession, base: str) -> DataFrame:
     return reports.receiving_register(Tables(spark, base).po_shipments)
+
+
+# ---- receiving interface -------------------------------------------------
+
+def receipt_orphans(spark: SparkSession, base: str) -> DataFrame:
+    return receiving.find_orphans(Tables(spark, base).receipt_feed)
+
+
+def new_receipt_dedupe(spark: SparkSession, base: str) -> DataFrame:
+    return receiving.dedupe_new_receipts(Tables(spark, base).receipt_feed)
+
+
+def receipt_history_dedupe(spark: SparkSession, base: str) -> DataFrame:
+    return receiving.dedupe_against_history(Tables(spark, base).receipt_feed)
+
+
+def receipt_selection(spark: SparkSession, base: str) -> DataFrame:
+    return receiving.select_receipts(Tables(spark, base).receipt_feed, mode="U")
+
+
+def receipt_header_validation(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    out = receiving.validate_receipt_headers(t.receipt_feed, t.code_lookups, t.orgs)
+    return out.select("event_id", "record_id", F.col("verdict").alias("status"), "shipped_date", "errors")
+
+
+def receipt_line_po_enrich(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    out = receiving.enrich_lines_from_po(receiving.level(t.receipt_feed, "LINE"), t.po_shipments)
+    return out.select("event_id", "record_id", F.col("po_item_id").alias("item_id"),
+                      F.col("po_category").alias("category"), F.col("po_destination_type").alias("destination_type"),
+                      "enriched")
+
+
+def po_shipment_match(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    out = receiving.match_po_shipment(receiving.level(t.receipt_feed, "LINE"), t.po_shipments)
+    return out.select("event_id", "record_id", "po_header_id", "po_line_id", "line_location_id", "distribution_id",
+                      "ship_to_org_id", "remaining_qty", "failed_step")
+
+
+def correction_balance_check(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    out = receiving.check_corrections(receiving.level(t.receipt_feed, "LINE"), t.po_shipments)
+    return out.select("event_id", "record_id", "available", "ok")
+
+
+def whole_event_rejection(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    verdicts = receiving.stand_in_line_verdicts(t.receipt_feed, t.code_lookups)
+    return receiving.reject_whole_events(t.receipt_feed, verdicts)
+
+
+def receipt_interface_rows(spark: SparkSession, base: str) -> DataFrame:
+    headers, lines = receiving.stand_in_interface_inputs(Tables(spark, base).receipt_feed)
+    return receiving.build_receipt_interface(headers, lines)
+
+
+def correction_allocation(spark: SparkSession, base: str) -> DataFrame:
+    return receiving.allocate_corrections(Tables(spark, base).po_shipments)
+
+
+def attempt_reset(spark: SparkSession, base: str) -> DataFrame:
+    return receiving.reset_attempts(Tables(spark, base).receipt_feed, config.DEFAULT_RESET_SINCE)
+
+
+def receipt_audit(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    headers = receiving.validate_receipt_headers(t.receipt_feed, t.code_lookups, t.orgs)
+    lines = receiving.stand_in_line_verdicts(t.receipt_feed, t.code_lookups)
+    return receiving.receipt_audit(headers, lines)
