@@ -183,7 +183,7 @@ def txn_type_match(pending: DataFrame, txn_types: DataFrame) -> DataFrame:
 
 TXN_TYPE_MATCH_SQL = """
 with p as (select source_header_id, trim(reason_code) as r, trim(transaction_code) as c,
-                  nullif(trim(status_code), '') as s, trim(batch_complete) as bc
+                  nullif(trim(status_code), '') as s, nullif(trim(batch_complete), '') as bc
            from movement_stage where upper(trim(status_flag)) = 'NEW'),
 e as (select p.source_header_id, count(t.type_id) as n, min(t.type_id) as id, min(t.accounting_class) as cls
       from p left join txn_types t on t.reason_code = p.r and t.txn_code = p.c and t.status_code = p.s

@@ -167,13 +167,15 @@ def select_receipts(feed: DataFrame, mode: str = "U", max_attempts: int = MAX_AT
             sel = pairs.filter((F.col("event_id") == event_id) & F.col("status").isin(*PENDING) & below)
         else:
             sel = pairs.filter((F.col("status") == F.col("h_status")) & F.col("status").isin(*PENDING) & below)
-    return sel.select("event_id", "status", F.col("attempts").cast("int")).dropDuplicates(["event_id"])
+    return sel.groupBy("event_id").agg(F.min("status").alias("status"),
+                                       F.max("attempts").cast("int").alias("attempts"))
 
 
 RECEIPT_SELECTION_SQL = """
-select distinct e.event_id, e.status, e.attempts
+select e.event_id, min(e.status) as status, max(e.attempts) as attempts
 from receipt_feed e join receipt_feed h on h.event_id = e.event_id and h.record_level = 'HEADER'
 where e.record_level = 'EVENT' and e.status = 'U' and h.status = 'U'
+group by e.event_id
 """
 
 
@@ -250,7 +252,7 @@ def enrich_lines_from_po(lines: DataFrame, po_shipments: DataFrame) -> DataFrame
                      "left")
     one = F.coalesce(F.size("__opts"), F.lit(0)) == 1
     pick = F.get(F.col("__opts"), 0)
-    is_corr = norm_type() == "CORRECT"
+    is_corr = norm_type().eqNullSafe("CORRECT")
     out = (out.withColumn("po_item_id", F.when(one, pick["item_id"]))
            .withColumn("po_category", F.when(one, pick["category"]))
            .withColumn("po_destination_type", F.when(one & ~is_corr, pick["destination_type"]))
@@ -413,7 +415,7 @@ def reject_whole_events(feed: DataFrame, line_verdicts: DataFrame) -> DataFrame:
         F.col("attempts"))
     return rec.select(*RECORD_COLS, F.lit("E").alias("new_status"), F.lit("VALIDATION").alias("error_type"),
                       attempts.cast("int").alias("attempts"),
-                      (is_line & (F.col("__verdict") == "V")).alias("sibling_error"))
+                      F.coalesce(is_line & (F.col("__verdict") == "V"), F.lit(False)).alias("sibling_error"))
 
 
 WHOLE_EVENT_REJECTION_SQL = """
@@ -441,7 +443,7 @@ def build_receipt_interface(header_ok: DataFrame, open_lines: DataFrame) -> Data
     lines = open_lines.join(header_ok.select("event_id").distinct(), "event_id", "left_semi")
     t = norm_type()
     lines = lines.withColumn("__t", F.when(t == "DELIVER", F.lit("RECEIVE")).otherwise(t))
-    with_receipt = (lines.filter(t != "CORRECT").select("event_id").distinct())
+    with_receipt = lines.filter(~t.eqNullSafe("CORRECT")).select("event_id").distinct()
     headers = header_ok.join(with_receipt, "event_id", "left_semi")
     h_rows = headers.select("event_id", F.lit("HEADER").alias("level"), "record_id",
                             F.lit(None).cast("string").alias("txn_type"),
