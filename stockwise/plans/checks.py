@@ -8,7 +8,7 @@ aggregates, correlated subqueries) and is used by the test suite.
 from __future__ import annotations
 
 from stockwise import config
-from stockwise.operators import accounting, costing, inventory, receiving, resolve
+from stockwise.operators import accounting, costing, inventory, receiving, resolve, routing
 from stockwise.plans import reports, valuation
 from stockwise.sources import extracts, feeds
 
@@ -81,4 +81,7 @@ def check_sql() -> dict[str, str]:
         "correction_allocation": receiving.CORRECTION_ALLOCATION_SQL,
         "attempt_reset": receiving.attempt_reset_sql(config.DEFAULT_RESET_SINCE),
         "receipt_audit": receiving.receipt_audit_sql(),
+        "resource_usage_update": routing.resource_usage_update_sql(feeds.operation_feed_parse_sql()),
+        "yield_usage_recalc": routing.yield_usage_recalc_sql(feeds.operation_feed_parse_sql(), config.DEFAULT_AS_OF),
+        "period_opening": routing.PERIOD_OPENING_SQL,
     }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockwise import config
 import os
 
-from stockwise.operators import accounting, costing, inventory, receiving, resolve
+from stockwise.operators import accounting, costing, inventory, receiving, resolve, routing
 from stockwise.plans import reports, valuation
 from stockwise.session import new_run_dir
 from stockwise.sources import extracts, feeds, snapshots
@@ -453,3 +453,32 @@ def receipt_audit(spark: SparkSession, base: str) -> DataFrame:
     headers = receiving.validate_receipt_headers(t.receipt_feed, t.code_lookups, t.orgs)
     lines = receiving.stand_in_line_verdicts(t.receipt_feed, t.code_lookups)
     return receiving.receipt_audit(headers, lines)
+
+
+# ---- routings and periods ------------------------------------------------
+
+def resource_usage_update(spark: SparkSession, base: str) -> DataFrame:
+    return routing.update_resource_usage(feeds.parse_operation_feeds(Tables(spark, base).feed_lines))
+
+
+def yield_usage_recalc(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return routing.recalculate_yield_usage(feeds.parse_operation_feeds(t.feed_lines), t.orgs, t.org_items,
+                                           t.item_costs, t.code_lookups, t.org_periods, config.DEFAULT_AS_OF)
+
+
+def period_opening(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return routing.open_periods(t.org_periods, t.orgs)
+
+
+def operation_create(spark: SparkSession, base: str) -> DataFrame:
+    """Every create row marked processed, with its errors and the resource role it took."""
+    t = Tables(spark, base)
+    res = routing.create_operations(feeds.parse_operation_feeds(t.feed_lines), t.orgs, t.org_items)
+    roles = res["resources"].select("oprn_no", "org_id", "resources", "seq", "role")
+    rows = res["rows"]
+    first = roles.groupBy("oprn_no", "org_id", "resources").agg(F.min("role").alias("role"))
+    return rows.join(first, ["oprn_no", "org_id", "resources"], "left").select(
+        "file_name", "line_no", "oprn_no", "org_id", "resources", "row_status", "errors",
+        F.when(F.col("valid"), F.col("role")).alias("role"))
