@@ -361,16 +361,25 @@ from z left join po_shipments p on p.distribution_id = z.did and z.dn = 1
 """
 
 
+def shipment_availability(po_shipments: DataFrame) -> DataFrame:
+    """Per PO shipment, net delivered and corrected quantity to expense or inventory."""
+    return (po_shipments.select("line_location_id", F.inline("receipts"))
+            .filter(F.col("txn_type").isin("DELIVER", "CORRECT")
+                    & F.col("destination_type").isin("EXPENSE", "INVENTORY"))
+            .groupBy(F.col("line_location_id").alias("__ll")).agg(F.sum("quantity").alias("available")))
+
+
+def with_correction_check(matched: DataFrame, po_shipments: DataFrame) -> DataFrame:
+    """Adds ``available`` and ``ok`` to lines already matched to their shipment."""
+    out = matched.join(shipment_availability(po_shipments), F.col("line_location_id") == F.col("__ll"),
+                       "left").drop("__ll")
+    return out.withColumn("ok", F.coalesce(F.col("available") >= F.abs(F.col("quantity")), F.lit(False)))
+
+
 def check_corrections(lines: DataFrame, po_shipments: DataFrame) -> DataFrame:
     """Corrections need enough delivered quantity on their matched shipment."""
     corr = lines.filter(norm_type() == "CORRECT")
-    matched = match_po_shipment(corr, po_shipments)
-    avail = (po_shipments.select("line_location_id", F.inline("receipts"))
-             .filter(F.col("txn_type").isin("DELIVER", "CORRECT")
-                     & F.col("destination_type").isin("EXPENSE", "INVENTORY"))
-             .groupBy(F.col("line_location_id").alias("__ll")).agg(F.sum("quantity").alias("available")))
-    out = matched.join(avail, F.col("line_location_id") == F.col("__ll"), "left").drop("__ll")
-    return out.withColumn("ok", F.coalesce(F.col("available") >= F.abs(F.col("quantity")), F.lit(False)))
+    return with_correction_check(match_po_shipment(corr, po_shipments), po_shipments)
 
 
 def correction_balance_check_sql() -> str:
@@ -484,8 +493,9 @@ from l
 # Correction allocation
 
 
-def allocate_corrections(po_shipments: DataFrame) -> DataFrame:
-    """Spread each negative correction over its distribution's deliveries.
+def allocate(corrections: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Spread corrections (``distribution_id``, ``txn_id``, ``need`` > 0) over
+    deliveries (``distribution_id``, ``txn_id``, ``parent_txn_id``, ``cap`` > 0).
 
     Corrections consume cumulative need in ``txn_id`` order; deliveries offer
     cumulative capacity newest ``txn_id`` first. A correction takes from a
@@ -493,36 +503,32 @@ def allocate_corrections(po_shipments: DataFrame) -> DataFrame:
     is found by one sweep over the interval start points (a window per
     distribution), so the work is linear in corrections plus deliveries,
     never their product. Each take is emitted, negative, on the delivery and
-    again on its parent receipt.
+    again on its parent receipt. Need beyond all capacity stays unallocated.
     """
-    r = po_shipments.select("distribution_id", F.inline("receipts"))
-    corr = r.filter((F.col("txn_type") == "CORRECT") & (F.col("quantity") < 0)).select(
-        "distribution_id", "txn_id", F.abs("quantity").alias("size"))
-    deliv = r.filter((F.col("txn_type") == "DELIVER") & (F.col("quantity") > 0)).select(
-        "distribution_id", "txn_id", "parent_txn_id", F.col("quantity").alias("size"))
     dist = Window.partitionBy("distribution_id")
-    c = (corr.withColumn("end", F.sum("size").over(dist.orderBy("txn_id").rowsBetween(Window.unboundedPreceding, 0)))
-         .withColumn("start", F.col("end") - F.col("size")))
-    d = (deliv.withColumn("end", F.sum("size").over(dist.orderBy(F.col("txn_id").desc())
-                                                    .rowsBetween(Window.unboundedPreceding, 0)))
-         .withColumn("start", F.col("end") - F.col("size")))
-    totals_c = corr.groupBy("distribution_id").agg(F.sum("size").alias("need_total"))
-    totals_d = deliv.groupBy("distribution_id").agg(F.sum("size").alias("cap_total"))
+    c = (corrections.withColumn("end", F.sum("need").over(dist.orderBy("txn_id")
+                                                          .rowsBetween(Window.unboundedPreceding, 0)))
+         .withColumn("start", F.col("end") - F.col("need")))
+    d = (deliveries.withColumn("end", F.sum("cap").over(dist.orderBy(F.col("txn_id").desc())
+                                                        .rowsBetween(Window.unboundedPreceding, 0)))
+         .withColumn("start", F.col("end") - F.col("cap")))
+    totals_c = corrections.groupBy("distribution_id").agg(F.sum("need").alias("need_total"))
+    totals_d = deliveries.groupBy("distribution_id").agg(F.sum("cap").alias("cap_total"))
     points = (c.select("distribution_id", "start", F.lit(0).alias("kind"), F.col("txn_id").alias("c_id"),
-                       F.lit(None).cast("bigint").alias("d_id"), F.lit(None).cast("bigint").alias("d_parent"))
+                       F.lit(None).cast("bigint").alias("d_id"))
               .unionByName(d.select("distribution_id", "start", F.lit(1).alias("kind"),
-                                    F.lit(None).cast("bigint").alias("c_id"), F.col("txn_id").alias("d_id"),
-                                    F.col("parent_txn_id").alias("d_parent"))))
+                                    F.lit(None).cast("bigint").alias("c_id"), F.col("txn_id").alias("d_id"))))
     points = points.join(totals_c, "distribution_id").join(totals_d, "distribution_id")
-    sweep = dist.orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    order = dist.orderBy("start", "kind")
+    sweep = order.rowsBetween(Window.unboundedPreceding, 0)
     seg = (points.withColumn("cur_c", F.last("c_id", ignorenulls=True).over(sweep))
            .withColumn("cur_d", F.last("d_id", ignorenulls=True).over(sweep))
-           .withColumn("next", F.lead("start").over(dist.orderBy("start", "kind"))))
+           .withColumn("next", F.lead("start").over(order)))
     limit = F.least(F.col("need_total"), F.col("cap_total"))
     seg = seg.withColumn("len", F.least(F.coalesce(F.col("next"), limit), limit) - F.col("start"))
     seg = seg.filter((F.col("len") > 1e-12) & F.col("cur_c").isNotNull() & F.col("cur_d").isNotNull())
     take = seg.groupBy("cur_c", "cur_d").agg(F.sum("len").alias("take"))
-    parents = deliv.select(F.col("txn_id").alias("cur_d"), F.col("parent_txn_id").alias("parent"))
+    parents = deliveries.select(F.col("txn_id").alias("cur_d"), F.col("parent_txn_id").alias("parent"))
     take = take.join(parents, "cur_d", "left")
     on_delivery = take.select(F.col("cur_c").alias("correction_txn_id"), F.col("cur_d").alias("target_txn_id"),
                               F.lit("DELIVER").alias("target_type"), (-F.col("take")).alias("amount"))
@@ -532,6 +538,21 @@ def allocate_corrections(po_shipments: DataFrame) -> DataFrame:
     return on_delivery.unionByName(on_receipt)
 
 
+def delivery_history(po_shipments: DataFrame) -> DataFrame:
+    r = po_shipments.select("distribution_id", F.inline("receipts"))
+    return r.filter((F.col("txn_type") == "DELIVER") & (F.col("quantity") > 0)).select(
+        "distribution_id", "txn_id", "parent_txn_id", F.col("quantity").alias("cap"))
+
+
+def allocate_corrections(po_shipments: DataFrame) -> DataFrame:
+    """Allocate the negative CORRECT entries of each distribution's history
+    over its deliveries (positive corrections are rejected, not returned)."""
+    r = po_shipments.select("distribution_id", F.inline("receipts"))
+    corr = r.filter((F.col("txn_type") == "CORRECT") & (F.col("quantity") < 0)).select(
+        "distribution_id", "txn_id", F.abs("quantity").alias("need"))
+    return allocate(corr, delivery_history(po_shipments))
+
+
 CORRECTION_ALLOCATION_SQL = """
 with r as (select distribution_id, unnest(receipts, recursive := true) from po_shipments),
 c as (select distribution_id, txn_id, -quantity as need,
@@ -596,3 +617,238 @@ select 'VALIDATION' as phase, 'HEADER' as record_level, count(*) filter (where v
 union all
 select 'VALIDATION', 'LINE', count(*) filter (where v = 'V'), count(*) filter (where v <> 'V') from l
 """
+
+
+# ---------------------------------------------------------------------------
+# Line validation and the end-to-end run
+
+LINE_CHECKS = ("NO_RECORD_ID", "NO_TXN_TYPE", "PERIOD_NOT_OPEN", "ITEM_NOT_ACTIVE", "NO_CATEGORY", "BAD_UOM",
+               "BAD_QUANTITY", "NO_PO_MATCH", "ITEM_NOT_IN_ORG", "NO_ITEM_COST", "CORRECTION_EXCEEDS_RECEIPTS",
+               "POSITIVE_CORRECTION", "HEADER_REJECTED")
+
+
+def validate_receipt_lines(lines: DataFrame, header_verdicts: DataFrame, po_shipments: DataFrame,
+                           code_lookups: DataFrame, orgs: DataFrame, org_items: DataFrame,
+                           org_periods: DataFrame, item_costs: DataFrame,
+                           master_org_id: int = 122) -> DataFrame:
+    """Line verdicts (V/R) with every failed check and the posting fields.
+
+    Derives item (PO first, else the master item of the legacy number),
+    destination (EXPENSE without item, else INVENTORY in the catalog group's
+    subinventory, default RAW MTL), and matches the PO shipment. Checks use
+    the ids just derived. A rejected header rejects its lines.
+    """
+    from stockwise.operators.resolve import with_period, with_posting_cost
+
+    x = enrich_lines_from_po(lines, po_shipments)
+    x = match_po_shipment(x, po_shipments)
+    tx = norm_type()
+    x = x.withColumn("txn_type_norm", tx)
+    master = (org_items.filter(F.col("org_id") == master_org_id)
+              .groupBy(F.col("item_number").alias("__mn"))
+              .agg(F.min_by(F.struct("item_id", "enabled", "active_from", "active_to"), "item_id").alias("__m")))
+    x = x.join(master, F.trim("legacy_item_num") == F.col("__mn"), "left")
+    item_named = F.col("legacy_item_num").isNotNull()
+    day = F.col("txn_date").cast("timestamp")
+    active = (F.col("__m.enabled") & (F.col("__m.active_from") <= day)
+              & (F.col("__m.active_to").isNull() | (F.col("__m.active_to") > day)))
+    x = x.withColumn("item_id", F.coalesce("po_item_id", F.col("__m.item_id")))
+    uom_rows = code_lookups.filter((F.col("lookup_type") == "UOM") & F.col("enabled"))
+    by_code = uom_rows.select(F.col("code").alias("__uc")).distinct().withColumn("__uc_ok", F.lit(True))
+    by_name = uom_rows.select(F.upper("meaning").alias("__un")).distinct().withColumn("__un_ok", F.lit(True))
+    x = (x.join(small(by_code), F.col("uom") == F.col("__uc"), "left")
+         .join(small(by_name), F.upper("uom") == F.col("__un"), "left"))
+    # purchasing period of the ship-to org
+    x = with_period(x, org_periods, "txn_date", org_col="ship_to_org_id", prefix="__pp_")
+    open_flags = (org_periods.filter(~F.col("is_adjustment")).dropDuplicates(["org_id", "period_id"])
+                  .select(F.col("org_id").alias("__po_org"), F.col("period_id").alias("__po_pid"),
+                          F.col("purchasing_open").alias("__p_open")))
+    x = x.join(small(open_flags), (F.col("ship_to_org_id") == F.col("__po_org"))
+               & (F.col("__pp_period_id") == F.col("__po_pid")), "left")
+    in_org = (org_items.select(F.col("item_id").alias("__ii"), F.col("org_id").alias("__io"),
+                               F.col("inventory_item").alias("__inv_item"), "catalog_group")
+              .dropDuplicates(["__ii", "__io"]))
+    x = x.join(in_org, (F.col("item_id") == F.col("__ii")) & (F.col("ship_to_org_id") == F.col("__io")), "left")
+    subinv = (code_lookups.filter(F.col("lookup_type") == "CATALOG_SUBINV")
+              .groupBy(F.upper("code").alias("__cg")).agg(F.min("description").alias("__cg_sub")))
+    x = x.join(small(subinv), F.upper("catalog_group") == F.col("__cg"), "left")
+    x = with_posting_cost(x, orgs, org_periods, item_costs, "txn_date", org_col="ship_to_org_id",
+                          out_col="__item_cost")
+    x = with_correction_check(x, po_shipments).withColumnRenamed("ok", "__corr_ok")
+    hv = header_verdicts.groupBy(F.col("event_id").alias("__he")).agg(
+        F.bool_or(F.col("verdict") == "R").alias("__h_bad"))
+    x = x.join(hv, F.col("event_id") == F.col("__he"), "left")
+    receiving_type = tx.isin("RECEIVE", "DELIVER")
+    has_item = F.col("item_id").isNotNull()
+    errors = error_list(
+        (F.col("record_id").isNull(), "NO_RECORD_ID"),
+        (F.col("txn_type").isNull(), "NO_TXN_TYPE"),
+        (~F.coalesce(F.col("__p_open"), F.lit(False)), "PERIOD_NOT_OPEN"),
+        (item_named & ~F.coalesce(active, F.lit(False)), "ITEM_NOT_ACTIVE"),
+        (~item_named & F.col("po_category").isNull(), "NO_CATEGORY"),
+        (F.col("__uc_ok").isNull() & F.col("__un_ok").isNull(), "BAD_UOM"),
+        (receiving_type & ~F.coalesce(F.col("quantity") > 0, F.lit(False)), "BAD_QUANTITY"),
+        (F.col("failed_step").isNotNull(), "NO_PO_MATCH"),
+        (has_item & F.col("ship_to_org_id").isNotNull() & F.col("__ii").isNull(), "ITEM_NOT_IN_ORG"),
+        (has_item & F.coalesce(F.col("__inv_item"), F.lit(False))
+         & (F.col("__item_cost").isNull() | (F.col("__item_cost") == 0)), "NO_ITEM_COST"),
+        ((tx == "CORRECT") & (F.col("quantity") < 0) & ~F.coalesce(F.col("__corr_ok"), F.lit(False)),
+         "CORRECTION_EXCEEDS_RECEIPTS"),
+        ((tx == "CORRECT") & (F.col("quantity") > 0), "POSITIVE_CORRECTION"),
+        (F.coalesce(F.col("__h_bad"), F.lit(False)), "HEADER_REJECTED"))
+    destination = F.when(tx == "CORRECT", F.col("po_destination_type")).when(
+        has_item, F.lit("INVENTORY")).otherwise(F.lit("EXPENSE"))
+    x = (x.withColumn("errors", errors)
+         .withColumn("verdict", F.when(F.size("errors") == 0, F.lit("V")).otherwise(F.lit("R")))
+         .withColumn("destination_type", destination)
+         .withColumn("subinventory", F.when(destination == "INVENTORY", F.coalesce(F.col("__cg_sub"),
+                                                                                   F.lit("RAW MTL"))))
+         .withColumn("unit_cost", F.col("__item_cost")))
+    return x.drop(*[c for c in x.columns if c.startswith("__")])
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint to the session's shared checkpoint folder (reliable, not local)."""
+    from stockwise.session import work_dir
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def apply_statuses(feed: DataFrame, decisions: DataFrame) -> DataFrame:
+    """New status (and attempts, when given) per record; later decisions in the
+    frame's ``priority`` order win. Keys are matched null-safely."""
+    d = decisions
+    if "attempts" not in d.columns:
+        d = d.withColumn("attempts", F.lit(None).cast("int"))
+    if "priority" not in d.columns:
+        d = d.withColumn("priority", F.lit(0))
+    best = d.groupBy("event_id", "record_level", "record_id").agg(
+        F.max_by(F.struct(F.col("new_status").alias("__s"), F.col("attempts").alias("__a")), "priority")
+        .alias("__d"))
+    out = feed.join(best, (feed["event_id"] == best["event_id"]) & (feed["record_level"] == best["record_level"])
+                    & feed["record_id"].eqNullSafe(best["record_id"]), "left")
+    out = out.select(feed["*"], F.col("__d.__s").alias("__s"), F.col("__d.__a").alias("__a"))
+    return (out.withColumn("status", F.coalesce("__s", "status"))
+            .withColumn("attempts", F.coalesce("__a", "attempts")).drop("__s", "__a"))
+
+
+def run_receipt_interface(feed: DataFrame, po_shipments: DataFrame, code_lookups: DataFrame, orgs: DataFrame,
+                          org_items: DataFrame, org_periods: DataFrame, item_costs: DataFrame, mode: str = "U",
+                          max_attempts: int = MAX_ATTEMPTS, event_id: int | None = None,
+                          dedupe: bool = True) -> dict[str, DataFrame]:
+    """One receiving run from a feed snapshot to the next.
+
+    Mode U first marks orphans, then both modes ignore duplicate receipts,
+    select events, validate headers and lines, reject whole events with any
+    rejected line, publish valid events as interface rows (status P) and
+    allocate their corrections over the delivery history.
+    """
+    decisions = []
+    if mode == "U":
+        orph = find_orphans(feed).select(*RECORD_COLS, "new_status", "attempts").dropDuplicates(list(RECORD_COLS))
+        decisions.append(orph.withColumn("priority", F.lit(1)))
+    if dedupe:
+        dups = dedupe_new_receipts(feed).unionByName(dedupe_against_history(feed)).distinct()
+        decisions.append(dups.withColumn("attempts", F.lit(None).cast("int")).withColumn("priority", F.lit(2)))
+    if decisions:
+        all_decisions = decisions[0] if len(decisions) == 1 else decisions[0].unionByName(decisions[1])
+        screened = cut_lineage(apply_statuses(feed, all_decisions))
+    else:
+        screened = feed
+    selected = select_receipts(screened, mode, max_attempts, event_id).select("event_id")
+    run = screened.join(selected, "event_id", "left_semi")
+    headers = cut_lineage(validate_receipt_headers(run, code_lookups, orgs))
+    lines = cut_lineage(validate_receipt_lines(level(run, "LINE"), headers, po_shipments, code_lookups, orgs,
+                                               org_items, org_periods, item_costs))
+    rejected = reject_whole_events(run, lines.select("event_id", "record_id", "verdict")
+                                   .unionByName(headers.select("event_id", "record_id", "verdict")))
+    bad_events = rejected.select("event_id").distinct()
+    ok_headers = headers.filter(F.col("verdict") == "V").join(bad_events, "event_id", "left_anti")
+    ok_lines = lines.filter(F.col("verdict") == "V").join(bad_events, "event_id", "left_anti")
+    interface = build_receipt_interface(ok_headers.select("event_id", "record_id"), ok_lines)
+    published = interface.select("event_id").distinct()
+    ev_published = level(run, "EVENT").join(published, "event_id", "left_semi").select(
+        *RECORD_COLS, F.lit("P").alias("new_status"))
+    # a rejected event counts the attempt on the event as well as on its header
+    rejected_attempts = F.when(F.col("record_level") == "EVENT", F.coalesce(F.col("attempts"), F.lit(0)) + 1) \
+        .otherwise(F.col("attempts")).cast("int")
+    run_decisions = (rejected.select(*RECORD_COLS, "new_status", rejected_attempts.alias("attempts"))
+                     .withColumn("priority", F.lit(3))
+                     .unionByName(interface.select("event_id", F.col("level").alias("record_level"), "record_id",
+                                                   "new_status").unionByName(ev_published)
+                                  .withColumn("attempts", F.lit(None).cast("int")).withColumn("priority", F.lit(4))))
+    next_state = apply_statuses(screened, run_decisions)
+    corrections = (ok_lines.filter((F.col("txn_type_norm") == "CORRECT") & (F.col("quantity") < 0))
+                   .join(published, "event_id", "left_semi")
+                   .select("distribution_id", F.col("record_id").alias("txn_id"),
+                           F.abs("quantity").cast("double").alias("need")))
+    allocations = allocate(corrections, delivery_history(po_shipments))
+    audit = receipt_audit(headers, lines)
+    return {"next_state": next_state, "interface": interface, "allocations": allocations, "audit": audit,
+            "headers": headers, "lines": lines, "rejected": rejected, "selected": selected}
+
+
+def apply_import_results(state: DataFrame, import_errors: DataFrame) -> DataFrame:
+    """Settle published (P) events from the receiving processor's errors.
+
+    ``import_errors`` holds (event_id, record_level, record_id, message).
+    A header error puts the event and header in E and leaves its published
+    lines L (not imported); a line error puts that line, its header and event
+    in E. Lines without error of events without header error become I. Events
+    with any error gain one attempt (once per run); error-free events become I.
+    """
+    errs = import_errors.select("event_id", "record_level", "record_id").distinct()
+    per_event = errs.groupBy("event_id").agg(F.bool_or(F.col("record_level") == "HEADER").alias("__h_err"),
+                                             F.lit(True).alias("__any_err"))
+    line_err = errs.filter(F.col("record_level") == "LINE").select(
+        F.col("event_id").alias("__le_ev"), F.col("record_id").alias("__le_id"), F.lit(True).alias("__line_err"))
+    s = state.join(per_event, "event_id", "left").join(
+        line_err, (F.col("event_id") == F.col("__le_ev")) & (F.col("record_id") == F.col("__le_id"))
+        & (F.col("record_level") == "LINE"), "left").drop("__le_ev")
+    published = F.col("status") == "P"
+    any_err = F.coalesce("__any_err", F.lit(False))
+    h_err = F.coalesce("__h_err", F.lit(False))
+    is_line = F.col("record_level") == "LINE"
+    new_status = (F.when(~published, F.col("status"))
+                  .when(~any_err, F.lit("I"))
+                  .when(is_line & F.coalesce("__line_err", F.lit(False)), F.lit("E"))
+                  .when(is_line & h_err, F.lit("L"))
+                  .when(is_line, F.lit("I"))
+                  .otherwise(F.lit("E")))
+    attempts = F.when(published & any_err & F.col("record_level").isin("EVENT", "HEADER"),
+                      F.coalesce(F.col("attempts"), F.lit(0)) + 1).otherwise(F.col("attempts"))
+    return (s.withColumn("status", new_status).withColumn("attempts", attempts.cast("int"))
+            .drop("__h_err", "__any_err", "__le_id", "__line_err"))
+
+
+def import_audit(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Import-phase counts: published headers and lines that were imported or failed."""
+    pub = before.filter(F.col("status") == "P").select(*RECORD_COLS)
+    res = after.join(pub, ["event_id", "record_level"], "left_semi").filter(F.col("record_level") != "EVENT")
+    return res.groupBy("record_level").agg(
+        F.count_if(F.col("status") == "I").alias("passed"),
+        F.count_if(F.col("status") != "I").alias("failed")).select(
+        F.lit("IMPORT").alias("phase"), "record_level", "passed", "failed")
+
+
+def run_retry_cycles(feed: DataFrame, po_shipments: DataFrame, code_lookups: DataFrame, orgs: DataFrame,
+                     org_items: DataFrame, org_periods: DataFrame, item_costs: DataFrame, import_errors_of,
+                     max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Repeat retry runs (mode B) and their import settlement until no event is
+    selectable. ``import_errors_of(state)`` returns the processor's errors for
+    the published records of ``state``. Each failed cycle raises attempts, so
+    at most ``max_attempts`` + 1 cycles run; each cycle's state is checkpointed.
+
+    Returns the final status and attempts of every event.
+    """
+    state = cut_lineage(feed)
+    for cycle in range(max_attempts + 1):
+        if select_receipts(state, "B", max_attempts).limit(1).count() == 0:
+            break
+        # duplicates are screened once; later cycles only retry what is left
+        res = run_receipt_interface(state, po_shipments, code_lookups, orgs, org_items, org_periods, item_costs,
+                                    mode="B", max_attempts=max_attempts, dedupe=cycle == 0)
+        published = res["next_state"]
+        state = cut_lineage(apply_import_results(published, import_errors_of(published)))
+    return level(state, "EVENT").groupBy("event_id").agg(
+        F.max("status").alias("status"), F.max("attempts").alias("attempts"))

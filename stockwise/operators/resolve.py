@@ -193,7 +193,9 @@ def with_posting_cost(df: DataFrame, orgs: DataFrame, org_periods: DataFrame, it
     cost = F.when(F.col("__c_period_id").isNull(), F.lit(None)) \
         .when(F.col("__c_proc"), F.col("__a_cost")).when(~F.col("__c_proc"), F.col("__d_cost"))
     out = out.withColumn(out_col, cost.cast("decimal(38,8)"))
-    return out.drop(*[c for c in out.columns if c.startswith("__")])
+    own = ("__c_org", "__c_proc", "__c_period_id", "__c_period_code", "__c_period_status", "__c_period_matches",
+           "__d_item", "__d_org", "__d_cost", "__a_item", "__a_org", "__a_period", "__a_cost")
+    return out.drop(*own)
 
 
 def posting_unit_cost(movements: DataFrame, orgs: DataFrame, org_periods: DataFrame,

@@ -482,3 +482,30 @@ def operation_create(spark: SparkSession, base: str) -> DataFrame:
     return rows.join(first, ["oprn_no", "org_id", "resources"], "left").select(
         "file_name", "line_no", "oprn_no", "org_id", "resources", "row_status", "errors",
         F.when(F.col("valid"), F.col("role")).alias("role"))
+
+
+def _receipt_run(spark: SparkSession, base: str, mode: str) -> dict[str, DataFrame]:
+    t = Tables(spark, base)
+    return receiving.run_receipt_interface(t.receipt_feed, t.po_shipments, t.code_lookups, t.orgs, t.org_items,
+                                           t.org_periods, t.item_costs, mode=mode)
+
+
+def receipt_line_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Verdict, errors and posting fields of every receipt line of the feed."""
+    t = Tables(spark, base)
+    headers = receiving.validate_receipt_headers(t.receipt_feed, t.code_lookups, t.orgs)
+    lines = receiving.validate_receipt_lines(receiving.level(t.receipt_feed, "LINE"), headers, t.po_shipments,
+                                             t.code_lookups, t.orgs, t.org_items, t.org_periods, t.item_costs)
+    return lines.select("event_id", "record_id", "txn_type_norm", "item_id", "po_header_id", "po_line_id",
+                        "line_location_id", "distribution_id", "ship_to_org_id", "destination_type", "subinventory",
+                        "unit_cost", "verdict", "errors")
+
+
+def receipt_interface_run(spark: SparkSession, base: str) -> DataFrame:
+    """Interface rows of a run over new receipts."""
+    return _receipt_run(spark, base, "U")["interface"]
+
+
+def receipt_interface_retry(spark: SparkSession, base: str) -> DataFrame:
+    """Interface rows of a run over retryable receipts in error."""
+    return _receipt_run(spark, base, "B")["interface"]

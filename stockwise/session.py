@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", app: str = "stockwise", shuffle_part
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.driver.memory", "8g")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
