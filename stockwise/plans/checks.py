@@ -84,4 +84,6 @@ def check_sql() -> dict[str, str]:
         "resource_usage_update": routing.resource_usage_update_sql(feeds.operation_feed_parse_sql()),
         "yield_usage_recalc": routing.yield_usage_recalc_sql(feeds.operation_feed_parse_sql(), config.DEFAULT_AS_OF),
         "period_opening": routing.PERIOD_OPENING_SQL,
+        "cost_feed_stream": "select file_name, line_no, model, item_number, organization_code, material_cost, "
+                            "parse_ok from (" + feeds.cost_feed_parse_sql() + ")",
     }

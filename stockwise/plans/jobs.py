@@ -16,6 +16,7 @@ import os
 from stockwise.operators import accounting, costing, inventory, receiving, resolve, routing
 from stockwise.plans import reports, valuation
 from stockwise.session import new_run_dir
+from stockwise.streaming import incremental
 from stockwise.sources import extracts, feeds, snapshots
 from stockwise.sources.tables import Tables
 
@@ -509,3 +510,51 @@ def receipt_interface_run(spark: SparkSession, base: str) -> DataFrame:
 def receipt_interface_retry(spark: SparkSession, base: str) -> DataFrame:
     """Interface rows of a run over retryable receipts in error."""
     return _receipt_run(spark, base, "B")["interface"]
+
+
+# ---- incremental runs ----------------------------------------------------
+
+def _dims(t: Tables) -> dict[str, DataFrame]:
+    return {n: getattr(t, n) for n in ("code_lookups", "orgs", "org_items", "txn_types", "item_costs",
+                                       "org_periods", "po_shipments")}
+
+
+def movement_stage_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Postings of the movement interface run incrementally over arriving stage files."""
+    t = Tables(spark, base)
+    stream = incremental.table_stream(spark, base, "movement_stage", t.movement_stage.schema)
+    return incremental.movement_interface_stream(spark, stream, _dims(t), new_run_dir(spark, "movement_stream"))
+
+
+def receipt_feed_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Settled statuses of receipt events run incrementally once complete."""
+    t = Tables(spark, base)
+    stream = incremental.table_stream(spark, base, "receipt_feed", t.receipt_feed.schema)
+    out = incremental.receipt_interface_stream(spark, stream, _dims(t), new_run_dir(spark, "receipt_stream"))
+    return out.select("event_id", "record_level", "record_id", "status", "attempts")
+
+
+def cost_feed_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Cost staging rows parsed incrementally from arriving feed files."""
+    t = Tables(spark, base)
+    stream = incremental.table_stream(spark, base, "feed_lines", t.feed_lines.schema)
+    out = incremental.cost_feed_stream(spark, stream, new_run_dir(spark, "cost_stream"))
+    return out.select("file_name", "line_no", "model", "item_number", "organization_code", "material_cost",
+                      "parse_ok")
+
+
+def month_end_close(spark: SparkSession, base: str) -> DataFrame:
+    """Valuation, variances, absorption and WIP ledger of the default month, per org."""
+    t = Tables(spark, base)
+    month = config.DEFAULT_AS_OF.replace(day=1)
+    nxt = (month.replace(year=month.year + 1, month=1) if month.month == 12
+           else month.replace(month=month.month + 1))
+    val = valuation.inventory_valuation(t.movements, t.orgs, t.org_items, t.item_costs, t.code_lookups,
+                                        default_period_id(spark, base))
+    var = reports.yield_usage_variance_totals(reports.yield_usage_variance(
+        t.movements, t.cost_lines, t.txn_types, t.item_costs, t.orgs, t.org_periods, date_from=month, date_to=nxt))
+    month_txns = t.movements.filter(reports.in_range(F.col("txn_ts"), month, nxt)).select("txn_id")
+    absorb = reports.absorption_detail(t.movements, t.cost_lines, t.txn_types, t.item_costs, t.orgs) \
+        .join(month_txns, "txn_id", "left_semi")
+    wip = reports.wip_ledger_lines(t.movements, t.cost_lines, t.txn_types, month)
+    return reports.month_end_close(val, var, absorb, wip, t.orgs)

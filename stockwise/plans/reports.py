@@ -601,3 +601,27 @@ select txn_id, txn_type, txn_ts, po_num, line_num, vendor_id, item_id, ship_to_o
 from (select po_num, line_num, vendor_id, item_id, ship_to_org_id, unnest(receipts, recursive := true)
       from po_shipments)
 """
+
+
+# ---------------------------------------------------------------------------
+# Month-end close
+
+
+def month_end_close(valuation: DataFrame, variance_totals: DataFrame, absorption: DataFrame,
+                    wip_entries: DataFrame, orgs: DataFrame) -> DataFrame:
+    """One month's reports side by side per org: on-hand value, yield and usage
+    variance, absorption total and WIP ledger net (the ledger is per account,
+    so it is attributed to orgs through the account's owning movements)."""
+    v = valuation.filter(F.col("level") == 1).select("org_code", F.col("value").cast("decimal(38,8)").alias("onhand_value"))
+    org_codes = small(orgs.select("org_id", "org_code"))
+    yv = (variance_totals.join(org_codes, "org_id", "left").groupBy("org_code").agg(
+        F.sum(F.col("yield_variance").cast("decimal(28,8)")).alias("yield_variance"),
+        F.sum(F.col("usage_variance").cast("decimal(28,8)")).alias("usage_variance")))
+    ab = (absorption.join(org_codes, "org_id", "left").groupBy("org_code")
+          .agg(F.sum(F.col("total").cast("decimal(28,8)")).alias("absorption_total")))
+    gl = (wip_entries.join(org_codes, "org_id", "left").groupBy("org_code")
+          .agg((F.sum(F.col("debit").cast("decimal(28,8)")) - F.sum(F.col("credit").cast("decimal(28,8)")))
+               .alias("wip_ledger_net")))
+    out = v.join(yv, "org_code", "full_outer").join(ab, "org_code", "full_outer").join(gl, "org_code", "full_outer")
+    return out.select("org_code", *[F.col(c).cast("decimal(38,8)").alias(c) for c in (
+        "onhand_value", "yield_variance", "usage_variance", "absorption_total", "wip_ledger_net")])

@@ -63,17 +63,26 @@ def kind_of(file_name: Column) -> Column:
     return F.regexp_extract(file_name, r"^inbound/([^/]+)/", 1)
 
 
-def data_lines(feed_lines: DataFrame, prefix: str | None = None) -> DataFrame:
+def header_lines(feed_lines: DataFrame) -> DataFrame:
+    """(file_name, header_text): the first line of each file."""
+    return feed_lines.filter(F.col("line_no") == 1).select(
+        "file_name", F.trim("line_text").alias("header_text")).dropDuplicates(["file_name"])
+
+
+def data_lines(feed_lines: DataFrame, prefix: str | None = None, headers: DataFrame | None = None) -> DataFrame:
     """Data lines of the feed files (headers, repeated headers and blanks removed).
 
     Adds ``header_text``. Copies of the same (file, line) collapse to one line.
+    ``headers`` supplies file headers seen earlier (incremental loads);
+    by default they are taken from the lines themselves.
     """
     lines = feed_lines
     if prefix is not None:
         lines = lines.filter(F.col("file_name").startswith(prefix))
     lines = lines.dropDuplicates(["file_name", "line_no"])
-    headers = lines.filter(F.col("line_no") == 1).select(
-        F.col("file_name").alias("__hf"), F.trim("line_text").alias("header_text"))
+    if headers is None:
+        headers = header_lines(lines)
+    headers = headers.select(F.col("file_name").alias("__hf"), "header_text")
     out = lines.join(headers, F.col("file_name") == F.col("__hf"), "left").drop("__hf")
     return out.filter((F.col("line_no") != 1) & (F.trim("line_text") != "")
                       & ~F.trim("line_text").eqNullSafe(F.col("header_text")))
@@ -92,11 +101,11 @@ def split_to_schema(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 # Cost feeds
 
 
-def parse_cost_feed(feed_lines: DataFrame) -> DataFrame:
+def parse_cost_feed(feed_lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Typed cost staging rows of discrete (cm) and process (opm) cost files."""
-    cm = split_to_schema(data_lines(feed_lines, "inbound/cm/"), COST_DISCRETE_FIELDS) \
+    cm = split_to_schema(data_lines(feed_lines, "inbound/cm/", headers), COST_DISCRETE_FIELDS) \
         .withColumn("model", F.lit("DISCRETE")).withColumn("res_cost_oh", F.lit(None).cast("string"))
-    opm = split_to_schema(data_lines(feed_lines, "inbound/opm/"), COST_PROCESS_FIELDS) \
+    opm = split_to_schema(data_lines(feed_lines, "inbound/opm/", headers), COST_PROCESS_FIELDS) \
         .withColumn("model", F.lit("PROCESS")).withColumn("overhead", F.lit(None).cast("string")) \
         .withColumn("yield_res_cost", F.lit(None).cast("string"))
     rows = cm.unionByName(opm)
