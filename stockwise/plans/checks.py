@@ -84,6 +84,17 @@ def check_sql() -> dict[str, str]:
         "resource_usage_update": routing.resource_usage_update_sql(feeds.operation_feed_parse_sql()),
         "yield_usage_recalc": routing.yield_usage_recalc_sql(feeds.operation_feed_parse_sql(), config.DEFAULT_AS_OF),
         "period_opening": routing.PERIOD_OPENING_SQL,
+        "receiving_register_summary": "select po_num, txn_type, ship_to_org_id, sum(quantity) as quantity, "
+                                      "count(*) as entries from (" + reports.RECEIVING_REGISTER_SQL + ") group by all",
+        "absorption_accounts": """
+with a as (""" + reports.ABSORPTION_DETAIL_SQL + """),
+f as (""" + accounting.ITEM_FORM_LOOKUP_SQL + """),
+s as (""" + accounting.SUBINVENTORY_ACCOUNT_SQL + """),
+b as (""" + accounting.ABSORPTION_ACCOUNT_SQL + """)
+select a.txn_id, a.org_id, a.batch_id, f.product_form, s.material_account_id as subinventory_account_id,
+       b.material_account_id as absorption_account_id, a.labor, a.overhead, a.yield_loss, a.total
+from a left join f on f.txn_id = a.txn_id left join s on s.txn_id = a.txn_id left join b on b.txn_id = a.txn_id
+""",
         "cost_feed_stream": "select file_name, line_no, model, item_number, organization_code, material_cost, "
                             "parse_ok from (" + feeds.cost_feed_parse_sql() + ")",
     }

@@ -558,3 +558,34 @@ def month_end_close(spark: SparkSession, base: str) -> DataFrame:
         .join(month_txns, "txn_id", "left_semi")
     wip = reports.wip_ledger_lines(t.movements, t.cost_lines, t.txn_types, month)
     return reports.month_end_close(val, var, absorb, wip, t.orgs)
+
+
+# ---- further reports -----------------------------------------------------
+
+def conversion_error_list(spark: SparkSession, base: str) -> DataFrame:
+    """Numbered list of rejected cost-feed rows per file: org, item and messages."""
+    t = Tables(spark, base)
+    d = costing.import_discrete_costs(t.feed_lines, t.orgs, t.org_items)["validated"]
+    p = costing.validate_process_costs(costing.process_feed(t.feed_lines), t.orgs, t.org_items)
+    cols = ["file_name", "line_no", "organization_code", "item_number", "status", "errors"]
+    return costing.conversion_error_list(d.select(*cols).unionByName(p.select(*cols)))
+
+
+def absorption_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Absorption per batch WIP movement with its product form, subinventory
+    account and the producing org's absorption account."""
+    t = Tables(spark, base)
+    detail = absorption_detail(spark, base)
+    forms = accounting.item_form_lookup(t.movements, t.org_items)
+    sub = accounting.subinventory_account(t.movements, t.orgs, t.code_lookups) \
+        .withColumnRenamed("material_account_id", "subinventory_account_id")
+    absn = accounting.absorption_account(t.movements, t.code_lookups) \
+        .withColumnRenamed("material_account_id", "absorption_account_id")
+    return (detail.join(forms, "txn_id", "left").join(sub, "txn_id", "left").join(absn, "txn_id", "left")
+            .select("txn_id", "org_id", "batch_id", "product_form", "subinventory_account_id",
+                    "absorption_account_id", "labor", "overhead", "yield_loss", "total"))
+
+
+def receiving_register_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Receiving register in summary mode: quantity and entries per PO, type and org."""
+    return reports.receiving_register(Tables(spark, base).po_shipments, summary=True)
