@@ -817,7 +817,7 @@ def apply_import_results(state: DataFrame, import_errors: DataFrame) -> DataFram
                   .otherwise(F.lit("E")))
     attempts = F.when(published & any_err & F.col("record_level").isin("EVENT", "HEADER"),
                       F.coalesce(F.col("attempts"), F.lit(0)) + 1).otherwise(F.col("attempts"))
-    return (s.withColumn("status", new_status).withColumn("attempts", attempts.cast("int"))
+    return (s.withColumn("attempts", attempts.cast("int")).withColumn("status", new_status)
             .drop("__h_err", "__any_err", "__le_id", "__line_err"))
 
 
