@@ -161,14 +161,30 @@ def conversion_summary(feed_lines: DataFrame, orgs: DataFrame, org_items: DataFr
     )
 
 
+def number_within(df: DataFrame, group: str, order: str, bucket_size: int = 10000) -> DataFrame:
+    """Adds ``seq`` = 1, 2, ... within each ``group`` in ``order`` (an integer).
+
+    Rows are numbered inside buckets of ``bucket_size`` order values and offset
+    by the row counts of earlier buckets, so a very large group is spread over
+    many tasks instead of one window partition.
+    """
+    from pyspark.sql import Window
+    b = df.withColumn("__bucket", F.floor(F.col(order) / bucket_size))
+    counts = b.groupBy(group, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(
+        Window.partitionBy(group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    inner = Window.partitionBy(group, "__bucket").orderBy(order)
+    out = b.join(offsets.select(group, "__bucket", "__offset"), [group, "__bucket"])
+    return out.withColumn("seq", (F.row_number().over(inner) + F.col("__offset")).cast("int")) \
+        .drop("__bucket", "__offset")
+
+
 def conversion_error_list(validated: DataFrame) -> DataFrame:
     """Numbered error list per file: org, item and message of each rejected row."""
-    from pyspark.sql import Window
-    w = Window.partitionBy("file_name").orderBy("line_no")
-    return (validated.filter(F.col("status") == "ERROR")
-            .select("file_name", "line_no", "organization_code", "item_number",
-                    F.array_join("errors", "; ").alias("message"))
-            .withColumn("seq", F.row_number().over(w)))
+    errors = (validated.filter(F.col("status") == "ERROR")
+              .select("file_name", "line_no", "organization_code", "item_number",
+                      F.array_join("errors", "; ").alias("message")))
+    return number_within(errors, "file_name", "line_no")
 
 
 def upsert_cost_components(current: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -18,21 +18,57 @@ TABLES = (
 )
 
 # Master tables whose size is fixed by the business (plants, calendar, codes,
-# transaction types), never by transaction volume; safe to broadcast.
+# transaction types), never by transaction volume; candidates for broadcast.
 FIXED_SIZE_TABLES = ("orgs", "org_periods", "code_lookups", "txn_types")
 
+# Broadcast of master-derived frames is allowed while the master tables stay
+# under this on-disk size; beyond it joins fall back to adaptive execution.
+MASTER_BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_CONF = "stockwise.broadcast.masters"
+
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """On-disk size of a file or folder, from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return 0
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def check_master_sizes(spark: SparkSession, base: str,
+                       limit: int = MASTER_BROADCAST_LIMIT_BYTES) -> bool:
+    """Allow master broadcasts for this session only if every master table is small."""
+    ok = all(stored_bytes(spark, os.path.join(base, f"{n}.parquet")) <= limit for n in FIXED_SIZE_TABLES)
+    previous = spark.conf.get(BROADCAST_CONF, "true") == "true"
+    spark.conf.set(BROADCAST_CONF, "true" if (ok and previous) else "false")
+    return ok
+
+
+_CHECKED: set[tuple[int, str]] = set()
+
+
 @dataclass
 class Tables:
-    """Lazy accessor: ``Tables(spark, base).movements`` reads the table."""
+    """Lazy accessor: ``Tables(spark, base).movements`` reads the table.
+
+    The first accessor for a folder checks the size of its master tables.
+    """
 
     spark: SparkSession
     base: str
 
+    def __post_init__(self) -> None:
+        key = (id(self.spark), self.base)
+        if key not in _CHECKED:
+            check_master_sizes(self.spark, self.base)
+            _CHECKED.add(key)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             return read_table(self.spark, self.base, name)
@@ -40,5 +76,9 @@ class Tables:
 
 
 def small(df: DataFrame) -> DataFrame:
-    """Broadcast hint for frames derived from fixed-size master tables."""
-    return F.broadcast(df)
+    """Broadcast a frame derived from fixed-size master tables, when their size
+    check allowed it; otherwise leave the join strategy to adaptive execution
+    (which still broadcasts at run time whatever proves small)."""
+    if df.sparkSession.conf.get(BROADCAST_CONF, "true") == "true":
+        return F.broadcast(df)
+    return df

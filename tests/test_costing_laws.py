@@ -20,3 +20,13 @@ def test_summary_counts_add_up(spark, sf_small):
     t = Tables(spark, sf_small)
     for r in costing.conversion_summary(t.feed_lines, t.orgs, t.org_items).collect():
         assert r.valid + r.errors == r.total and r.unprocessed <= r.valid
+
+
+def test_numbering_matches_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    rows = [("a", n) for n in range(1, 2500, 3)] + [("b", n) for n in (5, 70000, 3)]
+    df = spark.createDataFrame(rows, "file_name string, line_no int")
+    got = costing.number_within(df, "file_name", "line_no", bucket_size=100).collect()
+    want = df.withColumn("seq", F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))).collect()
+    assert sorted(got) == sorted(want)
