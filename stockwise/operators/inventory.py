@@ -380,13 +380,16 @@ from movement_stage group by all
 
 def run_inventory_interface(stage: DataFrame, code_lookups: DataFrame, orgs: DataFrame, org_items: DataFrame,
                             txn_types: DataFrame, item_costs: DataFrame, org_periods: DataFrame,
-                            reprocess: bool = False, request_id: int = 1) -> dict[str, DataFrame]:
+                            reprocess: bool = False, request_id: int = 1, archive: DataFrame | None = None,
+                            as_of=None) -> dict[str, DataFrame]:
     """Screen, validate, derive, expand and sign pending movements.
 
     Returns ``postings`` (interface rows), ``rejects`` (with ordered errors),
-    ``next_stage`` (stage with statuses and messages written back) and
-    ``counts`` (total / valid / error). The validated frame feeds several
-    outputs, so it is persisted once.
+    ``next_stage`` (stage with statuses and messages written back),
+    ``error_extract`` (rejected stage rows as text for the error CSV),
+    ``counts`` (total / valid / error) and, when an ``archive`` and ``as_of``
+    are given, the new ``archive`` (seven days kept plus this run). The
+    validated frame feeds several outputs, so it is persisted once.
     """
     pending = select_pending(stage, reprocess)
     screened = screen_item_org(pending, code_lookups, orgs, org_items)
@@ -424,5 +427,9 @@ def run_inventory_interface(stage: DataFrame, code_lookups: DataFrame, orgs: Dat
     counts = validated.agg(F.count(F.lit(1)).alias("total"),
                            F.count_if(F.col("status") == "VALID").alias("valid"),
                            F.count_if(F.col("status") == "ERROR").alias("errors"))
-    return {"validated": validated, "postings": postings, "rejects": rejects, "next_stage": next_stage,
-            "counts": counts}
+    from stockwise.sources.extracts import archive_with_retention, staging_error_extract
+    out = {"validated": validated, "postings": postings, "rejects": rejects, "next_stage": next_stage,
+           "counts": counts, "error_extract": staging_error_extract(next_stage)}
+    if archive is not None and as_of is not None:
+        out["archive"] = archive_with_retention(archive, pending, as_of)
+    return out

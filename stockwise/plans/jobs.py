@@ -214,10 +214,12 @@ def cost_feed_parse(spark: SparkSession, base: str) -> DataFrame:
 
 def onhand_feed_load(spark: SparkSession, base: str) -> DataFrame:
     """On-hand lines: a new version of the on-hand stage, and appended to the interface."""
-    out = feeds.parse_onhand_feed(Tables(spark, base).feed_lines)
+    lines = Tables(spark, base).feed_lines
+    out = feeds.parse_onhand_feed(lines)
     root = new_run_dir(spark, "onhand")
-    snapshots.write_version(out, os.path.join(root, "onhand_stage"))
-    feeds.append_to_table(out, os.path.join(root, "movement_interface"))
+    full = feeds.onhand_to_interface(lines)
+    snapshots.write_version(full, os.path.join(root, "onhand_stage"))
+    feeds.append_to_table(full, os.path.join(root, "movement_interface"))
     return out
 
 

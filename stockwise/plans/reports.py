@@ -68,10 +68,17 @@ def discrete_posted(lines: DataFrame) -> Column:
 # Transaction cost detail
 
 
+# Sort keys a transaction report may be ordered by; the date is the default.
+DETAIL_SORTS = {"date": ["txn_ts"], "batch": ["batch_id", "txn_ts"], "item": ["item_id", "txn_ts"],
+                "type": ["type_id", "txn_ts"], "unit": ["uom", "txn_ts"], "org": ["org_id", "txn_ts"]}
+
+
 def transaction_cost_detail(movements: DataFrame, cost_lines: DataFrame, item_costs: DataFrame,
                             txn_types: DataFrame, org_id: int | None = None, date_from=None, date_to=None,
                             batch_id: str | None = None, item_id: int | None = None,
-                            type_id: int | None = None) -> DataFrame:
+                            type_id: int | None = None, lot_number: str | None = None,
+                            operating_unit_id: int | None = None, legal_entity_id: int | None = None,
+                            orgs: DataFrame | None = None, sort_by: str = "date") -> DataFrame:
     m = typed_movements(movements, txn_types)
     if org_id is not None:
         m = m.filter(F.col("org_id") == org_id)
@@ -81,6 +88,15 @@ def transaction_cost_detail(movements: DataFrame, cost_lines: DataFrame, item_co
         m = m.filter(F.col("item_id") == item_id)
     if type_id is not None:
         m = m.filter(F.col("type_id") == type_id)
+    if lot_number is not None:
+        m = m.filter(F.col("lot_number") == lot_number)
+    if orgs is not None and (operating_unit_id is not None or legal_entity_id is not None):
+        o = orgs
+        if operating_unit_id is not None:
+            o = o.filter(F.col("operating_unit_id") == operating_unit_id)
+        if legal_entity_id is not None:
+            o = o.filter(F.col("legal_entity_id") == legal_entity_id)
+        m = m.join(small(o.select("org_id")), "org_id", "left_semi")
     m = m.filter(in_range(F.col("txn_ts"), date_from, date_to))
     costed = item_costs.select("item_id", "org_id").distinct()
     m = m.join(costed, ["item_id", "org_id"], "left_semi")
@@ -90,9 +106,10 @@ def transaction_cost_detail(movements: DataFrame, cost_lines: DataFrame, item_co
     lines = lines.select("txn_id", "line_id", element.alias("cost_element"), "amount")
     qty = (F.when(F.col("type_reason") == "MI", -F.abs("quantity"))
            .when(F.col("type_reason") == "MR", F.abs("quantity")).otherwise(F.col("quantity")))
-    out = m.select("txn_id", "org_id", "item_id", "txn_ts", qty.cast("decimal(18,4)").alias("quantity")) \
-        .join(lines, "txn_id")
-    return out.orderBy("txn_ts", "txn_id", "line_id").select(
+    out = m.select("txn_id", "org_id", "item_id", "txn_ts", "batch_id", "type_id", "uom",
+                   qty.cast("decimal(18,4)").alias("quantity")).join(lines, "txn_id")
+    keys = [F.col(k).asc_nulls_last() for k in DETAIL_SORTS[sort_by]] + [F.col("txn_id"), F.col("line_id")]
+    return out.orderBy(*keys).select(
         "txn_id", "line_id", "org_id", "item_id", "txn_ts", "cost_element", "quantity",
         F.col("amount").cast("decimal(18,8)").alias("amount"))
 
@@ -461,16 +478,24 @@ def wip_gl_reconciliation(activity: DataFrame, ledger_lines: DataFrame) -> DataF
 
 
 def invoice_price_variance(po_shipments: DataFrame, org_items: DataFrame,
-                           vendor_range: tuple[int, int] | None = None) -> DataFrame:
-    """Invoice price and exchange-rate variance of inventory-bound PO lines."""
+                           vendor_range: tuple[int, int] | None = None,
+                           category_range: tuple[str, str] | None = None,
+                           date_from=None, date_to=None) -> DataFrame:
+    """Invoice price and exchange-rate variance of inventory-bound PO lines.
+
+    Optional filters: vendor id range, category range and invoice date range
+    (half-open)."""
     po = po_shipments.filter(F.col("po_type").isin("STANDARD", "BLANKET", "PLANNED")
                              & F.col("destination_type").isin("INVENTORY", "SHOP FLOOR"))
     if vendor_range is not None:
         po = po.filter(F.col("vendor_id").between(*vendor_range))
+    if category_range is not None:
+        po = po.filter(F.col("category").between(*category_range))
     po = po.join(org_items.select("item_id", F.col("org_id").alias("ship_to_org_id")).distinct(),
                  ["item_id", "ship_to_org_id"], "left_semi")
     inv = po.select("distribution_id", "po_num", "release_num", "vendor_id", F.inline("invoices")).distinct()
-    inv = inv.filter(~F.coalesce("cancelled", F.lit(False)) & ~F.coalesce("discarded", F.lit(False)))
+    inv = inv.filter(~F.coalesce("cancelled", F.lit(False)) & ~F.coalesce("discarded", F.lit(False))
+                     & in_range(F.col("invoice_date"), date_from, date_to))
     kind = (F.when(F.col("quantity") > 0, F.lit("Entry")).when(F.col("quantity") < 0, F.lit("Reversal"))
             .when(F.col("quantity") == 0, F.lit("Adjustment")))
     label = F.when(F.coalesce(F.col("release_num"), F.lit(0)) != 0,

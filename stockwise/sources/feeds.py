@@ -166,6 +166,31 @@ def parse_legacy_timestamp(c: Column) -> Column:
     return F.when(t.rlike(pat), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
+ONHAND_ID_FIELDS = ("source_line_id", "source_header_id", "process_flag", "transaction_mode", "lock_flag",
+                    "last_updated_by", "created_by", "organization_id", "transaction_type_id",
+                    "transaction_interface_id")
+ONHAND_DATE_FIELDS = ("transaction_date", "last_update_date", "creation_date")
+ONHAND_QUANTITY_FIELDS = ("transaction_quantity", "primary_quantity")
+
+
+def onhand_to_interface(feed_lines: DataFrame) -> DataFrame:
+    """All 28 on-hand fields typed for the movement interface, unvalidated,
+    plus the dotted account of the eight distribution segments."""
+    rows = split_to_schema(data_lines(feed_lines, "inbound/onhand/"), ONHAND_FIELDS)
+    cols = []
+    for f in ONHAND_FIELDS:
+        if f in ONHAND_ID_FIELDS:
+            cols.append(F.col(f).try_cast("bigint").alias(f))
+        elif f in ONHAND_DATE_FIELDS:
+            cols.append(parse_legacy_timestamp(F.col(f)).alias(f))
+        elif f in ONHAND_QUANTITY_FIELDS:
+            cols.append(F.col(f).try_cast("decimal(18,4)").alias(f))
+        else:
+            cols.append(F.col(f))
+    account = F.concat_ws(".", *[F.coalesce(F.col(f"dst_segment{i}"), F.lit("")) for i in range(1, 9)])
+    return rows.select("file_name", "line_no", *cols, account.alias("account"))
+
+
 def parse_onhand_feed(feed_lines: DataFrame) -> DataFrame:
     """On-hand balance lines typed for the movement interface (unvalidated)."""
     rows = split_to_schema(data_lines(feed_lines, "inbound/onhand/"), ONHAND_FIELDS)
