@@ -401,9 +401,10 @@ left join a on a.line_location_id = m.line_location_id
 # Whole-event rejection and interface rows
 
 
-def stand_in_line_verdicts(feed: DataFrame, code_lookups: DataFrame) -> DataFrame:
-    """Default line verdict when no full validation is supplied: a line is
-    rejected without a non-zero quantity, a document number, or an enabled unit."""
+def quick_line_verdicts(feed: DataFrame, code_lookups: DataFrame) -> DataFrame:
+    """Quick line screen used before (or instead of) full line validation: a
+    line is rejected without a non-zero quantity, a document number, or an
+    enabled unit of measure."""
     uoms = (code_lookups.filter((F.col("lookup_type") == "UOM") & F.col("enabled"))
             .select(F.col("code").alias("__u")).distinct().withColumn("__u_ok", F.lit(True)))
     lines = level(feed, "LINE").join(small(uoms), F.col("uom") == F.col("__u"), "left")
@@ -462,9 +463,9 @@ def build_receipt_interface(header_ok: DataFrame, open_lines: DataFrame) -> Data
     return h_rows.unionByName(l_rows)
 
 
-def stand_in_interface_inputs(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Default verdicts from statuses alone: a header is valid when it and its
-    event are U, a line is open when it is U."""
+def verdicts_from_statuses(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Verdicts read from the current statuses: a header is valid when it and
+    its event are still U, a line is open when it is still U."""
     ev = level(feed, "EVENT").filter(F.col("status") == "U").select("event_id").distinct()
     headers = level(feed, "HEADER").filter(F.col("status") == "U").join(ev, "event_id", "left_semi")
     lines = level(feed, "LINE").filter(F.col("status") == "U")

@@ -434,12 +434,12 @@ def correction_balance_check(spark: SparkSession, base: str) -> DataFrame:
 
 def whole_event_rejection(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    verdicts = receiving.stand_in_line_verdicts(t.receipt_feed, t.code_lookups)
+    verdicts = receiving.quick_line_verdicts(t.receipt_feed, t.code_lookups)
     return receiving.reject_whole_events(t.receipt_feed, verdicts)
 
 
 def receipt_interface_rows(spark: SparkSession, base: str) -> DataFrame:
-    headers, lines = receiving.stand_in_interface_inputs(Tables(spark, base).receipt_feed)
+    headers, lines = receiving.verdicts_from_statuses(Tables(spark, base).receipt_feed)
     return receiving.build_receipt_interface(headers, lines)
 
 
@@ -454,7 +454,7 @@ def attempt_reset(spark: SparkSession, base: str) -> DataFrame:
 def receipt_audit(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     headers = receiving.validate_receipt_headers(t.receipt_feed, t.code_lookups, t.orgs)
-    lines = receiving.stand_in_line_verdicts(t.receipt_feed, t.code_lookups)
+    lines = receiving.quick_line_verdicts(t.receipt_feed, t.code_lookups)
     return receiving.receipt_audit(headers, lines)
 
 

@@ -89,7 +89,7 @@ def test_whole_event_rejection(spark, sf_small):
     feed = feed_rows(spark, sf_small, rows)
     lookups = table(spark, sf_small, "code_lookups", [dict(lookup_type="UOM", code="EA", meaning="Each",
                                                             enabled=True)])
-    out = receiving.reject_whole_events(feed, receiving.stand_in_line_verdicts(feed, lookups)).collect()
+    out = receiving.reject_whole_events(feed, receiving.quick_line_verdicts(feed, lookups)).collect()
     assert len(out) == 5 and all(r.new_status == "E" for r in out)
     assert [r.attempts for r in out if r.record_level == "HEADER"] == [1]
     assert sorted(r.record_id for r in out if r.sibling_error) == [100, 101]
