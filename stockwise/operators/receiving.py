@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stockwise.config import ATTEMPT_RESET_THRESHOLD, MAX_ATTEMPTS
 from stockwise.functions.columns import error_list
+from stockwise.session import checkpointed
 from stockwise.sources.tables import small
 
 RECORD_COLS = ("event_id", "record_level", "record_id")
@@ -708,13 +709,6 @@ def validate_receipt_lines(lines: DataFrame, header_verdicts: DataFrame, po_ship
     return x.drop(*[c for c in x.columns if c.startswith("__")])
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint to the session's shared checkpoint folder (reliable, not local)."""
-    from stockwise.session import work_dir
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def apply_statuses(feed: DataFrame, decisions: DataFrame) -> DataFrame:
     """New status (and attempts, when given) per record; later decisions in the
     frame's ``priority`` order win. Keys are matched null-safely."""
@@ -753,13 +747,13 @@ def run_receipt_interface(feed: DataFrame, po_shipments: DataFrame, code_lookups
         decisions.append(dups.withColumn("attempts", F.lit(None).cast("int")).withColumn("priority", F.lit(2)))
     if decisions:
         all_decisions = decisions[0] if len(decisions) == 1 else decisions[0].unionByName(decisions[1])
-        screened = cut_lineage(apply_statuses(feed, all_decisions))
+        screened = checkpointed(apply_statuses(feed, all_decisions))
     else:
         screened = feed
     selected = select_receipts(screened, mode, max_attempts, event_id).select("event_id")
     run = screened.join(selected, "event_id", "left_semi")
-    headers = cut_lineage(validate_receipt_headers(run, code_lookups, orgs))
-    lines = cut_lineage(validate_receipt_lines(level(run, "LINE"), headers, po_shipments, code_lookups, orgs,
+    headers = checkpointed(validate_receipt_headers(run, code_lookups, orgs))
+    lines = checkpointed(validate_receipt_lines(level(run, "LINE"), headers, po_shipments, code_lookups, orgs,
                                                org_items, org_periods, item_costs))
     rejected = reject_whole_events(run, lines.select("event_id", "record_id", "verdict")
                                    .unionByName(headers.select("event_id", "record_id", "verdict")))
@@ -842,7 +836,7 @@ def run_retry_cycles(feed: DataFrame, po_shipments: DataFrame, code_lookups: Dat
 
     Returns the final status and attempts of every event.
     """
-    state = cut_lineage(feed)
+    state = checkpointed(feed)
     for cycle in range(max_attempts + 1):
         if select_receipts(state, "B", max_attempts).limit(1).count() == 0:
             break
@@ -850,6 +844,6 @@ def run_retry_cycles(feed: DataFrame, po_shipments: DataFrame, code_lookups: Dat
         res = run_receipt_interface(state, po_shipments, code_lookups, orgs, org_items, org_periods, item_costs,
                                     mode="B", max_attempts=max_attempts, dedupe=cycle == 0)
         published = res["next_state"]
-        state = cut_lineage(apply_import_results(published, import_errors_of(published)))
+        state = checkpointed(apply_import_results(published, import_errors_of(published)))
     return level(state, "EVENT").groupBy("event_id").agg(
         F.max("status").alias("status"), F.max("attempts").alias("attempts"))

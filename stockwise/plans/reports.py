@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stockwise.config import WIP_NATURAL_ACCOUNTS
 from stockwise.operators.resolve import discrete_unit_cost, process_unit_cost, with_period
+from stockwise.session import checkpointed
 from stockwise.sources.tables import small
 
 WIP_ISSUE, WIP_COMP, BATCH_COMP = "WIP ISSUE", "WIP COMP", "BATCH COMP"
@@ -254,7 +255,10 @@ def yield_usage_variance(movements: DataFrame, cost_lines: DataFrame, txn_types:
         comp = comp.filter(F.col("batch_complete").isNull())
     elif complete_flag is not None:
         comp = comp.filter(F.col("batch_complete") == complete_flag)
-    act = wip_activity(movements, cost_lines, txn_types, item_costs, orgs, org_periods, completions=comp)
+    # both frames feed several branches; materialise them so movements are scanned once each
+    comp = checkpointed(comp)
+    act = checkpointed(wip_activity(movements, cost_lines, txn_types, item_costs, orgs, org_periods,
+                                    completions=comp))
     batch_act = act.groupBy("batch_id").agg(
         F.sum("amount").alias("total_difference"),
         F.sum(F.when(F.col("section") == "COMPLETION", F.col("quantity"))).alias("wip_completed_qty"))

@@ -54,3 +54,14 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, kind: str) -> str:
     """A fresh, never reused sub-folder of the work folder for one run."""
     return os.path.join(work_dir(spark), kind, uuid.uuid4().hex)
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a frame is read by several branches of one plan (so its inputs
+    are scanned once) or where a multi-step run would otherwise carry an
+    ever-growing plan. Never a local checkpoint: the files survive executor loss.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
