@@ -591,3 +591,24 @@ def absorption_accounts(spark: SparkSession, base: str) -> DataFrame:
 def receiving_register_summary(spark: SparkSession, base: str) -> DataFrame:
     """Receiving register in summary mode: quantity and entries per PO, type and org."""
     return reports.receiving_register(Tables(spark, base).po_shipments, summary=True)
+
+
+def inventory_interface_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Total, valid and error counts of a movement interface run over NEW rows."""
+    return _inventory_run(spark, base, False)["counts"]
+
+
+def receipt_error_detail(spark: SparkSession, base: str) -> DataFrame:
+    """One row per failed validation check of every receipt header and line,
+    with the receipt number and the line's original receipt number."""
+    t = Tables(spark, base)
+    headers = receiving.validate_receipt_headers(t.receipt_feed, t.code_lookups, t.orgs)
+    lines = receiving.validate_receipt_lines(receiving.level(t.receipt_feed, "LINE"), headers, t.po_shipments,
+                                             t.code_lookups, t.orgs, t.org_items, t.org_periods, t.item_costs)
+    receipt_nums = headers.groupBy("event_id").agg(F.min("receipt_num").alias("receipt_num"))
+    h = headers.select("event_id", "record_level", "record_id", "receipt_num",
+                       F.lit(None).cast("string").alias("original_receipt_num"), F.explode("errors").alias("error"))
+    ln = lines.join(receipt_nums, "event_id", "left").select(
+        "event_id", "record_level", "record_id", "receipt_num", "original_receipt_num",
+        F.explode("errors").alias("error"))
+    return h.unionByName(ln)
