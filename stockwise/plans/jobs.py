@@ -608,7 +608,7 @@ def receipt_error_detail(spark: SparkSession, base: str) -> DataFrame:
     receipt_nums = headers.groupBy("event_id").agg(F.min("receipt_num").alias("receipt_num"))
     h = headers.select("event_id", "record_level", "record_id", "receipt_num",
                        F.lit(None).cast("string").alias("original_receipt_num"), F.explode("errors").alias("error"))
-    ln = lines.join(receipt_nums, "event_id", "left").select(
+    ln = lines.drop("receipt_num").join(receipt_nums, "event_id", "left").select(
         "event_id", "record_level", "record_id", "receipt_num", "original_receipt_num",
         F.explode("errors").alias("error"))
     return h.unionByName(ln)
