@@ -540,8 +540,14 @@ def _round_to(c: Column, places: Column, max_places: int = 6) -> Column:
 
 def purchase_price_variance(po_shipments: DataFrame, item_costs: DataFrame, orgs: DataFrame,
                             org_periods: DataFrame, code_lookups: DataFrame, date_from=None, date_to=None,
-                            vendor_range: tuple[int, int] | None = None) -> DataFrame:
-    """PO price against standard cost per inventory delivery, rounded to currency precision."""
+                            vendor_range: tuple[int, int] | None = None,
+                            absorbed_overhead: DataFrame | None = None) -> DataFrame:
+    """PO price against standard cost per inventory delivery, rounded to currency precision.
+
+    ``variance = round((unit_price - standard + absorbed overhead) * quantity, p)``
+    with ``p`` the currency's precision (default 2). ``absorbed_overhead``
+    optionally gives (item_id, org_id, overhead) per unit; without it the
+    overhead is 0."""
     po = po_shipments.filter(F.col("item_id").isNotNull() & (F.col("destination_type") == "INVENTORY"))
     if vendor_range is not None:
         po = po.filter(F.col("vendor_id").between(*vendor_range))
@@ -562,8 +568,14 @@ def purchase_price_variance(po_shipments: DataFrame, item_costs: DataFrame, orgs
     r = r.join(small(cur), "currency_code", "left")
     standard = F.when(F.col("is_process"), F.coalesce("__pc", F.lit(0))).otherwise(F.col("__dc"))
     r = r.withColumn("standard_cost", standard.cast("decimal(38,8)"))
-    raw = (F.col("unit_price").cast("decimal(18,8)") - F.col("standard_cost").cast("decimal(18,8)")) \
-        * F.col("quantity").cast("decimal(18,6)")
+    if absorbed_overhead is not None:
+        r = r.join(absorbed_overhead.select("item_id", F.col("org_id").alias("ship_to_org_id"),
+                                            F.col("overhead").alias("__oh")), ["item_id", "ship_to_org_id"], "left")
+    else:
+        r = r.withColumn("__oh", F.lit(None).cast("decimal(18,8)"))
+    oh = F.coalesce(F.col("__oh").cast("decimal(18,8)"), F.lit(0).cast("decimal(18,8)"))
+    raw = (F.col("unit_price").cast("decimal(18,8)") - F.col("standard_cost").cast("decimal(18,8)") + oh) \
+        .cast("decimal(19,8)") * F.col("quantity").cast("decimal(18,6)")
     variance = _round_to(raw, F.coalesce("__prec", F.lit(2))).cast("double")
     return r.select("txn_id", "distribution_id", "vendor_id", "item_id", "quantity", "unit_price", "standard_cost",
                     variance.alias("variance"))

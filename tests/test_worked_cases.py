@@ -202,6 +202,11 @@ def test_purchase_price_variance_rounding(spark, sf_small):
     out = reports.purchase_price_variance(po, costs, table(spark, sf_small, "orgs", ORGS),
                                           table(spark, sf_small, "org_periods", [JAN]), lookups).first()
     assert out.variance == 50.0
+    overhead = spark.createDataFrame([(5, 2, D("0.20"))], "item_id bigint, org_id bigint, overhead decimal(18,8)")
+    with_oh = reports.purchase_price_variance(po, costs, table(spark, sf_small, "orgs", ORGS),
+                                              table(spark, sf_small, "org_periods", [JAN]), lookups,
+                                              absorbed_overhead=overhead).first()
+    assert with_oh.variance == 70.0
 
 
 def test_export_formats(spark):
