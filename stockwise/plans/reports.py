@@ -57,6 +57,15 @@ def in_range(c: Column, start, end) -> Column:
     return cond
 
 
+def lines_by_movement(cost_lines: DataFrame) -> DataFrame:
+    """Cost lines with copies removed, hash-partitioned by movement.
+
+    Copies of a line share its movement, so one shuffle on ``txn_id`` serves
+    both the de-duplication and the per-movement aggregates that follow.
+    """
+    return cost_lines.repartition("txn_id").dropDuplicates(["txn_id", "line_id"])
+
+
 def process_std_inv(lines: DataFrame) -> Column:
     return (F.col("costing_model") == "PROCESS") & (F.col("valuation_type") == "STD") & (F.col("line_type") == "INV")
 
@@ -216,7 +225,7 @@ def wip_activity(movements: DataFrame, cost_lines: DataFrame, txn_types: DataFra
          .filter(F.col("accounting_class").isin(WIP_ISSUE, WIP_COMP) & F.col("batch_id").isNotNull())
          .join(done, "batch_id", "left_semi")
          .join(small(orgs.select("org_id", "is_process")), "org_id", "left"))
-    lines = cost_lines.dropDuplicates(["line_id"])
+    lines = lines_by_movement(cost_lines)
     proc_amt = (lines.filter(process_std_inv(lines)).groupBy("txn_id").agg(F.sum("amount").alias("__proc")))
     disc_amt = (lines.filter(discrete_posted(lines)).select("txn_id", F.abs("amount").alias("a")).distinct()
                 .groupBy("txn_id").agg(F.sum("a").alias("__disc")))
@@ -321,7 +330,7 @@ def absorption_detail(movements: DataFrame, cost_lines: DataFrame, txn_types: Da
     m = (typed_movements(movements, txn_types)
          .filter(F.col("accounting_class").isin(WIP_ISSUE, WIP_COMP) & F.col("batch_id").isNotNull())
          .join(small(orgs.select("org_id", "is_process")), "org_id"))
-    lines = cost_lines.dropDuplicates(["line_id"])
+    lines = lines_by_movement(cost_lines)
     proc = (lines.filter((F.col("costing_model") == "PROCESS") & (F.col("account_class") == "IVA"))
             .groupBy("txn_id").agg(
                 F.sum(F.when(F.col("cost_class") == "RES_COST", F.col("amount"))).alias("p_labor"),
