@@ -128,8 +128,9 @@ def discrete_unit_cost(item_costs: DataFrame, level: int | None = None) -> DataF
     rows = item_costs.filter(F.col("cost_source") == "FROZEN_DETAIL")
     if level is not None:
         rows = rows.filter(F.col("cost_level") == level)
+    # one shuffle on (item, org) serves both the distinct and the sum
     return (rows.select("item_id", "org_id", "cost_element", "resource_code", "rate", "item_cost")
-            .distinct()
+            .repartition("item_id", "org_id").distinct()
             .groupBy("item_id", "org_id")
             .agg(F.sum("item_cost").cast("decimal(38,8)").alias("unit_cost")))
 
@@ -151,7 +152,7 @@ def process_unit_cost(item_costs: DataFrame, level: int | None = None,
     if cost_class is not None:
         rows = rows.filter(F.col("cost_class") == cost_class)
     return (rows.select("item_id", "org_id", "period_id", "cost_class", "item_cost")
-            .distinct()
+            .repartition("item_id", "org_id", "period_id").distinct()
             .groupBy("item_id", "org_id", "period_id")
             .agg(F.sum("item_cost").cast("decimal(38,8)").alias("unit_cost")))
 
@@ -167,7 +168,8 @@ group by item_id, org_id, period_id
 def accounting_unit_cost(item_costs: DataFrame) -> DataFrame:
     """Process accounting cost per item, org and period: sum of distinct costs."""
     return (item_costs.filter((F.col("cost_source") == "ACCTG_COST") & not_deleted())
-            .select("item_id", "org_id", "period_id", "item_cost").distinct()
+            .select("item_id", "org_id", "period_id", "item_cost")
+            .repartition("item_id", "org_id", "period_id").distinct()
             .groupBy("item_id", "org_id", "period_id")
             .agg(F.sum("item_cost").cast("decimal(38,8)").alias("acctg_cost")))
 
