@@ -15,10 +15,6 @@ def clean(c: str | Column) -> Column:
     return F.nullif(F.trim(col_(c)), F.lit(""))
 
 
-def norm_upper(c: str | Column) -> Column:
-    return F.upper(F.trim(col_(c)))
-
-
 def is_true(c: str | Column) -> Column:
     """True only for a true flag; NULL and false both fail."""
     return F.coalesce(col_(c), F.lit(False))
@@ -32,16 +28,3 @@ def not_deleted(c: str | Column = "deleted") -> Column:
 def error_list(*checks: tuple[Column, str]) -> Column:
     """Ordered array of the names of the checks whose condition is true."""
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in checks]))
-
-
-def sql_like_contains(c: Column, fragment: str) -> Column:
-    """SQL ``LIKE`` with ``_`` as a single-character wildcard, case-sensitive."""
-    return c.like(fragment)
-
-
-def nvl_str(c: str | Column) -> Column:
-    return F.coalesce(col_(c), F.lit(""))
-
-
-def to_decimal(c: str | Column, precision: int, scale: int) -> Column:
-    return col_(c).cast(f"decimal({precision},{scale})")

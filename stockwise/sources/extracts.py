@@ -9,11 +9,10 @@ parallel; the part files, taken in name order, form the ordered file.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
 from stockwise.config import ARCHIVE_RETENTION_DAYS
 
@@ -159,7 +158,3 @@ where date_diff('day', cast(last_update_date as date), {d}) <= {days}
 union all
 select source_header_id, {d}, status_flag from movement_stage where upper(trim(status_flag)) = 'NEW'
 """
-
-
-def versioned_path(root: str, version: str) -> str:
-    return os.path.join(root, f"v={version}")
