@@ -356,12 +356,12 @@ def _discrete_shaped_sql() -> str:
     return f"""
 select *, parse_ok and len(errors) = 0 as valid,
   case when {m} and {p} and {nr} and {no} and {ny}
-         then [{{'e': 'Item', 'c': material_cost::double}},
-               {{'e': 'MAT_OH', 'c': material_cost::double * mat_cost_oh_pcnt::double / 100}}]
+         then [{{'e': 'Item', 'c': cast(material_cost as decimal(38,8))}},
+               {{'e': 'MAT_OH', 'c': cast(cast(material_cost as decimal(38,8)) * cast(mat_cost_oh_pcnt as decimal(38,8)) * 0.01 as decimal(38,8))}}]
        when {r} and {o} and {nm} and {np_}
-         then [{{'e': 'CON_RES', 'c': resource_cost::double}},
-               {{'e': 'RES_OH', 'c': resource_cost::double * overhead::double}}]
-       when {y} and {nm} and {np_} and {nr} and {no} then [{{'e': 'YIELD_RES', 'c': yield_res_cost::double}}]
+         then [{{'e': 'CON_RES', 'c': cast(resource_cost as decimal(38,8))}},
+               {{'e': 'RES_OH', 'c': cast(cast(resource_cost as decimal(38,8)) * cast(overhead as decimal(38,8)) as decimal(38,8))}}]
+       when {y} and {nm} and {np_} and {nr} and {no} then [{{'e': 'YIELD_RES', 'c': cast(yield_res_cost as decimal(38,8))}}]
        else [] end as details
 from ({_validated_sql('DISCRETE')})
 """
