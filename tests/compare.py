@@ -27,8 +27,10 @@ def norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, (decimal.Decimal, float)):
-        return round(float(v), 6) + 0.0
+    if isinstance(v, decimal.Decimal):
+        return v.normalize() if v != 0 else decimal.Decimal(0)
+    if isinstance(v, float):
+        return float(f"{v:.10g}") + 0.0
     if isinstance(v, bool):
         return v
     if isinstance(v, int):

@@ -100,3 +100,15 @@ def test_type_match_exact_beats_wildcard(spark):
                                  "status_code string")
     got = {r.source_header_id: r.type_id for r in inventory.match_transaction_type(rows, types).collect()}
     assert got == {1: 4, 2: 3, 3: 3}
+
+
+def test_rule_order_negative_and_no_account(spark):
+    ts = dt.datetime(2025, 5, 10, 12)
+    lookups, orgs, items, types, costs, periods = dims(spark)
+    types = types.unionByName(spark.createDataFrame([(9, "XA", "XA", "A", None, None)], types.schema))
+    stage = stage_rows(spark, [
+        (1, "IT7", D(-1), "EA", ts, "XA", "A", None, "W1", None, None, "NEW"),
+        (2, "IT7", D(0), "EA", ts, "XA", "A", None, "W1", None, None, "NEW")])
+    res = inventory.run_inventory_interface(stage, lookups, orgs, items, types, costs, periods)
+    errs = {r.source_header_id: list(r.errors) for r in res["rejects"].collect()}
+    assert errs == {1: ["NEGATIVE_QUANTITY", "NO_REASON_ACCOUNT"], 2: ["NO_REASON_ACCOUNT"]}
