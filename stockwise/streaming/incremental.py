@@ -22,9 +22,10 @@ from stockwise.operators import inventory, receiving
 from stockwise.sources import feeds
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    """Stream of rows of the Parquet files named ``<name>.parquet`` arriving in ``folder``."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+def table_stream(spark: SparkSession, folder: str, name: str, schema, pattern: str | None = None) -> DataFrame:
+    """Stream of rows of the Parquet files arriving in ``folder`` whose names
+    match ``pattern`` (default ``<name>.parquet``), one file per micro-batch."""
+    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern or f"{name}.parquet")
             .option("maxFilesPerTrigger", 1).parquet(folder))
 
 

@@ -34,3 +34,26 @@ def test_receipt_stream_settles_every_record(spark, sf_small):
     feed = spark.read.parquet(os.path.join(sf_small, "receipt_feed.parquet"))
     complete = incremental.complete_events(feed.distinct())
     assert out.count() == complete.count()
+
+
+def test_receipt_stream_holds_incomplete_events(spark, sf_small):
+    import time
+
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, sf_small)
+    feed = t.receipt_feed
+    folder = tempfile.mkdtemp(prefix="receipt-files-")
+    odd = (F.col("event_id") % 2 == 1) & (F.col("record_level") == "LINE")
+    import pyarrow.parquet as pq
+    pq.write_table(feed.filter(~odd).toArrow(), os.path.join(folder, "receipt_feed_1.parquet"))
+    time.sleep(1.5)
+    pq.write_table(feed.filter(odd).toArrow(), os.path.join(folder, "receipt_feed_2.parquet"))
+    dims = {n: getattr(t, n) for n in ("code_lookups", "orgs", "org_items", "txn_types", "item_costs",
+                                       "org_periods", "po_shipments")}
+    stream = incremental.table_stream(spark, folder, "receipt_feed", feed.schema, "receipt_feed_*.parquet")
+    out = incremental.receipt_interface_stream(spark, stream, dims, tempfile.mkdtemp(prefix="receipt-out-"))
+    complete = incremental.complete_events(feed.distinct())
+    assert out.count() == complete.count()
+    assert out.select("event_id", "record_level", "record_id").distinct().count() == \
+        complete.select("event_id", "record_level", "record_id").distinct().count()
