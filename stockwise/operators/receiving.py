@@ -655,11 +655,17 @@ def validate_receipt_lines(lines: DataFrame, header_verdicts: DataFrame, po_ship
     active = (F.col("__m.enabled") & (F.col("__m.active_from") <= day)
               & (F.col("__m.active_to").isNull() | (F.col("__m.active_to") > day)))
     x = x.withColumn("item_id", F.coalesce("po_item_id", F.col("__m.item_id")))
+    # units disabled by flag or by an end date on or before the transaction are ignored;
+    # one row per code and per name, carrying the latest end date (NULL = open)
     uom_rows = code_lookups.filter((F.col("lookup_type") == "UOM") & F.col("enabled"))
-    by_code = uom_rows.select(F.col("code").alias("__uc")).distinct().withColumn("__uc_ok", F.lit(True))
-    by_name = uom_rows.select(F.upper("meaning").alias("__un")).distinct().withColumn("__un_ok", F.lit(True))
+    far = F.lit("9999-12-31").cast("date")
+    by_code = uom_rows.groupBy(F.col("code").alias("__uc")).agg(F.max(F.coalesce("end_date", far)).alias("__uc_end"))
+    by_name = uom_rows.groupBy(F.upper("meaning").alias("__un")).agg(
+        F.max(F.coalesce("end_date", far)).alias("__un_end"))
     x = (x.join(small(by_code), F.col("uom") == F.col("__uc"), "left")
-         .join(small(by_name), F.upper("uom") == F.col("__un"), "left"))
+         .join(small(by_name), F.upper("uom") == F.col("__un"), "left")
+         .withColumn("__uc_ok", F.coalesce(F.col("__uc_end") > F.col("txn_date"), F.lit(False)))
+         .withColumn("__un_ok", F.coalesce(F.col("__un_end") > F.col("txn_date"), F.lit(False))))
     # purchasing period of the ship-to org
     x = with_period(x, org_periods, "txn_date", org_col="ship_to_org_id", prefix="__pp_")
     open_flags = (org_periods.filter(~F.col("is_adjustment")).dropDuplicates(["org_id", "period_id"])
@@ -688,7 +694,7 @@ def validate_receipt_lines(lines: DataFrame, header_verdicts: DataFrame, po_ship
         (~F.coalesce(F.col("__p_open"), F.lit(False)), "PERIOD_NOT_OPEN"),
         (item_named & ~F.coalesce(active, F.lit(False)), "ITEM_NOT_ACTIVE"),
         (~item_named & F.col("po_category").isNull(), "NO_CATEGORY"),
-        (F.col("__uc_ok").isNull() & F.col("__un_ok").isNull(), "BAD_UOM"),
+        (~F.col("__uc_ok") & ~F.col("__un_ok"), "BAD_UOM"),
         (receiving_type & ~F.coalesce(F.col("quantity") > 0, F.lit(False)), "BAD_QUANTITY"),
         (F.col("failed_step").isNotNull(), "NO_PO_MATCH"),
         (has_item & F.col("ship_to_org_id").isNotNull() & F.col("__ii").isNull(), "ITEM_NOT_IN_ORG"),

@@ -176,7 +176,7 @@ def movement_stage_status_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def staging_error_extract(spark: SparkSession, base: str) -> DataFrame:
     """Rejected movements, also written as an all-quoted CSV with a header."""
-    out = extracts.staging_error_extract(Tables(spark, base).movement_stage)
+    out = extracts.staging_error_extract(Tables(spark, base).movement_stage, extracts.STAGING_ERROR_COLUMNS)
     extracts.write_csv(out, new_run_dir(spark, "staging_error_extract"), quote_all=True)
     return out
 

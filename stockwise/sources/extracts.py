@@ -46,9 +46,15 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> str:
     return path
 
 
-def staging_error_extract(stage: DataFrame, columns: tuple[str, ...] = STAGING_ERROR_COLUMNS) -> DataFrame:
-    """Rejected staged movements as text, status and message first, untrimmed."""
+def staging_error_extract(stage: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Rejected staged movements as text, status and message first, untrimmed.
+
+    By default every stage column is exported; ``columns`` picks a layout.
+    """
     rows = stage.filter(F.upper(F.trim("status_flag")) == "ERROR")
+    if columns is None:
+        first = ["status_flag", "error_description"]
+        columns = tuple(first + [c for c in rows.columns if c not in first])
     return rows.select(*[as_text(rows, c) for c in columns])
 
 
