@@ -35,65 +35,78 @@ def default_period_id(spark: SparkSession, base: str, as_of=config.DEFAULT_AS_OF
 # ---- resolvers -----------------------------------------------------------
 
 def org_enrichment(spark: SparkSession, base: str) -> DataFrame:
+    """Org code, name, costing model, legal entity and operating unit of each movement."""
     t = Tables(spark, base)
     return resolve.org_enrichment(t.movements, t.orgs)
 
 
 def period_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Accounting period covering each movement (the whole last day belongs to the period)."""
     t = Tables(spark, base)
     return resolve.period_lookup(t.movements, t.org_periods)
 
 
 def discrete_unit_cost(spark: SparkSession, base: str) -> DataFrame:
+    """Frozen unit cost per item and discrete org over distinct detail rows."""
     return resolve.discrete_unit_cost(Tables(spark, base).item_costs)
 
 
 def process_unit_cost(spark: SparkSession, base: str) -> DataFrame:
+    """Process unit cost per item, org and period over distinct class/cost pairs."""
     return resolve.process_unit_cost(Tables(spark, base).item_costs)
 
 
 def posting_unit_cost(spark: SparkSession, base: str) -> DataFrame:
+    """The cost that gates posting: frozen (discrete) or accounting cost (process)."""
     t = Tables(spark, base)
     return resolve.posting_unit_cost(t.movements, t.orgs, t.org_periods, t.item_costs)
 
 
 def code_crosswalk(spark: SparkSession, base: str) -> DataFrame:
+    """Legacy warehouse code to org code, with the number of matching lookups."""
     t = Tables(spark, base)
     return resolve.code_crosswalk(t.movement_stage, t.code_lookups)
 
 
 def gl_account_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Final journal account of each subledger line of a class."""
     return resolve.gl_account_lookup(Tables(spark, base).cost_lines, "IVA")
 
 
 # ---- accounting sources --------------------------------------------------
 
 def subinventory_account(spark: SparkSession, base: str) -> DataFrame:
+    """Material account of the movement's org and subinventory, else 0."""
     t = Tables(spark, base)
     return accounting.subinventory_account(t.movements, t.orgs, t.code_lookups)
 
 
 def revaluation_account(spark: SparkSession, base: str) -> DataFrame:
+    """The single account over a movement's inventory lines, else 0."""
     t = Tables(spark, base)
     return accounting.revaluation_account(t.movements, t.cost_lines)
 
 
 def absorption_account(spark: SparkSession, base: str) -> DataFrame:
+    """Material account of RAW MTL in the producing org, else 0."""
     t = Tables(spark, base)
     return accounting.absorption_account(t.movements, t.code_lookups)
 
 
 def accounting_class_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Accounting class and producing org from the transaction type."""
     t = Tables(spark, base)
     return accounting.accounting_class_lookup(t.movements, t.txn_types)
 
 
 def item_form_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Product form of the item in the master org."""
     t = Tables(spark, base)
     return accounting.item_form_lookup(t.movements, t.org_items)
 
 
 def listed_supplier_flag(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the PO supplier is listed on the movement's day."""
     t = Tables(spark, base)
     return accounting.listed_supplier_flag(t.movements, t.po_shipments, t.code_lookups, config.DEFAULT_AS_OF)
 
@@ -101,12 +114,14 @@ def listed_supplier_flag(spark: SparkSession, base: str) -> DataFrame:
 # ---- valuation -----------------------------------------------------------
 
 def inventory_valuation(spark: SparkSession, base: str) -> DataFrame:
+    """On-hand value at period cost at four levels (flagship)."""
     t = Tables(spark, base)
     return valuation.inventory_valuation(t.movements, t.orgs, t.org_items, t.item_costs, t.code_lookups,
                                          default_period_id(spark, base))
 
 
 def inventory_valuation_flat(spark: SparkSession, base: str) -> DataFrame:
+    """Level-3 valuation with org and item labels."""
     t = Tables(spark, base)
     return valuation.inventory_valuation_flat(t.movements, t.orgs, t.org_items, t.item_costs, t.code_lookups,
                                               default_period_id(spark, base))
@@ -115,11 +130,13 @@ def inventory_valuation_flat(spark: SparkSession, base: str) -> DataFrame:
 # ---- inventory interface -------------------------------------------------
 
 def pending_movement_select(spark: SparkSession, base: str) -> DataFrame:
+    """Pending staged movements, cleaned, optionally after requeueing errors."""
     pending = inventory.select_pending(Tables(spark, base).movement_stage, reprocess=False)
     return pending.select(*inventory.PENDING_COLUMNS)
 
 
 def item_org_screen(spark: SparkSession, base: str) -> DataFrame:
+    """Item must exist in the org its warehouse maps to; inbound transfers need a destination."""
     t = Tables(spark, base)
     screened = inventory.screen_item_org(inventory.select_pending(t.movement_stage), t.code_lookups, t.orgs,
                                          t.org_items)
@@ -127,11 +144,13 @@ def item_org_screen(spark: SparkSession, base: str) -> DataFrame:
 
 
 def txn_type_match(spark: SparkSession, base: str) -> DataFrame:
+    """Transaction type by reason, code and status, exact status before wildcard."""
     t = Tables(spark, base)
     return inventory.txn_type_match(inventory.select_pending(t.movement_stage), t.txn_types)
 
 
 def movement_field_derivation(spark: SparkSession, base: str) -> DataFrame:
+    """Org, subinventory, account, transfer fields and all rule failures in order."""
     t = Tables(spark, base)
     screened = inventory.screen_item_org(inventory.select_pending(t.movement_stage), t.code_lookups, t.orgs,
                                          t.org_items)
@@ -143,11 +162,13 @@ def movement_field_derivation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def in_transit_expansion(spark: SparkSession, base: str) -> DataFrame:
+    """In-transit legs of transfers; inbound originals move to the destination."""
     t = Tables(spark, base)
     return inventory.in_transit_expansion(t.movement_stage, t.code_lookups)
 
 
 def movement_finalize(spark: SparkSession, base: str) -> DataFrame:
+    """Signed quantities and yield routing of the legs."""
     t = Tables(spark, base)
     return inventory.movement_finalize(t.movement_stage, t.code_lookups)
 
@@ -169,6 +190,7 @@ def inventory_interface_reprocess(spark: SparkSession, base: str) -> DataFrame:
 
 
 def movement_stage_status_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Staged rows and quantity per status and warehouse."""
     return inventory.movement_stage_status_counts(Tables(spark, base).movement_stage)
 
 
@@ -224,6 +246,7 @@ def onhand_feed_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def operation_feed_parse(spark: SparkSession, base: str) -> DataFrame:
+    """Routing create and update files in one frame with defaults."""
     return feeds.parse_operation_feeds(Tables(spark, base).feed_lines)
 
 
@@ -237,12 +260,14 @@ def feed_load_reconcile(spark: SparkSession, base: str) -> DataFrame:
 # ---- cost conversion -----------------------------------------------------
 
 def process_cost_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Process feed rows against the item-org master, every failure kept."""
     t = Tables(spark, base)
     v = costing.validate_process_costs(costing.process_feed(t.feed_lines), t.orgs, t.org_items)
     return v.select("file_name", "line_no", "status", "errors")
 
 
 def discrete_cost_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Discrete feed rows against the item-org master, every failure kept."""
     t = Tables(spark, base)
     v = costing.validate_discrete_costs(costing.discrete_feed(t.feed_lines), t.orgs, t.org_items)
     return v.select("file_name", "line_no", "status", "errors")
@@ -296,28 +321,33 @@ def cost_component_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def process_to_discrete_cost_copy(spark: SparkSession, base: str) -> DataFrame:
+    """Bulk items' process costs as discrete elements."""
     t = Tables(spark, base)
     return costing.copy_process_to_discrete(t.item_costs, t.orgs, t.org_items, t.org_periods, config.DEFAULT_AS_OF)
 
 
 def discrete_total_to_process_copy(spark: SparkSession, base: str) -> DataFrame:
+    """Discrete items' conversion total as FG_MTL in process orgs."""
     t = Tables(spark, base)
     return costing.copy_discrete_total_to_process(t.item_costs, t.orgs, t.org_items, t.org_periods,
                                                   config.DEFAULT_AS_OF)
 
 
 def discrete_elements_to_process_copy(spark: SparkSession, base: str) -> DataFrame:
+    """Discrete items' frozen elements as process classes."""
     t = Tables(spark, base)
     return costing.copy_discrete_elements_to_process(t.item_costs, t.orgs, t.org_items, t.org_periods,
                                                      config.DEFAULT_AS_OF)
 
 
 def conversion_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Total, valid, error and unprocessed rows per cost file."""
     t = Tables(spark, base)
     return costing.conversion_summary(t.feed_lines, t.orgs, t.org_items)
 
 
 def item_cost_model_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Frozen against process cost per item, to check conversions."""
     t = Tables(spark, base)
     return costing.item_cost_model_gap(t.item_costs, t.orgs, default_period_id(spark, base))
 
@@ -325,36 +355,43 @@ def item_cost_model_gap(spark: SparkSession, base: str) -> DataFrame:
 # ---- cost reports --------------------------------------------------------
 
 def transaction_cost_detail(spark: SparkSession, base: str) -> DataFrame:
+    """Each movement with each cost line and element, signed quantities."""
     t = Tables(spark, base)
     return reports.transaction_cost_detail(t.movements, t.cost_lines, t.item_costs, t.txn_types)
 
 
 def latest_batch_completions(spark: SparkSession, base: str) -> DataFrame:
+    """Completions at their latest update, with lower-level unit cost."""
     t = Tables(spark, base)
     return reports.latest_batch_completions(t.movements, t.txn_types, t.item_costs, t.org_periods, t.orgs)
 
 
 def wip_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Issue and completion amounts of completed batches."""
     t = Tables(spark, base)
     return reports.wip_activity(t.movements, t.cost_lines, t.txn_types, t.item_costs, t.orgs, t.org_periods)
 
 
 def yield_usage_variance(spark: SparkSession, base: str) -> DataFrame:
+    """Yield and usage variance per batch and item, with error states."""
     t = Tables(spark, base)
     return reports.yield_usage_variance(t.movements, t.cost_lines, t.txn_types, t.item_costs, t.orgs,
                                         t.org_periods)
 
 
 def yield_usage_variance_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per-batch variance totals."""
     return reports.yield_usage_variance_totals(yield_usage_variance(spark, base))
 
 
 def absorption_detail(spark: SparkSession, base: str) -> DataFrame:
+    """Labor, overhead and yield loss per batch WIP movement."""
     t = Tables(spark, base)
     return reports.absorption_detail(t.movements, t.cost_lines, t.txn_types, t.item_costs, t.orgs)
 
 
 def absorption_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Subtotals by form, org totals and grand total."""
     t = Tables(spark, base)
     detail = absorption_detail(spark, base)
     forms = accounting.item_form_lookup(t.movements, t.org_items)
@@ -362,11 +399,13 @@ def absorption_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def wip_gl_entries(spark: SparkSession, base: str) -> DataFrame:
+    """WIP ledger debit, credit and net per account and month."""
     t = Tables(spark, base)
     return reports.wip_gl_entries(t.movements, t.cost_lines, t.txn_types)
 
 
 def wip_gl_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """WIP activity against the WIP ledger per batch."""
     t = Tables(spark, base)
     activity = wip_activity(spark, base)
     ledger = reports.wip_ledger_lines(t.movements, t.cost_lines, t.txn_types)
@@ -374,44 +413,53 @@ def wip_gl_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def invoice_price_variance(spark: SparkSession, base: str) -> DataFrame:
+    """Invoice price and exchange-rate variance."""
     t = Tables(spark, base)
     return reports.invoice_price_variance(t.po_shipments, t.org_items)
 
 
 def purchase_price_variance(spark: SparkSession, base: str) -> DataFrame:
+    """PO price against standard cost per delivery."""
     t = Tables(spark, base)
     return reports.purchase_price_variance(t.po_shipments, t.item_costs, t.orgs, t.org_periods, t.code_lookups)
 
 
 def receiving_register(spark: SparkSession, base: str) -> DataFrame:
+    """Receiving transactions with PO, vendor and item."""
     return reports.receiving_register(Tables(spark, base).po_shipments)
 
 
 # ---- receiving interface -------------------------------------------------
 
 def receipt_orphans(spark: SparkSession, base: str) -> DataFrame:
+    """Records missing their event, header or lines."""
     return receiving.find_orphans(Tables(spark, base).receipt_feed)
 
 
 def new_receipt_dedupe(spark: SparkSession, base: str) -> DataFrame:
+    """New receipts repeating a line key: the highest event wins."""
     return receiving.dedupe_new_receipts(Tables(spark, base).receipt_feed)
 
 
 def receipt_history_dedupe(spark: SparkSession, base: str) -> DataFrame:
+    """Pending copies of keys already imported or held by a higher event."""
     return receiving.dedupe_against_history(Tables(spark, base).receipt_feed)
 
 
 def receipt_selection(spark: SparkSession, base: str) -> DataFrame:
+    """Events for a new or a retry run."""
     return receiving.select_receipts(Tables(spark, base).receipt_feed, mode="U")
 
 
 def receipt_header_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Header checks, shipped date and verdict."""
     t = Tables(spark, base)
     out = receiving.validate_receipt_headers(t.receipt_feed, t.code_lookups, t.orgs)
     return out.select("event_id", "record_id", F.col("verdict").alias("status"), "shipped_date", "errors")
 
 
 def receipt_line_po_enrich(spark: SparkSession, base: str) -> DataFrame:
+    """Item, category and destination from a unique PO shipment match."""
     t = Tables(spark, base)
     out = receiving.enrich_lines_from_po(receiving.level(t.receipt_feed, "LINE"), t.po_shipments)
     return out.select("event_id", "record_id", F.col("po_item_id").alias("item_id"),
@@ -420,6 +468,7 @@ def receipt_line_po_enrich(spark: SparkSession, base: str) -> DataFrame:
 
 
 def po_shipment_match(spark: SparkSession, base: str) -> DataFrame:
+    """PO header, line, release, shipment and distribution of each line."""
     t = Tables(spark, base)
     out = receiving.match_po_shipment(receiving.level(t.receipt_feed, "LINE"), t.po_shipments)
     return out.select("event_id", "record_id", "po_header_id", "po_line_id", "line_location_id", "distribution_id",
@@ -427,31 +476,37 @@ def po_shipment_match(spark: SparkSession, base: str) -> DataFrame:
 
 
 def correction_balance_check(spark: SparkSession, base: str) -> DataFrame:
+    """Corrections need enough delivered quantity."""
     t = Tables(spark, base)
     out = receiving.check_corrections(receiving.level(t.receipt_feed, "LINE"), t.po_shipments)
     return out.select("event_id", "record_id", "available", "ok")
 
 
 def whole_event_rejection(spark: SparkSession, base: str) -> DataFrame:
+    """One rejected line puts the whole event in error."""
     t = Tables(spark, base)
     verdicts = receiving.quick_line_verdicts(t.receipt_feed, t.code_lookups)
     return receiving.reject_whole_events(t.receipt_feed, verdicts)
 
 
 def receipt_interface_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Interface rows of valid headers and open lines."""
     headers, lines = receiving.verdicts_from_statuses(Tables(spark, base).receipt_feed)
     return receiving.build_receipt_interface(headers, lines)
 
 
 def correction_allocation(spark: SparkSession, base: str) -> DataFrame:
+    """Corrections spread over deliveries, newest first."""
     return receiving.allocate_corrections(Tables(spark, base).po_shipments)
 
 
 def attempt_reset(spark: SparkSession, base: str) -> DataFrame:
+    """Retry counters of exhausted unfinished events back to 1."""
     return receiving.reset_attempts(Tables(spark, base).receipt_feed, config.DEFAULT_RESET_SINCE)
 
 
 def receipt_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Passed and failed headers and lines of a validation run."""
     t = Tables(spark, base)
     headers = receiving.validate_receipt_headers(t.receipt_feed, t.code_lookups, t.orgs)
     lines = receiving.quick_line_verdicts(t.receipt_feed, t.code_lookups)
@@ -461,16 +516,19 @@ def receipt_audit(spark: SparkSession, base: str) -> DataFrame:
 # ---- routings and periods ------------------------------------------------
 
 def resource_usage_update(spark: SparkSession, base: str) -> DataFrame:
+    """Resource usage of operations whose number contains the item."""
     return routing.update_resource_usage(feeds.parse_operation_feeds(Tables(spark, base).feed_lines))
 
 
 def yield_usage_recalc(spark: SparkSession, base: str) -> DataFrame:
+    """Yield-loss usage from the raw-material cost and the category's rate."""
     t = Tables(spark, base)
     return routing.recalculate_yield_usage(feeds.parse_operation_feeds(t.feed_lines), t.orgs, t.org_items,
                                            t.item_costs, t.code_lookups, t.org_periods, config.DEFAULT_AS_OF)
 
 
 def period_opening(spark: SparkSession, base: str) -> DataFrame:
+    """Next Future period opens once the last close has passed its start."""
     t = Tables(spark, base)
     return routing.open_periods(t.org_periods, t.orgs)
 
