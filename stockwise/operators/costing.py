@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwise.config import CONVERSION_COST_TYPE_ID, EXCLUDED_ORG_CODES, KNOWN_PROCESS_CLASSES
 from stockwise.functions.columns import error_list, is_true, not_deleted
-from stockwise.operators.resolve import discrete_unit_cost, period_containing, process_unit_cost
-from stockwise.sources.feeds import parse_cost_feed
+from stockwise.operators.resolve import (DISCRETE_UNIT_COST_SQL, PROCESS_UNIT_COST_SQL, discrete_unit_cost,
+                                         period_containing, process_unit_cost)
+from stockwise.sources.feeds import cost_feed_parse_sql, parse_cost_feed
 from stockwise.sources.tables import small
 
 ITEM_FLAGS = ("costing_enabled", "in_rollup", "inventory_asset", "process_costing", "recipe_enabled")
@@ -168,7 +169,6 @@ def number_within(df: DataFrame, group: str, order: str, bucket_size: int = 1000
     by the row counts of earlier buckets, so a very large group is spread over
     many tasks instead of one window partition.
     """
-    from pyspark.sql import Window
     b = df.withColumn("__bucket", F.floor(F.col(order) / bucket_size))
     counts = b.groupBy(group, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(
@@ -324,7 +324,6 @@ _ITEM_FLAGS_SQL = """(select * from (select *, row_number() over (partition by o
 
 
 def _validated_sql(model: str) -> str:
-    from stockwise.sources.feeds import cost_feed_parse_sql
     if model == "DISCRETE":
         checks = ("list_filter([case when not coalesce(i.costing_enabled, false) then 'NOT_COSTING_ENABLED' end, "
                   "case when not coalesce(i.in_rollup, false) then 'NOT_IN_ROLLUP' end, "
@@ -483,7 +482,6 @@ from s join t on t.item_id = s.item_id left join {_period_sql(as_of)} p on p.org
 
 
 def item_cost_model_gap_sql(period_sql: str) -> str:
-    from stockwise.operators.resolve import DISCRETE_UNIT_COST_SQL, PROCESS_UNIT_COST_SQL
     return f"""
 with d as (select u.item_id, max(u.unit_cost) as c from ({DISCRETE_UNIT_COST_SQL}) u
            join orgs o on o.org_id = u.org_id and not o.is_process group by u.item_id),
