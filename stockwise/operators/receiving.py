@@ -735,20 +735,31 @@ def apply_statuses(feed: DataFrame, decisions: DataFrame) -> DataFrame:
 def run_receipt_interface(feed: DataFrame, po_shipments: DataFrame, code_lookups: DataFrame, orgs: DataFrame,
                           org_items: DataFrame, org_periods: DataFrame, item_costs: DataFrame, mode: str = "U",
                           max_attempts: int = MAX_ATTEMPTS, event_id: int | None = None,
-                          dedupe: bool = True) -> dict[str, DataFrame]:
+                          dedupe: bool = True, history: DataFrame | None = None) -> dict[str, DataFrame]:
     """One receiving run from a feed snapshot to the next.
 
     Mode U first marks orphans, then both modes ignore duplicate receipts,
     select events, validate headers and lines, reject whole events with any
     rejected line, publish valid events as interface rows (status P) and
     allocate their corrections over the delivery history.
+
+    ``history`` optionally holds records settled earlier and kept elsewhere
+    (incremental runs): they take part in duplicate screening only.
     """
     decisions = []
     if mode == "U":
         orph = find_orphans(feed).select(*RECORD_COLS, "new_status", "attempts").dropDuplicates(list(RECORD_COLS))
         decisions.append(orph.withColumn("priority", F.lit(1)))
     if dedupe:
-        dups = dedupe_new_receipts(feed).unionByName(dedupe_against_history(feed)).distinct()
+        known = feed
+        if history is not None:
+            cols = ["event_id", "record_level", "record_id", "status", "receipt_num", "document_num",
+                    "document_line_num", "document_shipment_line_num"]
+            past = history.filter(F.col("record_level").isin("HEADER", "LINE")).select(*cols)
+            known = feed.select(*cols).unionByName(past.join(feed.select("event_id").distinct(), "event_id",
+                                                             "left_anti"))
+        dups = (dedupe_new_receipts(feed).unionByName(dedupe_against_history(known))
+                .join(feed.select("event_id").distinct(), "event_id", "left_semi").distinct())
         decisions.append(dups.withColumn("attempts", F.lit(None).cast("int")).withColumn("priority", F.lit(2)))
     if decisions:
         all_decisions = decisions[0] if len(decisions) == 1 else decisions[0].unionByName(decisions[1])

@@ -125,11 +125,10 @@ def receipt_interface_stream(spark: SparkSession, feed_stream: DataFrame, dims:
         ready = complete_events(records)
         waiting = records.join(ready.select("event_id").distinct(), "event_id", "left_anti")
         history = read_batches(spark, hist_root, schema, before=batch_id)
-        snapshot = ready if history is None else ready.unionByName(history.join(
-            ready.select("event_id").distinct(), "event_id", "left_anti"))
-        res = receiving.run_receipt_interface(snapshot, dims["po_shipments"], dims["code_lookups"], dims["orgs"],
-                                              dims["org_items"], dims["org_periods"], dims["item_costs"], mode="U")
-        settled = res["next_state"].join(ready.select("event_id").distinct(), "event_id", "left_semi")
+        res = receiving.run_receipt_interface(ready, dims["po_shipments"], dims["code_lookups"], dims["orgs"],
+                                              dims["org_items"], dims["org_periods"], dims["item_costs"], mode="U",
+                                              history=history)
+        settled = res["next_state"]
         write_batch(settled, hist_root, batch_id)
         write_batch(res["interface"], os.path.join(out_root, "interface"), batch_id)
         write_batch(waiting, held_root, batch_id)
