@@ -78,15 +78,21 @@ def movement_interface_stream(spark: SparkSession, stage_stream: DataFrame, dims
     org_periods. Writes postings, rejects and the settled stage per batch
     and returns all postings written so far.
     """
+    status_root = os.path.join(out_root, "stage_status")
+
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["source_header_id"])
+        seen = read_batches(spark, status_root, before=batch_id)
+        if seen is not None:
+            # a movement delivered again in a later file is not posted twice
+            rows = rows.join(seen.select("source_header_id"), "source_header_id", "left_anti")
         res = inventory.run_inventory_interface(
             rows, dims["code_lookups"], dims["orgs"], dims["org_items"], dims["txn_types"], dims["item_costs"],
             dims["org_periods"], reprocess=reprocess, request_id=batch_id)
         write_batch(res["postings"], os.path.join(out_root, "postings"), batch_id)
         write_batch(res["rejects"], os.path.join(out_root, "rejects"), batch_id)
         write_batch(res["next_stage"].select("source_header_id", "status_flag", "error_description"),
-                    os.path.join(out_root, "stage_status"), batch_id)
+                    status_root, batch_id)
         res["validated"].unpersist()
 
     run_incremental(stage_stream, process, os.path.join(out_root, "_checkpoint"))

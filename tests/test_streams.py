@@ -57,3 +57,22 @@ def test_receipt_stream_holds_incomplete_events(spark, sf_small):
     assert out.count() == complete.count()
     assert out.select("event_id", "record_level", "record_id").distinct().count() == \
         complete.select("event_id", "record_level", "record_id").distinct().count()
+
+
+def test_movement_stream_posts_redelivered_rows_once(spark, sf_small):
+    import time
+
+    import pyarrow.parquet as pq
+
+    t = Tables(spark, sf_small)
+    stage = t.movement_stage
+    folder = tempfile.mkdtemp(prefix="stage-files-")
+    pq.write_table(stage.toArrow(), os.path.join(folder, "movement_stage_1.parquet"))
+    time.sleep(1.5)
+    pq.write_table(stage.limit(50).toArrow(), os.path.join(folder, "movement_stage_2.parquet"))
+    dims = {n: getattr(t, n) for n in ("code_lookups", "orgs", "org_items", "txn_types", "item_costs",
+                                       "org_periods")}
+    stream = incremental.table_stream(spark, folder, "movement_stage", stage.schema, "movement_stage_*.parquet")
+    out = incremental.movement_interface_stream(spark, stream, dims, tempfile.mkdtemp(prefix="stage-out-"))
+    batch = jobs.inventory_interface_run(spark, sf_small)
+    assert out.count() == batch.count()
