@@ -373,6 +373,14 @@ from movement_stage group by all
 """
 
 
+VALIDATED_COLUMNS = (
+    "source_header_id", "status", "errors", "item_segment1", "item_id", "dest_item_id", "source_org_code",
+    "dest_org_code", "subinventory", "transaction_quantity", "transaction_uom", "transaction_date", "reason_code",
+    "transaction_code", "status_code", "type_id", "account", "account_segments", "transaction_reference",
+    "lot_number", "batch_complete", "batch_size", "batch_completion_date", "producing_org",
+)
+
+
 def run_inventory_interface(stage: DataFrame, code_lookups: DataFrame, orgs: DataFrame, org_items: DataFrame,
                             txn_types: DataFrame, item_costs: DataFrame, org_periods: DataFrame,
                             reprocess: bool = False, request_id: int = 1, archive: DataFrame | None = None,
@@ -389,7 +397,8 @@ def run_inventory_interface(stage: DataFrame, code_lookups: DataFrame, orgs: Dat
     pending = select_pending(stage, reprocess)
     screened = screen_item_org(pending, code_lookups, orgs, org_items)
     validated = derive_fields(screened, code_lookups, orgs, org_items, txn_types, item_costs, org_periods)
-    validated = validated.persist()
+    # keep only what the outputs use, so the stage scan and the cache stay narrow
+    validated = validated.select(*VALIDATED_COLUMNS).persist()
     valid = validated.filter(F.col("status") == "VALID")
     legs = finalize_movements(expand_in_transit(valid, subinventory="subinventory"))
     # the transit leg gets the type of its own reason and code
