@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from stockwise.functions.columns import clean, error_list
-from stockwise.operators.resolve import crosswalk, with_posting_cost
+from stockwise.operators.resolve import accounting_unit_cost, crosswalk, discrete_unit_cost, with_period
 from stockwise.sources.extracts import archive_with_retention, staging_error_extract
 from stockwise.sources.tables import small
 
@@ -215,6 +215,50 @@ def _catalog_subinventory(org_items: DataFrame, code_lookups: DataFrame) -> Data
             .select("item_id", "org_id", F.when(F.col("__cg_n") == 1, F.col("__cg_sub")).alias("subinventory")))
 
 
+def item_org_attributes(org_items: DataFrame, code_lookups: DataFrame, item_costs: DataFrame) -> DataFrame:
+    """Per item and org: item number, catalog-group subinventory and frozen unit cost."""
+    numbers = org_items.select("item_id", "org_id", "item_number").dropDuplicates(["item_id", "org_id"])
+    frozen = discrete_unit_cost(item_costs).withColumnRenamed("unit_cost", "frozen_cost")
+    return (numbers.join(_catalog_subinventory(org_items, code_lookups), ["item_id", "org_id"], "left")
+            .join(frozen, ["item_id", "org_id"], "left"))
+
+
+def with_posting_costs(df: DataFrame, orgs: DataFrame, org_periods: DataFrame, item_costs: DataFrame) -> DataFrame:
+    """``source_cost`` and ``dest_cost``: the cost that gates posting at each side.
+
+    Frozen cost (already joined as ``__src_frozen`` / ``__dest_frozen``) in
+    discrete orgs, accounting cost of the covering period in process orgs; NULL
+    without exactly one covering period.
+    """
+    model = orgs.select("org_id", "is_process")
+    df = (df.join(small(model.select(F.col("org_id").alias("__mo"), F.col("is_process").alias("__src_proc"))),
+                  F.col("org_id") == F.col("__mo"), "left").drop("__mo")
+          .join(small(model.select(F.col("org_id").alias("__mo"), F.col("is_process").alias("__dest_proc"))),
+                F.col("dest_org_id") == F.col("__mo"), "left").drop("__mo"))
+    df = with_period(df, org_periods, "transaction_date", prefix="__sp_")
+    df = with_period(df, org_periods, "transaction_date", org_col="dest_org_id", prefix="__dp_")
+    acct = accounting_unit_cost(item_costs)
+    df = (df.join(acct.select(F.col("item_id").alias("__ai"), F.col("org_id").alias("__ao"),
+                              F.col("period_id").alias("__ap"), F.col("acctg_cost").alias("__src_acct")),
+                  (F.col("item_id") == F.col("__ai")) & (F.col("org_id") == F.col("__ao"))
+                  & (F.col("__sp_period_id") == F.col("__ap")) & F.col("__src_proc"), "left")
+          .drop("__ai", "__ao", "__ap")
+          .join(acct.select(F.col("item_id").alias("__ai"), F.col("org_id").alias("__ao"),
+                            F.col("period_id").alias("__ap"), F.col("acctg_cost").alias("__dest_acct")),
+                (F.col("dest_item_id") == F.col("__ai")) & (F.col("dest_org_id") == F.col("__ao"))
+                & (F.col("__dp_period_id") == F.col("__ap")) & F.col("__dest_proc"), "left")
+          .drop("__ai", "__ao", "__ap"))
+
+    def cost(period, proc, acct, frozen):
+        return (F.when(F.col(period).isNull(), F.lit(None)).when(F.col(proc), F.col(acct))
+                .when(~F.col(proc), F.col(frozen)).cast("decimal(38,8)"))
+
+    df = (df.withColumn("source_cost", cost("__sp_period_id", "__src_proc", "__src_acct", "__src_frozen"))
+          .withColumn("dest_cost", cost("__dp_period_id", "__dest_proc", "__dest_acct", "__dest_frozen")))
+    return df.drop(*[c for c in df.columns if c.startswith("__sp_") or c.startswith("__dp_")],
+                   "__src_proc", "__dest_proc", "__src_acct", "__dest_acct", "__src_frozen", "__dest_frozen")
+
+
 def _cost_bad(c: str):
     return F.col(c).isNull() | (F.col(c) == 0)
 
@@ -230,23 +274,22 @@ def derive_fields(screened: DataFrame, code_lookups: DataFrame, orgs: DataFrame,
     df = match_transaction_type(screened, txn_types)
     orgs_ = small(orgs.select(F.col("org_code").alias("__dc"), F.col("org_id").alias("dest_org_id")))
     df = df.join(orgs_, F.col("dest_org_code") == F.col("__dc"), "left").drop("__dc")
-    sub = _catalog_subinventory(org_items, code_lookups)
-    df = df.join(sub.select(F.col("item_id").alias("__si"), F.col("org_id").alias("__so"), "subinventory"),
-                 (F.col("item_id") == F.col("__si")) & (F.col("org_id") == F.col("__so")), "left").drop("__si", "__so")
-    # the same item number in the destination org
-    items = _item_by_number(org_items).select(F.col("org_id").alias("__do"), F.col("item_number").alias("__dn"),
-                                              F.col("item_id").alias("dest_item_id"))
-    df = df.join(items, (F.col("dest_org_id") == F.col("__do")) & (F.col("item_segment1") == F.col("__dn")),
-                 "left").drop("__do", "__dn")
-    df = df.join(sub.select(F.col("item_id").alias("__si"), F.col("org_id").alias("__so"),
-                            F.col("subinventory").alias("transfer_subinventory")),
-                 (F.col("dest_item_id") == F.col("__si")) & (F.col("dest_org_id") == F.col("__so")), "left") \
+    # item attributes are joined once per side: subinventory and frozen cost of the
+    # source item, then item, subinventory and frozen cost of the same number at the destination
+    attrs = item_org_attributes(org_items, code_lookups, item_costs)
+    src = attrs.select(F.col("item_id").alias("__si"), F.col("org_id").alias("__so"), "subinventory",
+                       F.col("frozen_cost").alias("__src_frozen"))
+    df = df.join(src, (F.col("item_id") == F.col("__si")) & (F.col("org_id") == F.col("__so")), "left") \
         .drop("__si", "__so")
+    dest = (attrs.groupBy(F.col("org_id").alias("__do"), F.col("item_number").alias("__dn"))
+            .agg(F.min_by(F.struct("item_id", "subinventory", "frozen_cost"), "item_id").alias("__d")))
+    df = (df.join(dest, (F.col("dest_org_id") == F.col("__do")) & (F.col("item_segment1") == F.col("__dn")), "left")
+          .withColumn("dest_item_id", F.col("__d.item_id"))
+          .withColumn("transfer_subinventory", F.col("__d.subinventory"))
+          .withColumn("__dest_frozen", F.col("__d.frozen_cost"))
+          .drop("__do", "__dn", "__d"))
     df = crosswalk(df, F.col("reason_code"), code_lookups, "REASON_ACCOUNT", False, "account")
-    df = with_posting_cost(df, orgs, org_periods, item_costs, "transaction_date", out_col="source_cost")
-    df = with_posting_cost(df, orgs, org_periods, item_costs, "transaction_date", item_col="dest_item_id",
-                           org_col="dest_org_id", out_col="dest_cost")
-
+    df = with_posting_costs(df, orgs, org_periods, item_costs)
     r, c = F.col("reason_code"), F.col("transaction_code")
     src_known = F.col("org_id").isNotNull()
     dest_given = F.col("as400_dest_warehouse").isNotNull()
