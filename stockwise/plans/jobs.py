@@ -198,8 +198,11 @@ def movement_stage_status_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def staging_error_extract(spark: SparkSession, base: str) -> DataFrame:
     """Rejected movements, also written as an all-quoted CSV with a header."""
-    out = extracts.staging_error_extract(Tables(spark, base).movement_stage, extracts.STAGING_ERROR_COLUMNS)
-    extracts.write_csv(out, new_run_dir(spark, "staging_error_extract"), quote_all=True)
+    stage = Tables(spark, base).movement_stage
+    out = extracts.staging_error_extract(stage, extracts.STAGING_ERROR_COLUMNS)
+    keyed = out.withColumn("__id", F.col("source_header_id").try_cast("bigint"))
+    extracts.write_ordered_csv(keyed, new_run_dir(spark, "staging_error_extract"), ["__id"],
+                               list(extracts.STAGING_ERROR_COLUMNS), quote_all=True)
     return out
 
 
@@ -213,8 +216,11 @@ def interface_error_extract(spark: SparkSession, base: str) -> DataFrame:
 
 def report_export(spark: SparkSession, base: str) -> DataFrame:
     """Movements as an ordered, formatted CSV report."""
-    out = extracts.movement_export(Tables(spark, base).movements)
-    extracts.write_csv(out, new_run_dir(spark, "report_export"))
+    movements = Tables(spark, base).movements
+    out = extracts.movement_export(movements)
+    keyed = extracts.movement_export(movements, keep_keys=True)
+    extracts.write_ordered_csv(keyed, new_run_dir(spark, "report_export"), ["txn_ts", "txn_key"],
+                               ["txn_id", "txn_date", "quantity", "quantity_money"])
     return out
 
 

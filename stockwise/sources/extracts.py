@@ -38,6 +38,29 @@ def as_text(df: DataFrame, col: str) -> Column:
     return F.coalesce(s, F.lit("")).alias(col)
 
 
+def write_ordered_csv(df: DataFrame, path: str, order_by: list[str], columns: list[str],
+                      quote_all: bool = False) -> str:
+    """Write ``columns`` of ``df`` as one logical CSV ordered by ``order_by``.
+
+    The header is the first row of a global sort, and part files carry no
+    header of their own, so the parts concatenated in name order are a single
+    ordered CSV with exactly one header line. The sort is range-partitioned,
+    so the write stays parallel.
+    """
+    spark = df.sparkSession
+    text_cols = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in columns]
+    body = df.select(F.lit(1).alias("__part"), *[F.col(k).alias(f"__k{i}") for i, k in enumerate(order_by)],
+                     *text_cols)
+    header = spark.createDataFrame([tuple(columns)], ", ".join(f"`{c}` string" for c in columns)).select(
+        F.lit(0).alias("__part"), *[F.lit(None).cast(df.schema[k].dataType).alias(f"__k{i}")
+                                    for i, k in enumerate(order_by)], *columns)
+    ordered = header.unionByName(body).orderBy("__part", *[f"__k{i}" for i in range(len(order_by))])
+    (ordered.select(*columns).write.mode("errorifexists").option("header", False)
+     .option("quoteAll", quote_all).option("emptyValue", "").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return path
+
+
 def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> str:
     """Write CSV parts with a header line; fails rather than overwrite."""
     (df.write.mode("errorifexists").option("header", True).option("quoteAll", quote_all)
@@ -95,8 +118,8 @@ def format_day(c: Column) -> Column:
 
 
 def export_report(df: DataFrame, formats: dict[str, tuple], order_by: list[str | Column]) -> DataFrame:
-    """Format columns (``{"col": ("money", 2, "$") | ("number", 4) | ("day",) | ("text",)}``)
-    and order the rows. Columns not named are passed through as text."""
+    """Format columns (``{"col": ("money", 2, "$") | ("number", 4) | ("day",) | ("text",) | ("raw",)}``)
+    and order the rows. Columns not named are passed through as text; raw ones keep their type."""
     cols = []
     for name in df.columns:
         spec = formats.get(name, ("text",))
@@ -107,18 +130,25 @@ def export_report(df: DataFrame, formats: dict[str, tuple], order_by: list[str |
             cols.append(format_money(c, spec[1]).alias(name))
         elif spec[0] == "day":
             cols.append(format_day(c).alias(name))
+        elif spec[0] == "raw":
+            cols.append(c)
         else:
             cols.append(as_text(df, name))
     keys = [F.col(k).asc_nulls_last() if isinstance(k, str) else k for k in order_by]
     return df.orderBy(*keys).select(*cols)
 
 
-def movement_export(movements: DataFrame) -> DataFrame:
-    """Movements as a formatted report: id, day, quantity and quantity as money."""
-    base = movements.select("txn_id", "txn_ts", F.col("txn_ts").alias("txn_date"), "quantity",
-                            F.col("quantity").alias("quantity_money"))
-    out = export_report(base, {"txn_date": ("day",), "quantity": ("number", 4),
-                               "quantity_money": ("money", 2, "$")}, ["txn_ts", "txn_id"])
+def movement_export(movements: DataFrame, keep_keys: bool = False) -> DataFrame:
+    """Movements as a formatted report: id, day, quantity and quantity as money,
+    ordered by time then id. ``keep_keys`` keeps the typed sort keys
+    (``txn_ts``, ``txn_key``) for an ordered write."""
+    base = movements.select("txn_id", "txn_ts", F.col("txn_id").alias("txn_key"),
+                            F.col("txn_ts").alias("txn_date"), "quantity", F.col("quantity").alias("quantity_money"))
+    formats = {"txn_date": ("day",), "quantity": ("number", 4), "quantity_money": ("money", 2, "$"),
+               "txn_ts": ("raw",), "txn_key": ("raw",)}
+    out = export_report(base, formats, ["txn_ts", "txn_id"])
+    if keep_keys:
+        return out.select("txn_ts", "txn_key", "txn_id", "txn_date", "quantity", "quantity_money")
     return out.select("txn_id", "txn_date", "quantity", "quantity_money")
 
 

@@ -245,3 +245,21 @@ def test_yield_usage_variance(spark, sf_small):
     assert (out.total_difference, out.yield_variance, out.usage_variance, out.status) == (D(50), D(20), D(30), "OK")
     bad = reports.yield_usage_variance(*variance_inputs(spark, sf_small, 89)).filter("section = 'VARIANCE'").first()
     assert bad.status == "ERROR" and bad.yield_variance is None
+
+
+def test_ordered_csv_has_one_header_and_order(spark):
+    import glob
+    import tempfile
+
+    df = spark.createDataFrame([(i, dt.datetime(2025, 1, 1) + dt.timedelta(minutes=(i * 37) % 101), D(i))
+                                for i in range(1, 300)], "txn_id bigint, txn_ts timestamp, quantity decimal(18,4)")
+    path = tempfile.mkdtemp(prefix="ordered-") + "/out"
+    extracts.write_ordered_csv(extracts.movement_export(df.repartition(5), keep_keys=True), path,
+                               ["txn_ts", "txn_key"], ["txn_id", "txn_date", "quantity", "quantity_money"])
+    lines = []
+    for part in sorted(glob.glob(path + "/part-*")):
+        lines += open(part).read().splitlines()
+    assert lines[0] == "txn_id,txn_date,quantity,quantity_money"
+    assert sum(1 for ln in lines if ln.startswith("txn_id")) == 1
+    want = [str(r.txn_id) for r in df.orderBy("txn_ts", "txn_id").collect()]
+    assert [ln.split(",")[0] for ln in lines[1:]] == want
