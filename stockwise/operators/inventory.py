@@ -421,9 +421,16 @@ VALIDATED_COLUMNS = (
     "dest_org_code", "subinventory", "transaction_quantity", "transaction_uom", "transaction_date", "reason_code",
     "transaction_code", "status_code", "type_id", "account", "account_segments", "transaction_reference",
     "lot_number", "batch_complete", "batch_size", "batch_completion_date", "producing_org",
+    "legacy_type", "legacy_reason", "sending_warehouse", "receiving_warehouse", "pallet", "source_code",
+    "source_line_id", "vendor_lot_number", "shipment_number", "process_flag", "transaction_mode",
 )
 
 
+# Stage columns carried unchanged to the interface when the stage has them.
+PASS_THROUGH = ("legacy_type", "legacy_reason", "sending_warehouse", "receiving_warehouse", "pallet", "source_code",
+                "source_line_id", "vendor_lot_number", "shipment_number", "process_flag", "transaction_mode")
+
+
 def run_inventory_interface(stage: DataFrame, code_lookups: DataFrame, orgs: DataFrame, org_items: DataFrame,
                             txn_types: DataFrame, item_costs: DataFrame, org_periods: DataFrame,
                             reprocess: bool = False, request_id: int = 1, archive: DataFrame | None = None,
@@ -441,7 +448,7 @@ def run_inventory_interface(stage: DataFrame, code_lookups: DataFrame, orgs: Dat
     screened = screen_item_org(pending, code_lookups, orgs, org_items)
     validated = derive_fields(screened, code_lookups, orgs, org_items, txn_types, item_costs, org_periods)
     # keep only what the outputs use, so the stage scan and the cache stay narrow
-    validated = validated.select(*VALIDATED_COLUMNS).persist()
+    validated = validated.select(*[c for c in VALIDATED_COLUMNS if c in validated.columns]).persist()
     valid = validated.filter(F.col("status") == "VALID")
     legs = finalize_movements(expand_in_transit(valid, subinventory="subinventory"))
     # the transit leg gets the type of its own reason and code
@@ -456,7 +463,9 @@ def run_inventory_interface(stage: DataFrame, code_lookups: DataFrame, orgs: Dat
         F.col("leg_reason").alias("reason_code"), F.col("leg_code").alias("transaction_code"),
         F.when(F.col("leg") == "ORIGINAL", F.col("type_id")).otherwise(F.col("leg_type_id")).alias("type_id"),
         "account", "account_segments", "transaction_reference", "lot_number", "batch_complete", "batch_size",
-        "batch_completion_date", "producing_org", "transfer_org",
+        "batch_completion_date", "producing_org",
+        *[F.col(c) if c in legs.columns else F.lit(None).cast("string").alias(c) for c in PASS_THROUGH],
+        "transfer_org",
         F.col("transfer_subinventory_out").alias("transfer_subinventory"),
         F.lit(request_id).cast("bigint").alias("request_id"),
     )
