@@ -547,11 +547,15 @@ def delivery_history(po_shipments: DataFrame) -> DataFrame:
         "distribution_id", "txn_id", "parent_txn_id", F.col("quantity").alias("cap"))
 
 
-def allocate_corrections(po_shipments: DataFrame) -> DataFrame:
+def allocate_corrections(po_shipments: DataFrame, legacy_receipt_num: str | None = None) -> DataFrame:
     """Allocate the negative CORRECT entries of each distribution's history
-    over its deliveries (positive corrections are rejected, not returned)."""
+    over its deliveries (positive corrections are rejected, not returned).
+    ``legacy_receipt_num`` limits the corrections to one legacy receipt."""
     r = po_shipments.select("distribution_id", F.inline("receipts"))
-    corr = r.filter((F.col("txn_type") == "CORRECT") & (F.col("quantity") < 0)).select(
+    corr = r.filter((F.col("txn_type") == "CORRECT") & (F.col("quantity") < 0))
+    if legacy_receipt_num is not None:
+        corr = corr.filter(F.col("legacy_receipt_num") == legacy_receipt_num)
+    corr = corr.select(
         "distribution_id", "txn_id", F.abs("quantity").alias("need"))
     return allocate(corr, delivery_history(po_shipments))
 
