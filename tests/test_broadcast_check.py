@@ -1,0 +1,21 @@
+"""Master-table broadcasts happen only behind the size check."""
+
+from pyspark.sql import functions as F
+
+from stockwise.sources import tables
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_small_follows_size_check(spark, sf_small):
+    orgs = spark.read.parquet(f"{sf_small}/orgs.parquet")
+    probe = spark.range(5).withColumn("org_id", F.col("id"))
+    try:
+        assert tables.check_master_sizes(spark, sf_small)
+        assert "broadcast" in _plan(probe.join(tables.small(orgs), "org_id")).lower()
+        assert not tables.check_master_sizes(spark, sf_small, limit=10)
+        assert "broadcast" not in _plan(probe.join(tables.small(orgs), "org_id")).lower()
+    finally:
+        spark.conf.set(tables.BROADCAST_CONF, "true")

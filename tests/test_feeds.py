@@ -73,3 +73,10 @@ def test_reconcile_counts_add_up(spark, sf_small):
     rows = counts.collect()
     assert all(r.selected == r.loaded + r.rejected for r in rows)
     assert rejects.count() == sum(r.rejected for r in rows)
+
+
+def test_onhand_interface_keeps_every_field(spark, sf_small):
+    out = feeds.onhand_to_interface(spark.read.parquet(f"{sf_small}/feed_lines.parquet"))
+    assert set(feeds.ONHAND_FIELDS) <= set(out.columns) and "account" in out.columns
+    row = out.filter("source_header_id is not null").first()
+    assert row is not None and row.account.count(".") == 7
