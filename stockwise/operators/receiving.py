@@ -781,6 +781,9 @@ def run_receipt_interface(feed: DataFrame, po_shipments: DataFrame, code_lookups
     ok_headers = headers.filter(F.col("verdict") == "V").join(bad_events, "event_id", "left_anti")
     ok_lines = lines.filter(F.col("verdict") == "V").join(bad_events, "event_id", "left_anti")
     interface = build_receipt_interface(ok_headers.select("event_id", "record_id"), ok_lines)
+    # ids derived from natural keys: a rerun of the same snapshot gives the same ids
+    interface = (interface.withColumn("interface_id", F.xxhash64("event_id", "level", "record_id"))
+                 .withColumn("header_interface_id", F.xxhash64("event_id", F.lit("HEADER"))))
     published = interface.select("event_id").distinct()
     ev_published = level(run, "EVENT").join(published, "event_id", "left_semi").select(
         *RECORD_COLS, F.lit("P").alias("new_status"))
