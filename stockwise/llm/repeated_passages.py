@@ -4,7 +4,7 @@ A full suffix array holds every position of the corpus. This one holds only the
 suffixes that start at minimisers: the positions whose run of words has the
 smallest hash within a sliding window. The choice depends on the words alone, so
 two copies of a passage keep the same positions. The suffixes are sorted by their
-words, each is compared with its neighbour, and matches are extended to the left
+words, each is compared with its neighbours, and matches are extended to the left
 and right. Windows are so short that every passage of ``length`` words holds a minimiser.
 
 Suffixes whose first words occur nowhere else cannot match and are left out
@@ -28,6 +28,7 @@ from stockwise.llm.words import WordHashes, folded_words, shingle_hashes
 
 RUN = 8
 WINDOW = 32
+NEIGHBOURS = 4
 
 
 def minimisers(runs: np.ndarray, window: int = WINDOW) -> np.ndarray:
@@ -84,17 +85,23 @@ def equal_starts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def neighbour_matches(length: int):
-    """Compare each sorted suffix with the next; also hands on the first and last row of the partition."""
+    """Compare each sorted suffix with the next few; also hands on the first and last row of the partition.
+
+    The next suffix shares most words to the right; one further on may share more to the left.
+    """
 
     def matches(rows: pd.DataFrame) -> pd.DataFrame:
         right, left = (np.frombuffer(b"".join(rows[c]), ">u4").reshape(len(rows), length)
                        for c in ("right_words", "left_words"))
-        after, before = equal_starts(right[:-1], right[1:]), equal_starts(left[:-1], left[1:])
-        hit = np.flatnonzero(after + before >= length)
-        both, k = np.concatenate([hit, hit + 1]), np.concatenate([hit, hit])
-        pos = rows.pos.to_numpy()[both]
-        return pd.DataFrame({"text_id": rows.text_id.to_numpy()[both], "first_word": pos - before[k],
-                             "end_word": pos + after[k]})
+        found = []
+        for step in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
+            after, before = equal_starts(right[:-step], right[step:]), equal_starts(left[:-step], left[step:])
+            hit = np.flatnonzero(after + before >= length)
+            for at in (hit, hit + step):
+                pos = rows.pos.to_numpy()[at]
+                found.append(pd.DataFrame({"text_id": rows.text_id.to_numpy()[at], "first_word": pos - before[hit],
+                                           "end_word": pos + after[hit]}))
+        return pd.concat(found, ignore_index=True)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
