@@ -7,9 +7,9 @@ probability Jaccard similarity of the weighted texts. Once no shingle can arrive
 before what the registers hold, the processes stop.
 
 Texts that agree in a band of registers are candidates. Within each band they are
-compared with the first and the last text of the band only, so a group of any size
-costs no more than its members; the bands differ in these two, and a second round
-does the same between the groups of the first one that still share a band.
+compared with two texts of the band only, so a group of any size costs no more than
+its members. The bands differ in these two, and further turns with other choices
+compare the classes that still share a band, until a turn finds no new link.
 Candidates are linked if the exact Jaccard similarity of their shingle sets is
 high enough, and linked texts form classes.
 
@@ -52,10 +52,10 @@ def prob_min_hash(shingles: np.ndarray, weights: np.ndarray, owner: np.ndarray,
     """
     first = np.full(texts * registers, np.inf)
     held = np.zeros(texts * registers, np.uint64)
-    time, state, turn = np.zeros(len(shingles)), shingles.copy(), np.uint64(0)
+    time, state, turn = np.zeros(len(shingles)), shingles.copy(), 0
     while len(shingles):
-        turn += np.uint64(1)
-        random = mixed(state + turn * STEP)
+        turn += 1
+        random = mixed(state + np.uint64(turn * int(STEP) % 2**64))
         time = time - np.log(((random >> np.uint64(11)).astype(float) + 1) * 2.0**-53) / weights
         slot = owner * registers + (mixed(random) % np.uint64(registers)).astype(np.int64)
         sooner = np.flatnonzero(time < first[slot])
@@ -109,45 +109,58 @@ def shingle_set(text: pd.Series) -> pd.Series:
     return pd.Series([np.unique(shingle_weights(t, hashes)[0].astype(np.uint32)).view(np.int32) for t in text])
 
 
-def candidates(signed: DataFrame, classes: DataFrame | None = None) -> DataFrame:
-    """Pairs (a, b) of each text with the first and the last text of its bands.
+def shared_bands(signed: DataFrame) -> DataFrame:
+    """``band`` and ``text_id`` of the bands in which several texts agree."""
+    members = signed.select("text_id", F.explode("bands").alias("band"))
+    several = members.groupBy("band").count().where("count > 1").select("band")
+    return saved(members.join(several, "band", "left_semi"), "bands")
+
+
+def sets_of(documents: DataFrame, signed: DataFrame, members: DataFrame) -> DataFrame:
+    """``text_id``, ``sketch`` and shingle ``set`` of each text that shares a band."""
+    wanted = signed.select("text_id", "sketch").join(members.select("text_id").distinct(), "text_id", "left_semi")
+    texts = (documents.where("text is not null").select(F.xxhash64("text").alias("text_id"), "text")
+             .join(wanted, "text_id").select("text_id", "sketch", F.col("text").cast("binary").alias("text")))
+    sets = texts.select("text_id", "sketch", pandas_udf(shingle_set, "array<int>")("text").alias("set"))
+    return saved(sets.dropDuplicates(["text_id"]), "shingles")
+
 
-    With ``classes`` (``text_id``, ``root``), only pairs from different classes, and first
-    and last go by class.
+def candidates(members: DataFrame, classes: DataFrame | None, turn: int) -> DataFrame:
+    """Pairs (a, b) of each text with a few texts of each of its bands, if they are of other classes.
+
+    The few are the first in orders that each ``turn`` shuffles anew. ``classes``
+    (``text_id``, ``root``) holds the texts linked so far.
     """
-    members = signed.select("text_id", F.explode("bands").alias("band"))
     if classes is None:
-        members = members.withColumn("root", F.col("text_id"))
+        rooted, few = members.withColumn("root", F.col("text_id")), 2
     else:
-        members = members.join(classes, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
-        members = members.withColumn("root", F.xxhash64("root"))
-    ends = (members.groupBy("band").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.min_by("text_id", "root").alias("first"),
-        F.max_by("text_id", "root").alias("last")).where("low < high"))
-    pairs = members.join(ends, "band").select(
-        "text_id", "root", F.explode(F.array(F.struct(F.col("low").alias("of"), F.col("first").alias("end")),
-                                             F.struct(F.col("high").alias("of"), F.col("last").alias("end"))))
-        .alias("other")).where("root != other.of")
-    return pairs.select(F.least("text_id", "other.end").alias("a"),
-                        F.greatest("text_id", "other.end").alias("b")).distinct()
-
-
-def verified(documents: DataFrame, signed: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+        rooted = members.join(classes, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
+        few = 8
+    orders = [F.xxhash64("text_id", F.lit(turn * 8 + k)) for k in range(few)]
+    ends = (rooted.groupBy("band").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"),
+        *[F.min_by("text_id", o).alias(f"end{k}") for k, o in enumerate(orders)],
+        *[F.min_by("root", o).alias(f"root{k}") for k, o in enumerate(orders)]).where("low < high")
+        .select("band", F.array(*[F.struct(F.col(f"end{k}").alias("end"), F.col(f"root{k}").alias("root"))
+                                  for k in range(few)]).alias("ends")))
+    pairs = rooted.join(ends, "band").select("text_id", "root", F.explode("ends").alias("other"))
+    return (pairs.where("root != other.root")
+            .select(F.least("text_id", "other.end").alias("a"), F.greatest("text_id", "other.end").alias("b"))
+            .distinct())
+
+
+def verified(sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """Those of the pairs whose shingle sets have at least the given Jaccard similarity."""
-    sketch, estimate = signed.select("text_id", "sketch"), pandas_udf(estimated_similarity, "double")
-    a, b = (sketch.withColumnsRenamed({"text_id": k, "sketch": f"sketch_{k}"}) for k in "ab")
-    # the estimate's standard error is at most 0.05: four of them below the threshold nothing is lost
-    likely = saved(pairs.join(a, "a").join(b, "b")
-                   .where(estimate("sketch_a", "sketch_b") >= similarity - 0.15)
-                   .select("a", "b"), "candidates")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    texts = (documents.where("text is not null").select(F.xxhash64("text").alias("text_id"), "text")
-             .join(wanted, "text_id", "left_semi").select("text_id", F.col("text").cast("binary").alias("text")))
-    sets = saved(texts.select("text_id", pandas_udf(shingle_set, "array<int>")("text").alias("set")).dropDuplicates(["text_id"]), "shingles")
-    a, b = (sets.withColumnsRenamed({"text_id": k, "set": f"set_{k}"}) for k in "ab")
+    estimate = pandas_udf(estimated_similarity, "double")
+    a, b = (sets.select(F.col("text_id").alias(k), F.col("sketch").alias(f"sketch_{k}")) for k in "ab")
+    # the estimate's standard error is at most 0.05: three of them below the threshold little is lost
+    likely = (pairs.join(a, "a").join(b, "b").where(estimate("sketch_a", "sketch_b") >= similarity - 0.15)
+              .select("a", "b"))
+    a, b = (sets.select(F.col("text_id").alias(k), F.col("set").alias(f"set_{k}")) for k in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (likely.join(a, "a").join(b, "b")
-            .where(shared >= similarity * (F.size("set_a") + F.size("set_b") - shared) - 1e-9).select("a", "b"))
+    return saved(likely.join(a, "a").join(b, "b")
+                 .where(shared >= similarity * (F.size("set_a") + F.size("set_b") - shared) - 1e-9)
+                 .select("a", "b"), "verified")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -173,17 +186,21 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("text_id"), F.col("b").alias("root"))
 
 
-def text_classes(documents: DataFrame, similarity: float = 0.8, rounds: int = 2) -> DataFrame:
-    """``text_id`` and ``root`` of every text that is linked to a different text."""
-    signed, links, classes = signed_texts(documents), None, None
-    for _ in range(rounds):
-        pairs = candidates(signed, classes)
-        found = saved(verified(documents, signed, pairs, similarity), "verified")
-        if classes is not None and found.isEmpty():
-            break
-        links = found if links is None else links.unionAll(found)
-        classes = connected(links)
-    return classes
+def text_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``text_id`` and ``root`` of every text that is linked to a different text.
+
+    Goes on in new turns until one finds no link between two classes.
+    """
+    signed = signed_texts(documents)
+    members = shared_bands(signed)
+    sets, classes, turn = sets_of(documents, signed, members), None, 0
+    while True:
+        links = verified(sets, candidates(members, classes, turn), similarity)
+        if classes is not None:
+            if links.isEmpty():
+                return classes
+            links = links.unionAll(classes.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
+        classes, turn = connected(links), turn + 1
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
