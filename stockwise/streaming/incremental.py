@@ -22,11 +22,20 @@ from stockwise.operators import inventory, receiving
 from stockwise.sources import feeds
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema, pattern: str | None = None) -> DataFrame:
-    """Stream of rows of the Parquet files arriving in ``folder`` whose names
-    match ``pattern`` (default ``<name>.parquet``), one file per micro-batch."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern or f"{name}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(folder))
+def table_stream(spark: SparkSession, folder: str, name: str, schema, pattern: str | None = None,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Stream of rows of the Parquet files of table ``name`` in ``folder``.
+
+    The table is a single file or a folder of part files; ``pattern`` instead
+    names the files that arrive in ``folder``. ``files_per_batch`` limits a micro-batch.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    table = os.path.join(folder, f"{name}.parquet")
+    if pattern is None and _is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", pattern or f"{name}.parquet").parquet(folder)
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -47,13 +56,21 @@ def read_batches(spark: SparkSession, root: str, schema=None, before: int | None
     return df.drop("batch")
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def run_incremental(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
                     available_now: bool = True):
     """Apply ``process(batch, batch_id)`` to every micro-batch; returns the query."""
@@ -93,10 +110,15 @@ def movement_interface_stream(spark: SparkSession, stage_stream: DataFrame, dims
         write_batch(res["rejects"], os.path.join(out_root, "rejects"), batch_id)
         write_batch(res["next_stage"].select("source_header_id", "status_flag", "error_description"),
                     status_root, batch_id)
-        res["validated"].unpersist()
 
     run_incremental(stage_stream, process, os.path.join(out_root, "_checkpoint"))
-    return read_batches(spark, os.path.join(out_root, "postings"))
+    postings = read_batches(spark, os.path.join(out_root, "postings"))
+    if postings is None:  # nothing has arrived yet
+        process_none = spark.createDataFrame([], stage_stream.schema)
+        return inventory.run_inventory_interface(
+            process_none, dims["code_lookups"], dims["orgs"], dims["org_items"], dims["txn_types"],
+            dims["item_costs"], dims["org_periods"])["postings"]
+    return postings
 
 
 # ---------------------------------------------------------------------------
@@ -131,6 +153,11 @@ def receipt_interface_stream(spark: SparkSession, feed_stream: DataFrame, dims:
         ready = complete_events(records)
         waiting = records.join(ready.select("event_id").distinct(), "event_id", "left_anti")
         history = read_batches(spark, hist_root, schema, before=batch_id)
+        if history is not None:
+            # an event delivered again is not run again, and what was published counts as
+            # imported when a copy arrives under a new event
+            ready = ready.join(history.select("event_id").distinct(), "event_id", "left_anti")
+            history = history.withColumn("status", F.when(F.col("status") == "P", "I").otherwise(F.col("status")))
         res = receiving.run_receipt_interface(ready, dims["po_shipments"], dims["code_lookups"], dims["orgs"],
                                               dims["org_items"], dims["org_periods"], dims["item_costs"], mode="U",
                                               history=history)
@@ -140,7 +167,8 @@ def receipt_interface_stream(spark: SparkSession, feed_stream: DataFrame, dims:
         write_batch(waiting, held_root, batch_id)
 
     run_incremental(feed_stream, process, os.path.join(out_root, "_checkpoint"))
-    return read_batches(spark, hist_root, schema)
+    settled = read_batches(spark, hist_root, schema)
+    return spark.createDataFrame([], schema) if settled is None else settled
 
 
 def _latest_batch(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame | None:
@@ -179,4 +207,8 @@ def cost_feed_stream(spark: SparkSession, lines_stream: DataFrame, out_root: str
         write_batch(parsed, stage_root, batch_id)
 
     run_incremental(lines_stream, process, os.path.join(out_root, "_checkpoint"))
-    return read_batches(spark, stage_root)
+    staged = read_batches(spark, stage_root)
+    if staged is None:  # nothing has arrived yet
+        lines = spark.createDataFrame([], lines_stream.schema)
+        return feeds.parse_cost_feed(lines, feeds.header_lines(lines))
+    return staged

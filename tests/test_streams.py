@@ -51,7 +51,7 @@ def test_receipt_stream_holds_incomplete_events(spark, sf_small):
     pq.write_table(feed.filter(odd).toArrow(), os.path.join(folder, "receipt_feed_2.parquet"))
     dims = {n: getattr(t, n) for n in ("code_lookups", "orgs", "org_items", "txn_types", "item_costs",
                                        "org_periods", "po_shipments")}
-    stream = incremental.table_stream(spark, folder, "receipt_feed", feed.schema, "receipt_feed_*.parquet")
+    stream = incremental.table_stream(spark, folder, "receipt_feed", feed.schema, "receipt_feed_*.parquet", 1)
     out = incremental.receipt_interface_stream(spark, stream, dims, tempfile.mkdtemp(prefix="receipt-out-"))
     complete = incremental.complete_events(feed.distinct())
     assert out.count() == complete.count()
@@ -72,7 +72,37 @@ def test_movement_stream_posts_redelivered_rows_once(spark, sf_small):
     pq.write_table(stage.limit(50).toArrow(), os.path.join(folder, "movement_stage_2.parquet"))
     dims = {n: getattr(t, n) for n in ("code_lookups", "orgs", "org_items", "txn_types", "item_costs",
                                        "org_periods")}
-    stream = incremental.table_stream(spark, folder, "movement_stage", stage.schema, "movement_stage_*.parquet")
+    stream = incremental.table_stream(spark, folder, "movement_stage", stage.schema, "movement_stage_*.parquet", 1)
     out = incremental.movement_interface_stream(spark, stream, dims, tempfile.mkdtemp(prefix="stage-out-"))
     batch = jobs.inventory_interface_run(spark, sf_small)
     assert out.count() == batch.count()
+
+
+def test_a_table_stored_as_part_files_streams_like_the_batch(spark, sf_small):
+    t = Tables(spark, sf_small)
+    folder = tempfile.mkdtemp(prefix="parts-")
+    t.feed_lines.repartition(3).write.parquet(os.path.join(folder, "feed_lines.parquet"))
+    state = tempfile.mkdtemp(prefix="state-")
+    streamed = jobs.cost_feed_stream(spark, folder, state)
+    expected = jobs.cost_feed_parse(spark, sf_small).count()
+    assert streamed.count() == expected
+    assert jobs.cost_feed_stream(spark, folder, state).count() == expected  # resumes: nothing is staged twice
+
+
+def test_a_stream_without_files_gives_an_empty_table(spark, sf_small):
+    t = Tables(spark, sf_small)
+    folder = tempfile.mkdtemp(prefix="none-")
+    stream = incremental.table_stream(spark, folder, "feed_lines", t.feed_lines.schema)
+    assert incremental.cost_feed_stream(spark, stream, tempfile.mkdtemp(prefix="state-")).count() == 0
+
+
+def test_a_receipt_delivered_twice_is_settled_once(spark, sf_small):
+    t = Tables(spark, sf_small)
+    folder = tempfile.mkdtemp(prefix="twice-")
+    for _ in range(2):
+        t.receipt_feed.coalesce(1).write.mode("append").parquet(folder)
+    stream = incremental.table_stream(spark, folder, "receipt_feed", t.receipt_feed.schema, "part-*", 1)
+    dims = {n: getattr(t, n) for n in ("code_lookups", "orgs", "org_items", "txn_types", "item_costs",
+                                       "org_periods", "po_shipments")}
+    out = incremental.receipt_interface_stream(spark, stream, dims, tempfile.mkdtemp(prefix="receipt-out-"))
+    assert out.count() == incremental.complete_events(t.receipt_feed.distinct()).count()
