@@ -44,6 +44,8 @@ def work_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
         if not path:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             path = tempfile.mkdtemp(prefix="stockwise-")
         spark.conf.set(WORK_CONF, path)
     if spark.sparkContext.getCheckpointDir() is None:
