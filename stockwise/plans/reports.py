@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from stockwise.config import WIP_NATURAL_ACCOUNTS
 from stockwise.operators.resolve import discrete_unit_cost, process_unit_cost, with_period
 from stockwise.session import checkpointed
-from stockwise.sources.tables import small
 
 WIP_ISSUE, WIP_COMP, BATCH_COMP = "WIP ISSUE", "WIP COMP", "BATCH COMP"
 
@@ -38,7 +37,7 @@ def _map(d: dict) -> Column:
 
 def typed_movements(movements: DataFrame, txn_types: DataFrame) -> DataFrame:
     """Movements with their type's accounting class and reason code."""
-    t = small(txn_types.dropDuplicates(["type_id"]).select(
+    t = (txn_types.dropDuplicates(["type_id"]).select(
         "type_id", "accounting_class", F.col("reason_code").alias("type_reason")))
     return movements.join(t, "type_id", "left")
 
@@ -57,13 +56,13 @@ def in_range(c: Column, start, end) -> Column:
     return cond
 
 
-def lines_by_movement(cost_lines: DataFrame) -> DataFrame:
-    """Cost lines with copies removed, hash-partitioned by movement.
+def lines_by_movement(cost_lines: DataFrame, wanted: Column) -> DataFrame:
+    """The wanted cost lines with copies removed, hash-partitioned by movement.
 
-    Copies of a line share its movement, so one shuffle on ``txn_id`` serves
+    The filter comes first, so that it reaches the scan. Copies of a line share its movement, so one shuffle on ``txn_id`` serves
     both the de-duplication and the per-movement aggregates that follow.
     """
-    return cost_lines.repartition("txn_id").dropDuplicates(["txn_id", "line_id"])
+    return cost_lines.filter(wanted).repartition("txn_id").dropDuplicates(["txn_id", "line_id"])
 
 
 def process_std_inv(lines: DataFrame) -> Column:
@@ -106,7 +105,7 @@ def transaction_cost_detail(movements: DataFrame, cost_lines: DataFrame, item_co
             o = o.filter(F.col("operating_unit_id") == operating_unit_id)
         if legal_entity_id is not None:
             o = o.filter(F.col("legal_entity_id") == legal_entity_id)
-        m = m.join(small(o.select("org_id")), "org_id", "left_semi")
+        m = m.join(o.select("org_id"), "org_id", "left_semi")
     m = m.filter(in_range(F.col("txn_ts"), date_from, date_to))
     costed = item_costs.select("item_id", "org_id").distinct()
     m = m.join(costed, ["item_id", "org_id"], "left_semi")
@@ -155,7 +154,7 @@ def latest_batch_completions(movements: DataFrame, txn_types: DataFrame, item_co
         (F.col("accounting_class") == BATCH_COMP) & F.col("lot_number").isNotNull() & F.col("batch_id").isNotNull())
     latest = m.groupBy("item_id", "batch_id", "lot_number").agg(F.max("last_update_date").alias("__latest"))
     m = m.join(latest, ["item_id", "batch_id", "lot_number"]).filter(F.col("last_update_date") == F.col("__latest"))
-    m = m.join(small(orgs.select("org_id", "is_process")), "org_id", "left")
+    m = m.join(orgs.select("org_id", "is_process"), "org_id", "left")
     m = with_period(m, org_periods, "txn_ts", prefix="__p_")
     proc = process_unit_cost(item_costs, level=1).select(
         "item_id", "org_id", F.col("period_id").alias("__p_period_id"), F.col("unit_cost").alias("__pc"))
@@ -224,13 +223,13 @@ def wip_activity(movements: DataFrame, cost_lines: DataFrame, txn_types: DataFra
     m = (typed_movements(movements, txn_types)
          .filter(F.col("accounting_class").isin(WIP_ISSUE, WIP_COMP) & F.col("batch_id").isNotNull())
          .join(done, "batch_id", "left_semi")
-         .join(small(orgs.select("org_id", "is_process")), "org_id", "left"))
-    lines = lines_by_movement(cost_lines)
-    proc_amt = (lines.filter(process_std_inv(lines)).groupBy("txn_id").agg(F.sum("amount").alias("__proc")))
-    disc_amt = (lines.filter(discrete_posted(lines)).select("txn_id", F.abs("amount").alias("a")).distinct()
-                .groupBy("txn_id").agg(F.sum("a").alias("__disc")))
+         .join(orgs.select("org_id", "is_process"), "org_id", "left"))
+    process, discrete = process_std_inv(cost_lines), discrete_posted(cost_lines)
+    amounts = lines_by_movement(cost_lines, process | discrete).groupBy("txn_id").agg(
+        F.sum(F.when(process, F.col("amount"))).alias("__proc"),
+        F.sum_distinct(F.when(discrete, F.abs("amount"))).alias("__disc"))
     unit = comp.groupBy("batch_id", "item_id").agg(F.max("unit_cost").alias("__uc"))
-    m = (m.join(proc_amt, "txn_id", "left").join(disc_amt, "txn_id", "left")
+    m = (m.join(amounts, "txn_id", "left")
          .join(unit, ["batch_id", "item_id"], "left").join(_wip_accounts(cost_lines), "txn_id", "left"))
     issue = F.when(F.col("is_process"), F.abs(F.coalesce("__proc", F.lit(0)))).otherwise(F.col("__disc"))
     completion = -F.abs(F.col("quantity").cast("decimal(18,4)") * F.col("__uc").cast("decimal(19,8)"))
@@ -267,7 +266,8 @@ def yield_usage_variance(movements: DataFrame, cost_lines: DataFrame, txn_types:
     # both frames feed several branches; materialise them so movements are scanned once each
     comp = checkpointed(comp)
     act = checkpointed(wip_activity(movements, cost_lines, txn_types, item_costs, orgs, org_periods,
-                                    completions=comp))
+                                    completions=comp)
+                       .filter(F.lit(True) if item_id is None else F.col("item_id") == item_id))
     batch_act = act.groupBy("batch_id").agg(
         F.sum("amount").alias("total_difference"),
         F.sum(F.when(F.col("section") == "COMPLETION", F.col("quantity"))).alias("wip_completed_qty"))
@@ -329,20 +329,20 @@ def absorption_detail(movements: DataFrame, cost_lines: DataFrame, txn_types: Da
     """Labor, overhead and yield loss per batch WIP movement, both costing models."""
     m = (typed_movements(movements, txn_types)
          .filter(F.col("accounting_class").isin(WIP_ISSUE, WIP_COMP) & F.col("batch_id").isNotNull())
-         .join(small(orgs.select("org_id", "is_process")), "org_id"))
-    lines = lines_by_movement(cost_lines)
-    proc = (lines.filter((F.col("costing_model") == "PROCESS") & (F.col("account_class") == "IVA"))
-            .groupBy("txn_id").agg(
-                F.sum(F.when(F.col("cost_class") == "RES_COST", F.col("amount"))).alias("p_labor"),
-                F.sum(F.when(F.col("cost_class") == "RES_OH", F.col("amount"))).alias("p_overhead"),
-                F.sum(F.when(F.col("cost_class") == "YIELD_RES", F.col("amount"))).alias("p_yield")))
-    disc = (lines.filter(discrete_posted(lines)).groupBy("txn_id").agg(
-        (-F.sum(F.when(F.col("cost_element_id") == 3, F.col("amount")))).alias("d_labor"),
-        (-F.sum(F.when(F.col("cost_element_id") == 5, F.col("amount")))).alias("d_overhead")))
+         .join(orgs.select("org_id", "is_process"), "org_id"))
+    process = (F.col("costing_model") == "PROCESS") & (F.col("account_class") == "IVA")
+    discrete = discrete_posted(cost_lines)
+    total_of = lambda model, column, value: F.sum(F.when(model & (F.col(column) == value), F.col("amount")))
+    amounts = lines_by_movement(cost_lines, process | discrete).groupBy("txn_id").agg(
+        total_of(process, "cost_class", "RES_COST").alias("p_labor"),
+        total_of(process, "cost_class", "RES_OH").alias("p_overhead"),
+        total_of(process, "cost_class", "YIELD_RES").alias("p_yield"),
+        (-total_of(discrete, "cost_element_id", 3)).alias("d_labor"),
+        (-total_of(discrete, "cost_element_id", 5)).alias("d_overhead"))
     resource_items = (item_costs.filter((F.col("cost_source") == "FROZEN_DETAIL")
                                         & (F.col("cost_element") == "Resource"))
                       .select("item_id", "org_id").distinct().withColumn("has_resource", F.lit(True)))
-    m = (m.join(proc, "txn_id", "left").join(disc, "txn_id", "left")
+    m = (m.join(amounts, "txn_id", "left")
          .join(resource_items, ["item_id", "org_id"], "left"))
     labor = F.when(F.col("is_process"), F.col("p_labor")).otherwise(F.col("d_labor"))
     overhead = F.when(F.col("is_process"), F.col("p_overhead")).otherwise(F.col("d_overhead"))
@@ -539,9 +539,9 @@ from i where not coalesce(cancelled, false) and not coalesce(discarded, false)
 """
 
 
-def _round_to(c: Column, places: Column, max_places: int = 6) -> Column:
-    """Half-away-from-zero rounding to a per-row number of places (0..max_places)."""
-    out = F.round(c, 2)
+def _round_to(c: Column, places: Column, max_places: int = 8) -> Column:
+    """Half-away-from-zero rounding to a per-row number of places: 2 if missing, none above ``max_places``."""
+    out = F.when(places > max_places, c).otherwise(F.round(c, 2))
     for p in range(max_places, -1, -1):
         out = F.when(places == p, F.round(c, p)).otherwise(out)
     return out
@@ -563,7 +563,7 @@ def purchase_price_variance(po_shipments: DataFrame, item_costs: DataFrame, orgs
     r = po.select("distribution_id", "vendor_id", "item_id", "ship_to_org_id", "unit_price", "currency_code",
                   F.inline("receipts")).filter(F.col("txn_type") == "DELIVER")
     r = r.filter(in_range(F.col("txn_ts"), date_from, date_to))
-    r = r.join(small(orgs.select(F.col("org_id").alias("ship_to_org_id"), "is_process")), "ship_to_org_id", "left")
+    r = r.join(orgs.select(F.col("org_id").alias("ship_to_org_id"), "is_process"), "ship_to_org_id", "left")
     r = with_period(r, org_periods, "txn_ts", org_col="ship_to_org_id", prefix="__p_")
     disc = discrete_unit_cost(item_costs).select("item_id", F.col("org_id").alias("ship_to_org_id"),
                                                  F.col("unit_cost").alias("__dc"))
@@ -574,7 +574,7 @@ def purchase_price_variance(po_shipments: DataFrame, item_costs: DataFrame, orgs
         proc, ["item_id", "ship_to_org_id", "__p_period_id"], "left")
     cur = (code_lookups.filter(F.col("lookup_type") == "CURRENCY")
            .groupBy(F.col("code").alias("currency_code")).agg(F.min("tag").try_cast("int").alias("__prec")))
-    r = r.join(small(cur), "currency_code", "left")
+    r = r.join(cur, "currency_code", "left")
     standard = F.when(F.col("is_process"), F.coalesce("__pc", F.lit(0))).otherwise(F.col("__dc"))
     r = r.withColumn("standard_cost", standard.cast("decimal(38,8)"))
     if absorbed_overhead is not None:
@@ -663,7 +663,7 @@ def month_end_close(valuation: DataFrame, variance_totals: DataFrame, absorption
     variance, absorption total and WIP ledger net (the ledger is per account,
     so it is attributed to orgs through the account's owning movements)."""
     v = valuation.filter(F.col("level") == 1).select("org_code", F.col("value").cast("decimal(38,8)").alias("onhand_value"))
-    org_codes = small(orgs.select("org_id", "org_code"))
+    org_codes = orgs.select("org_id", "org_code")
     yv = (variance_totals.join(org_codes, "org_id", "left").groupBy("org_code").agg(
         F.sum(F.col("yield_variance").cast("decimal(28,8)")).alias("yield_variance"),
         F.sum(F.col("usage_variance").cast("decimal(28,8)")).alias("usage_variance")))
