@@ -22,7 +22,6 @@ from stockwise.config import ATTEMPT_RESET_THRESHOLD, MAX_ATTEMPTS
 from stockwise.functions.columns import error_list
 from stockwise.operators.resolve import with_period, with_posting_cost
 from stockwise.session import checkpointed
-from stockwise.sources.tables import small
 
 RECORD_COLS = ("event_id", "record_level", "record_id")
 PENDING = ("U", "E")
@@ -193,16 +192,16 @@ def validate_receipt_headers(feed: DataFrame, code_lookups: DataFrame, orgs: Dat
     sites = code_lookups.filter(F.col("lookup_type") == "VENDOR_SITE")
     vendors = sites.select(F.col("code").alias("__v")).distinct().withColumn("__vendor_ok", F.lit(True))
     ous = orgs.select(F.col("operating_unit_id").cast("string").alias("tag")).distinct()
-    site_ok = (sites.join(small(ous), "tag", "left_semi")
+    site_ok = (sites.join(ous, "tag", "left_semi")
                .select(F.col("code").alias("__sv"), F.upper("meaning").alias("__ss")).distinct()
                .withColumn("__site_ok", F.lit(True)))
     currencies = (code_lookups.filter((F.col("lookup_type") == "CURRENCY") & F.col("enabled"))
                   .select(F.col("code").alias("__c")).distinct().withColumn("__cur_ok", F.lit(True)))
     h = level(feed, "HEADER")
-    h = (h.join(small(vendors), F.col("legacy_vendor_num") == F.col("__v"), "left")
-         .join(small(site_ok), (F.col("legacy_vendor_num") == F.col("__sv"))
+    h = (h.join(vendors, F.col("legacy_vendor_num") == F.col("__v"), "left")
+         .join(site_ok, (F.col("legacy_vendor_num") == F.col("__sv"))
                & (F.upper("legacy_site_code") == F.col("__ss")), "left")
-         .join(small(currencies), F.col("currency_code") == F.col("__c"), "left"))
+         .join(currencies, F.col("currency_code") == F.col("__c"), "left"))
     errors = error_list(
         (F.col("record_id").isNull(), "NO_RECORD_ID"),
         (F.col("expected_date").isNull(), "NO_EXPECTED_DATE"),
@@ -409,38 +408,46 @@ def quick_line_verdicts(feed: DataFrame, code_lookups: DataFrame) -> DataFrame:
     enabled unit of measure."""
     uoms = (code_lookups.filter((F.col("lookup_type") == "UOM") & F.col("enabled"))
             .select(F.col("code").alias("__u")).distinct().withColumn("__u_ok", F.lit(True)))
-    lines = level(feed, "LINE").join(small(uoms), F.col("uom") == F.col("__u"), "left")
+    lines = level(feed, "LINE").join(uoms, F.col("uom") == F.col("__u"), "left")
     bad = (F.col("quantity").isNull() | (F.col("quantity") == 0) | F.col("document_num").isNull()
            | F.col("__u_ok").isNull())
     return lines.withColumn("verdict", F.when(bad, F.lit("R")).otherwise(F.lit("V"))).drop("__u", "__u_ok")
 
 
-def reject_whole_events(feed: DataFrame, line_verdicts: DataFrame) -> DataFrame:
-    """Events with a rejected line: every record to E (VALIDATION), header attempts + 1."""
-    bad_events = (line_verdicts.groupBy("event_id").agg(F.bool_or(F.col("verdict") == "R").alias("bad"))
-                  .filter("bad").select("event_id"))
-    verdict = line_verdicts.select("event_id", "record_id", F.col("verdict").alias("__verdict"))
-    rec = feed.join(bad_events, "event_id", "left_semi")
-    rec = rec.join(verdict, ["event_id", "record_id"], "left")
-    is_line = F.col("record_level") == "LINE"
+def reject_whole_events(feed: DataFrame, lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Events with a rejected line or header: every record to E (VALIDATION), header attempts + 1.
+
+    ``lines`` are the feed's line records with their ``verdict``. Each gives one
+    row, also where records repeat or have no record id.
+    """
+    judged = lines.select("event_id", "verdict")
+    if headers is not None:
+        judged = judged.unionByName(headers.select("event_id", "verdict"))
+    bad_events = judged.filter(F.col("verdict") == "R").select("event_id").distinct()
     attempts = F.when(F.col("record_level") == "HEADER", F.coalesce(F.col("attempts"), F.lit(0)) + 1).otherwise(
-        F.col("attempts"))
-    return rec.select(*RECORD_COLS, F.lit("E").alias("new_status"), F.lit("VALIDATION").alias("error_type"),
-                      attempts.cast("int").alias("attempts"),
-                      F.coalesce(is_line & (F.col("__verdict") == "V"), F.lit(False)).alias("sibling_error"))
+        F.col("attempts")).cast("int").alias("attempts")
+    others = feed.filter(~F.col("record_level").eqNullSafe("LINE")).select(
+        *RECORD_COLS, attempts, F.lit(False).alias("sibling_error"))
+    records = others.unionByName(lines.select(
+        "event_id", F.lit("LINE").alias("record_level"), "record_id",
+        (F.col("attempts") if "attempts" in lines.columns else F.lit(None)).cast("int").alias("attempts"),
+        F.coalesce(F.col("verdict") == "V", F.lit(False)).alias("sibling_error")))
+    return records.join(bad_events, "event_id", "left_semi").select(
+        *RECORD_COLS, F.lit("E").alias("new_status"), F.lit("VALIDATION").alias("error_type"), "attempts",
+        "sibling_error")
 
 
 WHOLE_EVENT_REJECTION_SQL = """
 with u as (select distinct code from code_lookups where lookup_type = 'UOM' and enabled),
-l as (select f.event_id, f.record_id,
-             (f.quantity is null or f.quantity = 0 or f.document_num is null or u.code is null) as bad
-      from receipt_feed f left join u on u.code = f.uom where f.record_level = 'LINE'),
+l as (select f.*, f.record_level = 'LINE' and (f.quantity is null or f.quantity = 0 or f.document_num is null
+                                                or u.code is null) as bad
+      from receipt_feed f left join u on u.code = f.uom),
 b as (select distinct event_id from l where bad)
 select f.event_id, f.record_level, f.record_id, 'E' as new_status, 'VALIDATION' as error_type,
        cast(case when f.record_level = 'HEADER' then coalesce(f.attempts, 0) + 1 else f.attempts end as integer)
          as attempts,
-       coalesce(f.record_level = 'LINE' and not l.bad, false) as sibling_error
-from receipt_feed f left join l on f.record_level = 'LINE' and l.event_id = f.event_id and l.record_id = f.record_id
+       coalesce(f.record_level = 'LINE' and not f.bad, false) as sibling_error
+from l f
 where f.event_id in (select event_id from b)
 """
 
@@ -665,8 +672,8 @@ def validate_receipt_lines(lines: DataFrame, header_verdicts: DataFrame, po_ship
     by_code = uom_rows.groupBy(F.col("code").alias("__uc")).agg(F.max(F.coalesce("end_date", far)).alias("__uc_end"))
     by_name = uom_rows.groupBy(F.upper("meaning").alias("__un")).agg(
         F.max(F.coalesce("end_date", far)).alias("__un_end"))
-    x = (x.join(small(by_code), F.col("uom") == F.col("__uc"), "left")
-         .join(small(by_name), F.upper("uom") == F.col("__un"), "left")
+    x = (x.join(by_code, F.col("uom") == F.col("__uc"), "left")
+         .join(by_name, F.upper("uom") == F.col("__un"), "left")
          .withColumn("__uc_ok", F.coalesce(F.col("__uc_end") > F.col("txn_date"), F.lit(False)))
          .withColumn("__un_ok", F.coalesce(F.col("__un_end") > F.col("txn_date"), F.lit(False))))
     # purchasing period of the ship-to org
@@ -674,7 +681,7 @@ def validate_receipt_lines(lines: DataFrame, header_verdicts: DataFrame, po_ship
     open_flags = (org_periods.filter(~F.col("is_adjustment")).dropDuplicates(["org_id", "period_id"])
                   .select(F.col("org_id").alias("__po_org"), F.col("period_id").alias("__po_pid"),
                           F.col("purchasing_open").alias("__p_open")))
-    x = x.join(small(open_flags), (F.col("ship_to_org_id") == F.col("__po_org"))
+    x = x.join(open_flags, (F.col("ship_to_org_id") == F.col("__po_org"))
                & (F.col("__pp_period_id") == F.col("__po_pid")), "left")
     in_org = (org_items.select(F.col("item_id").alias("__ii"), F.col("org_id").alias("__io"),
                                F.col("inventory_item").alias("__inv_item"), "catalog_group")
@@ -682,7 +689,7 @@ def validate_receipt_lines(lines: DataFrame, header_verdicts: DataFrame, po_ship
     x = x.join(in_org, (F.col("item_id") == F.col("__ii")) & (F.col("ship_to_org_id") == F.col("__io")), "left")
     subinv = (code_lookups.filter(F.col("lookup_type") == "CATALOG_SUBINV")
               .groupBy(F.upper("code").alias("__cg")).agg(F.min("description").alias("__cg_sub")))
-    x = x.join(small(subinv), F.upper("catalog_group") == F.col("__cg"), "left")
+    x = x.join(subinv, F.upper("catalog_group") == F.col("__cg"), "left")
     x = with_posting_cost(x, orgs, org_periods, item_costs, "txn_date", org_col="ship_to_org_id",
                           out_col="__item_cost")
     x = with_correction_check(x, po_shipments).withColumnRenamed("ok", "__corr_ok")
@@ -775,8 +782,7 @@ def run_receipt_interface(feed: DataFrame, po_shipments: DataFrame, code_lookups
     headers = checkpointed(validate_receipt_headers(run, code_lookups, orgs))
     lines = checkpointed(validate_receipt_lines(level(run, "LINE"), headers, po_shipments, code_lookups, orgs,
                                                org_items, org_periods, item_costs))
-    rejected = reject_whole_events(run, lines.select("event_id", "record_id", "verdict")
-                                   .unionByName(headers.select("event_id", "record_id", "verdict")))
+    rejected = reject_whole_events(run, lines, headers)
     bad_events = rejected.select("event_id").distinct()
     ok_headers = headers.filter(F.col("verdict") == "V").join(bad_events, "event_id", "left_anti")
     ok_lines = lines.filter(F.col("verdict") == "V").join(bad_events, "event_id", "left_anti")

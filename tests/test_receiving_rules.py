@@ -100,3 +100,19 @@ def test_run_keeps_every_record(spark, sf_small):
     assert res["next_state"].count() == feed.count()
     statuses = {r[0] for r in res["next_state"].select("status").distinct().collect()}
     assert statuses <= {"U", "E", "I", "G", "P", "L", "V", "R"}
+
+
+def test_each_record_of_a_rejected_event_gives_one_row(spark):
+    from stockwise.operators import receiving
+
+    # made up for the test: a repeated valid line, a valid line without id, and a line without quantity
+    feed = spark.createDataFrame(
+        [(1, "EVENT", None, 2, None), (1, "HEADER", 10, None, None), (1, "LINE", 11, None, 5.0),
+         (1, "LINE", 11, None, 5.0), (1, "LINE", None, None, 3.0), (1, "LINE", 12, None, None),
+         (2, "EVENT", None, 0, None), (2, "LINE", 21, None, 1.0)],
+        "event_id long, record_level string, record_id long, attempts int, quantity double")
+    lines = feed.where("record_level = 'LINE'").selectExpr("*", "if(quantity is null, 'R', 'V') as verdict")
+    rows = receiving.reject_whole_events(feed, lines).collect()
+    assert len(rows) == 6 and {r.event_id for r in rows} == {1}
+    assert sum(r.sibling_error for r in rows) == 3
+    assert [r.attempts for r in rows if r.record_level == "HEADER"] == [1]
