@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.config import MASTER_ORG_ID
-from stockwise.sources.tables import small
 
 
 def _subinv_accounts(code_lookups: DataFrame) -> DataFrame:
@@ -27,8 +26,8 @@ def _subinv_accounts(code_lookups: DataFrame) -> DataFrame:
 def subinventory_account(movements: DataFrame, orgs: DataFrame, code_lookups: DataFrame) -> DataFrame:
     """Material account of the movement's org and subinventory, else 0."""
     m = movements.select("txn_id", "org_id", "subinventory").join(
-        small(orgs.select(F.col("org_id").alias("o_id"), "org_code")), F.col("org_id") == F.col("o_id"), "left")
-    out = m.join(small(_subinv_accounts(code_lookups)),
+        orgs.select(F.col("org_id").alias("o_id"), "org_code"), F.col("org_id") == F.col("o_id"), "left")
+    out = m.join(_subinv_accounts(code_lookups),
                  (F.col("sa_sub") == F.col("subinventory")) & (F.col("sa_org") == F.col("org_code")), "left")
     return out.select("txn_id", F.coalesce("sa_account", F.lit(0)).cast("bigint").alias("material_account_id"))
 
@@ -46,7 +45,7 @@ def absorption_account(movements: DataFrame, code_lookups: DataFrame) -> DataFra
     """Material account of RAW MTL in the producing org, else 0."""
     m = movements.select("txn_id", F.trim("producing_org").alias("p_org"))
     dim = _subinv_accounts(code_lookups).filter(F.col("sa_sub") == "RAW MTL")
-    out = m.join(small(dim), F.col("sa_org") == F.col("p_org"), "left")
+    out = m.join(dim, F.col("sa_org") == F.col("p_org"), "left")
     return out.select("txn_id", F.coalesce("sa_account", F.lit(0)).cast("bigint").alias("material_account_id"))
 
 
@@ -78,7 +77,7 @@ from (select distinct txn_id from movements) t left join l on l.txn_id = t.txn_i
 
 def accounting_class_lookup(movements: DataFrame, txn_types: DataFrame) -> DataFrame:
     """Accounting class of the movement's type, and its producing org when the type exists."""
-    t = small(txn_types.select(F.col("type_id").alias("t_id"), F.col("accounting_class").alias("t_class"))
+    t = (txn_types.select(F.col("type_id").alias("t_id"), F.col("accounting_class").alias("t_class"))
               .dropDuplicates(["t_id"]))
     out = movements.select("txn_id", "type_id", "producing_org").join(t, F.col("type_id") == F.col("t_id"), "left")
     return out.select("txn_id", F.col("t_class").alias("accounting_class"),
@@ -118,7 +117,7 @@ def listed_supplier_flag(movements: DataFrame, po_shipments: DataFrame, code_loo
               .agg(F.max(F.coalesce("end_date", default_end)).alias("ls_end")))
     m = movements.select("txn_id", "po_header_id", "txn_ts").join(
         vendors, F.col("po_header_id") == F.col("v_po"), "left")
-    m = m.join(small(listed), F.col("ls_code") == F.col("vendor_id").cast("string"), "left")
+    m = m.join(listed, F.col("ls_code") == F.col("vendor_id").cast("string"), "left")
     flag = (F.when(F.col("po_header_id").isNull() | F.col("v_po").isNull(), F.lit(None).cast("string"))
             .when(F.col("ls_end") >= F.to_date("txn_ts"), F.lit("Y")).otherwise(F.lit("N")))
     return m.select("txn_id", flag.alias("listed_supplier"))

@@ -22,7 +22,6 @@ from stockwise.functions.columns import error_list, is_true, not_deleted
 from stockwise.operators.resolve import (DISCRETE_UNIT_COST_SQL, PROCESS_UNIT_COST_SQL, discrete_unit_cost,
                                          period_containing, process_unit_cost)
 from stockwise.sources.feeds import cost_feed_parse_sql, parse_cost_feed
-from stockwise.sources.tables import small
 
 ITEM_FLAGS = ("costing_enabled", "in_rollup", "inventory_asset", "process_costing", "recipe_enabled")
 
@@ -43,7 +42,7 @@ def item_org_flags(org_items: DataFrame) -> DataFrame:
 
 def match_item_org(rows: DataFrame, orgs: DataFrame, org_items: DataFrame) -> DataFrame:
     """Adds org_id, item_id and the costing flags by exact org code and trimmed item number."""
-    org_ids = small(orgs.select(F.col("org_code").alias("__oc"), "org_id"))
+    org_ids = orgs.select(F.col("org_code").alias("__oc"), "org_id")
     out = rows.join(org_ids, F.col("organization_code") == F.col("__oc"), "left").drop("__oc")
     flags = item_org_flags(org_items).withColumnRenamed("org_id", "__io").withColumnRenamed("item_number", "__in")
     return out.join(flags, (F.col("org_id") == F.col("__io")) & (F.trim("item_number") == F.col("__in")),
@@ -134,7 +133,7 @@ def import_process_costs(feed_lines: DataFrame, orgs: DataFrame, org_items: Data
     valid = v.filter(F.col("status") == "VALID")
     periods = period_containing(org_periods, as_of).withColumnRenamed("org_id", "__po")
     comps = (valid.filter(F.col("material_cost").isNotNull())
-             .join(small(periods), F.col("org_id") == F.col("__po"))
+             .join(periods, F.col("org_id") == F.col("__po"))
              .select("file_name", "line_no", "item_id", "org_id", "period_id",
                      F.lit("RMW").alias("cost_class"), F.lit("DIR").alias("analysis_code"),
                      F.lit(0).cast("int").alias("cost_level"),
@@ -219,11 +218,11 @@ def copy_process_to_discrete(item_costs: DataFrame, orgs: DataFrame, org_items:
     """Bulk items' current process costs (max level 0 + min level 1 over all
     process orgs, per class) as discrete cost elements of every eligible
     discrete org holding the item."""
-    proc_orgs = small(orgs.filter(F.col("is_process")).select("org_id"))
+    proc_orgs = orgs.filter(F.col("is_process")).select("org_id")
     periods = period_containing(org_periods, as_of)
     comps = (item_costs.filter((F.col("cost_source") == "PROCESS_COMPONENT") & not_deleted())
              .join(proc_orgs, "org_id", "left_semi")
-             .join(small(periods), ["org_id", "period_id"], "left_semi")
+             .join(periods, ["org_id", "period_id"], "left_semi")
              .join(_items_in_category(org_items, BULK_CATEGORY), "item_id", "left_semi"))
     per_class = comps.groupBy("item_id", "cost_class").agg(
         (F.coalesce(F.max(F.when(F.col("cost_level") == 0, F.col("item_cost"))), F.lit(0))
@@ -233,7 +232,7 @@ def copy_process_to_discrete(item_costs: DataFrame, orgs: DataFrame, org_items:
         F.col("cost_element").isNotNull())
     targets = (org_items.filter(is_true("costing_enabled") & is_true("in_rollup") & is_true("inventory_asset"))
                .select("item_id", "org_id").distinct()
-               .join(small(orgs.filter(~F.col("is_process") & ~F.col("org_code").isin(*excluded_orgs))
+               .join((orgs.filter(~F.col("is_process") & ~F.col("org_code").isin(*excluded_orgs))
                            .select("org_id")), "org_id", "left_semi"))
     return per_elem.join(targets, "item_id").select(
         "item_id", "org_id", "cost_element", F.col("item_cost").cast("decimal(38,8)").alias("item_cost"))
@@ -249,8 +248,8 @@ def copy_discrete_total_to_process(item_costs: DataFrame, orgs: DataFrame, org_i
               .groupBy("item_id").agg(F.max("item_cost").alias("cost")))
     periods = period_containing(org_periods, as_of)
     targets = (org_items.filter(is_true("process_costing")).select("item_id", "org_id").distinct()
-               .join(small(orgs.filter(F.col("is_process")).select("org_id")), "org_id", "left_semi")
-               .join(small(periods), "org_id"))
+               .join(orgs.filter(F.col("is_process")).select("org_id"), "org_id", "left_semi")
+               .join(periods, "org_id"))
     comps = (item_costs.filter((F.col("cost_source") == "PROCESS_COMPONENT") & not_deleted())
              .groupBy("item_id", "org_id", "period_id").agg(
                  F.count(F.lit(1)).alias("n_comp"),
@@ -290,11 +289,11 @@ def copy_discrete_elements_to_process(item_costs: DataFrame, orgs: DataFrame, or
     per_class = (per_elem.withColumn("cost_class", discrete_element_class())
                  .groupBy("item_id", "cost_class").agg(F.sum("c").alias("cost")))
     targets = (org_items.filter(is_true("process_costing")).select("item_id", "org_id").distinct()
-               .join(small(orgs.filter(F.col("is_process")).select("org_id")), "org_id", "left_semi"))
+               .join(orgs.filter(F.col("is_process")).select("org_id"), "org_id", "left_semi"))
     if org_id is not None:
         targets = targets.filter(F.col("org_id") == org_id)
     periods = period_containing(org_periods, as_of)
-    out = per_class.join(targets, "item_id").join(small(periods), "org_id", "left")
+    out = per_class.join(targets, "item_id").join(periods, "org_id", "left")
     status = F.when(F.col("cost_class").isin(*KNOWN_PROCESS_CLASSES), F.lit("processed")).otherwise(
         F.lit("unprocessed"))
     return out.select("item_id", "org_id", "period_id", "cost_class",
@@ -303,7 +302,7 @@ def copy_discrete_elements_to_process(item_costs: DataFrame, orgs: DataFrame, or
 
 def item_cost_model_gap(item_costs: DataFrame, orgs: DataFrame, period_id: int) -> DataFrame:
     """Highest frozen discrete cost against highest process cost per item."""
-    proc_flag = small(orgs.select("org_id", "is_process"))
+    proc_flag = orgs.select("org_id", "is_process")
     d = (discrete_unit_cost(item_costs).join(proc_flag, "org_id").filter(~F.col("is_process"))
          .groupBy("item_id").agg(F.max("unit_cost").alias("discrete_cost")))
     p = (process_unit_cost(item_costs).filter(F.col("period_id") == period_id)

@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType
 from stockwise.functions.columns import clean, error_list
 from stockwise.operators.resolve import accounting_unit_cost, crosswalk, discrete_unit_cost, with_period
 from stockwise.sources.extracts import archive_with_retention, staging_error_extract
-from stockwise.sources.tables import small
+from stockwise.session import checkpointed
 
 # In-transit leg rules: (reason, code) of a transfer -> (reason, code, subinventory)
 # of the extra leg booked at the source org.
@@ -108,7 +108,7 @@ def screen_item_org(pending: DataFrame, code_lookups: DataFrame, orgs: DataFrame
                     org_items: DataFrame) -> DataFrame:
     """Adds source/dest org codes, ``org_id``, ``item_id``, ``passed`` and ``failure``."""
     df = with_org_codes(pending, code_lookups)
-    org_ids = small(orgs.select(F.col("org_code").alias("__oc"), F.col("org_id").alias("org_id")))
+    org_ids = orgs.select(F.col("org_code").alias("__oc"), F.col("org_id").alias("org_id"))
     df = df.join(org_ids, F.col("source_org_code") == F.col("__oc"), "left").drop("__oc")
     items = _item_by_number(org_items).select(
         F.col("org_id").alias("__io"), F.col("item_number").alias("__in"), "item_id")
@@ -163,9 +163,9 @@ def match_transaction_type(df: DataFrame, txn_types: DataFrame, reason: str = "r
     NULL (wildcard) type status. No candidate or a tie leaves the type NULL.
     """
     exact, wild = type_dims(txn_types)
-    out = (df.join(small(exact), (F.col(reason) == F.col("__te_r")) & (F.col(code) == F.col("__te_c"))
+    out = (df.join(exact, (F.col(reason) == F.col("__te_r")) & (F.col(code) == F.col("__te_c"))
                    & (F.col(status) == F.col("__te_s")), "left")
-           .join(small(wild), (F.col(reason) == F.col("__tw_r")) & (F.col(code) == F.col("__tw_c")), "left"))
+           .join(wild, (F.col(reason) == F.col("__tw_r")) & (F.col(code) == F.col("__tw_c")), "left"))
     use_exact = F.coalesce(F.col("__te_n"), F.lit(0)) > 0
     n = F.when(use_exact, F.col("__te_n")).otherwise(F.coalesce(F.col("__tw_n"), F.lit(0)))
     tid = F.when(n == 1, F.when(use_exact, F.col("__te_id")).otherwise(F.col("__tw_id")))
@@ -211,7 +211,7 @@ def _catalog_subinventory(org_items: DataFrame, code_lookups: DataFrame) -> Data
               .agg(F.count(F.lit(1)).alias("__cg_n"), F.min("description").alias("__cg_sub")))
     items = org_items.select("item_id", "org_id", F.upper("catalog_group").alias("__cg")).dropDuplicates(
         ["item_id", "org_id"])
-    return (items.join(small(groups), "__cg", "left")
+    return (items.join(groups, "__cg", "left")
             .select("item_id", "org_id", F.when(F.col("__cg_n") == 1, F.col("__cg_sub")).alias("subinventory")))
 
 
@@ -231,13 +231,15 @@ def with_posting_costs(df: DataFrame, orgs: DataFrame, org_periods: DataFrame, i
     without exactly one covering period.
     """
     model = orgs.select("org_id", "is_process")
-    df = (df.join(small(model.select(F.col("org_id").alias("__mo"), F.col("is_process").alias("__src_proc"))),
+    df = (df.join(model.select(F.col("org_id").alias("__mo"), F.col("is_process").alias("__src_proc")),
                   F.col("org_id") == F.col("__mo"), "left").drop("__mo")
-          .join(small(model.select(F.col("org_id").alias("__mo"), F.col("is_process").alias("__dest_proc"))),
+          .join(model.select(F.col("org_id").alias("__mo"), F.col("is_process").alias("__dest_proc")),
                 F.col("dest_org_id") == F.col("__mo"), "left").drop("__mo"))
     df = with_period(df, org_periods, "transaction_date", prefix="__sp_")
     df = with_period(df, org_periods, "transaction_date", org_col="dest_org_id", prefix="__dp_")
     acct = accounting_unit_cost(item_costs)
+    # most movements have no destination: keys that match nothing spread them over the partitions
+    dest_item = F.coalesce(F.col("dest_item_id"), -F.abs(F.xxhash64("source_header_id")))
     df = (df.join(acct.select(F.col("item_id").alias("__ai"), F.col("org_id").alias("__ao"),
                               F.col("period_id").alias("__ap"), F.col("acctg_cost").alias("__src_acct")),
                   (F.col("item_id") == F.col("__ai")) & (F.col("org_id") == F.col("__ao"))
@@ -245,7 +247,7 @@ def with_posting_costs(df: DataFrame, orgs: DataFrame, org_periods: DataFrame, i
           .drop("__ai", "__ao", "__ap")
           .join(acct.select(F.col("item_id").alias("__ai"), F.col("org_id").alias("__ao"),
                             F.col("period_id").alias("__ap"), F.col("acctg_cost").alias("__dest_acct")),
-                (F.col("dest_item_id") == F.col("__ai")) & (F.col("dest_org_id") == F.col("__ao"))
+                (dest_item == F.col("__ai")) & (F.col("dest_org_id") == F.col("__ao"))
                 & (F.col("__dp_period_id") == F.col("__ap")) & F.col("__dest_proc"), "left")
           .drop("__ai", "__ao", "__ap"))
 
@@ -272,7 +274,7 @@ def derive_fields(screened: DataFrame, code_lookups: DataFrame, orgs: DataFrame,
     rules are not applied to them. ``status`` is VALID or ERROR.
     """
     df = match_transaction_type(screened, txn_types)
-    orgs_ = small(orgs.select(F.col("org_code").alias("__dc"), F.col("org_id").alias("dest_org_id")))
+    orgs_ = orgs.select(F.col("org_code").alias("__dc"), F.col("org_id").alias("dest_org_id"))
     df = df.join(orgs_, F.col("dest_org_code") == F.col("__dc"), "left").drop("__dc")
     # item attributes are joined once per side: subinventory and frozen cost of the
     # source item, then item, subinventory and frozen cost of the same number at the destination
@@ -311,7 +313,7 @@ def derive_fields(screened: DataFrame, code_lookups: DataFrame, orgs: DataFrame,
     )
     errors = F.when(F.col("passed"), errors).otherwise(F.array(F.col("failure")))
     df = df.withColumn("errors", errors)
-    segments = F.regexp_extract_all(F.coalesce(F.col("account"), F.lit("")), F.lit(r"[^.]+"), 0)
+    segments = F.coalesce(F.split("account", r"\."), F.array().cast("array<string>"))
     return (df.withColumn("account_segments", segments)
             .withColumn("transfer_org_code", F.col("dest_org_code"))
             .withColumn("batch_complete",
@@ -442,13 +444,13 @@ def run_inventory_interface(stage: DataFrame, code_lookups: DataFrame, orgs: Dat
     ``error_extract`` (rejected stage rows as text for the error CSV),
     ``counts`` (total / valid / error) and, when an ``archive`` and ``as_of``
     are given, the new ``archive`` (seven days kept plus this run). The
-    validated frame feeds several outputs, so it is persisted once.
+    validated frame feeds several outputs, so it is checkpointed once.
     """
     pending = select_pending(stage, reprocess)
     screened = screen_item_org(pending, code_lookups, orgs, org_items)
     validated = derive_fields(screened, code_lookups, orgs, org_items, txn_types, item_costs, org_periods)
-    # keep only what the outputs use, so the stage scan and the cache stay narrow
-    validated = validated.select(*[c for c in VALIDATED_COLUMNS if c in validated.columns]).persist()
+    # keep only what the outputs use, so the stage scan and the checkpoint stay narrow
+    validated = checkpointed(validated.select(*[c for c in VALIDATED_COLUMNS if c in validated.columns]))
     valid = validated.filter(F.col("status") == "VALID")
     legs = finalize_movements(expand_in_transit(valid, subinventory="subinventory"))
     # the transit leg gets the type of its own reason and code

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.functions.columns import not_deleted
-from stockwise.sources.tables import small
 
 # --------------------------------------------------------------------------
 # Orgs
@@ -33,7 +32,7 @@ def org_dim(orgs: DataFrame) -> DataFrame:
 def with_org(df: DataFrame, orgs: DataFrame, org_col: str = "org_id") -> DataFrame:
     """Left-join org code, name, costing model, legal entity and operating unit."""
     dim = org_dim(orgs).withColumnRenamed("org_id", "__org_id")
-    return df.join(small(dim), F.col(org_col) == F.col("__org_id"), "left").drop("__org_id")
+    return df.join(dim, F.col(org_col) == F.col("__org_id"), "left").drop("__org_id")
 
 
 ORG_ENRICHMENT_SQL = """
@@ -84,7 +83,7 @@ def with_period(df: DataFrame, org_periods: DataFrame, ts_col: str, org_col: str
         F.col("period_status").alias(prefix + "period_status"),
         F.col("match_count").alias(prefix + "period_matches"),
     )
-    out = df.join(small(pd_), (F.col(org_col) == F.col("__p_org"))
+    out = df.join(pd_, (F.col(org_col) == F.col("__p_org"))
                   & (F.to_date(F.col(ts_col)) == F.col("__p_day")), "left")
     return out.drop("__p_org", "__p_day")
 
@@ -128,9 +127,8 @@ def discrete_unit_cost(item_costs: DataFrame, level: int | None = None) -> DataF
     rows = item_costs.filter(F.col("cost_source") == "FROZEN_DETAIL")
     if level is not None:
         rows = rows.filter(F.col("cost_level") == level)
-    # one shuffle on (item, org) serves both the distinct and the sum
     return (rows.select("item_id", "org_id", "cost_element", "resource_code", "rate", "item_cost")
-            .repartition("item_id", "org_id").distinct()
+            .distinct()
             .groupBy("item_id", "org_id")
             .agg(F.sum("item_cost").cast("decimal(38,8)").alias("unit_cost")))
 
@@ -152,7 +150,7 @@ def process_unit_cost(item_costs: DataFrame, level: int | None = None,
     if cost_class is not None:
         rows = rows.filter(F.col("cost_class") == cost_class)
     return (rows.select("item_id", "org_id", "period_id", "cost_class", "item_cost")
-            .repartition("item_id", "org_id", "period_id").distinct()
+            .distinct()
             .groupBy("item_id", "org_id", "period_id")
             .agg(F.sum("item_cost").cast("decimal(38,8)").alias("unit_cost")))
 
@@ -169,7 +167,7 @@ def accounting_unit_cost(item_costs: DataFrame) -> DataFrame:
     """Process accounting cost per item, org and period: sum of distinct costs."""
     return (item_costs.filter((F.col("cost_source") == "ACCTG_COST") & not_deleted())
             .select("item_id", "org_id", "period_id", "item_cost")
-            .repartition("item_id", "org_id", "period_id").distinct()
+            .distinct()
             .groupBy("item_id", "org_id", "period_id")
             .agg(F.sum("item_cost").cast("decimal(38,8)").alias("acctg_cost")))
 
@@ -179,7 +177,7 @@ def with_posting_cost(df: DataFrame, orgs: DataFrame, org_periods: DataFrame, it
                       out_col: str = "unit_cost") -> DataFrame:
     """Unit cost that gates posting: frozen cost (discrete) or accounting cost
     (process), NULL without exactly one covering period."""
-    dim = small(orgs.select(F.col("org_id").alias("__c_org"), F.col("is_process").alias("__c_proc")))
+    dim = orgs.select(F.col("org_id").alias("__c_org"), F.col("is_process").alias("__c_proc"))
     with_p = with_period(df, org_periods, ts_col, org_col=org_col, prefix="__c_")
     with_p = with_p.join(dim, F.col(org_col) == F.col("__c_org"), "left")
     disc = discrete_unit_cost(item_costs).select(
@@ -254,7 +252,7 @@ def crosswalk(df: DataFrame, key: str | object, code_lookups: DataFrame, lookup_
     key_c = F.col(key) if isinstance(key, str) else key
     k = F.upper(key_c) if ignore_case else key_c
     dim = crosswalk_dim(code_lookups, lookup_type, ignore_case, value_col)
-    out = df.join(small(dim), k == F.col("xw_key"), "left")
+    out = df.join(dim, k == F.col("xw_key"), "left")
     out = out.withColumn(out_col, F.col("xw_value"))
     if count_col:
         out = out.withColumn(count_col, F.coalesce(F.col("xw_count"), F.lit(0)).cast("int"))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from stockwise.functions.columns import error_list
 from stockwise.operators.resolve import period_containing, process_unit_cost
-from stockwise.sources.tables import small
 
 
 def substrings(c: Column) -> Column:
@@ -87,7 +86,7 @@ def recalculate_yield_usage(parsed: DataFrame, orgs: DataFrame, org_items: DataF
     ops = (parsed.filter((F.col("feed") == "CREATE") & F.col("oprn_no").isNotNull()
                          & (F.col("resources") == resource))
            .select("oprn_no", F.col("organization_code").alias("org_code")).distinct())
-    ops = ops.join(small(orgs.select(F.col("org_code"), "org_id")), "org_code", "left")
+    ops = ops.join(orgs.select(F.col("org_code"), "org_id"), "org_code", "left")
     items = (org_items.filter(F.col("process_category").isNotNull())
              .select(F.col("org_id").alias("i_org"), F.col("item_number").alias("i_frag"), "item_id",
                      "process_category").distinct())
@@ -101,12 +100,12 @@ def recalculate_yield_usage(parsed: DataFrame, orgs: DataFrame, org_items: DataF
              .groupBy(F.col("code").alias("process_category"))
              .agg(F.min(F.col("tag").try_cast("decimal(18,8)")).alias("rate")))
     periods = period_containing(org_periods, as_of)
-    cost = (process_unit_cost(item_costs, level=1, cost_class="RMW").join(small(periods), ["org_id", "period_id"])
+    cost = (process_unit_cost(item_costs, level=1, cost_class="RMW").join(periods, ["org_id", "period_id"])
             .select("item_id", "org_id", F.col("unit_cost").alias("rmw_cost")))
     out = (ops.join(per_op, ["oprn_no", "org_code"], "left")
            .withColumn("item_id", F.when(F.col("n_items") == 1, F.col("item.item_id")))
            .withColumn("process_category", F.when(F.col("n_items") == 1, F.col("item.process_category")))
-           .join(small(rates), "process_category", "left")
+           .join(rates, "process_category", "left")
            .join(cost, ["item_id", "org_id"], "left"))
     usage = F.round(F.col("rate").cast("decimal(18,8)") * F.coalesce(F.col("rmw_cost"), F.lit(0)).cast("decimal(20,8)"), 5)
     status = (F.when(F.col("n_items") > 1, F.lit("AMBIGUOUS"))
@@ -154,7 +153,7 @@ def open_periods(org_periods: DataFrame, orgs: DataFrame) -> DataFrame:
     """Future periods of process orgs open once the latest scheduled close + 1
     day reaches their start. Returns status before and after per org period."""
     periods = org_periods.dropDuplicates(["org_id", "period_id"]).join(
-        small(orgs.filter(F.col("is_process")).select("org_id")), "org_id", "left_semi")
+        orgs.filter(F.col("is_process")).select("org_id"), "org_id", "left_semi")
     st = F.upper(F.col("period_status"))
     last = periods.filter(st == "CLOSED").groupBy("org_id").agg(F.max("schedule_close_date").alias("last_close"))
     out = periods.join(last, "org_id", "left")
@@ -191,7 +190,7 @@ def create_operations(parsed: DataFrame, orgs: DataFrame, org_items: DataFrame,
     those only add resources.
     """
     rows = parsed.filter(F.col("feed") == "CREATE")
-    rows = rows.join(small(orgs.select(F.col("org_code").alias("organization_code"), "org_id")),
+    rows = rows.join(orgs.select(F.col("org_code").alias("organization_code"), "org_id"),
                      "organization_code", "left")
     uoms = org_items.groupBy(F.col("org_id").alias("__o"), F.col("item_number").alias("__n")).agg(
         F.min("primary_uom").alias("item_uom"))
@@ -215,7 +214,7 @@ def create_operations(parsed: DataFrame, orgs: DataFrame, org_items: DataFrame,
         "oprn_no", "org_id", "oprn_desc", "effective_start_date", "activity", "process_qty",
         F.col("item_uom").alias("process_uom"), F.col("version"), F.col("status"),
         F.col("resources").alias("primary_resource"))
-    resources = valid.select("oprn_no", "org_id", "resources", "resource_usage", "seq",
+    resources = valid.select("file_name", "line_no", "oprn_no", "org_id", "resources", "resource_usage", "seq",
                              F.when(creates_op, F.lit("PRIMARY")).otherwise(F.lit("SECONDARY")).alias("role"))
     marked = rows.select("file_name", "line_no", "oprn_no", "org_id", "resources",
                          F.lit("PROCESSED").alias("row_status"), "errors", "valid")

@@ -199,11 +199,11 @@ def movement_stage_status_counts(spark: SparkSession, base: str) -> DataFrame:
 def staging_error_extract(spark: SparkSession, base: str) -> DataFrame:
     """Rejected movements, also written as an all-quoted CSV with a header."""
     stage = Tables(spark, base).movement_stage
-    out = extracts.staging_error_extract(stage, extracts.STAGING_ERROR_COLUMNS)
+    out = extracts.staging_error_extract(stage)
     keyed = out.withColumn("__id", F.col("source_header_id").try_cast("bigint"))
-    extracts.write_ordered_csv(keyed, new_run_dir(spark, "staging_error_extract"), ["__id"],
-                               list(extracts.STAGING_ERROR_COLUMNS), quote_all=True)
-    return out
+    extracts.write_ordered_csv(keyed, new_run_dir(spark, "staging_error_extract"), ["__id"], out.columns,
+                               quote_all=True)
+    return out.select(*extracts.STAGING_ERROR_COLUMNS)
 
 
 def interface_error_extract(spark: SparkSession, base: str) -> DataFrame:
@@ -543,10 +543,8 @@ def operation_create(spark: SparkSession, base: str) -> DataFrame:
     """Every create row marked processed, with its errors and the resource role it took."""
     t = Tables(spark, base)
     res = routing.create_operations(feeds.parse_operation_feeds(t.feed_lines), t.orgs, t.org_items)
-    roles = res["resources"].select("oprn_no", "org_id", "resources", "seq", "role")
-    rows = res["rows"]
-    first = roles.groupBy("oprn_no", "org_id", "resources").agg(F.min("role").alias("role"))
-    return rows.join(first, ["oprn_no", "org_id", "resources"], "left").select(
+    roles = res["resources"].select("file_name", "line_no", "role")
+    return res["rows"].join(roles, ["file_name", "line_no"], "left").select(
         "file_name", "line_no", "oprn_no", "org_id", "resources", "row_status", "errors",
         F.when(F.col("valid"), F.col("role")).alias("role"))
 
@@ -579,32 +577,34 @@ def receipt_interface_retry(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---- incremental runs ----------------------------------------------------
+# Each takes a lasting ``state`` folder, from which the next call resumes; without
+# one it starts anew in a folder of its own.
 
 def _dims(t: Tables) -> dict[str, DataFrame]:
     return {n: getattr(t, n) for n in ("code_lookups", "orgs", "org_items", "txn_types", "item_costs",
                                        "org_periods", "po_shipments")}
 
 
-def movement_stage_stream(spark: SparkSession, base: str) -> DataFrame:
+def movement_stage_stream(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Postings of the movement interface run incrementally over arriving stage files."""
     t = Tables(spark, base)
     stream = incremental.table_stream(spark, base, "movement_stage", t.movement_stage.schema)
-    return incremental.movement_interface_stream(spark, stream, _dims(t), new_run_dir(spark, "movement_stream"))
+    return incremental.movement_interface_stream(spark, stream, _dims(t), state or new_run_dir(spark, "movement_stream"))
 
 
-def receipt_feed_stream(spark: SparkSession, base: str) -> DataFrame:
+def receipt_feed_stream(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Settled statuses of receipt events run incrementally once complete."""
     t = Tables(spark, base)
     stream = incremental.table_stream(spark, base, "receipt_feed", t.receipt_feed.schema)
-    out = incremental.receipt_interface_stream(spark, stream, _dims(t), new_run_dir(spark, "receipt_stream"))
+    out = incremental.receipt_interface_stream(spark, stream, _dims(t), state or new_run_dir(spark, "receipt_stream"))
     return out.select("event_id", "record_level", "record_id", "status", "attempts")
 
 
-def cost_feed_stream(spark: SparkSession, base: str) -> DataFrame:
+def cost_feed_stream(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Cost staging rows parsed incrementally from arriving feed files."""
     t = Tables(spark, base)
     stream = incremental.table_stream(spark, base, "feed_lines", t.feed_lines.schema)
-    out = incremental.cost_feed_stream(spark, stream, new_run_dir(spark, "cost_stream"))
+    out = incremental.cost_feed_stream(spark, stream, state or new_run_dir(spark, "cost_stream"))
     return out.select("file_name", "line_no", "model", "item_number", "organization_code", "material_cost",
                       "parse_ok")
 

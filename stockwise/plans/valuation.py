@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from stockwise.config import EXCLUDED_ORG_CODES
 from stockwise.operators.resolve import discrete_unit_cost, process_unit_cost
-from stockwise.sources.tables import small
 
 
 def mapped_item_orgs(org_items: DataFrame, code_lookups: DataFrame) -> DataFrame:
@@ -22,7 +21,7 @@ def mapped_item_orgs(org_items: DataFrame, code_lookups: DataFrame) -> DataFrame
     groups = (code_lookups.filter(F.col("lookup_type") == "CATALOG_SUBINV")
               .select(F.upper("code").alias("cg")).distinct())
     return (org_items.select("item_id", "org_id", F.upper("catalog_group").alias("cg"))
-            .join(small(groups), "cg", "left_semi")
+            .join(groups, "cg", "left_semi")
             .select("item_id", "org_id").distinct())
 
 
@@ -32,7 +31,7 @@ def valued_layers(movements: DataFrame, orgs: DataFrame, org_items: DataFrame, i
     """Priced on-hand layers: org, item, subinventory, quantity, unit cost, value."""
     layers = movements.filter(F.col("onhand_quantity").isNotNull()).select(
         "org_id", "item_id", "subinventory", "onhand_quantity")
-    org_dim = small(orgs.filter(~F.col("org_code").isin(*excluded_orgs))
+    org_dim = (orgs.filter(~F.col("org_code").isin(*excluded_orgs))
                     .select("org_id", "org_code", "org_name", "is_process"))
     layers = (layers.join(org_dim, "org_id")
               .filter(~F.col("subinventory").eqNullSafe("YIELD COMP"))
