@@ -78,11 +78,13 @@ def fit_cumulative_link(x: np.ndarray, grades: np.ndarray, ridge: float = 1e-3,
 def word_bag(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct words of a text by crc32, and how often each occurs."""
     ids = np.fromiter(map(zlib.crc32, folded_words(text)), np.uint32)
-    return np.unique(ids, return_counts=True)
+    words, counts = np.unique(ids, return_counts=True)
+    return words, counts.astype(np.uint32)
 
 
 def word_bags(text: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([word_bag(t) for t in text], columns=["words", "counts"])
+    """The bags of several texts as packed numbers, which take little memory on the driver."""
+    return pd.DataFrame([[a.tobytes() for a in word_bag(t)] for t in text], columns=["words", "counts"])
 
 
 def indicative_words(bags: list, toxic: np.ndarray, most: int, least_z: float) -> np.ndarray:
@@ -131,14 +133,14 @@ def fit_severity(documents: DataFrame, labels: DataFrame, sample: int = 20_000,
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     rows = (documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(chosen, "doc_id")
             .select("doc_id", "toxic",
-                    pandas_udf(word_bags, "words array<long>, counts array<long>")("text").alias("bag"))
+                    pandas_udf(word_bags, "words binary, counts binary")("text").alias("bag"))
             .select("doc_id", "toxic", "bag.*").limit(sample).collect())
     toxic = np.array([r.toxic > 0 for r in rows], bool)
     if not toxic.any() or toxic.all():
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.array([40.0]))
     rows.sort(key=lambda r: r.doc_id)
     toxic = np.array([r.toxic > 0 for r in rows], bool)
-    bags = [(np.array(r.words, np.int64), np.array(r.counts, np.int64)) for r in rows]
+    bags = [(np.frombuffer(r.words, np.uint32), np.frombuffer(r.counts, np.uint32)) for r in rows]
     features = indicative_words(bags, toxic, most_words, least_z)
     if not len(features):
         return SeverityModel(features, np.zeros(0), np.array([40.0]))
