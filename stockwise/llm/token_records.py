@@ -18,6 +18,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from math import ceil
 from typing import BinaryIO
 
@@ -77,7 +78,7 @@ class Encoder(dict):
     other and drop the white space itself.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 300_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -85,32 +86,46 @@ class Encoder(dict):
         self.wide = self.tokenizer.get_vocab_size() > 1 << 16
         self.kind = "<u4" if self.wide else "<u2"
 
+    def encoded(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of each word. One call for all of them costs far less than one for each."""
+        texts = [w.decode() for w in words]
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ends = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 1]
+        until = np.cumsum([len(t) + 1 for t in texts])  # the place after each word and its space
+        bounds = [0, *np.searchsorted(ends, until, "left").tolist()]
+        ids = np.array(found.ids, self.kind)
+        return {w: ids[bounds[i]:bounds[i + 1]].tobytes() for i, w in enumerate(words)}
+
     def ids(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Little-endian ids of each text."""
-        for text in texts:
-            words = text.split()
-            new = list({w for w in words if w not in self})
-            if new:
-                if len(self) > self.most:
-                    self.clear()
-                    new = list(set(words))
-                encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                self.update((w, np.array(e.ids, self.kind).tobytes()) for w, e in zip(new, encoded, strict=True))
-            yield b"".join(map(self.__getitem__, words))
+        """Little-endian ids of each text. Frequent words come early and are kept; the rest is encoded anew."""
+        for begin in range(0, len(texts), 100):
+            split = [t.split() for t in texts[begin:begin + 100]]
+            new = list({w for words in split for w in words if w not in self})
+            now = self.encoded(new)
+            if len(self) < self.most:
+                self.update(now)
+            for words in split:
+                yield b"".join([self.get(w) or now.get(w, b"") for w in words])
+
+
+@cache
+def encoder_of(path: str) -> Encoder:
+    """One encoder for each Python worker, which serves many tasks."""
+    return Encoder(path)
 
 
 def write_records(documents: DataFrame, tokenizer_path: str, end_id: int) -> str:
     """Encode every document and write the records to a new shared folder, whose path it returns."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(tokenizer_path)
+        encoder = encoder_of(tokenizer_path)
         end = np.array([end_id], encoder.kind).tobytes()
         for batch in batches:
             known = batch.doc_id.notna()
             yield pd.DataFrame({"record": [
                 framed(struct.pack(DOCUMENT, has_id + 2 * encoder.wide, doc_id) + ids + end)
                 for has_id, doc_id, ids in zip(known, batch.doc_id.fillna(0).astype("int64"),
-                                               encoder.ids(batch.text), strict=True)]})
+                                               encoder.ids(list(batch.text)), strict=True)]})
 
     spark = documents.sparkSession
     path = new_run_dir(spark, "token-records")
