@@ -75,9 +75,16 @@ class Encoder(dict):
     """Ids of texts, encoded word by word and remembered.
 
     The tokenizer must treat words between white space independently of each
-    other and drop the white space itself.
+    other and drop the white space itself. If it also lower-cases words and parts
+    letters from punctuation, as a trial shows, words of ASCII letters go straight
+    to its model, without normalisation.
     """
 
+    #: Letters, then punctuation but the apostrophe, which may begin a contraction. No letters
+    #: follow punctuation, so this leaves out special tokens, which look like <pad> or [PAD].
+    PLAIN = re.compile(rb"([A-Za-z]*)([!-&(-/:-@\[-`{-~]*)")
+    TRIAL = [b"Sphinx", b"of", b"BLACK", b"quartz,", b"judge", b"my", b"vow...", b"|", b"a_%", b"\"("]
+
     def __init__(self, path: str, most: int = 300_000):
         from tokenizers import Tokenizer
 
@@ -85,9 +92,29 @@ class Encoder(dict):
         self.tokenizer, self.most = Tokenizer.from_file(path), most
         self.wide = self.tokenizer.get_vocab_size() > 1 << 16
         self.kind = "<u4" if self.wide else "<u2"
+        self.model, self.marks = self.tokenizer.model, {b"": b""}
+        self.direct = {w: self.plain(w) for w in self.TRIAL} == self.normalised(self.TRIAL)
+
+    def modelled(self, part: bytes) -> bytes:
+        ids = [token.id for token in self.model.tokenize(part.decode())]
+        return struct.pack(f"<{len(ids)}{'I' if self.wide else 'H'}", *ids)
+
+    def plain(self, word: bytes) -> bytes | None:
+        """Ids of a word of ASCII letters with punctuation after it; None for other words."""
+        if not (parts := self.PLAIN.fullmatch(word)):
+            return None
+        letters, marks = parts.groups()
+        if marks not in self.marks:
+            self.marks[marks] = self.modelled(marks)
+        return self.modelled(letters.lower()) + self.marks[marks]
 
     def encoded(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of each word. One call for all of them costs far less than one for each."""
+        """Ids of each word."""
+        found = {w: self.plain(w) for w in words} if self.direct else dict.fromkeys(words)
+        return found | self.normalised([w for w, ids in found.items() if ids is None])
+
+    def normalised(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of each word by the whole tokenizer. One call for all of them costs far less than one for each."""
         texts = [w.decode() for w in words]
         found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
         ends = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 1]
@@ -100,12 +127,12 @@ class Encoder(dict):
         """Little-endian ids of each text. Frequent words come early and are kept; the rest is encoded anew."""
         for begin in range(0, len(texts), 100):
             split = [t.split() for t in texts[begin:begin + 100]]
-            new = list({w for words in split for w in words if w not in self})
-            now = self.encoded(new)
-            if len(self) < self.most:
-                self.update(now)
-            for words in split:
-                yield b"".join([self.get(w) or now.get(w, b"") for w in words])
+            new = self.encoded(list(set().union(*split).difference(self)))
+            self.update(new)
+            yield from [b"".join(map(self.__getitem__, words)) for words in split]
+            if len(self) > self.most:
+                for word in new:
+                    del self[word]
 
 
 @cache
