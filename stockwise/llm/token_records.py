@@ -71,7 +71,7 @@ def read_record(file: BinaryIO, offset: int, length: int) -> tuple[int | None, n
     return document_of(payload_at(file.read(length), 0)[0])
 
 
-class Encoder(dict):
+class Encoder:
     """Ids of texts, encoded word by word and remembered.
 
     The tokenizer must treat words between white space independently of each
@@ -88,7 +88,7 @@ class Encoder(dict):
     def __init__(self, path: str, most: int = 300_000):
         from tokenizers import Tokenizer
 
-        super().__init__()
+        self.known: dict[bytes, bytes] = {}
         self.tokenizer, self.most = Tokenizer.from_file(path), most
         self.wide = self.tokenizer.get_vocab_size() > 1 << 16
         self.kind = "<u4" if self.wide else "<u2"
@@ -106,7 +106,8 @@ class Encoder(dict):
         letters, marks = parts.groups()
         if marks not in self.marks:
             self.marks[marks] = self.modelled(marks)
-        return self.modelled(letters.lower()) + self.marks[marks]
+        letters = letters.lower()
+        return (self.known.get(letters) or self.modelled(letters)) + self.marks[marks]
 
     def encoded(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Ids of each word."""
@@ -127,12 +128,12 @@ class Encoder(dict):
         """Little-endian ids of each text. Frequent words come early and are kept; the rest is encoded anew."""
         for begin in range(0, len(texts), 100):
             split = [t.split() for t in texts[begin:begin + 100]]
-            new = self.encoded(list(set().union(*split).difference(self)))
-            self.update(new)
-            yield from [b"".join(map(self.__getitem__, words)) for words in split]
-            if len(self) > self.most:
+            new = self.encoded(list(set().union(*split).difference(self.known)))
+            self.known.update(new)
+            yield from [b"".join(map(self.known.__getitem__, words)) for words in split]
+            if len(self.known) > self.most:
                 for word in new:
-                    del self[word]
+                    del self.known[word]
 
 
 @cache
