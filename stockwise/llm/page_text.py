@@ -159,11 +159,11 @@ def main_texts(pages: DataFrame, least_pages: int = 10, share: float = 0.5) -> D
     templates = (contents.select("host", F.explode(F.array_distinct("hashes")).alias("hash"))
                  .groupBy("host", "hash").count().where(F.col("count") >= least_pages)
                  .join(sizes, "host").where(F.col("count") > share * F.col("pages")).select("host", "hash"))
-    subtrees = read.select("host", "content", F.explode(F.arrays_zip("hashes", "firsts", "ends")).alias("s"))
-    gone = (subtrees.select("host", "content", F.col("s.hashes").alias("hash"), "s.firsts", "s.ends")
-            .join(templates, ["host", "hash"])
-            .select("host", "content", F.explode(F.sequence("firsts", F.col("ends") - 1)).alias("block"))
-            .groupBy("host", "content").agg(F.collect_set("block").alias("gone")))
-    left = F.filter("blocks", lambda b, i: ~F.array_contains(F.coalesce("gone", F.array().cast("array<int>")), i))
-    return (read.join(gone, ["host", "content"], "left")
+    # a host has few templates, as each stands on a share of its pages; once written, Spark knows their size
+    of_host = saved(templates.groupBy("host").agg(F.collect_set("hash").alias("templates")), "site-templates")
+    found = F.filter(F.arrays_zip("hashes", "firsts", "ends"), lambda s: F.array_contains("templates", s["hashes"]))
+    gone = F.flatten(F.transform(found, lambda s: F.sequence(s["firsts"], s["ends"] - 1)))
+    # the last position has no block, and joining leaves it out
+    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("blocks")), gone), lambda i: F.get("blocks", i))
+    return (read.join(of_host, "host", "left")
             .select("page_id", "url", F.array_join(left, "\n\n").alias("text")))
