@@ -128,7 +128,7 @@ def sets_of(documents: DataFrame, signed: DataFrame, members: DataFrame) -> Data
 def candidates(members: DataFrame, classes: DataFrame | None, turn: int) -> DataFrame:
     """Pairs (a, b) of each text with a few texts of each of its bands, if they are of other classes.
 
-    The few are the first in orders that each ``turn`` shuffles anew. ``classes``
+    ``root_a`` and ``root_b`` are those classes. The few are the first in orders that each ``turn`` shuffles anew. ``classes``
     (``text_id``, ``root``) holds the texts linked so far.
     """
     if classes is None:
@@ -145,37 +145,34 @@ def candidates(members: DataFrame, classes: DataFrame | None, turn: int) -> Data
                                   for k in range(few)]).alias("ends")))
     pairs = rooted.join(ends, "band").select("text_id", "root", F.explode("ends").alias("other"))
     return (pairs.where("root != other.root")
-            .select(F.least("text_id", "other.end").alias("a"), F.greatest("text_id", "other.end").alias("b"))
-            .distinct())
+            .select(F.array_sort(F.array(F.struct("text_id", "root"), F.struct(
+                F.col("other.end").alias("text_id"), "other.root"))).alias("p"))
+            .select(F.col("p")[0]["text_id"].alias("a"), F.col("p")[1]["text_id"].alias("b"),
+                    F.col("p")[0]["root"].alias("root_a"), F.col("p")[1]["root"].alias("root_b")).distinct())
 
 
 def verified(sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Those of the pairs whose shingle sets have at least the given Jaccard similarity."""
+    """Classes (a, b) of those pairs whose shingle sets have at least the given Jaccard similarity."""
     estimate = pandas_udf(estimated_similarity, "double")
     a, b = (sets.select(F.col("text_id").alias(k), F.col("sketch").alias(f"sketch_{k}")) for k in "ab")
     # the estimate's standard error is at most 0.05: three of them below the threshold little is lost
     likely = (pairs.join(a, "a").join(b, "b").where(estimate("sketch_a", "sketch_b") >= similarity - 0.15)
-              .select("a", "b"))
+              .drop("sketch_a", "sketch_b"))
     a, b = (sets.select(F.col("text_id").alias(k), F.col("set").alias(f"set_{k}")) for k in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return saved(likely.join(a, "a").join(b, "b")
                  .where(shared >= similarity * (F.size("set_a") + F.size("set_b") - shared) - 1e-9)
-                 .select("a", "b"), "verified")
+                 .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")), "verified")
 
 
 def connected(links: DataFrame) -> DataFrame:
     """Smallest member (``root``) of the connected component of each linked ``text_id``.
 
-    Alternates two steps until nothing changes: hang the larger neighbours of
-    every node, then all its smaller ones, on the smallest node around it.
+    Alternates two steps until every node hangs on a root: hang the larger neighbours
+    of every node, then all its smaller ones, on the smallest node around it.
     """
-    def state(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    edges = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while before != (now := state(edges)):
-        before = now
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    while True:
         both = edges.unionAll(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
         edges = saved(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
@@ -183,24 +180,35 @@ def connected(links: DataFrame) -> DataFrame:
         least = edges.groupBy("a").agg(F.min("b").alias("root"))
         edges = saved(edges.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("root").alias("b"))
                       .where("a != b").distinct(), "links")
-    return edges.select(F.col("a").alias("text_id"), F.col("b").alias("root"))
+        # a node that hangs on two others, or hangs on one and holds one, is not settled
+        ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("hangs")),
+                                              F.struct(F.col("b").alias("node"), F.lit(0).alias("hangs")))).alias("e"))
+        if ends.groupBy("e.node").agg(F.sum("e.hangs").alias("hangs"), F.count("*").alias("n")).where(
+                "hangs > 0 and n > 1").isEmpty():
+            return edges.select(F.col("a").alias("text_id"), F.col("b").alias("root"))
 
 
 def text_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``text_id`` and ``root`` of every text that is linked to a different text.
 
-    Goes on in new turns until one finds no link between two classes.
+    Goes on in new turns until one finds no link between two classes. Each turn links
+    whole classes, so its graph holds only what is new.
     """
     signed = signed_texts(documents)
     members = shared_bands(signed)
     sets, classes, turn = sets_of(documents, signed, members), None, 0
     while True:
         links = verified(sets, candidates(members, classes, turn), similarity)
-        if classes is not None:
-            if links.isEmpty():
-                return classes
-            links = links.unionAll(classes.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
-        classes, turn = connected(links), turn + 1
+        if classes is None:
+            classes = connected(links)
+        elif links.isEmpty():
+            return classes
+        else:
+            joined = connected(links)
+            moved = classes.join(joined.select(F.col("text_id").alias("root"), F.col("root").alias("new_root")),
+                                 "root", "left").select("text_id", F.coalesce("new_root", "root").alias("root"))
+            classes = saved(moved.unionAll(joined), "classes")
+        turn += 1
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
