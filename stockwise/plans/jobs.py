@@ -208,7 +208,8 @@ def staging_error_extract(spark: SparkSession, base: str) -> DataFrame:
 
 def interface_error_extract(spark: SparkSession, base: str) -> DataFrame:
     """Interface rows of the run after the default request cut-off, written as CSV."""
-    postings = inventory_interface_run(spark, base)
+    org_ids = Tables(spark, base).orgs.groupBy("org_code").agg(F.min("org_id").alias("org_id"))
+    postings = inventory_interface_run(spark, base).join(org_ids, "org_code", "left")
     out = extracts.interface_error_extract(postings, config.DEFAULT_REQUEST_CUTOFF)
     extracts.write_csv(out, new_run_dir(spark, "interface_error_extract"))
     return out

@@ -22,6 +22,27 @@ STAGING_ERROR_COLUMNS = (
     "transaction_uom", "transaction_date", "reason_code", "transaction_code", "as400_source_warehouse",
 )
 
+# Columns of the interface extract in file order.
+INTERFACE_ERROR_COLUMNS = (
+    "error_explanation", "error_code", "transaction_interface_id", "source_code", "source_line_id",
+    "source_header_id", "process_flag", "transaction_mode", "item_segment1", "organization_id",
+    "transaction_quantity", "primary_quantity", "transaction_uom", "transaction_date", "subinventory_code",
+    "transaction_type_id", "transaction_reference", "vendor_lot_number", "transfer_subinventory",
+    "transfer_organization", "shipment_number", "lot_number", "batch_complete", "batch_size",
+    "batch_completion_date", "producing_org",
+    *[f"dsp_segment{i}" for i in range(1, 9)], *[f"dst_segment{i}" for i in range(1, 9)],
+    "legacy_reason_code", "legacy_txn_type_code", "legacy_warehouse_snd", "legacy_warehouse_rcv",
+    "legacy_pallet_num",
+)
+
+# Interface columns that have another name in the file.
+INTERFACE_FILE_NAMES = {
+    "org_id": "organization_id", "subinventory": "subinventory_code", "type_id": "transaction_type_id",
+    "transfer_org": "transfer_organization", "legacy_reason": "legacy_reason_code",
+    "legacy_type": "legacy_txn_type_code", "sending_warehouse": "legacy_warehouse_snd",
+    "receiving_warehouse": "legacy_warehouse_rcv", "pallet": "legacy_pallet_num",
+}
+
 
 def as_text(df: DataFrame, col: str) -> Column:
     """Column as text: timestamps yyyy-MM-dd HH:mm:ss, decimals plain, NULL empty."""
@@ -95,13 +116,20 @@ from movement_stage where upper(trim(status_flag)) = 'ERROR'
 
 def interface_error_extract(interface: DataFrame, after_request_id: int,
                             request_col: str = "request_id") -> DataFrame:
-    """Interface rows of requests after the cut-off, every column as text.
+    """Interface rows of requests after the cut-off in the file's 47 columns, as text.
 
     There is deliberately no error predicate: the extract lists everything a
     request put into the interface so it can be reconciled line by line.
+    Columns that only the importing system fills (error, interface id, primary
+    quantity) are empty unless ``interface`` has them.
     """
-    rows = interface.filter(F.col(request_col) > after_request_id)
-    return rows.select(*[as_text(rows, c) for c in rows.columns])
+    rows = interface.filter(F.col(request_col) > after_request_id).withColumnsRenamed(INTERFACE_FILE_NAMES)
+    if "account_segments" in rows.columns:
+        # the disposition and the distribution account are the same
+        rows = rows.withColumns({f"{kind}_segment{i}": F.get("account_segments", F.lit(i - 1))
+                                 for kind in ("dsp", "dst") for i in range(1, 9)})
+    return rows.select(*[as_text(rows, c) if c in rows.columns else F.lit("").alias(c)
+                         for c in INTERFACE_ERROR_COLUMNS])
 
 
 def format_money(c: Column, decimals: int, symbol: str = "") -> Column:
