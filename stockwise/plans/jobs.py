@@ -132,7 +132,8 @@ def inventory_valuation_flat(spark: SparkSession, base: str) -> DataFrame:
 def pending_movement_select(spark: SparkSession, base: str) -> DataFrame:
     """Pending staged movements, cleaned, optionally after requeueing errors."""
     pending = inventory.select_pending(Tables(spark, base).movement_stage, reprocess=False)
-    return pending.select(*inventory.PENDING_COLUMNS)
+    return (pending.select(*inventory.PENDING_COLUMNS)
+            .withColumn("transaction_date", F.col("transaction_date").cast("timestamp")))
 
 
 def item_org_screen(spark: SparkSession, base: str) -> DataFrame:
@@ -364,7 +365,8 @@ def item_cost_model_gap(spark: SparkSession, base: str) -> DataFrame:
 def transaction_cost_detail(spark: SparkSession, base: str) -> DataFrame:
     """Each movement with each cost line and element, signed quantities."""
     t = Tables(spark, base)
-    return reports.transaction_cost_detail(t.movements, t.cost_lines, t.item_costs, t.txn_types)
+    detail = reports.transaction_cost_detail(t.movements, t.cost_lines, t.item_costs, t.txn_types)
+    return detail.withColumn("txn_ts", F.col("txn_ts").cast("timestamp"))
 
 
 def latest_batch_completions(spark: SparkSession, base: str) -> DataFrame:
@@ -433,7 +435,8 @@ def purchase_price_variance(spark: SparkSession, base: str) -> DataFrame:
 
 def receiving_register(spark: SparkSession, base: str) -> DataFrame:
     """Receiving transactions with PO, vendor and item."""
-    return reports.receiving_register(Tables(spark, base).po_shipments)
+    register = reports.receiving_register(Tables(spark, base).po_shipments)
+    return register.withColumn("txn_ts", F.col("txn_ts").cast("timestamp"))
 
 
 # ---- receiving interface -------------------------------------------------
