@@ -6,12 +6,12 @@ the shingle that reached it first. Two signatures agree in a register with the
 probability Jaccard similarity of the weighted texts. Once no shingle can arrive
 before what the registers hold, the processes stop.
 
-Texts that agree in a band of registers are candidates. Within each band they are
-compared with two texts of the band only, so a group of any size costs no more than
-its members. The bands differ in these two, and further turns with other choices
-compare the classes that still share a band, until a turn finds no new link.
-Candidates are linked if the exact Jaccard similarity of their shingle sets is
-high enough, and linked texts form classes.
+Texts that agree in a band of registers are candidates, and are linked if the exact
+Jaccard similarity of their shingle sets is high enough. Linked texts form classes.
+A first pass compares each text with two texts of each of its bands, which joins most
+of a large group at little cost. The texts of bands that then still hold several
+classes are joined exactly: similar sets share one of their rarest shingles (prefix
+filter), so no link between them is missed.
 
 Equal texts are in one class without comparison. A missing text is alone in its
 class. A text of fewer than five words is one shingle; one without words equals
@@ -21,6 +21,7 @@ only the same text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,8 @@ SHINGLE = 5
 ROWS = 5
 BANDS = 24
 STEP = np.uint64(0x9E3779B97F4A7C15)
+SLOTS = 1 << 18
+PLACED = ("text_id", "root", "size", "place", "key")
 
 
 def shingle_weights(text: bytes | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -125,44 +128,88 @@ def sets_of(documents: DataFrame, signed: DataFrame, members: DataFrame) -> Data
     return saved(sets.dropDuplicates(["text_id"]), "shingles")
 
 
-def candidates(members: DataFrame, classes: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs (a, b) of each text with a few texts of each of its bands, if they are of other classes.
-
-    ``root_a`` and ``root_b`` are those classes. The few are the first in orders that each ``turn`` shuffles anew. ``classes``
-    (``text_id``, ``root``) holds the texts linked so far.
-    """
-    if classes is None:
-        rooted, few = members.withColumn("root", F.col("text_id")), 2
-    else:
-        rooted = members.join(classes, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
-        few = 8
-    orders = [F.xxhash64("text_id", F.lit(turn * 8 + k)) for k in range(few)]
-    ends = (rooted.groupBy("band").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"),
-        *[F.min_by("text_id", o).alias(f"end{k}") for k, o in enumerate(orders)],
-        *[F.min_by("root", o).alias(f"root{k}") for k, o in enumerate(orders)]).where("low < high")
-        .select("band", F.array(*[F.struct(F.col(f"end{k}").alias("end"), F.col(f"root{k}").alias("root"))
-                                  for k in range(few)]).alias("ends")))
-    pairs = rooted.join(ends, "band").select("text_id", "root", F.explode("ends").alias("other"))
-    return (pairs.where("root != other.root")
-            .select(F.array_sort(F.array(F.struct("text_id", "root"), F.struct(
-                F.col("other.end").alias("text_id"), "other.root"))).alias("p"))
-            .select(F.col("p")[0]["text_id"].alias("a"), F.col("p")[1]["text_id"].alias("b"),
-                    F.col("p")[0]["root"].alias("root_a"), F.col("p")[1]["root"].alias("root_b")).distinct())
+def first_candidates(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each text with two texts of each of its bands; the bands differ in these two."""
+    orders = [F.xxhash64("text_id", "band", F.lit(k)) for k in range(2)]
+    ends = members.groupBy("band").agg(F.array(*[F.min_by("text_id", o) for o in orders]).alias("ends"))
+    pairs = members.join(ends, "band").select("text_id", F.explode("ends").alias("end")).where("text_id != end")
+    return pairs.select(F.least("text_id", "end").alias("a"), F.greatest("text_id", "end").alias("b")).distinct()
 
 
-def verified(sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Classes (a, b) of those pairs whose shingle sets have at least the given Jaccard similarity."""
+def likely(sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Pairs whose signatures look similar. What this drops is left to the exact join."""
     estimate = pandas_udf(estimated_similarity, "double")
     a, b = (sets.select(F.col("text_id").alias(k), F.col("sketch").alias(f"sketch_{k}")) for k in "ab")
-    # the estimate's standard error is at most 0.05: three of them below the threshold little is lost
-    likely = (pairs.join(a, "a").join(b, "b").where(estimate("sketch_a", "sketch_b") >= similarity - 0.15)
-              .drop("sketch_a", "sketch_b"))
+    return (pairs.join(a, "a").join(b, "b").where(estimate("sketch_a", "sketch_b") >= similarity - 0.1)
+            .drop("sketch_a", "sketch_b"))
+
+
+def verified(sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those pairs whose shingle sets have at least the given Jaccard similarity."""
     a, b = (sets.select(F.col("text_id").alias(k), F.col("set").alias(f"set_{k}")) for k in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return saved(likely.join(a, "a").join(b, "b")
+    return saved(pairs.join(a, "a").join(b, "b")
                  .where(shared >= similarity * (F.size("set_a") + F.size("set_b") - shared) - 1e-9)
-                 .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")), "verified")
+                 .drop("set_a", "set_b"), "verified")
+
+
+def undecided(sets: DataFrame, members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``text_id``, its class ``root`` and shingle ``set`` of the texts in bands that hold several classes."""
+    rooted = (members.join(classes, "text_id", "left")
+              .select("band", "text_id", F.coalesce("root", "text_id").alias("root")))
+    mixed_bands = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    texts = rooted.join(mixed_bands, "band", "left_semi").select("text_id", "root").distinct()
+    return saved(texts.join(sets.select("text_id", "set"), "text_id"), "undecided")
+
+
+def rarest_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each text: as many as a similar text cannot all lack.
+
+    ``text_id``, ``root``, ``size`` of the set, ``place`` of the ``shingle`` from 0, and whether it is a
+    ``key`` also for larger sets. Shingles are ordered by the occurrences in their slot of a fixed
+    number of slots. Any order that is the same for all texts gives the same links; this one gives few pairs.
+    """
+    slot = F.pmod("shingle", F.lit(SLOTS))
+    counts = texts.select(F.explode("set").alias("shingle")).groupBy(slot.alias("slot")).count().collect()
+    load = np.zeros(SLOTS, np.int64)
+    for r in counts:
+        load[r["slot"]] = r["count"]
+
+    @pandas_udf("array<int>")
+    def rarest(sets: pd.Series) -> pd.Series:
+        return pd.Series([s[np.lexsort((s, load[s & (SLOTS - 1)]))[:len(s) - ceil(similarity * len(s) - 1e-9) + 1]]
+                          for s in sets])
+
+    keys = F.col("size") - F.ceil(2 * similarity / (1 + similarity) * F.col("size") - 1e-9) + 1
+    return saved(texts.select("text_id", "root", F.size("set").alias("size"), F.posexplode(rarest("set")).alias(
+        "place", "shingle")).withColumn("key", F.col("place") < keys), "rarest-shingles")
+
+
+def exact_candidates(texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of texts of different classes that can be similar, by their rarest shingles.
+
+    In a pair, the smaller set must share one of its keys, the sizes must be close enough, and what
+    follows the first shared shingle must suffice. Of each shingle, the class with most texts is
+    compared with the others only, so a large class costs no more than its members.
+    """
+    rare = rarest_shingles(texts, similarity)
+    shared = (rare.groupBy("shingle", "root").agg(F.count("*").alias("n"), F.max("key").alias("key"))
+              .groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.max("key").alias("key"),
+                                      F.count("*").alias("roots")).where("key and roots > 1"))
+    rare = saved(rare.join(shared.select("shingle", "largest"), "shingle"), "shared-shingles")
+    x = rare.where("root != largest").select("shingle", *[F.col(c).alias(f"{c}_x") for c in PLACED])
+    y = rare.select("shingle", *[F.col(c).alias(f"{c}_y") for c in PLACED])
+    enough = similarity / (1 + similarity) * (F.col("size_x") + F.col("size_y")) - 1e-6
+    pairs = x.join(y, "shingle").where(
+        (F.col("root_x") != F.col("root_y"))
+        & F.expr("(size_x <= size_y and key_x) or (size_y <= size_x and key_y)")
+        & (F.least("size_x", "size_y") >= similarity * F.greatest("size_x", "size_y") - 1e-6)
+        & (F.least(F.expr("size_x - place_x"), F.expr("size_y - place_y")) >= enough))
+    swap = F.col("text_id_x") > F.col("text_id_y")
+    ends = [F.when(swap, F.col(f"{c}_{q}")).otherwise(F.col(f"{c}_{p}")).alias(name)
+            for c, p, q, name in (("text_id", "x", "y", "a"), ("text_id", "y", "x", "b"),
+                                  ("root", "x", "y", "root_a"), ("root", "y", "x", "root_b"))]
+    return pairs.select(*ends).distinct()
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -189,26 +236,17 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def text_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``text_id`` and ``root`` of every text that is linked to a different text.
-
-    Goes on in new turns until one finds no link between two classes. Each turn links
-    whole classes, so its graph holds only what is new.
-    """
+    """``text_id`` and ``root`` of every text that is linked to a different text."""
     signed = signed_texts(documents)
     members = shared_bands(signed)
-    sets, classes, turn = sets_of(documents, signed, members), None, 0
-    while True:
-        links = verified(sets, candidates(members, classes, turn), similarity)
-        if classes is None:
-            classes = connected(links)
-        elif links.isEmpty():
-            return classes
-        else:
-            joined = connected(links)
-            moved = classes.join(joined.select(F.col("text_id").alias("root"), F.col("root").alias("new_root")),
-                                 "root", "left").select("text_id", F.coalesce("new_root", "root").alias("root"))
-            classes = saved(moved.unionAll(joined), "classes")
-        turn += 1
+    sets = sets_of(documents, signed, members)
+    classes = connected(verified(sets, likely(sets, first_candidates(members), similarity), similarity))
+    texts = undecided(sets, members, classes)
+    links = verified(texts, exact_candidates(texts, similarity), similarity)
+    joined = connected(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    moved = classes.join(joined.select(F.col("text_id").alias("root"), F.col("root").alias("new_root")),
+                         "root", "left").select("text_id", F.coalesce("new_root", "root").alias("root"))
+    return saved(moved.unionAll(joined), "classes")
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:

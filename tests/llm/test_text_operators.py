@@ -213,3 +213,12 @@ def test_near_duplicates_match_all_pairs(spark, odd, none):
     assert near_duplicates.near_duplicate_classes(odd).count() == odd.count()
     assert near_duplicates.first_of_each_class(odd).count() == odd.count() - 1
     assert near_duplicates.near_duplicate_classes(none).isEmpty()
+
+
+def test_near_duplicates_among_texts_with_much_common_wording(spark):
+    common = prose(1, 89)
+    texts = [f"{common} {' '.join(f'pair{i // 2}-{k}' for k in range(2))} {' '.join(f'own{i}x{k}' for k in range(11))}"
+             for i in range(400)]  # a pair shares 89 of 111 shingles, other texts 85 of 115
+    documents = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], DOCUMENTS)
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents).collect()}
+    assert classes == {i: i - i % 2 for i in range(400)}
