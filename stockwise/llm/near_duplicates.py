@@ -1,10 +1,11 @@
 """Groups of near-duplicate texts: ProbMinHash signatures, banding, exact verification.
 
 ProbMinHash lets every shingle (run of five words) send points of a Poisson
-process, at a rate equal to its weight, to random registers; each register keeps
-the shingle that reached it first. Two signatures agree in a register with the
-probability Jaccard similarity of the weighted texts. Once no shingle can arrive
-before what the registers hold, the processes stop.
+process to random registers; each register keeps the shingle that reached it first.
+All shingles of a text have the same rate, however often they occur, so two
+signatures agree in a register with a probability equal to the Jaccard similarity
+of the shingle sets. Once no shingle can arrive before what the registers hold, the
+processes stop.
 
 Texts that agree in a band of registers are candidates, and are linked if the exact
 Jaccard similarity of their shingle sets is high enough. Linked texts form classes.
@@ -40,14 +41,11 @@ SLOTS = 1 << 18
 PLACED = ("text_id", "root", "size", "place", "key")
 
 
-def shingle_weights(text: bytes | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles in order, and their weights: 1 + ln(occurrences)."""
-    shingles, n = np.unique(shingle_hashes(hashes.of(folded_words(text)), SHINGLE), return_counts=True)
-    return shingles, 1 + np.log(n)
+def distinct_shingles(text: bytes | None, hashes: WordHashes) -> np.ndarray:
+    return np.unique(shingle_hashes(hashes.of(folded_words(text)), SHINGLE))
 
 
-def prob_min_hash(shingles: np.ndarray, weights: np.ndarray, owner: np.ndarray, texts: int,
-                  registers: int) -> np.ndarray:
+def prob_min_hash(shingles: np.ndarray, owner: np.ndarray, texts: int, registers: int) -> np.ndarray:
     """Signatures of several texts at once: the shingle that reached each register first.
 
     ``owner`` is the text of each shingle. All processes advance by one arrival
@@ -59,13 +57,13 @@ def prob_min_hash(shingles: np.ndarray, weights: np.ndarray, owner: np.ndarray,
     while len(shingles):
         turn += 1
         random = mixed(state + np.uint64(turn * int(STEP) % 2**64))
-        time = time - np.log(((random >> np.uint64(11)).astype(float) + 1) * 2.0**-53) / weights
+        time = time - np.log(((random >> np.uint64(11)).astype(float) + 1) * 2.0**-53)
         slot = owner * registers + (mixed(random) % np.uint64(registers)).astype(np.int64)
         sooner = np.flatnonzero(time < first[slot])
         order = sooner[np.argsort(-time[sooner], kind="stable")]  # the earliest arrival is written last
         first[slot[order]], held[slot[order]] = time[order], shingles[order]
         open_still = time < first.reshape(texts, registers).max(1)[owner]
-        shingles, weights, owner, time, state = (a[open_still] for a in (shingles, weights, owner, time, state))
+        shingles, owner, time, state = (a[open_still] for a in (shingles, owner, time, state))
     return held.reshape(texts, registers)
 
 
@@ -83,10 +81,10 @@ def signed_texts(documents: DataFrame) -> DataFrame:
         hashes, scale = WordHashes(), np.arange(1, ROWS + 1, dtype=np.uint64) * STEP
         for batch in batches:
             for part in portions(batch):
-                sets = [shingle_weights(t, hashes) for t in part.text]
-                sizes = np.array([len(s) for s, _ in sets])
-                held = prob_min_hash(np.concatenate([s for s, _ in sets]), np.concatenate([w for _, w in sets]),
-                                     np.repeat(np.arange(len(sets)), sizes), len(sets), registers)
+                sets = [distinct_shingles(t, hashes) for t in part.text]
+                sizes = np.array([len(s) for s in sets])
+                held = prob_min_hash(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), len(sets),
+                                     registers)
                 keys = mixed(held.reshape(-1, BANDS, ROWS) + scale).sum(2, dtype=np.uint64)
                 keys = mixed(keys + np.arange(BANDS, dtype=np.uint64) * STEP).view(np.int64)
                 out = pd.DataFrame({"text_id": part.text_id.to_numpy(), "bands": list(keys),
@@ -109,7 +107,7 @@ def estimated_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def shingle_set(text: pd.Series) -> pd.Series:
     hashes = WordHashes()
-    return pd.Series([np.unique(shingle_weights(t, hashes)[0].astype(np.uint32)).view(np.int32) for t in text])
+    return pd.Series([np.unique(distinct_shingles(t, hashes).astype(np.uint32)).view(np.int32) for t in text])
 
 
 def shared_bands(signed: DataFrame) -> DataFrame:

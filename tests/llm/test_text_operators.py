@@ -222,3 +222,13 @@ def test_near_duplicates_among_texts_with_much_common_wording(spark):
     documents = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], DOCUMENTS)
     classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents).collect()}
     assert classes == {i: i - i % 2 for i in range(400)}
+
+
+def test_near_duplicates_that_differ_in_repeats_only(spark):
+    rows = []
+    for i in range(60):
+        line = f"{prose(i, 30)} "
+        rows += [(2 * i, line * 2 + prose(100 + i, 70), "a"), (2 * i + 1, line * 50 + prose(100 + i, 70), "a")]
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents).collect()}
+    assert classes == {i: i - i % 2 for i in range(120)}
