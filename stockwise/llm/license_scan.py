@@ -1,6 +1,7 @@
 """Licence notices in texts: named phrases, and text blocks that hold a known notice.
 
-The blocks (lines) are found by an exact set-similarity join. The words of the
+The blocks are lines, and for notices wrapped over several lines, runs of words little
+longer than the notice. They are found by an exact set-similarity join. The words of the
 notices are ordered by their frequency in the whole corpus. A block that holds
 the share ``containment`` of a notice's words must hold one of the notice's
 rarest words (prefix filter), must have enough distinct words (length filter),
@@ -12,6 +13,7 @@ Missing and empty texts have no words, no labels and score 0.
 
 from __future__ import annotations
 
+from collections import Counter, deque
 from math import ceil
 
 import pandas as pd
@@ -76,23 +78,61 @@ class NoticeIndex:
             needed = ceil(containment * len(words) - 1e-9)
             for place, word in enumerate(words[:len(words) - needed + 1]):
                 self.prefix.setdefault(word, []).append((len(self.notices), place))
-            self.notices.append((label, frozenset(words), needed))
+            reach = ceil(len(folded_words(text.encode())) / containment)
+            self.notices.append((label, frozenset(words), needed, reach))
 
     def matches(self, text: bytes) -> list[tuple[int, str, float]]:
-        """Line number, label and containment of every notice that a line of the text holds."""
-        found = []
-        for line_no, line in enumerate(text.split(b"\n")):
-            block = set(folded_words(line))
+        """First line, label and containment of every notice that a line or several lines of the text hold."""
+        found, alone = [], [set() for _ in self.notices]
+        lines = [folded_words(line) for line in text.split(b"\n")]
+        for line_no, line in enumerate(lines):
+            block = set(line)
             candidates: dict[int, int] = {}
             for word in self.prefix.keys() & block:
                 for notice, place in self.prefix[word]:
                     candidates[notice] = min(place, candidates.get(notice, place))
             for notice, place in candidates.items():
-                label, words, needed = self.notices[notice]
+                label, words, needed, _ = self.notices[notice]
                 if len(block) >= needed and len(words) - place >= needed:
                     shared = len(words & block)
                     if shared >= needed:
                         found.append((line_no, label, shared / len(words)))
+                        alone[notice].add(line_no)
+        return sorted(found + self.wrapped(lines, alone), key=lambda f: f[0])
+
+    def wrapped(self, lines: list[list[bytes]], alone: list[set[int]]) -> list[tuple[int, str, float]]:
+        """Matches that span lines, without the lines that hold the notice ``alone``.
+
+        Of overlapping runs of words, the first that holds most of the notice counts.
+        """
+        found, held = [], set().union(*lines)
+        for (label, words, needed, reach), whole in zip(self.notices, alone, strict=True):
+            if len(words & held) < needed:
+                continue
+            run, inside, best, place = deque(), Counter(), None, 0
+            for line_no, line in enumerate(lines):
+                if line_no in whole:
+                    run.clear()
+                    inside.clear()
+                for word in () if line_no in whole else line:
+                    place += 1
+                    if word not in words:
+                        continue
+                    run.append((place, line_no, word))
+                    inside[word] += 1
+                    while run[0][0] <= place - reach or inside[run[0][2]] > 1:
+                        first = run.popleft()[2]
+                        inside[first] -= 1
+                        if not inside[first]:
+                            del inside[first]
+                    if len(inside) >= needed:
+                        if best and run[0][0] > best[1]:
+                            found.append((best[2], label, best[0] / len(words)))
+                            best = None
+                        if not best or len(inside) > best[0]:
+                            best = len(inside), place, run[0][1]
+            if best:
+                found.append((best[2], label, best[0] / len(words)))
         return found
 
 
@@ -112,7 +152,7 @@ def scan_licenses(documents: DataFrame, text: Column, notices: dict[str, str] |
     """Struct column with the licence findings of each document of ``documents``.
 
     ``n_words``, ``starts`` and ``start_labels`` (phrase places), ``blocks``,
-    ``block_labels`` and ``block_scores`` (lines that hold a notice).
+    ``block_labels`` and ``block_scores`` (first lines of the blocks that hold a notice).
     """
     notices = NOTICES if notices is None else notices
     folded = {b" " + b" ".join(folded_words(p.encode())) + b" ": label

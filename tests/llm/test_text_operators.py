@@ -3,6 +3,7 @@
 import io
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -92,6 +93,25 @@ def test_notices_are_found_as_by_comparing_every_line(spark, odd, none):
         assert table.select(license_scan.scan_licenses(table, F.col("text"))).count() == table.count()
 
 
+def test_wrapped_notices_are_found(spark):
+    rows = []
+    for i, notice in enumerate(license_scan.NOTICES):
+        wrapped = "\n".join(f" * {x}" for x in textwrap.wrap(f"{notice}. {prose(i, 30)}", 75))
+        rows.append((i, f"{prose(i, 40)}\n\n{wrapped}\n{notice}\n{wrapped}", "a"))
+    rows.append((99, "\n".join(f"{w} {prose(1, 12)}" for w in next(iter(license_scan.NOTICES)).split()), "a"))
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    found = documents.select("doc_id", license_scan.scan_licenses(documents, F.col("text"), phrases={}).alias("s"))
+    for r in found.collect():
+        if r.doc_id == 99:  # the words stand too far apart
+            assert r.s.blocks == []
+            continue
+        notice, label = list(license_scan.NOTICES.items())[r.doc_id]
+        lines = rows[r.doc_id][1].split("\n")
+        second = lines.index(notice)
+        own = [b for b, x in zip(r.s.blocks, r.s.block_labels) if x == label]
+        assert own == [2, second, second + 1]
+
+
 def test_quality_never_rises_with_symbols(spark, odd, none):
     rng = np.random.default_rng(3)
     x = rng.random((800, 2))
