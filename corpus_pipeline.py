@@ -34,9 +34,9 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def in_even_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add shard and slot; documents so far lie in shards by their source."""
-    return resharding.reshard(docs, F.pmod(F.xxhash64("source"), F.lit(SHARDS)),
-                              resharding.document_bytes(F.col("text")), SHARDS)
+    """Write the documents to even shards, with shard and slot; so far, they lie in shards by their source."""
+    return resharding.rewritten(docs, F.pmod(F.xxhash64("source"), F.lit(SHARDS)),
+                                resharding.document_bytes(F.col("text")), SHARDS)
 
 
 STAGES = [

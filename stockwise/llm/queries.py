@@ -91,12 +91,12 @@ def passages_across_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def even_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """New shard and slot of every document; at present, documents lie in shards by their source."""
-    documents = table(spark, folder, "documents").select(
-        "doc_id", "source", resharding.document_bytes(F.col("text")).alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    sharded = resharding.reshard(documents, F.pmod(F.xxhash64("source"), F.lit(SHARDS)), F.col("size"), SHARDS)
-    return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    """Write the documents to even shards and list them as read back; so far, they lie in shards by their source."""
+    size = resharding.document_bytes(F.col("text"))
+    sharded = resharding.rewritten(table(spark, folder, "documents"), F.pmod(F.xxhash64("source"), F.lit(SHARDS)),
+                                   size, SHARDS)
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return sharded.select("doc_id", size.alias("size"), crc.alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
                           F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 
 

@@ -108,3 +108,17 @@ def rewrite_affected(sharded: DataFrame) -> tuple[str, list[int]]:
     (sharded.where(F.col("shard").isin(affected)).repartition("shard", F.floor(F.col("slot") / 100_000))
      .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
     return path, affected
+
+
+def rewritten(documents: DataFrame, old_shard: Column, size: Column, shards: int) -> DataFrame:
+    """All documents in their new shards, with ``shard``, ``slot`` and ``old_shard``.
+
+    Shards that gain or lose rows are written and read back from their new files;
+    the rows of the others are read from where they lie.
+    """
+    sharded = reshard(documents, old_shard, size, shards)
+    path, affected = rewrite_affected(sharded)
+    files = documents.sparkSession.read.schema(sharded.schema).parquet(path).select(sharded.columns)
+    if len(affected) == shards:
+        return files
+    return files.unionAll(sharded.where(~F.col("old_shard").isin(affected)))

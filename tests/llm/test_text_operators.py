@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwise.llm import (
-    decontamination, license_scan, near_duplicates, page_text, quality_rules, repeated_passages, resharding,
+    decontamination, license_scan, near_duplicates, page_text, quality_rules, queries, repeated_passages, resharding,
     source_mix, token_records, toxicity,
 )
 from stockwise.llm.flow import Network
@@ -199,6 +199,23 @@ def test_shards_differ_by_one_row_and_move_the_smallest(spark, odd, none):
     assert affected == [0, 1, 2] and spark.read.parquet(folder).count() == 500
 
 
+def test_documents_are_read_back_from_the_new_shards(spark, sf_small, odd, none):
+    listed = queries.even_shards(spark, sf_small)
+    assert all("/shard=" in f for f in listed.inputFiles())
+    documents = queries.table(spark, sf_small, "documents")
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    assert listed.select("doc_id", "text_crc32").exceptAll(documents.select("doc_id", crc)).isEmpty()
+    assert listed.count() == documents.count()
+    size = resharding.document_bytes(F.col("text"))
+    rows = spark.createDataFrame([(i, f"text {i}", "a") for i in range(9)], DOCUMENTS)
+    old = F.when(F.col("doc_id") < 3, 0).when(F.col("doc_id") < 8, 1).otherwise(2)  # shard 0 stays as it is
+    out = resharding.rewritten(rows, old, size, 3).collect()
+    assert sorted((r.shard, r.slot) for r in out) == [(s, k) for s in range(3) for k in range(3)]
+    assert {r.doc_id: r.text for r in out} == {i: f"text {i}" for i in range(9)}
+    assert resharding.rewritten(odd, F.lit(None), size, 3).count() == odd.count()
+    assert resharding.rewritten(none, F.lit(0), size, 3).isEmpty()
+
+
 def test_page_text_drops_what_recurs_on_a_host(spark):
     page = ("<body><div class='cookie-notice'>Cookies?</div><div>Best shop in town</div><p>Story {0} &amp; more"
             "<p>Second\n part<br>of {0}</p><form>Name</form><script>x='</p>'</script></body>")
