@@ -1,14 +1,13 @@
-"""Passages that repeat across documents, found with a sparse suffix array.
+"""Passages that repeat across documents: every run of ``length`` words that stands in several places.
 
-A full suffix array holds every position of the corpus. This one holds only the
-suffixes that start at minimisers: the positions whose run of words has the
-smallest hash within a sliding window. The choice depends on the words alone, so
-two copies of a passage keep the same positions. The suffixes are sorted by their
-words, each is compared with its neighbours, and matches are extended to the left
-and right. Windows are so short that every passage of ``length`` words holds a minimiser.
+Comparing all such runs would take a row for each word of the corpus. So minimisers
+choose first: the positions whose run of a few words has the smallest hash within a
+sliding window. The choice depends on the words alone, so two copies of a passage keep
+the same positions. Only where the smallest hash of a passage occurs elsewhere too is the
+passage itself hashed and counted. Overlapping repeated passages are joined. No copy is
+missed, however many documents share a part of the passage.
 
-Suffixes whose first words occur nowhere else cannot match and are left out
-before sorting. Equal texts are sorted once and count as repeated as a whole.
+Equal texts are read once and count as repeated as a whole.
 Missing and short texts have no passages. Words are runs of digits and letters,
 in lower case; positions count them from 0.
 """
@@ -23,22 +22,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from stockwise.llm.near_duplicates import portions
 from stockwise.llm.storage import saved
 from stockwise.llm.words import WordHashes, folded_words, shingle_hashes
 
 RUN = 8
 WINDOW = 32
-NEIGHBOURS = 4
+
+
+def least_of_each(values: np.ndarray, window: int) -> np.ndarray:
+    """Smallest value of each full window, by doubling: minima of ever wider windows."""
+    least, width = values, 1
+    while width < window:
+        step = min(width, window - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return least
 
 
 def minimisers(runs: np.ndarray, window: int = WINDOW) -> np.ndarray:
     """Positions that hold the smallest hash (the first of equals) of some window of runs."""
     if len(runs) <= window:
         return np.array([runs.argmin()]) if len(runs) else np.zeros(0, np.int64)
-    least, width = runs, 1
-    while width < window:  # doubling: minima of ever wider windows
-        step = min(width, window - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
+    least = least_of_each(runs, window)
     covering = np.concatenate([np.repeat(least[:1], window - 1), least, np.repeat(least[-1:], window - 1)])
     most, width = covering, 1
     while width < window:  # a position counts if the minimum of any window over it is its own hash
@@ -47,83 +52,35 @@ def minimisers(runs: np.ndarray, window: int = WINDOW) -> np.ndarray:
     return np.flatnonzero(most[:len(runs)] == runs)
 
 
-def sparse_suffixes(texts: pd.Series) -> pd.DataFrame:
-    """Word count, and hash and position of the run that starts each retained suffix."""
+def chosen_runs(texts: pd.Series) -> pd.DataFrame:
+    """Word count, and the hashes of the minimisers."""
     hashes, rows = WordHashes(), []
     for t in texts:
         words = hashes.of(folded_words(t))
         runs = shingle_hashes(words, RUN) if len(words) >= RUN else words[:0]
         at = minimisers(runs)
-        rows.append((len(words), runs[at].view(np.int64), at.astype(np.int32)))
-    return pd.DataFrame(rows, columns=["n_words", "keys", "positions"])
+        rows.append((len(words), np.unique(runs[at], return_counts=True)))
+    return pd.DataFrame([(n, keys.view(np.int64), times) for n, (keys, times) in rows],
+                        columns=["n_words", "keys", "times"])
 
 
-def with_surroundings(length: int):
-    """Words from each position on, and those before it, the nearest first, as 4-byte hashes."""
+def passages_with(length: int):
+    """Hash and first word of each passage of ``length`` words whose smallest run is among the text's ``keys``."""
 
-    def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            rows = []
-            for text_id, text, places in zip(batch.text_id, batch.text, batch.places, strict=True):
-                words = (hashes.of(folded_words(text)) >> np.uint64(32)).astype(">u4") | np.uint32(1)
-                words = words.astype(">u4")
-                padded = np.concatenate([np.zeros(length, ">u4"), words, np.zeros(length, ">u4")])
-                for at in places:
-                    middle = at + length
-                    rows.append((text_id, at, padded[middle:middle + length].tobytes(),
-                                 padded[middle - length:middle][::-1].tobytes()))
-            yield pd.DataFrame(rows, columns=["text_id", "pos", "right_words", "left_words"])
-
-    return around
+            for part in portions(batch):
+                found = []
+                for text_id, text, keys in zip(part.text_id, part.text, part["keys"], strict=True):
+                    words = hashes.of(folded_words(text))
+                    least = least_of_each(shingle_hashes(words, RUN), length - RUN + 1)
+                    at = np.flatnonzero(np.isin(least.view(np.int64), keys))
+                    found.append((np.full(len(at), text_id), at, shingle_hashes(words, length)[at].view(np.int64)))
+                yield pd.DataFrame(dict(zip(("text_id", "first_word", "passage"),
+                                            map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
-
-def equal_starts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Number of equal words at the start of each pair of rows; 0 pads the end of a text."""
-    differs = (a != b) | (a == 0)
-    return np.where(differs.any(1), differs.argmax(1), a.shape[1])
-
-
-def neighbour_matches(length: int):
-    """Compare each sorted suffix with the next few; also hands on the first and last row of the partition.
-
-    The next suffix shares most words to the right; one further on may share more to the left.
-    """
-
-    def matches(rows: pd.DataFrame) -> pd.DataFrame:
-        right, left = (np.frombuffer(b"".join(rows[c]), ">u4").reshape(len(rows), length)
-                       for c in ("right_words", "left_words"))
-        found = []
-        for step in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
-            after, before = equal_starts(right[:-step], right[step:]), equal_starts(left[:-step], left[step:])
-            hit = np.flatnonzero(after + before >= length)
-            for at in (hit, hit + step):
-                pos = rows.pos.to_numpy()[at]
-                found.append(pd.DataFrame({"text_id": rows.text_id.to_numpy()[at], "first_word": pos - before[hit],
-                                           "end_word": pos + after[hit]}))
-        return pd.concat(found, ignore_index=True)
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        for batch in batches:
-            if not len(batch):
-                continue
-            if last is None:
-                yield batch.iloc[:1]
-            rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
-            if len(rows) > 1:
-                yield matches(rows).drop_duplicates()
-            last = batch.iloc[-1:]
-        if last is not None:
-            yield last
-
-    def typed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["text_id", "first_word", "end_word", "pos", "right_words", "left_words"]
-        for out in compare(batches):
-            out = out.reindex(columns=columns)
-            yield out.astype({"first_word": "Int64", "end_word": "Int64", "pos": "Int64"})
-
-    return typed
+    return passages
 
 
 def merged(spans: DataFrame, *key: str) -> DataFrame:
@@ -145,26 +102,21 @@ def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
     if length < RUN + WINDOW - 1:
         raise ValueError(f"length must be at least {RUN + WINDOW - 1} words")
     texts = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    suffix = pandas_udf(sparse_suffixes, "n_words long, keys array<long>, positions array<int>")
-    suffixes = saved(texts.select("doc_id", "text_id", suffix(F.col("text").cast("binary")).alias("s"))
-                     .select("doc_id", "text_id", "s.*").where(F.col("n_words") >= length), "suffixes")
-    copies = suffixes.groupBy("text_id").agg(F.count("*").alias("n"), F.first("n_words").alias("n_words"))
-    once = suffixes.dropDuplicates(["text_id"]).select("text_id", F.explode(F.arrays_zip("keys", "positions")).alias("s"))
-    places = saved(once.select("text_id", "s.keys", "s.positions"), "suffix-places")
-    shared = places.groupBy("keys").count().where("count > 1").select("keys")
-    wanted = places.join(shared, "keys", "left_semi").groupBy("text_id").agg(F.collect_list("positions").alias("places"))
+    choose = pandas_udf(chosen_runs, "n_words long, keys array<long>, times array<long>")
+    chosen = saved(texts.select("doc_id", "text_id", choose(F.col("text").cast("binary")).alias("s"))
+                   .select("doc_id", "text_id", "s.*").where(F.col("n_words") >= length), "passage-keys")
+    copies = chosen.groupBy("text_id").agg(F.count("*").alias("n"), F.first("n_words").alias("n_words"))
+    once = chosen.dropDuplicates(["text_id"]).select("text_id", F.explode(F.arrays_zip("keys", "times")).alias("s"))
+    keys = saved(once.select("text_id", F.col("s.keys").alias("key"), "s.times"), "passage-places")
+    shared = keys.groupBy("key").agg(F.sum("times").alias("n")).where("n > 1").select("key")
+    wanted = keys.join(shared, "key", "left_semi").groupBy("text_id").agg(F.collect_list("key").alias("keys"))
     sources = (texts.join(wanted, "text_id").dropDuplicates(["text_id"])
-               .select("text_id", F.col("text").cast("binary").alias("text"), "places"))
-    around = sources.mapInPandas(with_surroundings(length), "text_id long, pos long, right_words binary, "
-                                                            "left_words binary")
-    order = ["right_words", "left_words", "text_id", "pos"]
-    schema = ("text_id long, first_word long, end_word long, pos long, right_words binary, left_words binary")
-    compare = neighbour_matches(length)
-    found = saved(around.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compare, schema), "matches")
-    # neighbours on either side of a partition border: two rows for each partition
-    edges = found.where("pos is not null").select("text_id", "pos", "right_words", "left_words").distinct()
-    edges = edges.coalesce(1).sortWithinPartitions(*order).mapInPandas(compare, schema)
-    spans = found.unionAll(edges).where("first_word is not null").select("text_id", "first_word", "end_word").distinct()
+               .select("text_id", F.col("text").cast("binary").alias("text"), "keys"))
+    passages = saved(sources.mapInPandas(passages_with(length), "text_id long, first_word long, passage long"),
+                     "passages")
+    several = passages.groupBy("passage").count().where("count > 1").select("passage")
+    spans = (passages.join(several, "passage", "left_semi")
+             .select("text_id", "first_word", (F.col("first_word") + length).alias("end_word")))
     whole = copies.where("n > 1").select("text_id", F.lit(0).cast("long").alias("first_word"),
                                          F.col("n_words").alias("end_word"))
-    return suffixes.select("doc_id", "text_id").join(merged(spans.unionAll(whole), "text_id"), "text_id")
+    return chosen.select("doc_id", "text_id").join(merged(spans.unionAll(whole), "text_id"), "text_id")

@@ -181,6 +181,16 @@ def test_repeated_passages_match_all_windows(spark, odd, none):
     assert repeated_passages.repeated_passages(none).isEmpty()
 
 
+def test_passages_that_end_in_a_common_line_are_found(spark):
+    common = prose(7, 40)
+    texts = [f"{prose(100 + i, 30, 10**6)} {common} {prose(5000 + i, 30, 10**6)}" for i in range(600)]
+    for i in range(0, 60, 2):  # a pair shares 15 words before the common line, too
+        texts[i + 1] = f"{prose(9000 + i, 15, 10**6)} {' '.join(texts[i].split()[15:70])} {prose(9500 + i, 30, 10**6)}"
+    documents = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], DOCUMENTS)
+    spans = {r.doc_id: (r.first_word, r.end_word) for r in repeated_passages.repeated_passages(documents).collect()}
+    assert spans == {i: (15, 70) for i in range(60)}
+
+
 def test_shards_differ_by_one_row_and_move_the_smallest(spark, odd, none):
     rows = [(i, "x" * (i % 50), "a") for i in range(500)]
     documents = spark.createDataFrame(rows, DOCUMENTS)
