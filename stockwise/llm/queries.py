@@ -9,12 +9,41 @@ from pyspark.sql import functions as F
 
 from stockwise.llm import (
     decontamination, license_scan, near_duplicates, page_text, quality_rules, repeated_passages, resharding,
-    source_mix, token_records, toxicity,
+    source_mix, token_alignment, token_records, toxicity, url_filter,
 )
+from stockwise.llm.storage import saved
+from stockwise.llm.url_filter import Rule
 
 SHARDS = 24
 END_ID = 1
 
+#: English pages of one publisher are blocked but for its main site, as are two languages below one top-level domain.
+URL_RULES = [
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
+
+URL_VERDICTS_SQL = """
+with parts as (
+    select page_id, translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                              'abcdefghijklmnopqrstuvwxyz') as host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) as path
+    from pages),
+rules(verdict, host, path) as (values
+    ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
+    ('block', 'net', '/es/'), ('block', 'net', '/fr/')),
+fitting as (
+    select p.page_id, arg_max(r.host || r.path, length(r.host || r.path)) as rule,
+           arg_max(r.verdict, length(r.host || r.path)) as verdict
+    from parts p join rules r on ends_with('.' || p.host, '.' || r.host) and starts_with(p.path, r.path)
+    group by p.page_id)
+select page_id, p.host, p.path, f.rule, coalesce(f.verdict, 'allow') as verdict
+from parts p left join fitting f using (page_id)
+"""
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -109,3 +138,20 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near duplicates of every document."""
     return near_duplicates.near_duplicate_classes(table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups and links between the tokens of two tokenizers in every document, and how common its links are."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    found = token_alignment.alignments(table(spark, folder, "documents"), os.path.join(tokenizers, "byte_bpe_50k.json"),
+                                       os.path.join(tokenizers, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = saved(found.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    counts = saved(token_alignment.pair_counts(aligned), "linked-pairs")
+    return token_alignment.with_link_scores(aligned, counts).drop("pairs", "times")
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path and verdict of every page's address, with the rule that decided."""
+    verdict = url_filter.verdicts(spark, F.col("url"), URL_RULES)
+    return table(spark, folder, "pages").select("page_id", verdict.alias("v")).select("page_id", "v.*")
