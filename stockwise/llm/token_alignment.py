@@ -89,7 +89,7 @@ def _byte_of() -> dict[str, int]:
 class Aligner:
     """Aligns texts part by part and remembers at most about ``most`` parts."""
 
-    def __init__(self, byte_level: str, pieces: str, most: int = 600_000):
+    def __init__(self, byte_level: str, pieces: str, most: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark fills the cores already
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -190,7 +190,7 @@ def aligner_of(byte_level: str, pieces: str) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
-def runs_of(texts: list[str], most: int = 4_000_000) -> Iterator[slice]:
+def runs_of(texts: list[str], most: int = 1_500_000) -> Iterator[slice]:
     """Slices of about ``most`` characters, so that memory doesn't depend on the length of texts."""
     begin = total = 0
     for i, text in enumerate(texts):
