@@ -14,11 +14,12 @@ rows out.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwise.config import ATTEMPT_RESET_THRESHOLD, MAX_ATTEMPTS
+from stockwise.config import ATTEMPT_RESET_THRESHOLD, DEFAULT_RESET_SINCE, MAX_ATTEMPTS
 from stockwise.functions.columns import error_list
 from stockwise.operators.resolve import with_period, with_posting_cost
 from stockwise.session import checkpointed
@@ -503,10 +504,14 @@ from l
 # Correction allocation
 
 
+QUANTITY = "decimal(28,4)"
+
+
 def allocate(corrections: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Spread corrections (``distribution_id``, ``txn_id``, ``need`` > 0) over
     deliveries (``distribution_id``, ``txn_id``, ``parent_txn_id``, ``cap`` > 0).
 
+    ``need`` and ``cap`` are decimals. The id of a correction may be a struct.
     Corrections consume cumulative need in ``txn_id`` order; deliveries offer
     cumulative capacity newest ``txn_id`` first. A correction takes from a
     delivery the overlap of their intervals on that shared axis. The overlap
@@ -524,33 +529,37 @@ def allocate(corrections: DataFrame, deliveries: DataFrame) -> DataFrame:
          .withColumn("start", F.col("end") - F.col("cap")))
     totals_c = corrections.groupBy("distribution_id").agg(F.sum("need").alias("need_total"))
     totals_d = deliveries.groupBy("distribution_id").agg(F.sum("cap").alias("cap_total"))
+    c_id = corrections.schema["txn_id"].dataType
     points = (c.select("distribution_id", "start", F.lit(0).alias("kind"), F.col("txn_id").alias("c_id"),
-                       F.lit(None).cast("bigint").alias("d_id"))
-              .unionByName(d.select("distribution_id", "start", F.lit(1).alias("kind"),
-                                    F.lit(None).cast("bigint").alias("c_id"), F.col("txn_id").alias("d_id"))))
+                       F.lit(None).cast("bigint").alias("d_id"), F.lit(None).cast("bigint").alias("parent"))
+              .unionByName(d.select("distribution_id", "start", F.lit(1).alias("kind"), F.lit(None).cast(c_id).alias("c_id"),
+                                    F.col("txn_id").alias("d_id"), F.col("parent_txn_id").alias("parent"))))
     points = points.join(totals_c, "distribution_id").join(totals_d, "distribution_id")
     order = dist.orderBy("start", "kind")
     sweep = order.rowsBetween(Window.unboundedPreceding, 0)
     seg = (points.withColumn("cur_c", F.last("c_id", ignorenulls=True).over(sweep))
-           .withColumn("cur_d", F.last("d_id", ignorenulls=True).over(sweep))
+           .withColumn("cur_d", F.last(F.when(F.col("d_id").isNotNull(), F.struct("d_id", "parent")),
+                                       ignorenulls=True).over(sweep))
            .withColumn("next", F.lead("start").over(order)))
     limit = F.least(F.col("need_total"), F.col("cap_total"))
     seg = seg.withColumn("len", F.least(F.coalesce(F.col("next"), limit), limit) - F.col("start"))
-    seg = seg.filter((F.col("len") > 1e-12) & F.col("cur_c").isNotNull() & F.col("cur_d").isNotNull())
-    take = seg.groupBy("cur_c", "cur_d").agg(F.sum("len").alias("take"))
-    parents = deliveries.select(F.col("txn_id").alias("cur_d"), F.col("parent_txn_id").alias("parent"))
-    take = take.join(parents, "cur_d", "left")
-    on_delivery = take.select(F.col("cur_c").alias("correction_txn_id"), F.col("cur_d").alias("target_txn_id"),
-                              F.lit("DELIVER").alias("target_type"), (-F.col("take")).alias("amount"))
-    on_receipt = take.filter(F.col("parent").isNotNull()).select(
-        F.col("cur_c").alias("correction_txn_id"), F.col("parent").alias("target_txn_id"),
-        F.lit("RECEIVE").alias("target_type"), (-F.col("take")).alias("amount"))
-    return on_delivery.unionByName(on_receipt)
+    seg = seg.filter((F.col("len") > 0) & F.col("cur_c").isNotNull() & F.col("cur_d").isNotNull())
+    take = seg.groupBy("distribution_id", "cur_c", "cur_d").agg(F.sum("len").alias("take"))
+    targets = F.array(F.struct(F.col("cur_d.d_id").alias("target_txn_id"), F.lit("DELIVER").alias("target_type")),
+                      F.struct(F.col("cur_d.parent").alias("target_txn_id"), F.lit("RECEIVE").alias("target_type")))
+    return (take.select(F.col("cur_c").alias("correction_txn_id"), (-F.col("take")).alias("amount"), F.inline(targets))
+            .filter(F.col("target_txn_id").isNotNull())
+            .select("correction_txn_id", "target_txn_id", "target_type", "amount"))
+
+
+def receipt_entries(po_shipments: DataFrame) -> DataFrame:
+    """Receiving transactions of each distribution, with exact quantities."""
+    entries = po_shipments.select("distribution_id", F.inline("receipts"))
+    return entries.withColumn("quantity", F.col("quantity").cast(QUANTITY))
 
 
 def delivery_history(po_shipments: DataFrame) -> DataFrame:
-    r = po_shipments.select("distribution_id", F.inline("receipts"))
-    return r.filter((F.col("txn_type") == "DELIVER") & (F.col("quantity") > 0)).select(
+    return receipt_entries(po_shipments).filter((F.col("txn_type") == "DELIVER") & (F.col("quantity") > 0)).select(
         "distribution_id", "txn_id", "parent_txn_id", F.col("quantity").alias("cap"))
 
 
@@ -558,13 +567,53 @@ def allocate_corrections(po_shipments: DataFrame, legacy_receipt_num: str | None
     """Allocate the negative CORRECT entries of each distribution's history
     over its deliveries (positive corrections are rejected, not returned).
     ``legacy_receipt_num`` limits the corrections to one legacy receipt."""
-    r = po_shipments.select("distribution_id", F.inline("receipts"))
-    corr = r.filter((F.col("txn_type") == "CORRECT") & (F.col("quantity") < 0))
+    corr = receipt_entries(po_shipments).filter((F.col("txn_type") == "CORRECT") & (F.col("quantity") < 0))
     if legacy_receipt_num is not None:
         corr = corr.filter(F.col("legacy_receipt_num") == legacy_receipt_num)
-    corr = corr.select(
-        "distribution_id", "txn_id", F.abs("quantity").alias("need"))
-    return allocate(corr, delivery_history(po_shipments))
+    corr = corr.select("distribution_id", "txn_id", F.abs("quantity").alias("need"))
+    return allocate(corr, delivery_history(po_shipments)).withColumn("amount", F.col("amount").cast("double"))
+
+
+def remaining_deliveries(po_shipments: DataFrame, posted: DataFrame | None = None) -> DataFrame:
+    """Deliveries with what earlier corrections left of them: those in the receiving
+    history and those ``posted`` by earlier runs (``target_txn_id``, ``target_type``, ``amount``)."""
+    taken = allocate_corrections(po_shipments).select("target_txn_id", "target_type",
+                                                      F.col("amount").cast(QUANTITY).alias("amount"))
+    if posted is not None:
+        taken = taken.unionByName(posted.select("target_txn_id", "target_type", F.col("amount").cast(QUANTITY)))
+    taken = (taken.filter(F.col("target_type") == "DELIVER").groupBy(F.col("target_txn_id").alias("txn_id"))
+             .agg(F.sum("amount").alias("taken")))
+    left = F.col("cap") + F.coalesce("taken", F.lit(0))
+    return (delivery_history(po_shipments).join(taken, "txn_id", "left").withColumn("cap", left.cast(QUANTITY))
+            .filter(F.col("cap") > 0).drop("taken"))
+
+
+def post_corrections(lines: DataFrame, po_shipments: DataFrame, posted: DataFrame | None = None) -> DataFrame:
+    """Post correction lines (``event_id``, ``record_id``, ``distribution_id``, ``quantity`` < 0)
+    against what is left of their deliveries, newest first, in the order of events and records.
+
+    One row per correction and delivery and one for the delivery's receipt. What finds
+    no delivery gives a row SHORT without target. A correction that is ``posted``
+    already isn't posted again.
+    """
+    corrections = lines.select("distribution_id", F.struct("event_id", "record_id").alias("txn_id"),
+                               F.abs(F.col("quantity").cast(QUANTITY)).alias("need")).filter(F.col("need") > 0)
+    if posted is not None:
+        done = posted.select(F.struct("event_id", "record_id").alias("txn_id")).distinct()
+        corrections = corrections.join(done, "txn_id", "left_anti")
+    corrections = checkpointed(corrections)
+    # only the shipments that are corrected; a few of all deliveries
+    corrected = po_shipments.join(corrections.select("distribution_id").distinct(), "distribution_id", "left_semi")
+    takes = checkpointed(allocate(corrections, checkpointed(remaining_deliveries(corrected, posted))))
+    found = (takes.filter(F.col("target_type") == "DELIVER").groupBy(F.col("correction_txn_id").alias("txn_id"))
+             .agg(F.sum("amount").alias("found")))
+    missing = F.col("need") + F.coalesce("found", F.lit(0))
+    short = (corrections.groupBy("txn_id").agg(F.sum("need").alias("need")).join(found, "txn_id", "left")
+             .filter(missing > 0)
+             .select(F.col("txn_id").alias("correction_txn_id"), F.lit(None).cast("bigint").alias("target_txn_id"),
+                     F.lit("SHORT").alias("target_type"), (-missing).alias("amount")))
+    return takes.unionByName(short).select("correction_txn_id.*", "target_txn_id", "target_type",
+                                           F.col("amount").cast("decimal(38,4)").alias("amount"))
 
 
 CORRECTION_ALLOCATION_SQL = """
@@ -644,13 +693,15 @@ LINE_CHECKS = ("NO_RECORD_ID", "NO_TXN_TYPE", "PERIOD_NOT_OPEN", "ITEM_NOT_ACTIV
 def validate_receipt_lines(lines: DataFrame, header_verdicts: DataFrame, po_shipments: DataFrame,
                            code_lookups: DataFrame, orgs: DataFrame, org_items: DataFrame,
                            org_periods: DataFrame, item_costs: DataFrame,
-                           master_org_id: int = 122) -> DataFrame:
+                           item_categories: DataFrame | None = None, master_org_id: int = 122) -> DataFrame:
     """Line verdicts (V/R) with every failed check and the posting fields.
 
     Derives item (PO first, else the master item of the legacy number),
     destination (EXPENSE without item, else INVENTORY in the catalog group's
     subinventory, default RAW MTL), and matches the PO shipment. Checks use
-    the ids just derived. A rejected header rejects its lines.
+    the ids just derived. A line that names no item needs a purchasing category,
+    which must be valid on its day if ``item_categories`` are given. A rejected
+    header rejects its lines.
     """
     x = enrich_lines_from_po(lines, po_shipments)
     x = match_po_shipment(x, po_shipments)
@@ -696,6 +747,15 @@ def validate_receipt_lines(lines: DataFrame, header_verdicts: DataFrame, po_ship
     hv = header_verdicts.groupBy(F.col("event_id").alias("__he")).agg(
         F.bool_or(F.col("verdict") == "R").alias("__h_bad"))
     x = x.join(hv, F.col("event_id") == F.col("__he"), "left")
+    category_ok = F.col("po_category").isNotNull()
+    if item_categories is not None:
+        valid = item_categories.filter("enabled").select(
+            F.col("category").alias("po_category"), F.coalesce("active_from", F.lit("0001-01-01").cast("date")).alias("__from"),
+            F.least(F.coalesce("active_to", far), F.coalesce("disable_date", far)).alias("__to"))
+        spans = valid.groupBy("po_category").agg(F.collect_list(F.struct("__from", "__to")).alias("__spans"))
+        x = x.join(spans, "po_category", "left")
+        txn_day = F.to_date("txn_date")
+        category_ok = F.coalesce(F.exists("__spans", lambda v: (v["__from"] <= txn_day) & (txn_day <= v["__to"])), F.lit(False))
     receiving_type = tx.isin("RECEIVE", "DELIVER")
     has_item = F.col("item_id").isNotNull()
     errors = error_list(
@@ -703,7 +763,7 @@ def validate_receipt_lines(lines: DataFrame, header_verdicts: DataFrame, po_ship
         (F.col("txn_type").isNull(), "NO_TXN_TYPE"),
         (~F.coalesce(F.col("__p_open"), F.lit(False)), "PERIOD_NOT_OPEN"),
         (item_named & ~F.coalesce(active, F.lit(False)), "ITEM_NOT_ACTIVE"),
-        (~item_named & F.col("po_category").isNull(), "NO_CATEGORY"),
+        (~item_named & ~category_ok, "NO_CATEGORY"),
         (~F.col("__uc_ok") & ~F.col("__un_ok"), "BAD_UOM"),
         (receiving_type & ~F.coalesce(F.col("quantity") > 0, F.lit(False)), "BAD_QUANTITY"),
         (F.col("failed_step").isNotNull(), "NO_PO_MATCH"),
@@ -746,13 +806,21 @@ def apply_statuses(feed: DataFrame, decisions: DataFrame) -> DataFrame:
 def run_receipt_interface(feed: DataFrame, po_shipments: DataFrame, code_lookups: DataFrame, orgs: DataFrame,
                           org_items: DataFrame, org_periods: DataFrame, item_costs: DataFrame, mode: str = "U",
                           max_attempts: int = MAX_ATTEMPTS, event_id: int | None = None,
-                          dedupe: bool = True, history: DataFrame | None = None) -> dict[str, DataFrame]:
+                          dedupe: bool = True, history: DataFrame | None = None,
+                          item_categories: DataFrame | None = None, import_errors: DataFrame | None = None,
+                          posted: DataFrame | None = None, reset_since: dt.datetime = DEFAULT_RESET_SINCE
+                          ) -> dict[str, DataFrame]:
     """One receiving run from a feed snapshot to the next.
 
     Mode U first marks orphans, then both modes ignore duplicate receipts,
     select events, validate headers and lines, reject whole events with any
     rejected line, publish valid events as interface rows (status P) and
-    allocate their corrections over the delivery history.
+    post their corrections against what is left of the deliveries.
+
+    With ``import_errors``, what the receiving processor rejected, the run also
+    settles what it published: records become imported or go into error, as does a
+    correction that finds too little delivered, and exhausted attempt counters start
+    again. ``posted`` holds the corrections of earlier runs.
 
     ``history`` optionally holds records settled earlier and kept elsewhere
     (incremental runs): they take part in duplicate screening only.
@@ -764,8 +832,7 @@ def run_receipt_interface(feed: DataFrame, po_shipments: DataFrame, code_lookups
     if dedupe:
         known = feed
         if history is not None:
-            cols = ["event_id", "record_level", "record_id", "status", "receipt_num", "document_num",
-                    "document_line_num", "document_shipment_line_num"]
+            cols = ["event_id", "record_level", "record_id", "status", *KEY]
             past = history.filter(F.col("record_level").isin("HEADER", "LINE")).select(*cols)
             known = feed.select(*cols).unionByName(past.join(feed.select("event_id").distinct(), "event_id",
                                                              "left_anti"))
@@ -781,7 +848,7 @@ def run_receipt_interface(feed: DataFrame, po_shipments: DataFrame, code_lookups
     run = screened.join(selected, "event_id", "left_semi")
     headers = checkpointed(validate_receipt_headers(run, code_lookups, orgs))
     lines = checkpointed(validate_receipt_lines(level(run, "LINE"), headers, po_shipments, code_lookups, orgs,
-                                               org_items, org_periods, item_costs))
+                                               org_items, org_periods, item_costs, item_categories))
     rejected = reject_whole_events(run, lines, headers)
     bad_events = rejected.select("event_id").distinct()
     ok_headers = headers.filter(F.col("verdict") == "V").join(bad_events, "event_id", "left_anti")
@@ -791,27 +858,47 @@ def run_receipt_interface(feed: DataFrame, po_shipments: DataFrame, code_lookups
     interface = (interface.withColumn("interface_id", F.xxhash64("event_id", "level", "record_id"))
                  .withColumn("header_interface_id", F.xxhash64("event_id", F.lit("HEADER"))))
     published = interface.select("event_id").distinct()
-    ev_published = level(run, "EVENT").join(published, "event_id", "left_semi").select(
+    # the header counts as published even if only corrections go out, without a header row
+    with_lines = run.filter(F.col("record_level") != "LINE").join(published, "event_id", "left_semi").select(
         *RECORD_COLS, F.lit("P").alias("new_status"))
     # a rejected event counts the attempt on the event as well as on its header
     rejected_attempts = F.when(F.col("record_level") == "EVENT", F.coalesce(F.col("attempts"), F.lit(0)) + 1) \
         .otherwise(F.col("attempts")).cast("int")
+    sent_lines = interface.filter(F.col("level") == "LINE").select(
+        "event_id", F.col("level").alias("record_level"), "record_id", "new_status")
     run_decisions = (rejected.select(*RECORD_COLS, "new_status", rejected_attempts.alias("attempts"))
                      .withColumn("priority", F.lit(3))
-                     .unionByName(interface.select("event_id", F.col("level").alias("record_level"), "record_id",
-                                                   "new_status").unionByName(ev_published)
+                     .unionByName(sent_lines.unionByName(with_lines)
                                   .withColumn("attempts", F.lit(None).cast("int")).withColumn("priority", F.lit(4))))
     next_state = apply_statuses(screened, run_decisions)
     corrections = (ok_lines.filter((F.col("txn_type_norm") == "CORRECT") & (F.col("quantity") < 0))
-                   .join(published, "event_id", "left_semi")
-                   .select("distribution_id", F.col("record_id").alias("txn_id"),
-                           F.abs("quantity").cast("double").alias("need")))
-    allocations = allocate(corrections, delivery_history(po_shipments))
+                   .join(published, "event_id", "left_semi"))
+    postings = checkpointed(post_corrections(corrections, po_shipments, posted))
     audit = receipt_audit(headers, lines)
-    return {"next_state": next_state, "interface": interface, "allocations": allocations, "audit": audit,
+    if import_errors is not None:
+        next_state = checkpointed(next_state)
+        settled = settle_receipts(next_state, import_errors, postings, reset_since)
+        audit = audit.unionByName(import_audit(next_state, settled))
+        next_state = settled
+    return {"next_state": next_state, "interface": interface, "postings": postings, "audit": audit,
             "headers": headers, "lines": lines, "rejected": rejected, "selected": selected}
 
 
+def settle_receipts(state: DataFrame, import_errors: DataFrame, postings: DataFrame | None = None,
+                    reset_since: dt.datetime = DEFAULT_RESET_SINCE) -> DataFrame:
+    """Apply the receiving processor's errors, and those of corrections that found too little
+    delivered, to the published records; then let exhausted attempt counters start again."""
+    cols = [*RECORD_COLS, "message"]
+    errors = import_errors.select(*cols)
+    if postings is not None:
+        errors = errors.unionByName(postings.filter(F.col("target_type") == "SHORT").select(
+            "event_id", F.lit("LINE").alias("record_level"), "record_id",
+            F.lit("Correction exceeds what is left of its deliveries").alias("message")))
+    settled = checkpointed(apply_import_results(state, errors))
+    resets = reset_attempts(settled, reset_since).withColumn("new_status", F.lit(None).cast("string"))
+    return apply_statuses(settled, resets)
+
+
 def apply_import_results(state: DataFrame, import_errors: DataFrame) -> DataFrame:
     """Settle published (P) events from the receiving processor's errors.
 
@@ -856,23 +943,32 @@ def import_audit(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def run_retry_cycles(feed: DataFrame, po_shipments: DataFrame, code_lookups: DataFrame, orgs: DataFrame,
-                     org_items: DataFrame, org_periods: DataFrame, item_costs: DataFrame, import_errors_of,
-                     max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Repeat retry runs (mode B) and their import settlement until no event is
-    selectable. ``import_errors_of(state)`` returns the processor's errors for
-    the published records of ``state``. Each failed cycle raises attempts, so
-    at most ``max_attempts`` + 1 cycles run; each cycle's state is checkpointed.
-
-    Returns the final status and attempts of every event.
+                     org_items: DataFrame, org_periods: DataFrame, item_costs: DataFrame, import_errors: DataFrame,
+                     item_categories: DataFrame | None = None, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Repeat retry runs (mode B), each with its settlement, until no event is selectable.
+
+    Each failed cycle raises attempts, so at most ``max_attempts`` + 1 cycles run. Only the
+    events that a cycle can select go into the next one. Returns the final status and
+    attempts of every event.
     """
-    state = checkpointed(feed)
+    def outcome(state: DataFrame) -> DataFrame:
+        return level(state, "EVENT").groupBy("event_id").agg(
+            F.max("status").alias("status"), F.max("attempts").alias("attempts"))
+
+    final, state, posted = [], feed, None
     for cycle in range(max_attempts + 1):
-        if select_receipts(state, "B", max_attempts).limit(1).count() == 0:
-            break
-        # duplicates are screened once; later cycles only retry what is left
+        # duplicates are screened once, against all events; later cycles only retry what is left
         res = run_receipt_interface(state, po_shipments, code_lookups, orgs, org_items, org_periods, item_costs,
-                                    mode="B", max_attempts=max_attempts, dedupe=cycle == 0)
-        published = res["next_state"]
-        state = checkpointed(apply_import_results(published, import_errors_of(published)))
-    return level(state, "EVENT").groupBy("event_id").agg(
-        F.max("status").alias("status"), F.max("attempts").alias("attempts"))
+                                    mode="B", max_attempts=max_attempts, dedupe=cycle == 0, posted=posted,
+                                    item_categories=item_categories, import_errors=import_errors)
+        state = checkpointed(res["next_state"])
+        sent = checkpointed(res["postings"])
+        posted = sent if posted is None else posted.unionByName(sent)
+        retried = select_receipts(state, "B", max_attempts).select("event_id")
+        final.append(outcome(state.join(retried, "event_id", "left_anti")))
+        state = state.join(retried, "event_id", "left_semi")
+        if state.isEmpty():
+            break
+    else:
+        final.append(outcome(state))
+    return reduce(DataFrame.unionByName, final)

@@ -553,10 +553,30 @@ def operation_create(spark: SparkSession, base: str) -> DataFrame:
         F.when(F.col("valid"), F.col("role")).alias("role"))
 
 
-def _receipt_run(spark: SparkSession, base: str, mode: str) -> dict[str, DataFrame]:
+def whole_receipt_feed(t: Tables) -> DataFrame:
+    """Receipts of both sources: the legacy receiving feed and the docks of the latest month."""
+    return t.receipt_feed.unionByName(t.dock_receipts)
+
+
+def _receipt_run(spark: SparkSession, base: str, mode: str, event_id: int | None = None) -> dict[str, DataFrame]:
     t = Tables(spark, base)
-    return receiving.run_receipt_interface(t.receipt_feed, t.po_shipments, t.code_lookups, t.orgs, t.org_items,
-                                           t.org_periods, t.item_costs, mode=mode)
+    return receiving.run_receipt_interface(
+        whole_receipt_feed(t), t.po_shipments, t.code_lookups, t.orgs, t.org_items, t.org_periods, t.item_costs,
+        mode=mode, event_id=event_id, item_categories=t.item_categories, import_errors=t.receipt_import_errors)
+
+
+def _receipt_results(run: dict[str, DataFrame]) -> DataFrame:
+    """Every record of the run's events with its next status, and what was sent to the receiving interface."""
+    sent = run["interface"].select(
+        F.col("event_id").alias("__event"), F.col("level").alias("__level"), F.col("record_id").alias("__record"),
+        F.col("txn_type").alias("sent_type"), F.col("quantity").alias("sent_quantity"), "interface_id",
+        "header_interface_id")
+    records = run["next_state"].join(run["selected"], "event_id", "left_semi")
+    same = ((F.col("event_id") == F.col("__event")) & (F.col("record_level") == F.col("__level"))
+            & F.col("record_id").eqNullSafe(F.col("__record")))
+    return records.join(sent, same, "left").select(
+        "event_id", "record_level", "record_id", "status", "attempts", "sent_type", "sent_quantity", "interface_id",
+        "header_interface_id")
 
 
 def receipt_line_validation(spark: SparkSession, base: str) -> DataFrame:
@@ -571,13 +591,35 @@ def receipt_line_validation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def receipt_interface_run(spark: SparkSession, base: str) -> DataFrame:
-    """Interface rows of a run over new receipts."""
-    return _receipt_run(spark, base, "U")["interface"]
+    """Run new receipts and settle them: next statuses of their records, and the interface rows sent."""
+    return _receipt_results(_receipt_run(spark, base, "U"))
+
+
+def receipt_interface_retry(spark: SparkSession, base: str, event_id: int | None = None) -> DataFrame:
+    """The same for receipts in error below the attempt limit, or for one event."""
+    return _receipt_results(_receipt_run(spark, base, "B", event_id))
 
 
-def receipt_interface_retry(spark: SparkSession, base: str) -> DataFrame:
-    """Interface rows of a run over retryable receipts in error."""
-    return _receipt_run(spark, base, "B")["interface"]
+def import_result_apply(spark: SparkSession, base: str) -> DataFrame:
+    """Records of published events, settled by the receiving processor's errors."""
+    t = Tables(spark, base)
+    feed = whole_receipt_feed(t)
+    published = feed.filter(F.col("status") == "P").select("event_id").distinct()
+    return (receiving.apply_import_results(feed, t.receipt_import_errors).join(published, "event_id", "left_semi")
+            .select("event_id", "record_level", "record_id", "status", "attempts"))
+
+
+def receipt_import_settlement(spark: SparkSession, base: str) -> DataFrame:
+    """Import audit of a receiving run: published headers and lines that were imported or failed."""
+    return _receipt_run(spark, base, "U")["audit"].filter(F.col("phase") == "IMPORT")
+
+
+def receipt_retry_cycles(spark: SparkSession, base: str) -> DataFrame:
+    """Final status and attempts of every event once no receipt can be retried any more."""
+    t = Tables(spark, base)
+    return receiving.run_retry_cycles(
+        whole_receipt_feed(t), t.po_shipments, t.code_lookups, t.orgs, t.org_items, t.org_periods, t.item_costs,
+        t.receipt_import_errors, t.item_categories)
 
 
 # ---- incremental runs ----------------------------------------------------

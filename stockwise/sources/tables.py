@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "orgs", "org_periods", "code_lookups", "txn_types", "org_items", "item_costs",
     "movement_stage", "movements", "cost_lines", "feed_lines", "receipt_feed", "po_shipments",
+    "dock_receipts", "receipt_import_errors", "item_categories",
 )
 
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
 
