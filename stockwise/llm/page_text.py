@@ -2,18 +2,22 @@
 
 Every page is cut into blocks of text and the element subtrees around them. Elements
 whose tag, class or id marks them as menu, advert, notice, form, comments and the like
-are dropped at once. The other subtrees are hashed and counted for each host: one that
+are dropped, unless they hold most of the page's text. The other subtrees are hashed and counted for each host: one that
 recurs on a large share of a host's pages belongs to the site's template, and its blocks
 go too. Pages with the same content count once, so republished articles don't
 look like templates.
 
-If a page marks its article, only that is taken. Missing and empty pages, and pages
+The share matters, not a number of pages: articles quote the same passages on thousands
+of pages of a large host, and those are main text.
+
+If a page marks its article, only that is taken. Repeated pages are read alike. Missing and empty pages, and pages
 with nothing but templates, give an empty text. Broken markup is read as far as it goes.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -30,84 +34,112 @@ BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody "
     "td tfoot th thead tr ul".split())
 
-#: Elements that never hold main text.
-DROPPED = frozenset(
-    "aside button canvas datalist dialog footer form head iframe input menu nav noscript object script select "
-    "style svg template textarea title".split())
+#: Elements whose text is never shown as such.
+HIDDEN = frozenset(
+    "button canvas datalist dialog head iframe input noscript object script select style svg template textarea "
+    "title".split())
+
+#: Elements around the main text.
+AROUND = frozenset("aside form menu nav".split())
 
-#: Words in a class, id or role that mark parts around the main text.
+#: Words in a class, id or role that mark what follows the main text, however long it is.
+AFTER = frozenset("comment comments contentinfo disqus footer replies respond".split())
+
+#: Words in a class, id or role that mark other parts around the main text.
 MARKS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "notices overlay popup promo promoted related replies respond search share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split())
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary consent cookie "
+    "cookies gdpr masthead menu modal nav navbar navigation newsletter notice notices overlay popup promo "
+    "promoted related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+
+#: ``no-sidebar`` and ``has-comments`` tell of the page, not of what stands in the element.
+ABOUT_PAGE = re.compile(r"\b(no|has|with|without)[-_]\S*")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SPACE = re.compile(r"\s+")
 
+#: Characters around articles, for each one in them and besides, from which on they are but teasers.
+TEASER_TIMES, TEASER_LEAST = 3, 200
+
 
 class PageReader(HTMLParser):
-    """Collects ``blocks``, whether each is in an article, and ``subtrees`` (hash, first block, end block)."""
+    """Collects ``blocks`` of text and, as ranges of blocks, ``subtrees`` (hash, first, end), ``articles`` and
+    ``around``: elements marked as standing around the main text, with whether they follow it."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks, self.in_article, self.subtrees = [], [], []
-        self.pieces, self.open, self.dropping, self.articles = [], [], 0, 0
+        self.blocks, self.linked, self.subtrees, self.articles, self.around = [], [], [], [], []
+        self.pieces, self.open, self.hiding, self.inside = [], [], 0, Counter()
+        self.link_chars = 0
 
     def end_block(self):
         text = SPACE.sub(" ", "".join(self.pieces)).strip()
         self.pieces.clear()
         if text:
             self.blocks.append(text)
-            self.in_article.append(self.articles > 0)
-
-    def marked(self, tag: str, attributes: list) -> bool:
-        if tag in DROPPED or tag == "header" and not self.articles:
-            return True
+            self.linked.append(self.link_chars >= len(text))
+        self.link_chars = 0
+
+    def mark(self, tag: str, attributes: list) -> str | None:
+        """``hidden``, ``after``, ``around`` or None."""
+        if tag in HIDDEN:
+            return "hidden"
+        if tag == "footer":
+            return "after"
+        if tag in AROUND or tag == "header" and not (self.inside["article"] or self.inside["main"]):
+            return "around"
         if tag in ("html", "body", "article", "main"):
-            return False
+            return None
         names = " ".join(v for k, v in attributes if k in ("class", "id", "role") and v).lower()
-        return bool(names) and not MARKS.isdisjoint(re.split(r"[\s_:-]+", names))
+        words = set(re.split(r"[\s_:-]+", ABOUT_PAGE.sub("", names))) if names else ()
+        return "after" if not AFTER.isdisjoint(words) else "around" if not MARKS.isdisjoint(words) else None
 
     def handle_starttag(self, tag: str, attributes: list):
         if tag == "br":
             self.pieces.append(" ")
         if tag in VOID and tag != "hr":
             return
-        drop = self.marked(tag, attributes)
-        if tag in BLOCKS or drop:
+        mark = self.mark(tag, attributes)
+        if tag in BLOCKS or mark:
             self.end_block()
             if tag == "p" and self.open and self.open[-1][0] == "p":  # a paragraph ends the one before
                 self.close_last()
-            if tag in ("article", "main") and self.dropping and not self.articles:
+            if tag in ("article", "main") and not (self.inside["article"] or self.inside["main"]):
                 # an element around it was never closed: the article is no part of a menu
-                self.open = [(name, False, first) for name, _, first in self.open]
-                self.dropping = 0
-            if tag not in VOID:
-                self.open.append((tag, drop, len(self.blocks)))
-                self.dropping += drop
-                self.articles += tag in ("article", "main")
+                self.open = [(name, None, first) for name, _, first in self.open]
+                self.hiding = 0
+        if tag not in VOID and (tag in BLOCKS or mark or tag == "a"):
+            self.open.append((tag, mark, len(self.blocks)))
+            self.hiding += mark == "hidden"
+            self.inside[tag] += 1
 
     def handle_endtag(self, tag: str):
-        if any(name == tag for name, _, _ in self.open):
-            self.end_block()
+        if self.inside[tag]:
+            if tag != "a" or self.open[-1][0] != "a":
+                self.end_block()
             while self.close_last() != tag:
                 pass
         elif tag in BLOCKS:
             self.end_block()
 
     def close_last(self) -> str:
-        tag, drop, first = self.open.pop()
-        self.dropping -= drop
-        self.articles -= tag in ("article", "main")
-        if len(self.blocks) > first and tag not in ("html", "body", "article", "main"):
+        tag, mark, first = self.open.pop()
+        self.hiding -= mark == "hidden"
+        self.inside[tag] -= 1
+        end = len(self.blocks)
+        if end > first and tag in ("article", "main"):
+            self.articles.append((first, end))
+        elif end > first and mark:
+            self.around.append((first, end, mark == "after"))
+        elif end > first and tag not in ("html", "body", "a"):
             content = "\0".join([tag, *self.blocks[first:]]).encode("utf-8", "replace")
-            self.subtrees.append((xxhash.xxh3_64_intdigest(content) - (1 << 63), first, len(self.blocks)))
+            self.subtrees.append((xxhash.xxh3_64_intdigest(content) - (1 << 63), first, end))
         return tag
 
     def handle_data(self, data: str):
-        if not self.dropping:
+        if not self.hiding:
             self.pieces.append(data)
+            if self.inside["a"]:
+                self.link_chars += len(data.strip())
 
     def finish(self):
         self.close()
@@ -115,20 +147,41 @@ class PageReader(HTMLParser):
         while self.open:
             self.close_last()
 
+    def main_blocks(self) -> list[bool]:
+        """Which blocks may be main text.
+
+        An element that is marked as standing around it goes, unless it holds most of the
+        text that is left: then it was never closed, or it wraps the page, and only its
+        links go. Articles count alone, unless they hold just a small part of that text:
+        then they are teasers and go too.
+        """
+        sizes = list(map(len, self.blocks))
+        kept = [True] * len(sizes)
+        total = lambda places: sum(sizes[i] for i in places if kept[i])
+        for first, end, after in sorted(self.around, key=lambda a: (not a[2], a[0], -a[1])):
+            wraps = not after and 2 * total(range(first, end)) > total(range(len(sizes)))
+            for i in range(first, end):
+                kept[i] &= wraps and not self.linked[i]
+        inside = {i for first, end in self.articles for i in range(first, end)}
+        if not total(inside):
+            return kept
+        outside = total(range(len(sizes))) - total(inside)
+        marked = outside <= TEASER_TIMES * total(inside) + TEASER_LEAST
+        return [k and (i in inside) == marked for i, k in enumerate(kept)]
+
 
 def read_page(html: str | None) -> tuple[list[str], list[tuple[int, int, int]]]:
-    """Blocks of a page and its subtrees; only the article's where the page marks one."""
+    """Blocks of a page that may be main text, and the subtrees among them."""
     if not html:
         return [], []
     reader = PageReader()
     reader.feed(html)
     reader.finish()
-    if not any(reader.in_article):
-        return reader.blocks, reader.subtrees
+    kept = reader.main_blocks()
     place = [0]
-    for inside in reader.in_article:
-        place.append(place[-1] + inside)
-    blocks = [b for b, inside in zip(reader.blocks, reader.in_article, strict=True) if inside]
+    for k in kept:
+        place.append(place[-1] + k)
+    blocks = [b for b, k in zip(reader.blocks, kept, strict=True) if k]
     return blocks, [(h, place[a], place[b]) for h, a, b in reader.subtrees if place[b] - place[a] == b - a]
 
 

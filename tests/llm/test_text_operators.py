@@ -279,3 +279,22 @@ def test_near_duplicates_that_differ_in_repeats_only(spark):
     documents = spark.createDataFrame(rows, DOCUMENTS)
     classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents).collect()}
     assert classes == {i: i - i % 2 for i in range(120)}
+
+
+STORY = "<h2>Day</h2><p>" + "The long story of the day goes on &amp; on. " * 12 + "</p><p>It ends here.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='no-sidebar'>%s</div>", "<div id='content-sidebar-wrap'>%s</div>", "<div class='post has-related'>%s</div>",
+    "<form action='x'>%s<input value='y'></form>", "<nav><ul><li><a href='/'>Home</a></li><li><a>News</a></li></ul>%s",
+    "%s<article><h3>Teaser</h3><p>Read more</p></article>", "<div id='sidebar'><p>Links</p></div>%s",
+    "<article>%s</article><div class='comments'><p>" + "What a comment. " * 90 + "</p></div>",
+    "%s<div id='comments'>" + "<p>Nice words.</p>" * 200 + "</div>", "%s<footer>" + "All rights. " * 100 + "</footer>",
+])
+def test_marks_do_not_take_the_story_away(page):
+    blocks, _ = page_text.read_page("<html><body>" + page % STORY + "</body></html>")
+    assert blocks == ["Day", ("The long story of the day goes on & on. " * 12).strip(), "It ends here."]
+
+
+def test_no_pages_give_no_texts(spark):
+    assert page_text.main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
