@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from stockwise import config
 from stockwise.operators import accounting, costing, inventory, receiving, resolve, routing
-from stockwise.plans import reports, valuation
+from stockwise.plans import balances, reports, valuation
 from stockwise.sources import extracts, feeds
 
 # Period id containing the default run date (period ids are shared by all orgs).
@@ -95,6 +95,10 @@ select a.txn_id, a.org_id, a.batch_id, f.product_form, s.material_account_id as
        b.material_account_id as absorption_account_id, a.labor, a.overhead, a.yield_loss, a.total
 from a left join f on f.txn_id = a.txn_id left join s on s.txn_id = a.txn_id left join b on b.txn_id = a.txn_id
 """,
+        "stock_rollforward": balances.STOCK_ROLLFORWARD_SQL,
+        "open_wip_balance": balances.OPEN_WIP_BALANCE_SQL,
+        "received_not_invoiced": balances.RECEIVED_NOT_INVOICED_SQL,
+        "legacy_posting_reconciliation": balances.LEGACY_POSTING_RECONCILIATION_SQL,
         "cost_feed_stream": "select file_name, line_no, model, item_number, organization_code, material_cost, "
                             "parse_ok from (" + feeds.cost_feed_parse_sql() + ")",
     }

@@ -14,10 +14,11 @@ from stockwise import config
 import os
 
 from stockwise.operators import accounting, costing, inventory, receiving, resolve, routing
-from stockwise.plans import reports, valuation
+from stockwise.plans import balances, cost_loads, movement_loads, reports, valuation
 from stockwise.session import new_run_dir
 from stockwise.streaming import incremental
 from stockwise.sources import extracts, feeds, snapshots
+from stockwise.sources.lasting import LastingTables
 from stockwise.sources.tables import Tables
 
 
@@ -722,3 +723,63 @@ def receipt_error_detail(spark: SparkSession, base: str) -> DataFrame:
         "event_id", "record_level", "record_id", "receipt_num", "original_receipt_num",
         F.explode("errors").alias("error"))
     return h.unionByName(ln)
+
+
+# ---- balances ------------------------------------------------------------
+
+def stock_rollforward(spark: SparkSession, base: str) -> DataFrame:
+    """Opening, received, issued and closing stock per org, item and month."""
+    t = Tables(spark, base)
+    return balances.stock_rollforward(t.movements, t.orgs, t.org_periods, t.item_costs)
+
+
+def open_wip_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Value and age of unfinished batches."""
+    t = Tables(spark, base)
+    return balances.open_wip_balance(t.movements, t.cost_lines, t.txn_types, t.item_costs, t.orgs, t.org_periods)
+
+
+def received_not_invoiced(spark: SparkSession, base: str) -> DataFrame:
+    """Goods received but not invoiced, and the reverse, per purchase order distribution."""
+    return balances.received_not_invoiced(Tables(spark, base).po_shipments)
+
+
+def legacy_posting_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Processed legacy movements against posted ones per org, item and month."""
+    t = Tables(spark, base)
+    return balances.legacy_posting_reconciliation(t.movement_stage, t.movements, t.code_lookups, t.orgs, t.org_items,
+                                                  t.txn_types)
+
+
+# ---- lasting tables ------------------------------------------------------
+# Each takes the folder of its lasting tables, which the next call continues; without
+# one it starts anew in a folder of its own.
+
+def daily_cost_conversion(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Final costs of all cost files, merged by load date, with their load history."""
+    t = Tables(spark, base)
+    return cost_loads.load_costs(spark, state or new_run_dir(spark, "costs"), t.feed_lines, t.orgs, t.org_items,
+                                 t.org_periods)
+
+
+def daily_movement_posting(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Control totals of every day after posting all legacy movements day by day."""
+    t = Tables(spark, base)
+    return movement_loads.post_days(spark, state or new_run_dir(spark, "movements"), t.movement_stage, _dims(t))
+
+
+def receipt_correction_posting(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Deliveries and receipts that the feed's corrections reverse, and what they find too little of.
+
+    Postings last: a later run neither posts a correction again nor draws on what
+    earlier corrections took.
+    """
+    t = Tables(spark, base)
+    store = LastingTables(spark, state or new_run_dir(spark, "corrections"))
+    schema = "event_id bigint, record_id bigint, target_txn_id bigint, target_type string, amount decimal(38,4)"
+    new = receiving.run_receipt_interface(
+        whole_receipt_feed(t), t.po_shipments, t.code_lookups, t.orgs, t.org_items, t.org_periods, t.item_costs,
+        item_categories=t.item_categories, posted=store.read("postings", schema))["postings"]
+    if not new.isEmpty():
+        store.commit({"postings": {f"{store.version + 1:012d}": new}})
+    return store.read("postings", schema)

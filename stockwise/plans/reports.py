@@ -146,6 +146,20 @@ where ((l.costing_model = 'PROCESS' and l.valuation_type = 'STD' and l.line_type
 # Batch completions
 
 
+def with_lower_level_cost(m: DataFrame, item_costs: DataFrame, org_periods: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Adds ``is_process`` and ``unit_cost``: what the item's inputs cost in its org, in process
+    orgs in the period of the movement. NULL where no such cost is known."""
+    m = m.join(orgs.select("org_id", "is_process"), "org_id", "left")
+    m = with_period(m, org_periods, "txn_ts", prefix="__p_")
+    proc = process_unit_cost(item_costs, level=1).select(
+        "item_id", "org_id", F.col("period_id").alias("__p_period_id"), F.col("unit_cost").alias("__pc"))
+    disc = discrete_unit_cost(item_costs, level=2).select("item_id", "org_id", F.col("unit_cost").alias("__dc"))
+    m = m.join(proc, ["item_id", "org_id", "__p_period_id"], "left").join(disc, ["item_id", "org_id"], "left")
+    unit_cost = F.when(F.col("is_process"), F.col("__pc")).when(~F.col("is_process"), F.col("__dc"))
+    return m.withColumn("unit_cost", unit_cost.cast("decimal(38,8)")).drop(
+        "__pc", "__dc", *[c for c in m.columns if c.startswith("__p_")])
+
+
 def latest_batch_completions(movements: DataFrame, txn_types: DataFrame, item_costs: DataFrame,
                              org_periods: DataFrame, orgs: DataFrame) -> DataFrame:
     """Completions at the latest update per item, batch and lot, summed per
@@ -154,16 +168,9 @@ def latest_batch_completions(movements: DataFrame, txn_types: DataFrame, item_co
         (F.col("accounting_class") == BATCH_COMP) & F.col("lot_number").isNotNull() & F.col("batch_id").isNotNull())
     latest = m.groupBy("item_id", "batch_id", "lot_number").agg(F.max("last_update_date").alias("__latest"))
     m = m.join(latest, ["item_id", "batch_id", "lot_number"]).filter(F.col("last_update_date") == F.col("__latest"))
-    m = m.join(orgs.select("org_id", "is_process"), "org_id", "left")
-    m = with_period(m, org_periods, "txn_ts", prefix="__p_")
-    proc = process_unit_cost(item_costs, level=1).select(
-        "item_id", "org_id", F.col("period_id").alias("__p_period_id"), F.col("unit_cost").alias("__pc"))
-    disc = discrete_unit_cost(item_costs, level=2).select("item_id", "org_id", F.col("unit_cost").alias("__dc"))
-    m = m.join(proc, ["item_id", "org_id", "__p_period_id"], "left").join(disc, ["item_id", "org_id"], "left")
-    unit_cost = F.when(F.col("is_process"), F.col("__pc")).when(~F.col("is_process"), F.col("__dc"))
+    m = with_lower_level_cost(m, item_costs, org_periods, orgs)
     return (m.groupBy("org_id", F.to_date("txn_ts").alias("txn_date"), "type_id", "batch_id", "item_id", "uom",
-                      unit_cost.cast("decimal(38,8)").alias("unit_cost"),
-                      F.trim("batch_complete").alias("batch_complete"))
+                      "unit_cost", F.trim("batch_complete").alias("batch_complete"))
             .agg(F.sum("quantity").cast("decimal(38,4)").alias("yield_qty"),
                  F.sum("batch_size").cast("decimal(38,4)").alias("theoretical_qty")))
 

@@ -52,14 +52,28 @@ class LastingTables:
         paths = [os.path.join(self.root, folders[p]) for p in (self.parts(table) if parts is None else parts)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def commit(self, changes: dict[str, dict[str, DataFrame | None]]) -> int:
-        """Write the given parts of each table, drop those given as None, and publish the new version."""
+    def written(self, table: str, rows: DataFrame, part: str) -> dict[str, str]:
+        """Write rows that make up several parts at once; returns the folder of each value of ``part``.
+
+        They belong to no version until they are committed, to one table or to several.
+        """
+        folder = os.path.join(table, uuid.uuid4().hex)
+        path = os.path.join(self.root, folder)
+        rows.withColumn("part", rows[part].cast("string")).write.partitionBy("part").parquet(path)
+        names = [f.getPath().getName() for f in self._files.listStatus(self._path(path))]
+        return {n.removeprefix("part="): os.path.join(folder, n) for n in names if n.startswith("part=")}
+
+    def commit(self, changes: dict[str, dict[str, DataFrame | str | None]]) -> int:
+        """Write the given parts of each table, or take them from folders ``written`` before,
+        drop those given as None, and publish the new version."""
         tables = {name: dict(parts) for name, parts in self.tables.items()}
         for name, parts in changes.items():
             kept = tables.setdefault(name, {})
             for part, rows in parts.items():
                 kept.pop(part, None)
-                if rows is not None:
+                if isinstance(rows, str):
+                    kept[part] = rows
+                elif rows is not None:
                     kept[part] = os.path.join(name, uuid.uuid4().hex)
                     rows.write.parquet(os.path.join(self.root, kept[part]))
         self._publish(json.dumps(tables, sort_keys=True))

@@ -6,6 +6,11 @@ stream checkpoint, so a restarted stream neither skips nor repeats input
 files. Every write is keyed by the micro-batch id and overwrites only that
 batch's folder, so a batch replayed after a failure leaves one copy.
 
+What has been seen before is known from Spark's own stream state, keyed by movement,
+file line or receipt event, so no batch reads the input of earlier ones again. What a
+batch must know of earlier results lies in folders by key, of which it reads those of
+its own keys.
+
 ``trigger(availableNow=True)`` processes everything present and stops, which
 suits scheduled runs; drop it to run continuously.
 """
@@ -15,10 +20,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from stockwise.operators import inventory, receiving
+from stockwise.session import checkpointed
 from stockwise.sources import feeds
 
 
@@ -56,6 +63,33 @@ def read_batches(spark: SparkSession, root: str, schema=None, before: int | None
     return df.drop("batch")
 
 
+BUCKETS = 256
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def write_keyed(df: DataFrame, key: str, root: str, batch_id: int) -> None:
+    """Write what later batches look up by ``key``; a replayed batch replaces its own rows."""
+    rows = df.withColumns({"bucket": _bucket(key), "batch": F.lit(batch_id)})
+    (rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "batch").parquet(root))
+
+
+def read_keyed(keys: DataFrame, key: str, root: str, batch_id: int, schema) -> DataFrame:
+    """Rows that earlier batches wrote for the given keys, from the folders of these keys only."""
+    spark = keys.sparkSession
+    buckets = [r[0] for r in keys.select(_bucket(key)).distinct().collect()]  # BUCKETS rows at most
+    paths = [path for b in buckets if _exists(spark, path := os.path.join(root, f"bucket={b}"))]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    with_batch = StructType([*schema, StructField("batch", IntegerType())])
+    rows = spark.read.schema(with_batch).option("basePath", root).parquet(*paths)
+    return rows.filter(F.col("batch") < batch_id).join(keys.select(key).distinct(), key, "left_semi").select(
+        *schema.names)
+
+
 def _file_system(spark: SparkSession, path: str):
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -72,9 +106,9 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def run_incremental(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-                    available_now: bool = True):
+                    available_now: bool = True, mode: str = "append"):
     """Apply ``process(batch, batch_id)`` to every micro-batch; returns the query."""
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(process).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -97,12 +131,7 @@ def movement_interface_stream(spark: SparkSession, stage_stream: DataFrame, dims
     """
     status_root = os.path.join(out_root, "stage_status")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["source_header_id"])
-        seen = read_batches(spark, status_root, before=batch_id)
-        if seen is not None:
-            # a movement delivered again in a later file is not posted twice
-            rows = rows.join(seen.select("source_header_id"), "source_header_id", "left_anti")
+    def process(rows: DataFrame, batch_id: int) -> None:
         res = inventory.run_inventory_interface(
             rows, dims["code_lookups"], dims["orgs"], dims["org_items"], dims["txn_types"], dims["item_costs"],
             dims["org_periods"], reprocess=reprocess, request_id=batch_id)
@@ -111,7 +140,8 @@ def movement_interface_stream(spark: SparkSession, stage_stream: DataFrame, dims
         write_batch(res["next_stage"].select("source_header_id", "status_flag", "error_description"),
                     status_root, batch_id)
 
-    run_incremental(stage_stream, process, os.path.join(out_root, "_checkpoint"))
+    # a movement delivered again in a later file is not posted twice
+    run_incremental(stage_stream.dropDuplicates(["source_header_id"]), process, os.path.join(out_root, "_checkpoint"))
     postings = read_batches(spark, os.path.join(out_root, "postings"))
     if postings is None:  # nothing has arrived yet
         process_none = spark.createDataFrame([], stage_stream.schema)
@@ -133,52 +163,73 @@ def complete_events(records: DataFrame) -> DataFrame:
     return records.join(done.select("event_id"), "event_id", "left_semi")
 
 
+def records_to_run(events: DataFrame) -> DataFrame:
+    """Records that changed events bring to a run, with ``new``: whether they are settled by it.
+
+    ``events`` hold an event's ``records`` so far, each with the time of the batch that
+    brought it. An event runs when it becomes complete. Records that arrive later run on
+    their own, together with the event and its headers, which are not settled again.
+    """
+    seen = events.select("event_id", F.inline("records"))
+    columns = [c for c in seen.columns if c != "arrived"]
+    seen = seen.groupBy(*columns).agg(F.min("arrived").alias("arrived"), F.max("arrived").alias("last"))
+    first = lambda level: F.min(F.when(F.col("record_level") == level, F.col("arrived")))
+    times = seen.groupBy(F.col("event_id").alias("of_event")).agg(
+        F.max("last").alias("now"), first("EVENT").alias("event"), first("HEADER").alias("header"), first("LINE").alias("line"))
+    times = times.filter("event is not null and header is not null and line is not null").withColumn(
+        "complete", F.greatest("event", "header", "line"))
+    new = (F.col("arrived") == F.col("now")) | (F.col("complete") == F.col("now"))
+    found = (seen.join(times, F.col("event_id") == F.col("of_event")).withColumn("new", new)
+             .withColumn("any_new", F.max("new").over(Window.partitionBy("event_id"))))
+    return found.filter(F.col("any_new") & (F.col("new") | (F.col("record_level") != "LINE"))).select(*columns, "new")
+
+
 def receipt_interface_stream(spark: SparkSession, feed_stream: DataFrame, dims: dict[str, DataFrame],
                              out_root: str) -> DataFrame:
     """Run the receiving interface over receipt events once they are complete.
 
-    Records of incomplete events are held in a state folder until their other
-    records arrive. Settled records are kept as history, which the duplicate
-    screening of later batches reads (a late copy of an imported receipt is
-    still recognised, so no watermark is used). Returns the settled statuses.
+    Spark's stream state holds the records of each event, so an event waits for its
+    missing records, and a line that arrives after its event has run is still settled.
+    A record that is delivered again isn't. The keys of settled receipts are kept by
+    receipt number; a copy under a new event is recognised however late it comes, so
+    no watermark is used. Returns the settled statuses.
     """
-    held_root = os.path.join(out_root, "held")
-    hist_root = os.path.join(out_root, "history")
+    settled_root, keys_root = os.path.join(out_root, "settled"), os.path.join(out_root, "receipts")
     schema = feed_stream.schema
+    key_schema = StructType([schema[c] for c in ("event_id", "record_level", "record_id", "status", *receiving.KEY)])
+    arriving = feed_stream.withColumn("arrived", F.current_timestamp())  # the same for all records of a batch
+    records = F.struct(*[c for c in arriving.columns if c != "event_id"])
+    events = arriving.groupBy("event_id").agg(F.collect_set(records).alias("records"))
+
+    def with_receipt(rows: DataFrame, feed: DataFrame) -> DataFrame:
+        """Each record with the receipt number of its event's header."""
+        numbers = receiving.level(feed, "HEADER").groupBy("event_id").agg(F.min("receipt_num").alias("of_receipt"))
+        return rows.join(numbers, "event_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prev_held = _latest_batch(spark, held_root, batch_id, schema)
-        records = batch if prev_held is None else batch.unionByName(prev_held)
-        records = records.distinct()
-        ready = complete_events(records)
-        waiting = records.join(ready.select("event_id").distinct(), "event_id", "left_anti")
-        history = read_batches(spark, hist_root, schema, before=batch_id)
-        if history is not None:
-            # an event delivered again is not run again, and what was published counts as
-            # imported when a copy arrives under a new event
-            ready = ready.join(history.select("event_id").distinct(), "event_id", "left_anti")
-            history = history.withColumn("status", F.when(F.col("status") == "P", "I").otherwise(F.col("status")))
-        res = receiving.run_receipt_interface(ready, dims["po_shipments"], dims["code_lookups"], dims["orgs"],
+        ready = checkpointed(records_to_run(batch).select(*schema.names, "new"))
+        feed = ready.select(*schema.names)
+        by_receipt = StructType([*key_schema, StructField("of_receipt", StringType())])
+        history = read_keyed(with_receipt(feed, feed), "of_receipt", keys_root, batch_id, by_receipt)
+        # what was published counts as imported when a copy arrives under a new event
+        history = history.withColumn("status", F.when(F.col("status") == "P", "I").otherwise(F.col("status")))
+        res = receiving.run_receipt_interface(feed, dims["po_shipments"], dims["code_lookups"], dims["orgs"],
                                               dims["org_items"], dims["org_periods"], dims["item_costs"], mode="U",
                                               history=history)
-        settled = res["next_state"]
-        write_batch(settled, hist_root, batch_id)
+        key = ["event_id", "record_level", F.coalesce("record_id", F.lit(-1)).alias("record")]
+        new = ready.filter("new").select(*key).distinct()
+        settled = checkpointed(res["next_state"].withColumn("record", F.coalesce("record_id", F.lit(-1)))
+                               .join(new, ["event_id", "record_level", "record"], "left_semi").drop("record"))
+        write_batch(settled.select(*schema.names), settled_root, batch_id)
         write_batch(res["interface"], os.path.join(out_root, "interface"), batch_id)
-        write_batch(waiting, held_root, batch_id)
+        write_keyed(with_receipt(settled, feed).select(*by_receipt.names).filter("record_level <> 'EVENT'"),
+                    "of_receipt", keys_root, batch_id)
 
-    run_incremental(feed_stream, process, os.path.join(out_root, "_checkpoint"))
-    settled = read_batches(spark, hist_root, schema)
+    run_incremental(events, process, os.path.join(out_root, "_checkpoint"), mode="update")
+    settled = read_batches(spark, settled_root, schema)
     return spark.createDataFrame([], schema) if settled is None else settled
 
 
-def _latest_batch(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame | None:
-    """The state folder written by the batch just before ``batch_id``."""
-    path = batch_path(root, batch_id - 1)
-    if batch_id == 0 or not _exists(spark, path):
-        return None
-    return spark.read.schema(schema).parquet(path)
-
-
 # ---------------------------------------------------------------------------
 # Cost feed staging
 
@@ -186,9 +237,8 @@ def _latest_batch(spark: SparkSession, root: str, batch_id: int, schema) -> Data
 def cost_feed_stream(spark: SparkSession, lines_stream: DataFrame, out_root: str) -> DataFrame:
     """Parse cost CSV lines into the cost staging table as files arrive.
 
-    File headers are remembered in a state folder, so a file whose lines span
-    batches is still split correctly; lines already staged are skipped, so a
-    file delivered again counts once.
+    File headers are kept by file name, so a file whose lines span batches is
+    still split correctly; a line delivered again counts once.
     """
     stage_root = os.path.join(out_root, "cost_stage")
     header_root = os.path.join(out_root, "headers")
@@ -197,16 +247,12 @@ def cost_feed_stream(spark: SparkSession, lines_stream: DataFrame, out_root: str
         lines = batch.filter(F.col("file_name").startswith("inbound/cm/")
                              | F.col("file_name").startswith("inbound/opm/"))
         new_headers = feeds.header_lines(lines)
-        known = read_batches(spark, header_root, before=batch_id)
-        headers = new_headers if known is None else new_headers.unionByName(known).dropDuplicates(["file_name"])
-        staged = read_batches(spark, stage_root, before=batch_id)
-        if staged is not None:
-            lines = lines.join(staged.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-        parsed = feeds.parse_cost_feed(lines, headers)
-        write_batch(new_headers, header_root, batch_id)
-        write_batch(parsed, stage_root, batch_id)
-
-    run_incremental(lines_stream, process, os.path.join(out_root, "_checkpoint"))
+        known = read_keyed(lines, "file_name", header_root, batch_id, new_headers.schema)
+        headers = new_headers.unionByName(known).dropDuplicates(["file_name"])
+        write_keyed(new_headers, "file_name", header_root, batch_id)
+        write_batch(feeds.parse_cost_feed(lines, headers), stage_root, batch_id)
+
+    run_incremental(lines_stream.dropDuplicates(["file_name", "line_no"]), process, os.path.join(out_root, "_checkpoint"))
     staged = read_batches(spark, stage_root)
     if staged is None:  # nothing has arrived yet
         lines = spark.createDataFrame([], lines_stream.schema)

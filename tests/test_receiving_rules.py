@@ -96,7 +96,7 @@ def test_import_results(spark):
 def test_run_keeps_every_record(spark, sf_small):
     from stockwise.plans import jobs
     res = jobs._receipt_run(spark, sf_small, "U")
-    feed = spark.read.parquet(f"{sf_small}/receipt_feed.parquet")
+    feed = jobs.whole_receipt_feed(jobs.Tables(spark, sf_small))
     assert res["next_state"].count() == feed.count()
     statuses = {r[0] for r in res["next_state"].select("status").distinct().collect()}
     assert statuses <= {"U", "E", "I", "G", "P", "L", "V", "R"}

@@ -2,6 +2,9 @@
 
 import os
 import tempfile
+import time
+
+from pyspark.sql import functions as F
 
 from stockwise.plans import jobs
 from stockwise.sources import feeds
@@ -106,3 +109,21 @@ def test_a_receipt_delivered_twice_is_settled_once(spark, sf_small):
                                        "org_periods", "po_shipments")}
     out = incremental.receipt_interface_stream(spark, stream, dims, tempfile.mkdtemp(prefix="receipt-out-"))
     assert out.count() == incremental.complete_events(t.receipt_feed.distinct()).count()
+
+
+def test_lines_that_follow_their_event_are_settled_once(spark, sf_small):
+    t = Tables(spark, sf_small)
+    feed = t.dock_receipts.unionByName(t.receipt_feed)
+    later = feed.groupBy("event_id").agg(F.max(F.when(F.col("record_level") == "LINE", F.col("record_id"))).alias("record_id"))
+    last_lines = feed.join(later, ["event_id", "record_id"], "left_semi").select(*feed.columns)
+    folder = tempfile.mkdtemp(prefix="late-lines-")
+    # the last line of every event comes in the second file, and some first records come again
+    for part in (feed.exceptAll(last_lines), last_lines.unionByName(feed.limit(20))):
+        part.coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.5)
+    dims = {n: getattr(t, n) for n in ("code_lookups", "orgs", "org_items", "org_periods", "item_costs", "po_shipments")}
+    stream = incremental.table_stream(spark, folder, "receipt_feed", feed.schema, "part-*", 1)
+    out = incremental.receipt_interface_stream(spark, stream, dims, tempfile.mkdtemp(prefix="receipt-out-"))
+    complete = incremental.complete_events(feed)
+    key = ["event_id", "record_level", "record_id"]
+    assert sorted(out.select(*key).collect(), key=str) == sorted(complete.select(*key).collect(), key=str)
