@@ -87,9 +87,9 @@ def _byte_of() -> dict[str, int]:
 
 
 class Aligner:
-    """Aligns texts part by part and remembers at most about ``most`` parts."""
+    """Aligns texts part by part and remembers about ``most`` parts: the frequent ones come early."""
 
-    def __init__(self, byte_level: str, pieces: str, most: int = 250_000):
+    def __init__(self, byte_level: str, pieces: str, most: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark fills the cores already
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -104,14 +104,21 @@ class Aligner:
         self.bytes_b = [bytes([int(piece(i)[3:-1], 16)]) if self.b.is_byte(i)
                         else piece(i).replace("▁", " ").encode() for i in range(self.b.get_piece_size())]
         self.lengths = [np.fromiter(map(len, x), np.int64) for x in (self.bytes_a, self.bytes_b)]
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.groups: list[str] = []
         self.counts = np.zeros((5, 0), np.int64)  # tokens of both, groups, links within groups, 1 if changed
         self.links = Sparse(np.zeros(1, np.int64), np.zeros(0, np.int64))
 
+    def forget(self, parts: list[str]) -> None:
+        """Forget the parts that were learned last."""
+        for part in parts:
+            del self.known[part]
+        size = len(self.known)
+        del self.groups[size:]
+        self.counts = self.counts[:, :size].copy()
+        starts = self.links.starts[:size + 1].copy()
+        self.links = Sparse(starts, self.links.columns[:starts[-1]].copy())
+
     def learn(self, parts: list[str]) -> None:
         """Align parts that are not known yet, all in one go."""
         wanted = [b" " + p.encode() for p in parts]
@@ -161,11 +168,8 @@ class Aligner:
     def align(self, texts: list[str]) -> pa.Table:
         """A row of results for each text, without its id."""
         split = [PART_END.split(t) if t else [] for t in texts]
-        if new := set().union(*split).difference(self.known):
-            if len(self.known) + len(new) > self.most:
-                self.forget()
-                new = set().union(*split)
-            self.learn(list(new))
+        if new := list(set().union(*split).difference(self.known)):
+            self.learn(new)
         parts = np.fromiter((self.known[p] for x in split for p in x), np.int64)
         documents = Sparse.of(map(len, split), parts)
         *counts, changed = (documents.row_sums(c) for c in self.counts)
@@ -176,9 +180,12 @@ class Aligner:
         rows, pairs, times = rows[kept], pairs[kept], times[kept]
         offsets = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
         pairs = pairs // len(self.bytes_b) << 32 | pairs % len(self.bytes_b)
+        groups = [";".join([self.groups[self.known[p]] for p in x]) if s else "" for x, s in zip(split, same)]
+        if len(self.known) > self.most:
+            self.forget(new)
         return pa.table([
             *(pa.array(c * same) for c in counts),
-            pa.array([";".join([self.groups[self.known[p]] for p in x]) if s else "" for x, s in zip(split, same)]),
+            pa.array(groups),
             pa.ListArray.from_arrays(offsets, pa.array(pairs)),
             pa.ListArray.from_arrays(offsets, pa.array(times, pa.int32())),
         ], ["n_a", "n_b", "n_groups", "n_group_links", "groups", "pairs", "times"])
