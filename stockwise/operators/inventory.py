@@ -436,7 +436,7 @@ PASS_THROUGH = ("legacy_type", "legacy_reason", "sending_warehouse", "receiving_
 def run_inventory_interface(stage: DataFrame, code_lookups: DataFrame, orgs: DataFrame, org_items: DataFrame,
                             txn_types: DataFrame, item_costs: DataFrame, org_periods: DataFrame,
                             reprocess: bool = False, request_id: int = 1, archive: DataFrame | None = None,
-                            as_of=None) -> dict[str, DataFrame]:
+                            as_of=None, one_output: bool = False) -> dict[str, DataFrame]:
     """Screen, validate, derive, expand and sign pending movements.
 
     Returns ``postings`` (interface rows), ``rejects`` (with ordered errors),
@@ -444,13 +444,16 @@ def run_inventory_interface(stage: DataFrame, code_lookups: DataFrame, orgs: Dat
     ``error_extract`` (rejected stage rows as text for the error CSV),
     ``counts`` (total / valid / error) and, when an ``archive`` and ``as_of``
     are given, the new ``archive`` (seven days kept plus this run). The
-    validated frame feeds several outputs, so it is checkpointed once.
+    validated frame feeds several outputs, so it is checkpointed once; with
+    ``one_output`` the caller reads a single one of them, and nothing is written.
     """
     pending = select_pending(stage, reprocess)
     screened = screen_item_org(pending, code_lookups, orgs, org_items)
     validated = derive_fields(screened, code_lookups, orgs, org_items, txn_types, item_costs, org_periods)
     # keep only what the outputs use, so the stage scan and the checkpoint stay narrow
-    validated = checkpointed(validated.select(*[c for c in VALIDATED_COLUMNS if c in validated.columns]))
+    validated = validated.select(*[c for c in VALIDATED_COLUMNS if c in validated.columns])
+    if not one_output:
+        validated = checkpointed(validated)
     valid = validated.filter(F.col("status") == "VALID")
     legs = finalize_movements(expand_in_transit(valid, subinventory="subinventory"))
     # the transit leg gets the type of its own reason and code

@@ -3,9 +3,10 @@ usage updates, yield-loss usage recalculation and opening of periods.
 
 Operation numbers embed item numbers (``OP-<item>-<n>``), and updates find
 their operations by substring. Instead of a nested-loop ``LIKE`` join, each
-operation number is exploded into its substrings, which turns containment
-into an equi-join on (substring, resource) that Spark can hash-partition.
-Operation numbers are short, so the explosion is bounded per operation.
+operation number is exploded into its substrings of the lengths that item
+numbers have, which turns containment into an equi-join on (substring,
+resource) that Spark can hash-partition. The rows grow in proportion to the
+length of an operation number.
 """
 
 from __future__ import annotations
@@ -19,17 +20,17 @@ from stockwise.functions.columns import error_list
 from stockwise.operators.resolve import period_containing, process_unit_cost
 
 
-def substrings(c: Column) -> Column:
-    """Array of every non-empty substring of a string."""
-    n = F.length(c)
-    starts = F.sequence(F.lit(1), n)
-    return F.flatten(F.transform(
-        starts, lambda s: F.transform(F.sequence(F.lit(1), n - s + 1), lambda ln: F.substring(c, s, ln))))
+def with_contained_keys(df: DataFrame, text_col: str, keys: DataFrame, out_col: str = "fragment") -> DataFrame:
+    """One row for each distinct substring of ``text_col`` that is as long as one of the ``keys``, a table of one column."""
+    lengths = [r[0] for r in keys.select(F.length(keys.columns[0])).distinct().collect() if r[0]]  # few numbers
+    text = F.col(text_col)
 
+    def of_length(n: int) -> Column:
+        starts = F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - n + 1))
+        return F.coalesce(F.transform(starts, lambda s: F.substring(text, s, F.lit(n))), F.array().cast("array<string>"))
 
-def with_contained_keys(df: DataFrame, text_col: str, out_col: str = "fragment") -> DataFrame:
-    """One row per distinct substring of ``text_col``."""
-    return df.withColumn(out_col, F.explode(F.array_distinct(substrings(F.col(text_col)))))
+    found = F.flatten(F.array(*map(of_length, sorted(lengths)))) if lengths else F.array().cast("array<string>")
+    return df.withColumn(out_col, F.explode(F.array_distinct(found)))
 
 
 def operations(parsed: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def update_resource_usage(parsed: DataFrame) -> DataFrame:
                          & F.col("resources").isNotNull())
            .select(F.trim("item_number").alias("u_frag"), F.col("resources").alias("u_res"),
                    "new_value", "file_name", "line_no"))
-    keys = with_contained_keys(ops.select("oprn_no", "resources"), "oprn_no")
+    keys = with_contained_keys(ops.select("oprn_no", "resources"), "oprn_no", upd.select("u_frag"))
     hits = keys.join(upd, (F.col("fragment") == F.col("u_frag")) & (F.col("resources") == F.col("u_res"))) \
         .select("oprn_no", "resources", "new_value", "file_name", "line_no").distinct()
     best = hits.groupBy("oprn_no", "resources").agg(
@@ -90,7 +91,7 @@ def recalculate_yield_usage(parsed: DataFrame, orgs: DataFrame, org_items: DataF
     items = (org_items.filter(F.col("process_category").isNotNull())
              .select(F.col("org_id").alias("i_org"), F.col("item_number").alias("i_frag"), "item_id",
                      "process_category").distinct())
-    keys = with_contained_keys(ops.select("oprn_no", "org_code", "org_id"), "oprn_no")
+    keys = with_contained_keys(ops.select("oprn_no", "org_code", "org_id"), "oprn_no", items.select("i_frag"))
     hits = keys.join(items, (F.col("fragment") == F.col("i_frag")) & (F.col("org_id") == F.col("i_org"))) \
         .select("oprn_no", "org_code", "item_id", "process_category").distinct()
     per_op = hits.groupBy("oprn_no", "org_code").agg(

@@ -14,7 +14,7 @@ from stockwise import config
 import os
 
 from stockwise.operators import accounting, costing, inventory, receiving, resolve, routing
-from stockwise.plans import balances, cost_loads, movement_loads, reports, valuation
+from stockwise.plans import balances, cost_loads, movement_loads, reports, routing_loads, valuation
 from stockwise.session import new_run_dir
 from stockwise.streaming import incremental
 from stockwise.sources import extracts, feeds, snapshots
@@ -178,7 +178,7 @@ def movement_finalize(spark: SparkSession, base: str) -> DataFrame:
 def _inventory_run(spark: SparkSession, base: str, reprocess: bool) -> dict[str, DataFrame]:
     t = Tables(spark, base)
     return inventory.run_inventory_interface(t.movement_stage, t.code_lookups, t.orgs, t.org_items, t.txn_types,
-                                             t.item_costs, t.org_periods, reprocess=reprocess)
+                                             t.item_costs, t.org_periods, reprocess=reprocess, one_output=True)
 
 
 def inventory_interface_run(spark: SparkSession, base: str) -> DataFrame:
@@ -768,6 +768,12 @@ def daily_movement_posting(spark: SparkSession, base: str, state: str | None = N
     return movement_loads.post_days(spark, state or new_run_dir(spark, "movements"), t.movement_stage, _dims(t))
 
 
+def daily_routing_conversion(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Final routings after loading all operation files day by day."""
+    t = Tables(spark, base)
+    return routing_loads.load_routings(spark, state or new_run_dir(spark, "routings"), t.feed_lines, t.orgs, t.org_items)
+
+
 def receipt_correction_posting(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Deliveries and receipts that the feed's corrections reverse, and what they find too little of.
 

@@ -7,11 +7,11 @@ import tempfile
 from collections import defaultdict
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stockwise.operators import costing, inventory
-from stockwise.plans import cost_loads, jobs, movement_loads
+from stockwise.plans import cost_loads, jobs, movement_loads, routing_loads
+from stockwise.sources import feeds
 from stockwise.sources.lasting import LastingTables
 from stockwise.sources.tables import Tables
 
@@ -138,3 +138,36 @@ def test_movements_post_once_by_day(spark, sf_small):
     store = LastingTables(spark, parts)
     assert store.read("archive", "source_header_id long").count() == whole[-1][5]
     assert all(before[d] == store.tables["archive"][d] for d in set(before) & set(store.tables["archive"]))
+
+
+def plain_routings(t):
+    """The operation table by applying one row after the other."""
+    orgs = {r.org_code: r.org_id for r in t.orgs.collect()}
+    stocked = {(r.org_id, r.item_number) for r in t.org_items.select("org_id", "item_number").collect()}
+    rows = []
+    for r in feeds.parse_operation_feeds(t.feed_lines).collect():
+        if found := re.fullmatch(r"inbound/(\w+)/\1_(\d{8})_[^/]*\.csv", r.file_name):
+            rows.append((dt.datetime.strptime(found[2], "%Y%m%d").date(), r.feed, r.file_name, r.line_no, r))
+    table, org_of = {}, {}
+    for day, feed, _, _, r in sorted(rows, key=lambda x: x[:4]):
+        if feed == "CREATE" and r.oprn_no and r.resources and (orgs.get(r.organization_code), r.item_number) in stocked:
+            primary = r.oprn_no not in org_of
+            org_of.setdefault(r.oprn_no, r.organization_code)
+            table.setdefault((r.oprn_no, r.resources), [org_of[r.oprn_no], primary, r.resource_usage, day, None])
+        elif feed == "UPDATE" and r.new_value is not None and r.item_number:
+            for (number, resource), row in table.items():
+                if resource == r.resources and r.item_number in number:
+                    row[2], row[4] = r.new_value, day
+    return {key: tuple(row) for key, row in table.items()}
+
+
+def test_routings_equal_a_loop_over_rows(spark, sf_small):
+    t = Tables(spark, sf_small)
+    load = lambda root, lines: {tuple(r)[:2]: tuple(r)[2:] for r in routing_loads.load_routings(
+        spark, root, lines, t.orgs, t.org_items).collect()}
+    expected, once, parts = plain_routings(t), new_folder(), new_folder()
+    assert expected and load(once, t.feed_lines) == expected == load(once, t.feed_lines)
+    assert LastingTables(spark, once).version == 1
+    half = dt.date(2025, 4, 1)
+    load(parts, t.feed_lines.filter(routing_loads.load_date(F.col("file_name")) < half))
+    assert load(parts, t.feed_lines) == expected
