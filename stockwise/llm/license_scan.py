@@ -4,11 +4,12 @@ The blocks are lines, and for notices wrapped over several lines, runs of words
 longer than the notice. They are found by an exact set-similarity join. The words of the
 notices are ordered by their frequency in the whole corpus. A block that holds
 the share ``containment`` of a notice's words must hold one of the notice's
-rarest words (prefix filter), must have enough distinct words (length filter),
-and the words still to come after the first shared one must suffice (positional
+rarest words (prefix filter) and enough words of notices at all (length filter),
+and in both the words from the first shared one on must suffice (positional
 filter). What passes is compared in full, so no matching block is missed.
 
-Missing and empty texts have no words, no labels and score 0.
+Missing and empty texts have no words, no labels and score 0. Repeated texts are
+scanned alike, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -48,6 +49,28 @@ NOTICES = {
     "This is free and unencumbered software released into the public domain": "unlicense",
 }
 
+#: Short notices, and their labels. They have four different words at most, all of which a block must hold.
+SHORT_NOTICES = {
+    "All rights reserved": "all-rights-reserved",
+    "under the MIT license": "mit",
+    "under the BSD license": "bsd",
+    "under the ISC license": "isc",
+    "under the Apache license": "apache",
+    "under the Mozilla license": "mpl",
+    "under the GPL": "gpl",
+    "under the LGPL": "lgpl",
+    "under CC BY": "cc-by",
+    "under CC BY NC": "cc-by-nc",
+    "under CC BY ND": "cc-by-nd",
+    "under CC BY SA": "cc-by-sa",
+    "SPDX identifier MIT": "mit",
+    "SPDX identifier BSD": "bsd",
+    "SPDX identifier ISC": "isc",
+    "SPDX identifier Apache": "apache",
+    "SPDX identifier MPL": "mpl",
+    "SPDX identifier GPL": "gpl",
+}
+
 
 def token_frequencies(text: Column, documents: DataFrame, tokens: set[bytes]) -> dict[bytes, int]:
     """How often each of the given words occurs in all documents."""
@@ -73,8 +96,10 @@ class NoticeIndex:
 
     def __init__(self, notices: dict[str, str], frequencies: dict[bytes, int], containment: float):
         self.notices, self.prefix = [], {}
+        vocabulary = sorted({w for t in notices for w in folded_words(t.encode())}, key=lambda w: (frequencies.get(w, 0), w))
+        self.order = {word: i for i, word in enumerate(vocabulary)}
         for text, label in notices.items():
-            words = sorted(set(folded_words(text.encode())), key=lambda w: (frequencies.get(w, 0), w))
+            words = sorted(set(folded_words(text.encode())), key=self.order.__getitem__)
             needed = ceil(containment * len(words) - 1e-9)
             for place, word in enumerate(words[:len(words) - needed + 1]):
                 self.prefix.setdefault(word, []).append((len(self.notices), place))
@@ -82,23 +107,35 @@ class NoticeIndex:
             self.notices.append((label, frozenset(words), needed, reach))
 
     def matches(self, text: bytes) -> list[tuple[int, str, float]]:
-        """First line, label and containment of every notice that a line or several lines of the text hold."""
+        """First line, label and highest containment of the notices that a line or several lines of the text hold."""
         found, alone = [], [set() for _ in self.notices]
         lines = [folded_words(line) for line in text.split(b"\n")]
         for line_no, line in enumerate(lines):
-            block = set(line)
-            candidates: dict[int, int] = {}
-            for word in self.prefix.keys() & block:
-                for notice, place in self.prefix[word]:
-                    candidates[notice] = min(place, candidates.get(notice, place))
-            for notice, place in candidates.items():
+            if self.prefix.keys().isdisjoint(line):
+                continue
+            block = sorted(self.order.keys() & line, key=self.order.__getitem__)
+            for notice in self.candidates(block):
                 label, words, needed, _ = self.notices[notice]
-                if len(block) >= needed and len(words) - place >= needed:
-                    shared = len(words & block)
-                    if shared >= needed:
-                        found.append((line_no, label, shared / len(words)))
-                        alone[notice].add(line_no)
-        return sorted(found + self.wrapped(lines, alone), key=lambda f: f[0])
+                shared = len(words.intersection(block))
+                if shared >= needed:
+                    found.append((line_no, label, shared / len(words)))
+                    alone[notice].add(line_no)
+        scores: dict[tuple[int, str], float] = {}
+        for line_no, label, score in found + self.wrapped(lines, alone):
+            scores[line_no, label] = max(score, scores.get((line_no, label), 0))
+        return [(*place, scores[place]) for place in sorted(scores)]
+
+    def candidates(self, block: list[bytes]) -> list[int]:
+        """Notices that may be in a block, given its words that any notice has, from rare to frequent."""
+        first, found = set(), []
+        for at, word in enumerate(block):
+            for notice, place in self.prefix.get(word, ()):
+                if notice not in first:  # later words of the notice say nothing new
+                    first.add(notice)
+                    _, words, needed, _ = self.notices[notice]
+                    if min(len(words) - place, len(block) - at) >= needed:
+                        found.append(notice)
+        return found
 
     def wrapped(self, lines: list[list[bytes]], alone: list[set[int]]) -> list[tuple[int, str, float]]:
         """Matches that span lines, without the lines that hold the notice ``alone``.
@@ -140,10 +177,11 @@ def phrase_starts(words: list[bytes], phrases: dict[bytes, str]) -> list[tuple[i
     """Word index and label of every place where a phrase's words stand consecutively."""
     line, found = b" " + b" ".join(words) + b" ", []
     for phrase, label in phrases.items():
-        at = line.find(phrase)
+        at, counted, words_before = line.find(phrase), 0, 0
         while at >= 0:
-            found.append((line.count(b" ", 0, at), label))
-            at = line.find(phrase, at + 1)
+            words_before += line.count(b" ", counted, at)
+            found.append((words_before, label))
+            counted, at = at, line.find(phrase, at + 1)
     return found
 
 
@@ -154,7 +192,7 @@ def scan_licenses(documents: DataFrame, text: Column, notices: dict[str, str] |
     ``n_words``, ``starts`` and ``start_labels`` (phrase places), ``blocks``,
     ``block_labels`` and ``block_scores`` (first lines of the blocks that hold a notice).
     """
-    notices = NOTICES if notices is None else notices
+    notices = NOTICES | SHORT_NOTICES if notices is None else notices
     folded = {b" " + b" ".join(folded_words(p.encode())) + b" ": label
               for p, label in (PHRASES if phrases is None else phrases).items()}
     tokens = {w for t in notices for w in folded_words(t.encode())}
