@@ -101,12 +101,13 @@ def rewrite_affected(sharded: DataFrame) -> tuple[str, list[int]]:
     """Write the shards that gained or lost rows to a new folder; returns it and their numbers.
 
     Files of other shards stay as they are. Each shard is a sub-folder ``shard=<number>``.
+    Rows lie by old shard and place already, and such a stretch goes to one new shard or
+    two, so each task writes few files and the texts are not dealt out again.
     """
     moved = sharded.where("shard != old_shard")
     affected = sorted({n for r in moved.select("shard", "old_shard").distinct().collect() for n in r})
     path = new_run_dir(sharded.sparkSession, "shards")
-    (sharded.where(F.col("shard").isin(affected)).repartition("shard", F.floor(F.col("slot") / 100_000))
-     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
+    (sharded.where(F.col("shard").isin(affected)).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
     return path, affected
 
 
