@@ -14,7 +14,7 @@ from stockwise import config
 import os
 
 from stockwise.operators import accounting, costing, inventory, receiving, resolve, routing
-from stockwise.plans import balances, cost_loads, movement_loads, reports, routing_loads, valuation
+from stockwise.plans import balances, cost_loads, cost_rollup, movement_loads, reports, routing_loads, valuation
 from stockwise.session import new_run_dir
 from stockwise.streaming import incremental
 from stockwise.sources import extracts, feeds, snapshots
@@ -744,6 +744,12 @@ def received_not_invoiced(spark: SparkSession, base: str) -> DataFrame:
     return balances.received_not_invoiced(Tables(spark, base).po_shipments)
 
 
+def material_cost_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Actual material cost of every made or used item, through all production levels."""
+    t = Tables(spark, base)
+    return cost_rollup.material_cost_rollup(t.movements, t.txn_types, t.po_shipments)
+
+
 def legacy_posting_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Processed legacy movements against posted ones per org, item and month."""
     t = Tables(spark, base)
