@@ -191,6 +191,28 @@ def test_passages_that_end_in_a_common_line_are_found(spark):
     assert spans == {i: (15, 70) for i in range(60)}
 
 
+def test_passages_shared_by_few_and_by_many_match_counting_all_windows(spark):
+    chosen = random.Random(3)
+    stock = [prose(700 + i, 90, 10**6).split() for i in range(12)]
+    texts = []
+    for i in range(150):  # a few passages stand in most texts, others in two or three; some texts hold one twice
+        words = prose(1000 + i, chosen.randrange(1, 40), 10**6).split()
+        for _ in range(chosen.randrange(4)):
+            source = stock[min(chosen.randrange(12), chosen.randrange(12), chosen.randrange(12))]
+            start = chosen.randrange(50)
+            words += source[start:start + chosen.randrange(30, 90)] + prose(chosen.randrange(10**6), 3, 10**6).split()
+        texts.append(words)
+    places = Counter(tuple(w[k:k + 50]) for w in texts for k in range(len(w) - 49))
+    expected = set()
+    for i, words in enumerate(texts):
+        covered = {x for k in range(len(words) - 49) if places[tuple(words[k:k + 50])] > 1 for x in range(k, k + 50)}
+        expected |= {(i, x) for x in covered}
+    documents = spark.createDataFrame([(i, " ".join(w), "a") for i, w in enumerate(texts)], DOCUMENTS)
+    found = repeated_passages.repeated_passages(documents).collect()
+    assert {(r.doc_id, x) for r in found for x in range(r.first_word, r.end_word)} == expected
+    assert len({r.doc_id for r in found}) > 30
+
+
 def test_shards_differ_by_one_row_and_move_the_smallest(spark, odd, none):
     rows = [(i, "x" * (i % 50), "a") for i in range(500)]
     documents = spark.createDataFrame(rows, DOCUMENTS)
