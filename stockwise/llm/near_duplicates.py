@@ -2,9 +2,11 @@
 
 ProbMinHash lets every shingle (run of five words) send points of a Poisson
 process to random registers; each register keeps the shingle that reached it first.
-All shingles of a text have the same rate, however often they occur, so two
-signatures agree in a register with a probability equal to the Jaccard similarity
-of the shingle sets. Once no shingle can arrive before what the registers hold, the
+A shingle's rate is its weight. Wording that is common in the corpus weighs less than rare
+wording, down to ``LEAST_WEIGHT``; how often a text repeats a shingle doesn't matter. So two
+signatures agree in a register with a probability equal to the probability Jaccard
+similarity of the weighted shingles, and texts meet by what is their own rather than
+by boilerplate. Once no shingle can arrive before what the registers hold, the
 processes stop.
 
 Texts that agree in a band of registers are candidates, and are linked if the exact
@@ -35,7 +37,9 @@ from stockwise.llm.words import WordHashes, folded_words, mixed, shingle_hashes
 
 SHINGLE = 5
 ROWS = 5
-BANDS = 24
+BANDS = 32
+#: Weight of the most common shingles. At a Jaccard similarity of 0.8, the weighted one is then at least 0.75.
+LEAST_WEIGHT = 0.75
 STEP = np.uint64(0x9E3779B97F4A7C15)
 SLOTS = 1 << 18
 PLACED = ("text_id", "root", "size", "place", "key")
@@ -45,10 +49,31 @@ def distinct_shingles(text: bytes | None, hashes: WordHashes) -> np.ndarray:
     return np.unique(shingle_hashes(hashes.of(folded_words(text)), SHINGLE))
 
 
-def prob_min_hash(shingles: np.ndarray, owner: np.ndarray, texts: int, registers: int) -> np.ndarray:
+def shingle_weights(documents: DataFrame) -> np.ndarray:
+    """Weight of the shingles in each of a fixed number of slots, by their occurrences in all documents.
+
+    Shingles of slots with at most twice the average load weigh 1, others less, in inverse proportion.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, load = WordHashes(), np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for text in batch.text:
+                np.add.at(load, (distinct_shingles(text, hashes) & np.uint64(SLOTS - 1)).astype(np.int64), 1)
+        slots = np.flatnonzero(load)
+        yield pd.DataFrame({"slot": slots, "n": load[slots]})
+
+    texts = documents.where("text is not null").select(F.col("text").cast("binary").alias("text"))
+    counts = texts.mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    load = np.ones(SLOTS)
+    load[counts.slot.to_numpy(np.int64)] = counts.n
+    return np.clip(2 * load.mean() / load, LEAST_WEIGHT, 1).astype(np.float32)
+
+
+def prob_min_hash(shingles: np.ndarray, weight: np.ndarray, owner: np.ndarray, texts: int, registers: int) -> np.ndarray:
     """Signatures of several texts at once: the shingle that reached each register first.
 
-    ``owner`` is the text of each shingle. All processes advance by one arrival
+    ``weight`` and ``owner`` are the rate and the text of each shingle. All processes advance by one arrival
     a turn, and leave once their next arrival comes too late for every register of the text.
     """
     first = np.full(texts * registers, np.inf)
@@ -57,13 +82,13 @@ def prob_min_hash(shingles: np.ndarray, owner: np.ndarray, texts: int, registers
     while len(shingles):
         turn += 1
         random = mixed(state + np.uint64(turn * int(STEP) % 2**64))
-        time = time - np.log(((random >> np.uint64(11)).astype(float) + 1) * 2.0**-53)
+        time = time - np.log(((random >> np.uint64(11)).astype(float) + 1) * 2.0**-53) / weight
         slot = owner * registers + (mixed(random) % np.uint64(registers)).astype(np.int64)
         sooner = np.flatnonzero(time < first[slot])
         order = sooner[np.argsort(-time[sooner], kind="stable")]  # the earliest arrival is written last
         first[slot[order]], held[slot[order]] = time[order], shingles[order]
         open_still = time < first.reshape(texts, registers).max(1)[owner]
-        shingles, owner, time, state = (a[open_still] for a in (shingles, owner, time, state))
+        shingles, weight, owner, time, state = (a[open_still] for a in (shingles, weight, owner, time, state))
     return held.reshape(texts, registers)
 
 
@@ -75,7 +100,7 @@ def portions(batch: pd.DataFrame, most_bytes: int = 4 << 20) -> Iterator[pd.Data
 
 def signed_texts(documents: DataFrame) -> DataFrame:
     """``text_id``, the band keys and one byte of each register, once for each distinct text with words."""
-    registers = ROWS * BANDS
+    registers, weights = ROWS * BANDS, shingle_weights(documents)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, scale = WordHashes(), np.arange(1, ROWS + 1, dtype=np.uint64) * STEP
@@ -83,8 +108,9 @@ def signed_texts(documents: DataFrame) -> DataFrame:
             for part in portions(batch):
                 sets = [distinct_shingles(t, hashes) for t in part.text]
                 sizes = np.array([len(s) for s in sets])
-                held = prob_min_hash(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), len(sets),
-                                     registers)
+                shingles = np.concatenate(sets)
+                weight = weights[(shingles & np.uint64(SLOTS - 1)).astype(np.int64)]
+                held = prob_min_hash(shingles, weight, np.repeat(np.arange(len(sets)), sizes), len(sets), registers)
                 keys = mixed(held.reshape(-1, BANDS, ROWS) + scale).sum(2, dtype=np.uint64)
                 keys = mixed(keys + np.arange(BANDS, dtype=np.uint64) * STEP).view(np.int64)
                 out = pd.DataFrame({"text_id": part.text_id.to_numpy(), "bands": list(keys),
@@ -259,14 +285,13 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
 
 def first_of_each_class(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One document of each class, with its columns; documents without a text all stay."""
-    with_id = documents.withColumn("near_text_id", F.xxhash64("text"))
     classes = text_classes(documents, similarity)
-    keyed = with_id.where("text is not null").select("doc_id", "near_text_id")
-    rooted = keyed.join(classes.withColumnRenamed("text_id", "near_text_id"), "near_text_id", "left")
-    first = (rooted.groupBy(F.coalesce("root", "near_text_id"))
-             .agg(F.min(F.struct("doc_id", "near_text_id")).alias("f"))
-             .select(F.col("f.doc_id").alias("first_id"), F.col("f.near_text_id").alias("first_text")))
-    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("near_text_id") == F.col("first_text"))
-    kept = (with_id.where("text is not null").join(first, same, "left_semi")
-            .dropDuplicates(["doc_id", "near_text_id"]).drop("near_text_id"))
+    keyed = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_id"))
+    first = (keyed.join(classes, "text_id", "left").groupBy(F.coalesce("root", "text_id"))
+             .agg(F.min(F.struct("doc_id", "text_id")).alias("f")).select("f.*"))
+    rows = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_id"),
+                                                      F.struct(*documents.columns).alias("row"))
+    first = first.withColumnsRenamed({"doc_id": "first_id", "text_id": "first_text"})
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_id") == F.col("first_text"))
+    kept = rows.join(first, same, "left_semi").dropDuplicates(["doc_id", "text_id"]).select("row.*")
     return kept.unionAll(documents.where("text is null"))

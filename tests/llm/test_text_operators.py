@@ -29,7 +29,8 @@ def odd(spark):
     """Missing, empty and repeated rows, a long text, and columns whose names the operators use themselves."""
     rows = [(1, prose(1, 80), "a"), (1, prose(1, 80), "a"), (2, None, None), (3, "", "b"), (None, "one word", "b"),
             (4, prose(2, 30_000), "a"), (5, "###\n\n|||", "c"), (None, None, "c")]
-    return spark.createDataFrame(rows, DOCUMENTS).withColumns({"shard": F.lit(7), "size": F.lit("x"), "n": F.lit(1)})
+    return spark.createDataFrame(rows, DOCUMENTS).withColumns({"shard": F.lit(7), "size": F.lit("x"), "n": F.lit(1),
+                                                                   "near_text_id": F.lit(0), "text_id": F.lit("y")})
 
 
 @pytest.fixture(scope="module")
@@ -284,6 +285,25 @@ def test_near_duplicates_match_all_pairs(spark, odd, none):
     assert near_duplicates.near_duplicate_classes(none).isEmpty()
 
 
+def test_signatures_agree_as_often_as_the_weighted_shingles_are_alike():
+    rng = np.random.default_rng(1)
+    shingles = rng.integers(1, 2**63, 130, dtype=np.uint64)
+    weight = np.where(np.arange(130) < 100, 0.75, 1.0)
+    a, b = np.r_[0:115], np.r_[0:100, 115:130]  # 100 common shingles of weight 0.75, 15 of their own of weight 1
+    both = np.r_[a, b]
+    held = near_duplicates.prob_min_hash(shingles[both], weight[both], np.repeat([0, 1], 115), 2, 20_000)
+    assert np.mean(held[0] == held[1]) == pytest.approx(75 / 105, abs=0.015)
+
+
+def test_common_wording_weighs_less(spark, none):
+    rows = [(i, f"{prose(1, 40)} {prose(100 + i, 300, 10**6)}", "a") for i in range(800)]
+    weights = near_duplicates.shingle_weights(spark.createDataFrame(rows, DOCUMENTS))
+    of = lambda text: weights[near_duplicates.distinct_shingles(text.encode(), near_duplicates.WordHashes())
+                              % near_duplicates.SLOTS]
+    assert (of(prose(1, 40)) == near_duplicates.LEAST_WEIGHT).all() and of(prose(105, 300, 10**6)).mean() > 0.85
+    assert (near_duplicates.shingle_weights(none) == 1).all()
+
+
 def test_near_duplicates_among_texts_with_much_common_wording(spark):
     common = prose(1, 89)
     texts = [f"{common} {' '.join(f'pair{i // 2}-{k}' for k in range(2))} {' '.join(f'own{i}x{k}' for k in range(11))}"
