@@ -153,8 +153,12 @@ def sets_of(documents: DataFrame, signed: DataFrame, members: DataFrame) -> Data
 
 
 def first_candidates(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each text with two texts of each of its bands; the bands differ in these two."""
-    orders = [F.xxhash64("text_id", "band", F.lit(k)) for k in range(2)]
+    """Pairs (a, b) of each text with two texts of each of its bands.
+
+    One comes first in an order of the band's own. The other comes first in an order that all bands share,
+    so the many bands of a large group mostly name the same text, and its pairs stay few.
+    """
+    orders = [F.xxhash64("text_id", "band"), F.xxhash64("text_id")]
     ends = members.groupBy("band").agg(F.array(*[F.min_by("text_id", o) for o in orders]).alias("ends"))
     pairs = members.join(ends, "band").select("text_id", F.explode("ends").alias("end")).where("text_id != end")
     return pairs.select(F.least("text_id", "end").alias("a"), F.greatest("text_id", "end").alias("b")).distinct()
