@@ -11,8 +11,9 @@ Pipeline, each step a set-based DataFrame function:
 6. ``finalize_movements``    - signs and yield routing for the interface
 7. ``run_inventory_interface`` composes them and returns every output
 
-All lookups are against fixed-size masters or pre-aggregated cost frames, so
-the staged movements are never shuffled except where they meet item costs.
+Lookups against fixed-size masters are broadcast. Items and their costs are gathered
+per item number, so the staged movements are shuffled once, to meet both the source's
+and the destination's item.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql.types import StringType
 from stockwise.functions.columns import clean, error_list
 from stockwise.operators.resolve import accounting_unit_cost, crosswalk, discrete_unit_cost, with_period
 from stockwise.sources.extracts import archive_with_retention, staging_error_extract
-from stockwise.session import checkpointed
+from stockwise.session import stored
 
 # In-transit leg rules: (reason, code) of a transfer -> (reason, code, subinventory)
 # of the extra leg booked at the source org.
@@ -114,6 +115,11 @@ def screen_item_org(pending: DataFrame, code_lookups: DataFrame, orgs: DataFrame
         F.col("org_id").alias("__io"), F.col("item_number").alias("__in"), "item_id")
     df = df.join(items, (F.col("org_id") == F.col("__io")) & (F.col("item_segment1") == F.col("__in")), "left") \
         .drop("__io", "__in")
+    return with_screen(df)
+
+
+def with_screen(df: DataFrame) -> DataFrame:
+    """Adds ``passed`` and ``failure`` to movements that were looked up in their source org."""
     needs_dest = (F.col("reason_code") == INBOUND_TRANSFER[0]) & (F.col("transaction_code") == INBOUND_TRANSFER[1])
     failure = (F.when(F.col("item_id").isNull(), F.lit("NO_ITEM_ORG"))
                .when(needs_dest & F.col("as400_dest_warehouse").isNull(), F.lit("NO_DESTINATION")))
@@ -163,9 +169,9 @@ def match_transaction_type(df: DataFrame, txn_types: DataFrame, reason: str = "r
     NULL (wildcard) type status. No candidate or a tie leaves the type NULL.
     """
     exact, wild = type_dims(txn_types)
-    out = (df.join(exact, (F.col(reason) == F.col("__te_r")) & (F.col(code) == F.col("__te_c"))
+    out = (df.join(F.broadcast(exact), (F.col(reason) == F.col("__te_r")) & (F.col(code) == F.col("__te_c"))
                    & (F.col(status) == F.col("__te_s")), "left")
-           .join(wild, (F.col(reason) == F.col("__tw_r")) & (F.col(code) == F.col("__tw_c")), "left"))
+           .join(F.broadcast(wild), (F.col(reason) == F.col("__tw_r")) & (F.col(code) == F.col("__tw_c")), "left"))
     use_exact = F.coalesce(F.col("__te_n"), F.lit(0)) > 0
     n = F.when(use_exact, F.col("__te_n")).otherwise(F.coalesce(F.col("__tw_n"), F.lit(0)))
     tid = F.when(n == 1, F.when(use_exact, F.col("__te_id")).otherwise(F.col("__tw_id")))
@@ -204,94 +210,67 @@ from b
 """
 
 
-def _catalog_subinventory(org_items: DataFrame, code_lookups: DataFrame) -> DataFrame:
-    """Per item and org, the subinventory of its catalog group (case-insensitive)."""
+def items_by_number(org_items: DataFrame, code_lookups: DataFrame, item_costs: DataFrame) -> DataFrame:
+    """Per item number, a map from each org to its item there: the item's id, the subinventory
+    of its catalog group (case-insensitive), its frozen cost and its accounting cost by period."""
     groups = (code_lookups.filter(F.col("lookup_type") == "CATALOG_SUBINV")
               .groupBy(F.upper("code").alias("__cg"))
-              .agg(F.count(F.lit(1)).alias("__cg_n"), F.min("description").alias("__cg_sub")))
-    items = org_items.select("item_id", "org_id", F.upper("catalog_group").alias("__cg")).dropDuplicates(
-        ["item_id", "org_id"])
-    return (items.join(groups, "__cg", "left")
-            .select("item_id", "org_id", F.when(F.col("__cg_n") == 1, F.col("__cg_sub")).alias("subinventory")))
-
-
-def item_org_attributes(org_items: DataFrame, code_lookups: DataFrame, item_costs: DataFrame) -> DataFrame:
-    """Per item and org: item number, catalog-group subinventory and frozen unit cost."""
-    numbers = org_items.select("item_id", "org_id", "item_number").dropDuplicates(["item_id", "org_id"])
+              .agg(F.when(F.count(F.lit(1)) == 1, F.min("description")).alias("subinventory")))
+    items = (org_items.filter("org_id is not null and item_number is not null").groupBy("org_id", "item_number")
+             .agg(F.min_by(F.struct("item_id", F.upper("catalog_group").alias("__cg")), "item_id").alias("i"))
+             .select("org_id", "item_number", "i.*"))
     frozen = discrete_unit_cost(item_costs).withColumnRenamed("unit_cost", "frozen_cost")
-    return (numbers.join(_catalog_subinventory(org_items, code_lookups), ["item_id", "org_id"], "left")
-            .join(frozen, ["item_id", "org_id"], "left"))
+    by_period = (accounting_unit_cost(item_costs).filter("period_id is not null").groupBy("item_id", "org_id")
+                 .agg(F.map_from_entries(F.collect_list(F.struct("period_id", "acctg_cost"))).alias("acctg_costs")))
+    items = (items.join(F.broadcast(groups), "__cg", "left").join(frozen, ["item_id", "org_id"], "left")
+             .join(by_period, ["item_id", "org_id"], "left"))
+    item = F.struct("item_id", "subinventory", "frozen_cost", "acctg_costs")
+    return items.groupBy("item_number").agg(F.map_from_entries(F.collect_list(F.struct("org_id", item))).alias("items"))
 
 
-def with_posting_costs(df: DataFrame, orgs: DataFrame, org_periods: DataFrame, item_costs: DataFrame) -> DataFrame:
-    """``source_cost`` and ``dest_cost``: the cost that gates posting at each side.
+def with_items(pending: DataFrame, code_lookups: DataFrame, orgs: DataFrame, org_items: DataFrame,
+               item_costs: DataFrame, org_periods: DataFrame) -> DataFrame:
+    """Org, item, subinventory and posting cost of each movement at its source and its destination.
 
-    Frozen cost (already joined as ``__src_frozen`` / ``__dest_frozen``) in
-    discrete orgs, accounting cost of the covering period in process orgs; NULL
+    ``source_cost`` and ``dest_cost`` gate posting at each side: the frozen cost in
+    discrete orgs, the accounting cost of the covering period in process orgs; NULL
     without exactly one covering period.
     """
-    model = orgs.select("org_id", "is_process")
-    df = (df.join(model.select(F.col("org_id").alias("__mo"), F.col("is_process").alias("__src_proc")),
-                  F.col("org_id") == F.col("__mo"), "left").drop("__mo")
-          .join(model.select(F.col("org_id").alias("__mo"), F.col("is_process").alias("__dest_proc")),
-                F.col("dest_org_id") == F.col("__mo"), "left").drop("__mo"))
-    df = with_period(df, org_periods, "transaction_date", prefix="__sp_")
-    df = with_period(df, org_periods, "transaction_date", org_col="dest_org_id", prefix="__dp_")
-    acct = accounting_unit_cost(item_costs)
-    # most movements have no destination: keys that match nothing spread them over the partitions
-    dest_item = F.coalesce(F.col("dest_item_id"), -F.abs(F.xxhash64("source_header_id")))
-    df = (df.join(acct.select(F.col("item_id").alias("__ai"), F.col("org_id").alias("__ao"),
-                              F.col("period_id").alias("__ap"), F.col("acctg_cost").alias("__src_acct")),
-                  (F.col("item_id") == F.col("__ai")) & (F.col("org_id") == F.col("__ao"))
-                  & (F.col("__sp_period_id") == F.col("__ap")) & F.col("__src_proc"), "left")
-          .drop("__ai", "__ao", "__ap")
-          .join(acct.select(F.col("item_id").alias("__ai"), F.col("org_id").alias("__ao"),
-                            F.col("period_id").alias("__ap"), F.col("acctg_cost").alias("__dest_acct")),
-                (dest_item == F.col("__ai")) & (F.col("dest_org_id") == F.col("__ao"))
-                & (F.col("__dp_period_id") == F.col("__ap")) & F.col("__dest_proc"), "left")
-          .drop("__ai", "__ao", "__ap"))
-
-    def cost(period, proc, acct, frozen):
-        return (F.when(F.col(period).isNull(), F.lit(None)).when(F.col(proc), F.col(acct))
-                .when(~F.col(proc), F.col(frozen)).cast("decimal(38,8)"))
-
-    df = (df.withColumn("source_cost", cost("__sp_period_id", "__src_proc", "__src_acct", "__src_frozen"))
-          .withColumn("dest_cost", cost("__dp_period_id", "__dest_proc", "__dest_acct", "__dest_frozen")))
-    return df.drop(*[c for c in df.columns if c.startswith("__sp_") or c.startswith("__dp_")],
-                   "__src_proc", "__dest_proc", "__src_acct", "__dest_acct", "__src_frozen", "__dest_frozen")
+    df = with_org_codes(pending, code_lookups)
+    for side, code, org in (("src", "source_org_code", "org_id"), ("dest", "dest_org_code", "dest_org_id")):
+        dim = orgs.select(F.col("org_code").alias("__oc"), F.col("org_id").alias(org), F.col("is_process").alias(f"__{side}_proc"))
+        df = df.join(F.broadcast(dim), F.col(code) == F.col("__oc"), "left").drop("__oc")
+        df = with_period(df, org_periods, "transaction_date", org_col=org, prefix=f"__{side}_")
+    items = items_by_number(org_items, code_lookups, item_costs)
+    df = df.join(items, F.col("item_segment1") == F.col("item_number"), "left")
+
+    def cost(side, item):
+        period, process = F.col(f"__{side}_period_id"), F.col(f"__{side}_proc")
+        return (F.when(period.isNull(), F.lit(None)).when(process, F.try_element_at(item["acctg_costs"], period))
+                .when(~process, item["frozen_cost"]).cast("decimal(38,8)"))
+
+    src, dest = (F.try_element_at("items", F.col(c)) for c in ("org_id", "dest_org_id"))
+    found = {"item_id": src["item_id"], "subinventory": src["subinventory"], "source_cost": cost("src", src),
+             "dest_item_id": dest["item_id"], "transfer_subinventory": dest["subinventory"], "dest_cost": cost("dest", dest)}
+    own = [c for c in df.columns if c.startswith(("__src_", "__dest_"))]
+    return df.withColumns(found).drop("item_number", "items", *own)
 
 
 def _cost_bad(c: str):
     return F.col(c).isNull() | (F.col(c) == 0)
 
 
-def derive_fields(screened: DataFrame, code_lookups: DataFrame, orgs: DataFrame, org_items: DataFrame,
+def derive_fields(pending: DataFrame, code_lookups: DataFrame, orgs: DataFrame, org_items: DataFrame,
                   txn_types: DataFrame, item_costs: DataFrame, org_periods: DataFrame) -> DataFrame:
     """Org, subinventory, account segments, transfer org/subinventory, posting
-    costs and the ordered list of rule failures of screened pending movements.
+    costs and the ordered list of rule failures of pending movements.
 
-    Rows that failed the screen keep only their screen failure; the derivation
-    rules are not applied to them. ``status`` is VALID or ERROR.
+    Rows that fail the item and org screen keep only their screen failure; the
+    derivation rules are not applied to them. ``status`` is VALID or ERROR.
     """
-    df = match_transaction_type(screened, txn_types)
-    orgs_ = orgs.select(F.col("org_code").alias("__dc"), F.col("org_id").alias("dest_org_id"))
-    df = df.join(orgs_, F.col("dest_org_code") == F.col("__dc"), "left").drop("__dc")
-    # item attributes are joined once per side: subinventory and frozen cost of the
-    # source item, then item, subinventory and frozen cost of the same number at the destination
-    attrs = item_org_attributes(org_items, code_lookups, item_costs)
-    src = attrs.select(F.col("item_id").alias("__si"), F.col("org_id").alias("__so"), "subinventory",
-                       F.col("frozen_cost").alias("__src_frozen"))
-    df = df.join(src, (F.col("item_id") == F.col("__si")) & (F.col("org_id") == F.col("__so")), "left") \
-        .drop("__si", "__so")
-    dest = (attrs.groupBy(F.col("org_id").alias("__do"), F.col("item_number").alias("__dn"))
-            .agg(F.min_by(F.struct("item_id", "subinventory", "frozen_cost"), "item_id").alias("__d")))
-    df = (df.join(dest, (F.col("dest_org_id") == F.col("__do")) & (F.col("item_segment1") == F.col("__dn")), "left")
-          .withColumn("dest_item_id", F.col("__d.item_id"))
-          .withColumn("transfer_subinventory", F.col("__d.subinventory"))
-          .withColumn("__dest_frozen", F.col("__d.frozen_cost"))
-          .drop("__do", "__dn", "__d"))
+    df = with_screen(with_items(pending, code_lookups, orgs, org_items, item_costs, org_periods))
+    df = match_transaction_type(df, txn_types)
     df = crosswalk(df, F.col("reason_code"), code_lookups, "REASON_ACCOUNT", False, "account")
-    df = with_posting_costs(df, orgs, org_periods, item_costs)
     r, c = F.col("reason_code"), F.col("transaction_code")
     src_known = F.col("org_id").isNotNull()
     dest_given = F.col("as400_dest_warehouse").isNotNull()
@@ -436,7 +415,7 @@ PASS_THROUGH = ("legacy_type", "legacy_reason", "sending_warehouse", "receiving_
 def run_inventory_interface(stage: DataFrame, code_lookups: DataFrame, orgs: DataFrame, org_items: DataFrame,
                             txn_types: DataFrame, item_costs: DataFrame, org_periods: DataFrame,
                             reprocess: bool = False, request_id: int = 1, archive: DataFrame | None = None,
-                            as_of=None, one_output: bool = False) -> dict[str, DataFrame]:
+                            as_of=None, one_output: bool = False, keep: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """Screen, validate, derive, expand and sign pending movements.
 
     Returns ``postings`` (interface rows), ``rejects`` (with ordered errors),
@@ -444,16 +423,16 @@ def run_inventory_interface(stage: DataFrame, code_lookups: DataFrame, orgs: Dat
     ``error_extract`` (rejected stage rows as text for the error CSV),
     ``counts`` (total / valid / error) and, when an ``archive`` and ``as_of``
     are given, the new ``archive`` (seven days kept plus this run). The
-    validated frame feeds several outputs, so it is checkpointed once; with
+    validated frame feeds several outputs, so it is stored once; with
     ``one_output`` the caller reads a single one of them, and nothing is written.
+    ``keep`` names further stage columns that postings, rejects and the validated frame carry.
     """
     pending = select_pending(stage, reprocess)
-    screened = screen_item_org(pending, code_lookups, orgs, org_items)
-    validated = derive_fields(screened, code_lookups, orgs, org_items, txn_types, item_costs, org_periods)
-    # keep only what the outputs use, so the stage scan and the checkpoint stay narrow
-    validated = validated.select(*[c for c in VALIDATED_COLUMNS if c in validated.columns])
+    validated = derive_fields(pending, code_lookups, orgs, org_items, txn_types, item_costs, org_periods)
+    # keep only what the outputs use, so the stage scan and the stored frame stay narrow
+    validated = validated.select(*[c for c in VALIDATED_COLUMNS if c in validated.columns], *keep)
     if not one_output:
-        validated = checkpointed(validated)
+        validated = stored(validated)
     valid = validated.filter(F.col("status") == "VALID")
     legs = finalize_movements(expand_in_transit(valid, subinventory="subinventory"))
     # the transit leg gets the type of its own reason and code
@@ -472,10 +451,10 @@ def run_inventory_interface(stage: DataFrame, code_lookups: DataFrame, orgs: Dat
         *[F.col(c) if c in legs.columns else F.lit(None).cast("string").alias(c) for c in PASS_THROUGH],
         "transfer_org",
         F.col("transfer_subinventory_out").alias("transfer_subinventory"),
-        F.lit(request_id).cast("bigint").alias("request_id"),
+        F.lit(request_id).cast("bigint").alias("request_id"), *keep,
     )
     rejects = validated.filter(F.col("status") == "ERROR").select(
-        "source_header_id", "errors", F.array_join("errors", "; ").alias("error_description"))
+        "source_header_id", "errors", F.array_join("errors", "; ").alias("error_description"), *keep)
     verdict = validated.select(F.col("source_header_id").alias("__v_id"), F.col("status").alias("__v_status"),
                                F.array_join("errors", "; ").alias("__v_msg"))
     base = requeue_errors(stage) if reprocess else stage

@@ -83,7 +83,7 @@ def with_period(df: DataFrame, org_periods: DataFrame, ts_col: str, org_col: str
         F.col("period_status").alias(prefix + "period_status"),
         F.col("match_count").alias(prefix + "period_matches"),
     )
-    out = df.join(pd_, (F.col(org_col) == F.col("__p_org"))
+    out = df.join(F.broadcast(pd_), (F.col(org_col) == F.col("__p_org"))
                   & (F.to_date(F.col(ts_col)) == F.col("__p_day")), "left")
     return out.drop("__p_org", "__p_day")
 
@@ -252,7 +252,7 @@ def crosswalk(df: DataFrame, key: str | object, code_lookups: DataFrame, lookup_
     key_c = F.col(key) if isinstance(key, str) else key
     k = F.upper(key_c) if ignore_case else key_c
     dim = crosswalk_dim(code_lookups, lookup_type, ignore_case, value_col)
-    out = df.join(dim, k == F.col("xw_key"), "left")
+    out = df.join(F.broadcast(dim), k == F.col("xw_key"), "left")
     out = out.withColumn(out_col, F.col("xw_value"))
     if count_col:
         out = out.withColumn(count_col, F.coalesce(F.col("xw_count"), F.lit(0)).cast("int"))

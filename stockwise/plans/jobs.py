@@ -15,7 +15,7 @@ import os
 
 from stockwise.operators import accounting, costing, inventory, receiving, resolve, routing
 from stockwise.plans import balances, cost_loads, cost_rollup, movement_loads, reports, routing_loads, valuation
-from stockwise.session import new_run_dir
+from stockwise.session import new_run_dir, stored
 from stockwise.streaming import incremental
 from stockwise.sources import extracts, feeds, snapshots
 from stockwise.sources.lasting import LastingTables
@@ -154,10 +154,8 @@ def txn_type_match(spark: SparkSession, base: str) -> DataFrame:
 def movement_field_derivation(spark: SparkSession, base: str) -> DataFrame:
     """Org, subinventory, account, transfer fields and all rule failures in order."""
     t = Tables(spark, base)
-    screened = inventory.screen_item_org(inventory.select_pending(t.movement_stage), t.code_lookups, t.orgs,
-                                         t.org_items)
-    out = inventory.derive_fields(screened, t.code_lookups, t.orgs, t.org_items, t.txn_types, t.item_costs,
-                                  t.org_periods)
+    out = inventory.derive_fields(inventory.select_pending(t.movement_stage), t.code_lookups, t.orgs, t.org_items,
+                                  t.txn_types, t.item_costs, t.org_periods)
     return out.select("source_header_id", "type_id", "org_id", "source_org_code", "subinventory", "account",
                       "account_segments", "transfer_org_code", "transfer_subinventory", "source_cost",
                       "dest_cost", "batch_complete", "errors", "status")
@@ -212,7 +210,7 @@ def interface_error_extract(spark: SparkSession, base: str) -> DataFrame:
     """Interface rows of the run after the default request cut-off, written as CSV."""
     org_ids = Tables(spark, base).orgs.groupBy("org_code").agg(F.min("org_id").alias("org_id"))
     postings = inventory_interface_run(spark, base).join(org_ids, "org_code", "left")
-    out = extracts.interface_error_extract(postings, config.DEFAULT_REQUEST_CUTOFF)
+    out = stored(extracts.interface_error_extract(postings, config.DEFAULT_REQUEST_CUTOFF))  # for the file and the caller
     extracts.write_csv(out, new_run_dir(spark, "interface_error_extract"))
     return out
 

@@ -20,3 +20,16 @@ def test_plan_is_jvm_side(spark, sf_small, name):
 def test_valuation_scan_is_pruned(spark, sf_small):
     plan = jobs.inventory_valuation(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "onhand_quantity" in plan and "last_update_date" not in plan
+
+
+def test_staged_movements_are_shuffled_once(spark, sf_small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # items and costs as if they were large
+    try:
+        run = jobs.inventory_interface_run(spark, sf_small)
+        plan = run._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # a join deals out both of its sides; one join for the movements, two for the costs of items
+    assert plan.count("SortMergeJoin") == 3
+    assert plan.count("hashpartitioning(item_segment1") == 1
