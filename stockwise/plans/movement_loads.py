@@ -33,20 +33,17 @@ def post_days(spark: SparkSession, root: str, stage: DataFrame, dims: dict[str,
     """
     store = LastingTables(spark, root)
     done = store.read("days", DAYS).select("day")
-    new = stage.withColumn("day", staged_day()).join(done, "day", "left_anti").withColumn("status_flag", F.lit("NEW"))
+    new = stage.withColumn("day", staged_day()).join(F.broadcast(done), "day", "left_anti").withColumn("status_flag", F.lit("NEW"))
     if not new.isEmpty():
-        run = run_inventory_interface(new.drop("day"), dims["code_lookups"], dims["orgs"], dims["org_items"],
+        run = run_inventory_interface(new, dims["code_lookups"], dims["orgs"], dims["org_items"],
                                       dims["txn_types"], dims["item_costs"], dims["org_periods"],
-                                      request_id=store.version + 1)
-        of_day = new.select("source_header_id", "day")
-        interface = store.written("interface", run["postings"].join(of_day, "source_header_id"), "day")
-        errors = store.written("errors", run["rejects"].join(of_day, "source_header_id"), "day")
-        legs = run["postings"].groupBy("source_header_id").agg(F.count(F.lit(1)).alias("n"))
-        totals = (run["validated"].select("source_header_id", "status").join(of_day, "source_header_id")
-                  .join(legs, "source_header_id", "left").groupBy("day").agg(
-                      F.count(F.lit(1)).alias("received"), F.count_if(F.col("status") == "VALID").alias("posted"),
-                      F.count_if(F.col("status") == "ERROR").alias("rejected"),
-                      F.coalesce(F.sum("n"), F.lit(0)).alias("legs")))
+                                      request_id=store.version + 1, keep=("day",))
+        interface = store.written("interface", run["postings"], "day")
+        errors = store.written("errors", run["rejects"], "day")
+        legs = run["postings"].groupBy("day").agg(F.count(F.lit(1)).alias("legs"))
+        totals = (run["validated"].groupBy("day").agg(
+            F.count(F.lit(1)).alias("received"), F.count_if(F.col("status") == "VALID").alias("posted"),
+            F.count_if(F.col("status") == "ERROR").alias("rejected")).join(legs, "day", "left").fillna(0, ["legs"]))
         archive = dict.fromkeys(store.parts("archive")) | interface
         last = max([*archive, *errors, *store.parts("errors")])
         oldest = (dt.date.fromisoformat(last) - dt.timedelta(keep_days)).isoformat()

@@ -59,7 +59,9 @@ class LastingTables:
         """
         folder = os.path.join(table, uuid.uuid4().hex)
         path = os.path.join(self.root, folder)
-        rows.withColumn("part", rows[part].cast("string")).write.partitionBy("part").parquet(path)
+        # each part is written by one task, so the number of files doesn't grow with that of the tasks
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows.withColumn("part", rows[part].cast("string")).repartition(tasks, "part").write.partitionBy("part").parquet(path)
         names = [f.getPath().getName() for f in self._files.listStatus(self._path(path))]
         return {n.removeprefix("part="): os.path.join(folder, n) for n in names if n.startswith("part=")}
 

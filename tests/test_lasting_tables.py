@@ -171,3 +171,11 @@ def test_routings_equal_a_loop_over_rows(spark, sf_small):
     half = dt.date(2025, 4, 1)
     load(parts, t.feed_lines.filter(routing_loads.load_date(F.col("file_name")) < half))
     assert load(parts, t.feed_lines) == expected
+
+
+def test_parts_written_together_have_one_file_each(spark, tmp_path):
+    store = LastingTables(spark, str(tmp_path))
+    rows = spark.range(0, 100, 1, 10).selectExpr("id", "id % 5 as part_of")
+    folders = store.written("numbers", rows, "part_of")
+    assert len(folders) == 5
+    assert {len(list((tmp_path / f).glob("*.parquet"))) for f in folders.values()} == {1}
