@@ -127,3 +127,14 @@ def test_lines_that_follow_their_event_are_settled_once(spark, sf_small):
     complete = incremental.complete_events(feed)
     key = ["event_id", "record_level", "record_id"]
     assert sorted(out.select(*key).collect(), key=str) == sorted(complete.select(*key).collect(), key=str)
+
+
+def test_what_a_stream_remembers_lies_on_disk(spark, sf_small):
+    t = Tables(spark, sf_small)
+    out = tempfile.mkdtemp(prefix="state-")
+    before = spark.conf.get(incremental.STATE_STORE, None)
+    stream = incremental.table_stream(spark, sf_small, "feed_lines", t.feed_lines.schema)
+    incremental.cost_feed_stream(spark, stream, out)
+    names = [name for _, _, files in os.walk(os.path.join(out, "_checkpoint", "state")) for name in files]
+    assert any(name.endswith((".zip", ".changelog")) for name in names)  # RocksDB's files
+    assert spark.conf.get(incremental.STATE_STORE, None) == before
