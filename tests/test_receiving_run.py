@@ -58,17 +58,22 @@ def event(number, *lines, status="U", attempts=0, **header):
     return records
 
 
+def inputs(spark, sf_small, events, errors=()):
+    """The feed of some events and import errors given as (event, level, record); dates fit the feed's own types."""
+    types = {f.name: f.dataType.typeName() for f in spark.read.parquet(f"{sf_small}/receipt_feed.parquet").schema}
+    day = lambda c, v: v.date() if types[c] == "date" and isinstance(v, dt.datetime) else v
+    feed = [{c: day(c, v) for c, v in r.items()} for e in events for r in e]
+    errors = spark.createDataFrame([(*e, "made up") for e in errors],
+                                   "event_id long, record_level string, record_id long, message string")
+    return table(spark, sf_small, "receipt_feed", feed), errors
+
+
 @pytest.fixture
 def run(spark, sf_small, masters):
-    """Runs events in a mode, with import errors as (event, level, record); dates fit the feed's own types."""
+    """Runs events in a mode."""
     def started(events, errors=(), mode="U", posted=None):
-        types = {f.name: f.dataType.typeName() for f in spark.read.parquet(f"{sf_small}/receipt_feed.parquet").schema}
-        day = lambda c, v: v.date() if types[c] == "date" and isinstance(v, dt.datetime) else v
-        feed = [{c: day(c, v) for c, v in r.items()} for e in events for r in e]
-        errors = spark.createDataFrame([(*e, "made up") for e in errors],
-                                       "event_id long, record_level string, record_id long, message string")
-        return receiving.run_receipt_interface(table(spark, sf_small, "receipt_feed", feed), mode=mode,
-                                               import_errors=errors, posted=posted, **masters)
+        feed, errors = inputs(spark, sf_small, events, errors)
+        return receiving.run_receipt_interface(feed, mode=mode, import_errors=errors, posted=posted, **masters)
     return started
 
 
@@ -129,3 +134,17 @@ def test_each_line_rule(run):
     events = [event(i, line) for i, (line, _) in enumerate(LINES, 1)]
     found = {r.event_id: r.errors for r in run(events)["lines"].collect()}
     assert found == {i: errors for i, (_, errors) in enumerate(LINES, 1)}
+
+
+def test_retries_judge_the_same_records_no_more_than_twice(spark, sf_small, masters, monkeypatch):
+    judged = []
+    validate = receiving.validate_receipt_lines
+    monkeypatch.setattr(receiving, "validate_receipt_lines", lambda *a: judged.append(1) or validate(*a))
+    feed, errors = inputs(spark, sf_small, [
+        event(1, ("RECEIVE", 1), status="E"),
+        event(2, ("RECEIVE", 0), status="E"),
+        event(3, ("RECEIVE", 1), status="P"),  # can be retried only after the first settlement
+    ], [(3, "LINE", 301)])
+    found = receiving.run_retry_cycles(feed, import_errors=errors, max_attempts=3, **masters)
+    assert sorted(map(tuple, found.collect())) == [(1, "I", 0), (2, "E", 3), (3, "E", 3)]
+    assert len(judged) == 2
